@@ -1,0 +1,63 @@
+"""Words that are used alike, learnt from the documents in which they occur."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.index.postings import word_counts
+from tallyworks.index.search import search_words
+from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.vectors import best_matches, factorize
+from tallyworks.workspace import materialize
+
+# Rarer words leave too few traces to learn from. Because one limit is a share of all postings, the
+# vocabulary stays below a million words however large the collection grows.
+MIN_DOCUMENTS = 5
+MIN_SHARE_OF_POSTINGS = 1e-6
+
+
+def word_vectors(postings: DataFrame, n_dimensions: int = 16) -> DataFrame:
+    """``(word, vector)`` of unit length; words that share kinds of documents point alike."""
+    least_documents = max(MIN_DOCUMENTS, postings.count() * MIN_SHARE_OF_POSTINGS)
+    learnable = word_counts(postings).where(F.col("n_docs") >= least_documents).select("word")
+    uses = lookup_join(postings, learnable, "word", "left_semi").select(
+        "word", "doc_id", F.log1p("tf").alias("strength")
+    )
+    vectors, _ = factorize(
+        materialize(uses, "uses"),
+        "word",
+        "doc_id",
+        rank=n_dimensions,
+        confidence=20.0,
+        penalty=0.1,
+        n_passes=5,
+    )
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+    measured = vectors.withColumn("norm", F.sqrt(squares)).where(F.col("norm") > 0)
+    unit = F.transform("vector", lambda value: (value / F.col("norm")).cast("float"))
+    return measured.select("word", unit.alias("vector"))
+
+
+def related_words(vectors: DataFrame, k: int = 5) -> DataFrame:
+    """``(word, place, related_word, similarity)``: each word's ``k`` nearest by cosine."""
+    matches = best_matches(
+        vectors.select(F.col("word").alias("seeker"), "vector", F.array("word").alias("excluded")),
+        vectors.select(F.col("word").alias("candidate"), "vector"),
+        k,
+    )
+    return matches.select("seeker", "place", "candidate", "score").toDF(
+        "word", "place", "related_word", "similarity"
+    )
+
+
+def widen_searches(
+    searches: DataFrame, related: DataFrame, min_similarity: float = 0.8
+) -> DataFrame:
+    """``(search_id, word, similarity)`` for the words worth adding to each search."""
+    typed = search_words(searches).select("search_id", "word")
+    close = related.where(F.col("similarity") >= min_similarity)
+    return (
+        lookup_join(typed, close, "word")
+        .groupBy("search_id", F.col("related_word").alias("word"))
+        .agg(F.max("similarity").alias("similarity"))
+        .join(typed, ["search_id", "word"], "left_anti")
+    )

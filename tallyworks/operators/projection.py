@@ -1,0 +1,14 @@
+"""Control over where costly per-row expressions run."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters test without computing them again.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    would split and parse a line once per condition. It cannot do so with a generator's output.
+    """
+    record = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select("*", F.inline(F.array(record)))

@@ -1,0 +1,136 @@
+"""Learning vectors for the two sides of an interaction table, and finding their best matches."""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyworks.functions.numbers import hash_bucket
+from tallyworks.operators.ordered import number_rows
+from tallyworks.operators.ranking import top_k_per_group
+from tallyworks.session import run_together, shuffle_partitions
+from tallyworks.workspace import materialize
+
+CANDIDATES_PER_BLOCK = 16_384
+SEEKERS_PER_SHARD = 100_000
+
+
+def factorize(
+    interactions: DataFrame,
+    left: str,
+    right: str,
+    *,
+    rank: int,
+    confidence: float,
+    penalty: float,
+    n_passes: int,
+) -> tuple[DataFrame, DataFrame]:
+    """``(left, vector)`` and ``(right, vector)`` whose dot products predict an interaction.
+
+    ``interactions`` has two id columns of any type and a positive ``strength``, and is read several
+    times. This is alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008),
+    which keeps both sets of vectors distributed.
+    """
+    spark = interactions.sparkSession
+    if interactions.isEmpty():
+        no_vector = F.lit(None).cast("array<float>").alias("vector")
+        return interactions.select(left, no_vector), interactions.select(right, no_vector)
+
+    lefts, rights = run_together(
+        spark, lambda: _numbered(interactions, left), lambda: _numbered(interactions, right)
+    )
+    n_blocks = shuffle_partitions(spark)
+    model = ALS(
+        userCol=f"{left}_number",
+        itemCol=f"{right}_number",
+        ratingCol="strength",
+        implicitPrefs=True,
+        rank=rank,
+        alpha=confidence,
+        regParam=penalty,
+        maxIter=n_passes,
+        numUserBlocks=n_blocks,
+        numItemBlocks=n_blocks,
+        seed=0,
+    ).fit(interactions.join(lefts, left).join(rights, right))
+
+    def with_ids(factors: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+        number = f"{name}_number"
+        return ids.join(factors.toDF(number, "vector"), number).select(name, "vector")
+
+    return with_ids(model.userFactors, lefts, left), with_ids(model.itemFactors, rights, right)
+
+
+def best_matches(
+    seekers: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    candidates_per_block: int = CANDIDATES_PER_BLOCK,
+) -> DataFrame:
+    """For each seeker, the ``k`` candidates with the greatest dot product, exactly.
+
+    Takes ``(seeker, vector, excluded)``, where ``excluded`` lists candidates to pass over, and
+    ``(candidate, vector)``. Returns ``(seeker, candidate, score, place)``.
+
+    A task multiplies one shard of seekers by one block of candidates, both of bounded size, and
+    emits only each seeker's best. Nothing is broadcast and no table of all scores is ever made.
+    """
+    n_tasks = shuffle_partitions(seekers.sparkSession)
+    n_blocks = max(1, math.ceil(candidates.count() / candidates_per_block))
+    n_shards = max(2 * n_tasks // n_blocks, math.ceil(seekers.count() / SEEKERS_PER_SHARD), 1)
+
+    def tiles(rows: DataFrame, own: str, bucket: Column, other: str, n_others: int) -> GroupedData:
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1)))
+        copies = rows.withColumn(own, bucket).withColumn(other, every_other)
+        return copies.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
+
+    schema = StructType([seekers.schema["seeker"], candidates.schema["candidate"]])
+    shortlists = (
+        tiles(seekers, "shard", hash_bucket("seeker", n_shards), "block", n_blocks)
+        .cogroup(tiles(candidates, "block", hash_bucket("candidate", n_blocks), "shard", n_shards))
+        .applyInArrow(_shortlister(k), schema.add("score", "double"))
+    )
+    return top_k_per_group(shortlists, ["seeker"], [F.desc("score"), "candidate"], k)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give a column's distinct values the 32-bit numbers that the factorization needs."""
+    return materialize(number_rows(rows.select(name).distinct(), [], [name], f"{name}_number"))
+
+
+def _shortlister(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task-side function. It is a closure so that executors need not import this package."""
+    seekers_per_step = 256
+
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+
+    def shortlist(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+        ids = candidates["candidate"].combine_chunks()
+        nothing = {"seeker": seekers["seeker"][:0], "candidate": ids[:0], "score": np.zeros(0)}
+        found = [pa.table(nothing)]
+        if len(ids) == 0:
+            return found[0]
+        vectors, n_best = matrix(candidates).T, min(k, len(ids))
+        for first in range(0, len(seekers), seekers_per_step):
+            step = seekers.slice(first, seekers_per_step).combine_chunks()
+            scores = matrix(step) @ vectors
+
+            excluded = pc.index_in(pc.list_flatten(step["excluded"]), ids)
+            by_whom = pc.list_parent_indices(step["excluded"]).filter(excluded.is_valid())
+            scores[by_whom.to_numpy(), excluded.drop_null().to_numpy()] = -np.inf
+
+            rows = np.repeat(np.arange(len(step)), n_best)
+            columns = np.argpartition(scores, -n_best, axis=1)[:, -n_best:].ravel()
+            best = scores[rows, columns].astype(np.float64)
+            matches = {"seeker": step["seeker"].take(rows), "candidate": ids.take(columns)}
+            found.append(pa.table({**matches, "score": best}).filter(np.isfinite(best)))
+        return pa.concat_tables(found)
+
+    return shortlist

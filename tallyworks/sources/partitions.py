@@ -1,0 +1,24 @@
+"""Parquet folders divided by the values of one column."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def write_partitioned(
+    rows: DataFrame, folder: str, column: str, sort_by: Sequence[str] = ()
+) -> None:
+    """Write to a new folder. A small partition becomes one file; many tasks share a large one."""
+    balanced = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
+    balanced.write.mode("errorifexists").partitionBy(column).parquet(folder)
+
+
+def in_partitions_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the partitions in which ``rows`` fall, so that a scan opens no others.
+
+    It lists one value per partition, which is no more than Spark itself keeps for the scan.
+    """
+    values = [row[0] for row in rows.select(column).distinct().collect()]
+    is_listed = F.col(column).isin([value for value in values if value is not None])
+    return is_listed | F.col(column).isNull() if None in values else is_listed

@@ -1,0 +1,29 @@
+"""Small JSON files: model parameters, and run reports such as a model's held-out error."""
+
+import json
+import logging
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyworks.sources.storage import Location
+
+logger = logging.getLogger(__name__)
+
+
+def write_json(spark: SparkSession, content: dict[str, Any], path: str) -> None:
+    """Write a new JSON file, which appears whole or not at all."""
+    Location(spark, path).publish_text(json.dumps(content, indent=1))
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read what :func:`write_json` wrote."""
+    return json.loads(Location(spark, path).read_text())
+
+
+def publish_report(figures: DataFrame, path: str) -> dict[str, Any]:
+    """Save a one-row aggregate as a new JSON file, log it, and return it."""
+    report = figures.first().asDict()
+    write_json(figures.sparkSession, report, path)
+    logger.info("%s: %s", path, report)
+    return report
