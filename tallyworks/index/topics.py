@@ -1,97 +1,117 @@
-"""The subjects of a collection, learnt from its postings by latent Dirichlet allocation."""
+"""The subjects of a collection, and each document's mix of them.
+
+The vectors of words that belong to a single subject lie at the corners of the cloud of all word
+vectors, and every other word is a blend of those corners (Arora, Ge and Moitra, 2012). Unlike
+sampling or variational fits, this needs no lucky start and finds the number of subjects itself.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.index.postings import word_counts
-from tallyworks.operators.joins import lookup_join
-from tallyworks.session import shuffle_partitions
-from tallyworks.workspace import materialize
+from tallyworks.functions.vectors import entry_sum, times_matrix, weighted_sum
+from tallyworks.index.semantics import embed_words, word_links
+from tallyworks.operators.spectral import WEAKEST_STRENGTH
+from tallyworks.sources.reports import read_json, write_json
 
-# The model is a matrix of topics by words that every task holds, so its vocabulary is fixed.
-VOCABULARY_SIZE = 50_000
-# Words in fewer documents, or in a greater share of them, say nothing about a subject.
-MIN_DOCUMENTS = 3
-MAX_DOCUMENT_SHARE = 0.5
+# Corners and labels are chosen among this many of the commonest words, whose vectors are reliable.
+COMMON_WORDS = 5_000
+WORDS_PER_LABEL = 5
+# Noise can put a word just outside the corners. Its negative parts are raised to this.
+_FLOOR = 1e-9
 
 
-def bags_of_words(postings: DataFrame) -> DataFrame:
-    """``(doc_id, words)`` for every document, holding only the words that can mark a subject.
+@dataclass(frozen=True)
+class TopicModel:
+    """Each topic's label and overall share, and a saved ``(item, leanings)`` row per word.
 
-    A word is repeated by the logarithm of its frequency. That keeps one long text from taking a
-    topic for itself, and ties the size of a bag to the vocabulary rather than to the document.
+    A leaning says by how much more a word belongs to a topic than the average word does.
     """
-    n_documents = postings.select("doc_id").distinct().count()
-    telling = (
-        word_counts(postings)
-        .where(F.col("n_docs").between(MIN_DOCUMENTS, MAX_DOCUMENT_SHARE * n_documents))
-        .orderBy(F.desc("n_docs"), "word")
-        .limit(VOCABULARY_SIZE)
-        .select("word", F.lit(True).alias("is_telling"))
-    )
-    repeated = F.array_repeat("word", F.log2("tf").cast("int") + 1)
-    bags = (
-        lookup_join(postings, telling, "word", "left")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(F.when(F.col("is_telling"), repeated))).alias("words"))
-    )
-    return materialize(bags.repartition(shuffle_partitions(postings.sparkSession), "doc_id"))
-
 
-@dataclass(frozen=True)
-class TopicModel:
-    """A fitted pipeline from a bag of words to its mix of topics."""
+    labels: list[str]
+    shares: list[float]
+    words: DataFrame
 
-    pipeline: PipelineModel
+    @classmethod
+    def train(cls, postings: DataFrame, folder: str, max_topics: int = 15) -> "TopicModel":
+        """Learn up to ``max_topics`` topics from postings, and save them in a new folder."""
+        embedding = embed_words(postings, max_topics + 1)
+        common = embedding.items.orderBy(F.desc("degree"), "item").take(COMMON_WORDS)
+        n_topics = _count_topics(embedding.strengths, max_topics)
+        if n_topics == 0:
+            labels, shares, to_blend = [""], [1.0], np.zeros((0, 1))
+        else:
+            vectors = np.array([word.vector[:n_topics] for word in common])
+            to_blend = np.linalg.pinv(vectors[_corners(vectors)])
+            labels, shares = _describe(common, vectors @ to_blend)
+
+        spark = postings.sparkSession
+        _leanings(embedding.items, to_blend, shares).write.parquet(f"{folder}/words")
+        write_json(spark, {"labels": labels, "shares": shares}, f"{folder}/model.json")
+        return cls.load(spark, folder)
 
     @classmethod
-    def fit(cls, bags: DataFrame, n_topics: int, n_passes: int = 15) -> "TopicModel":
-        """Learn the topics from all bags, of which at least one must hold a word."""
-        counter = CountVectorizer(inputCol="words", outputCol="features").fit(bags)
-        allocation = LDA(
-            k=n_topics,
-            maxIter=n_passes,
-            subsamplingRate=1.0,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            topicDistributionCol="mix",
-            seed=0,
-        )
-        return cls(PipelineModel([counter, allocation.fit(counter.transform(bags))]))
-
-    def labels(self, n_words: int = 5) -> list[str]:
-        """For each topic, its weightiest words."""
-        counter, allocation = self.pipeline.stages
-        vocabulary = counter.vocabulary
-        weights = allocation.topicsMatrix().toArray().T
-        return [
-            " ".join(vocabulary[word] for word in (-topic).argsort()[:n_words]) for topic in weights
-        ]
-
-    def mixes(self, bags: DataFrame) -> DataFrame:
-        """``(doc_id, topic, share, topic_words)``; each document's shares add up to 1."""
-        labels = self.labels()
-        even_mix = F.array_repeat(F.lit(1 / len(labels)), len(labels))
-        mix = F.when(F.size("words") > 0, vector_to_array(F.col("mix"))).otherwise(even_mix)
-        shares = self.pipeline.transform(bags).select(
-            "doc_id", F.posexplode(mix).alias("topic", "share")
+    def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
+        """Open a model that :meth:`train` saved."""
+        words = spark.read.parquet(f"{folder}/words")
+        return cls(**read_json(spark, f"{folder}/model.json"), words=words)
+
+    def mixes(self, postings: DataFrame) -> DataFrame:
+        """``(doc_id, topic, share, topic_words)`` for every document and topic.
+
+        A document's shares add up to 1. One without a telling word gets the overall shares.
+        """
+        documents = (
+            word_links(postings)
+            .join(self.words, "item", "left")
+            .groupBy(F.col("owner").alias("doc_id"))
+            .agg(weighted_sum("leanings", len(self.labels)).alias("leanings"))
+            .withColumn("total", entry_sum(F.col("leanings")))
+            .select("doc_id", "total", F.posexplode("leanings").alias("topic", "leaning"))
         )
-        return shares.withColumn("topic_words", F.get(F.lit(labels), "topic"))
+        share = F.coalesce(F.try_divide("leaning", "total"), F.get(F.lit(self.shares), "topic"))
+        label = F.get(F.lit(self.labels), "topic")
+        return documents.select("doc_id", "topic", share.alias("share"), label.alias("topic_words"))
 
 
-def document_topics(postings: DataFrame, n_topics: int = 12) -> DataFrame:
-    """Learn a collection's subjects and give each document its mix, as :meth:`TopicModel.mixes`.
+def _count_topics(strengths: np.ndarray, max_topics: int) -> int:
+    """The dimensions before the steepest fall in strength, which is where noise begins.
 
-    A collection without a single telling word has just one subject.
+    The first dimension reflects only how common words are, so the fall after it does not count.
     """
-    bags = bags_of_words(postings)
-    if bags.where(F.size("words") > 0).isEmpty():
-        one_topic = {"topic": F.lit(0), "share": F.lit(1.0), "topic_words": F.lit("")}
-        return bags.select("doc_id").withColumns(one_topic)
-    return TopicModel.fit(bags, n_topics).mixes(bags)
+    if min(len(strengths), max_topics) < 2:
+        return min(len(strengths), max_topics)
+    levels = np.append(strengths, WEAKEST_STRENGTH)[: max_topics + 1]
+    return 2 + int(np.argmax(levels[1:-1] / levels[2:]))
+
+
+def _corners(vectors: np.ndarray) -> list[int]:
+    """Pick, again and again, the row that is farthest from the span of those picked so far."""
+    corners = []
+    for _ in range(vectors.shape[1]):
+        corners.append(int(np.square(vectors).sum(axis=1).argmax()))
+        farthest = vectors[corners[-1:]]
+        vectors = vectors - vectors @ np.linalg.pinv(farthest) @ farthest
+    return corners
+
+
+def _describe(words: list[Row], blends: np.ndarray) -> tuple[list[str], list[float]]:
+    """Each topic's most telling words and its share of the text, from the common words' blends."""
+    blends = np.maximum(blends, _FLOOR)
+    blends /= blends.sum(axis=1, keepdims=True)
+    degrees = np.array([word.degree for word in words])
+    shares = np.average(blends, axis=0, weights=degrees)
+    telling = np.argsort(-degrees * np.maximum(blends - shares, 0).T ** 2)[:, :WORDS_PER_LABEL]
+    return [" ".join(words[row].item for row in rows) for rows in telling], shares.tolist()
+
+
+def _leanings(words: DataFrame, to_blend: np.ndarray, shares: list[float]) -> DataFrame:
+    parts = times_matrix(F.col("vector"), to_blend)
+    blended = words.withColumn("blend", F.transform(parts, lambda x: F.greatest(x, F.lit(_FLOOR))))
+
+    def above_share(part: Column, share: Column) -> Column:
+        return F.greatest(part / entry_sum(F.col("blend")) - share, F.lit(0.0))
+
+    return blended.select("item", F.zip_with("blend", F.lit(shares), above_share).alias("leanings"))

@@ -1,4 +1,4 @@
-"""Learning vectors for the two sides of an interaction table, and finding their best matches."""
+"""Exact best matches between two sets of vectors."""
 
 import math
 from collections.abc import Callable
@@ -6,67 +6,18 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.numbers import hash_bucket
-from tallyworks.operators.ordered import number_rows
 from tallyworks.operators.ranking import top_k_per_group
-from tallyworks.session import run_together, shuffle_partitions
-from tallyworks.workspace import materialize
+from tallyworks.session import shuffle_partitions
 
 CANDIDATES_PER_BLOCK = 16_384
 SEEKERS_PER_SHARD = 100_000
 
 
-def factorize(
-    interactions: DataFrame,
-    left: str,
-    right: str,
-    *,
-    rank: int,
-    confidence: float,
-    penalty: float,
-    n_passes: int,
-) -> tuple[DataFrame, DataFrame]:
-    """``(left, vector)`` and ``(right, vector)`` whose dot products predict an interaction.
-
-    ``interactions`` has two id columns of any type and a positive ``strength``, and is read several
-    times. This is alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008),
-    which keeps both sets of vectors distributed.
-    """
-    spark = interactions.sparkSession
-    if interactions.isEmpty():
-        no_vector = F.lit(None).cast("array<float>").alias("vector")
-        return interactions.select(left, no_vector), interactions.select(right, no_vector)
-
-    lefts, rights = run_together(
-        spark, lambda: _numbered(interactions, left), lambda: _numbered(interactions, right)
-    )
-    n_blocks = shuffle_partitions(spark)
-    model = ALS(
-        userCol=f"{left}_number",
-        itemCol=f"{right}_number",
-        ratingCol="strength",
-        implicitPrefs=True,
-        rank=rank,
-        alpha=confidence,
-        regParam=penalty,
-        maxIter=n_passes,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=0,
-    ).fit(interactions.join(lefts, left).join(rights, right))
-
-    def with_ids(factors: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-        number = f"{name}_number"
-        return ids.join(factors.toDF(number, "vector"), number).select(name, "vector")
-
-    return with_ids(model.userFactors, lefts, left), with_ids(model.itemFactors, rights, right)
-
-
 def best_matches(
     seekers: DataFrame,
     candidates: DataFrame,
@@ -99,11 +50,6 @@ def best_matches(
     return top_k_per_group(shortlists, ["seeker"], [F.desc("score"), "candidate"], k)
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Give a column's distinct values the 32-bit numbers that the factorization needs."""
-    return materialize(number_rows(rows.select(name).distinct(), [], [name], f"{name}_number"))
-
-
 def _shortlister(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The task-side function. It is a closure so that executors need not import this package."""
     seekers_per_step = 256

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import words
-from tallyworks.index import keywords, postings, related, rendering, search, suggestions, topics
+from tallyworks.index import keywords, postings, rendering, search, semantics, suggestions
 from tallyworks.index.manifest import file_manifest
 from tallyworks.index.saved import FileIndex, WordTable
 from tallyworks.index.tokens import file_lines, line_words, occurrences, plain_words
+from tallyworks.index.topics import TopicModel
+from tallyworks.operators.projection import use_all_cores
 from tallyworks.plans.index.trees import unpacked_tree
 from tallyworks.sources.datasets import read_dataset
 from tallyworks.sources.text import write_lines
@@ -53,7 +55,7 @@ def index_posting_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_union_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the files and the documents table apart, and concatenate their postings."""
-    documents = read_dataset(spark, data_dir, "documents")
+    documents = use_all_cores(read_dataset(spark, data_dir, "documents"))
     documents = documents.withColumn("doc_id", F.col("doc_id").cast("string"))
     corpora = {
         "files": _postings(spark, data_dir),
@@ -122,8 +124,15 @@ def search_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a vector for each word in regular use, and list its five nearest words."""
-    vectors = related.word_vectors(materialize(_postings(spark, data_dir), "postings"))
-    return related.related_words(save_and_read(vectors, scratch_folder(spark, "word-vectors")))
+    embedding = semantics.embed_words(materialize(_postings(spark, data_dir), "postings"))
+    directions = semantics.word_directions(embedding)
+    return semantics.related_words(save_and_read(directions, scratch_folder(spark, "word-vectors")))
+
+
+def search_widened_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the closely related words with which each saved search can be widened."""
+    related = search_related_words(spark, data_dir)
+    return semantics.widen_searches(_searches(spark, data_dir), related)
 
 
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +143,8 @@ def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the collection's subjects from its folded terms, and give each document its mix."""
     terms = postings.folded_terms(_files(spark, data_dir)).withColumnRenamed("term", "word")
-    return topics.document_topics(materialize(terms.drop("n_forms"), "terms"))
+    terms = materialize(terms.drop("n_forms"), "terms")
+    return TopicModel.train(terms, scratch_folder(spark, "topic-model")).mixes(terms)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +161,7 @@ def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "text_files")
+    return use_all_cores(read_dataset(spark, data_dir, "text_files"))
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:

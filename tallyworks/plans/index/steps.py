@@ -7,6 +7,7 @@ from tallyworks.functions.text import line_feeds_to_spaces, words
 from tallyworks.index.postings import posting_lists, term_frequencies, union_postings
 from tallyworks.index.rendering import joined_postings, posting_text
 from tallyworks.index.tokens import file_lines, line_words, visible_files, whole_file_words
+from tallyworks.operators.projection import use_all_cores
 from tallyworks.plans.index.trees import unpacked_tree
 from tallyworks.sources.datasets import read_dataset
 from tallyworks.sources.tree import read_file_lines, read_whole_files
@@ -75,4 +76,4 @@ def postings_of_both_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "text_files")
+    return use_all_cores(read_dataset(spark, data_dir, "text_files"))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import root_mean_square
-from tallyworks.ratings.graph import VoteGraph, repeat, vote_graph
+from tallyworks.operators.iteration import repeat
+from tallyworks.ratings.graph import VoteGraph, vote_graph
 from tallyworks.ratings.votes import HIGHEST_RATE, LOWEST_RATE
 from tallyworks.session import run_together
 from tallyworks.sources.reports import read_json, write_json

@@ -6,21 +6,19 @@ Only partial sums are shuffled, which makes a blockbuster no more costly than an
 user has one vote per movie, so no user is larger than the catalogue.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.iteration import cached_by, repeat
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.ratings.reports import movie_means
 from tallyworks.ratings.votes import PAIR, is_like
-from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize, materialize_counted
 
-PASSES_BETWEEN_SAVES = 5
-
 
 @dataclass(frozen=True)
 class VoteGraph:
@@ -39,27 +37,10 @@ class VoteGraph:
 @contextmanager
 def vote_graph(votes: DataFrame) -> Iterator[VoteGraph]:
     """Cache votes for the length of the block. Materialize results before leaving it."""
-    by_user = (
-        votes.select(*PAIR, "rate")
-        .repartition(shuffle_partitions(votes.sparkSession), "user_id")
-        .sortWithinPartitions("user_id")
-        .persist()
-    )
-    try:
+    with cached_by(votes.select(*PAIR, "rate"), "user_id") as by_user:
         movies = materialize(movie_means(by_user), "movies")
         mean_rate = F.sum(F.col("avg_rate") * F.col("rate_cnt")) / F.sum("rate_cnt")
         yield VoteGraph(by_user, movies, *movies.agg(F.count("*"), mean_rate).first())
-    finally:
-        by_user.unpersist()
-
-
-def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, n_passes: int) -> DataFrame:
-    """Apply ``step`` again and again, saving the state now and then and at the end."""
-    for done in range(1, n_passes + 1):
-        state = step(state)
-        if done == n_passes or done % PASSES_BETWEEN_SAVES == 0:
-            state = materialize(state, "pass")
-    return state
 
 
 def walk_rank(votes: DataFrame, damping: float = 0.85, n_passes: int = 10) -> DataFrame:

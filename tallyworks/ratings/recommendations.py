@@ -5,16 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.vectors import vector_literal, weighted_sum
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.matching import best_matches
 from tallyworks.operators.ordered import number_rows
-from tallyworks.operators.vectors import best_matches, factorize
+from tallyworks.operators.spectral import embed_items
 from tallyworks.ratings.votes import PAIR, is_like
 from tallyworks.session import run_together
 
-TASTE_DIMENSIONS = 8
-# How much the share of all users who like a movie adds to its score. It steadies the tastes of
-# users with few votes, and is all there is to go by for those who have liked nothing.
-POPULARITY_WEIGHT = 3.0
+TASTE_DIMENSIONS = 16
+# A trace of plain popularity decides where tastes are silent, as for users who liked nothing.
+POPULARITY_WEIGHT = 0.01
 
 
 @dataclass(frozen=True)
@@ -31,23 +32,31 @@ class TasteModel:
     def train(cls, votes: DataFrame, folder: str) -> "TasteModel":
         """Learn from votes, which are read several times, and save the model in a new folder."""
         spark = votes.sparkSession
-        likes = votes.where(is_like()).select(*PAIR, F.lit(1.0).alias("strength"))
-        user_tastes, movie_tastes = factorize(
-            likes, *PAIR, rank=TASTE_DIMENSIONS, confidence=10.0, penalty=0.3, n_passes=5
-        )
+        likes = votes.where(is_like()).select(*PAIR, F.lit(1.0)).toDF("owner", "item", "weight")
+        tastes = embed_items(likes, TASTE_DIMENSIONS)
+        liked_movies = tastes.items.withColumnRenamed("item", "movie_id")
+        n_dimensions = len(tastes.strengths)
+
         # A user has one vote per movie, so ``seen`` is never longer than the catalogue.
         users = (
-            votes.groupBy("user_id")
-            .agg(F.collect_list("movie_id").alias("seen"))
-            .join(user_tastes, "user_id", "left")
-            .select("user_id", _extended(F.lit(POPULARITY_WEIGHT)), "seen")
+            votes.withColumn("weight", is_like().cast("double"))
+            .join(liked_movies, "movie_id", "left")
+            .groupBy("user_id")
+            .agg(
+                _with_popularity(weighted_sum("vector", n_dimensions), F.lit(POPULARITY_WEIGHT)),
+                F.collect_list("movie_id").alias("seen"),
+            )
+        )
+        appeal = F.transform(
+            vector_literal(tastes.strengths),
+            lambda strength, place: F.zeroifnull(strength * F.col("mass") * F.get("vector", place)),
         )
-        n_users = votes.agg(F.count_distinct("user_id")).scalar()
+        share_of_likes = F.col("degree") / liked_movies.agg(F.sum("degree")).scalar()
         movies = (
             votes.groupBy("movie_id")
-            .agg(F.count("*").alias("n_votes"), F.count_if(is_like()).alias("n_likes"))
-            .join(movie_tastes, "movie_id", "left")
-            .select("movie_id", _extended(F.col("n_likes") / n_users), "n_votes")
+            .agg(F.count("*").alias("n_votes"))
+            .join(liked_movies, "movie_id", "left")
+            .select("movie_id", _with_popularity(appeal, F.zeroifnull(share_of_likes)), "n_votes")
         )
         run_together(
             spark,
@@ -95,7 +104,5 @@ class TasteModel:
         )
 
 
-def _extended(popularity: Column) -> Column:
-    """The taste vector, or zeros if none was learnt, with one more entry for popularity."""
-    neutral = F.array_repeat(F.lit(0).cast("float"), TASTE_DIMENSIONS)
-    return F.array_append(F.coalesce("vector", neutral), popularity.cast("float")).alias("vector")
+def _with_popularity(taste: Column, popularity: Column) -> Column:
+    return F.array_append(taste, popularity).cast("array<float>").alias("vector")

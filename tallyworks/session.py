@@ -19,6 +19,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that cannot be changed once the session runs.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -28,7 +35,7 @@ def build_session(
     """Start a session, adding each recommended setting that the deployment has left unset."""
     spark = (
         SparkSession.builder.appName(app_name)
-        .config(map={"spark.ui.enabled": "false", **(settings or {})})
+        .config(map={**STARTUP_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
     deployed = spark.sparkContext.getConf()

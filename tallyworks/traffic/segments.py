@@ -42,17 +42,16 @@ class SegmentModel:
     @classmethod
     def fit(cls, profiles: DataFrame, n_segments: int = 5, n_starts: int = 4) -> "SegmentModel":
         """Learn the segments, keeping the best of several starts, as one may get stuck."""
-        n_phones, means, deviations = profiles.agg(
-            F.count("*"),
+        means, scales = profiles.agg(
             F.array(*[F.zeroifnull(F.avg(name)) for name in FEATURES]),
-            F.array(*[F.stddev_pop(name) for name in FEATURES]),
+            F.array(*[_scale_of(name) for name in FEATURES]),
         ).first()
-        scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
-        one_segment = cls(means, scales, [[0.0] * len(FEATURES)])
-        if n_phones == 0:
-            return one_segment
+        scaled = profiles.select(F.array(*cls(means, scales, [])._scaled()).alias("point"))
+        some_points = [row.point for row in scaled.distinct().take(n_segments + 1)]
+        if len(some_points) <= n_segments:
+            return cls(means, scales, sorted(some_points) or [[0.0] * len(FEATURES)])
 
-        points = profiles.select(array_to_vector(F.array(*one_segment._scaled())).alias("features"))
+        points = scaled.select(array_to_vector("point").alias("features"))
         starts = [
             partial(KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01).fit, points)
             for seed in range(n_starts)
@@ -87,3 +86,8 @@ class SegmentModel:
             (F.col(name) - mean) * scale
             for name, mean, scale in zip(FEATURES, self.means, self.scales, strict=True)
         ]
+
+
+def _scale_of(feature: str) -> Column:
+    """The factor that gives a feature variance 1, or 0 if it is constant."""
+    return F.when(F.min(feature) < F.max(feature), 1 / F.stddev_pop(feature)).otherwise(0.0)

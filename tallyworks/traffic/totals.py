@@ -60,12 +60,13 @@ def total_log_folder(
     """Total a folder of logs into a new folder of tab-separated text, sorted by phone.
 
     A malformed line fails the job, unless there is a ``quarantine`` folder to take each such text
-    with its reason and the number of lines that had it. Either way the logs are read once.
+    with its reason and the number of lines that had it. Either way the logs are read once, and
+    the output folder is not created before all totals are known to fit in 64 bits.
     """
     require_absent(spark, output)
     parsed = parse_lines(read_lines(spark, logs), layout)
     if quarantine is None:
-        write_totals(phone_totals(_fail_on_malformed(parsed)), output)
+        write_totals(materialize(phone_totals(_fail_on_malformed(parsed)), "totals"), output)
         return
     outcomes = materialize(_totals_and_malformed(parsed), "totals")
     totals = outcomes.where(F.col("reason").isNull())

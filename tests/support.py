@@ -1,7 +1,5 @@
 """Helpers for building small inputs and comparing results."""
 
-import datetime
-import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,14 +7,22 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.ordered import HOT_GROUP_SETTING
 from tallyworks.sources.datasets import SCHEMAS, dataset_path
 
+# Settings under which small data takes the routes that are meant for large data.
+KEEP_ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SLICE_SMALL_GROUPS = {**KEEP_ALL_PARTITIONS, HOT_GROUP_SETTING: "10"}
+NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def shared_tables(name: str) -> str:
     """One of the folders of generated tables, such as ``sf0.01``."""
@@ -36,6 +42,13 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but any task that computes the last one fails."""
+    name = rows.columns[-1]
+    failure = F.when(F.spark_partition_id() >= 0, F.raise_error("a task failed"))
+    return rows.withColumn(name, failure.otherwise(rows[name]))
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write a data folder with every input table; those not given are empty."""
     for name, schema in SCHEMAS.items():
@@ -67,21 +80,24 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """A result as tuples of plain values, sorted with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
-    return sorted(zip(*columns, strict=True), key=_sort_key)
+    """A result as sorted tuples, nulls first, with lists and structs as tuples too."""
+    table = _in_order(_as_arrow(result))
+    return [_plain(record) for record in table.to_pylist()]
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check names, types and rows in any order, allowing for floating-point error."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert _columns(actual) == _columns(expected)
-    actual_rows, expected_rows = rows_of(actual), rows_of(expected)
-    for found, wanted in zip(actual_rows, expected_rows, strict=False):
-        assert found == wanted or all(map(_is_close, found, wanted)), f"{found} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    actual, expected = _in_order(_as_arrow(actual)), _in_order(_as_arrow(expected))
+    assert actual.schema == expected.schema
+    assert actual.num_rows == expected.num_rows
+    for field in actual.schema:
+        found, wanted = actual[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            assert found.null_count == wanted.null_count, field.name
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=field.name)
+        elif not found.equals(wanted):
+            first = next(row for row in range(len(found)) if found[row] != wanted[row])
+            assert actual.slice(first, 1).to_pylist() == expected.slice(first, 1).to_pylist()
 
 
 def final_plan(result: DataFrame) -> str:
@@ -106,27 +122,24 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def _columns(table: pa.Table) -> list[tuple[str, int]]:
-    return [(field.name, field.type.id) for field in table.schema]
-
-
-def _plain(value: Any) -> Any:
-    if isinstance(value, dict):
-        return tuple(_plain(item) for item in value.values())
-    if isinstance(value, list):
-        return tuple(_plain(item) for item in value)
-    if isinstance(value, datetime.datetime) and value.tzinfo:
-        return value.astimezone(datetime.UTC).replace(tzinfo=None)
-    return value
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
-def _sort_key(row: tuple) -> list[tuple]:
-    """Floats come last, so that their error cannot reorder rows that differ elsewhere."""
-    exact = [(0,) if value is None else (1,) if isinstance(value, float) else (1, value) for value in row]
-    return exact + [(value,) for value in row if isinstance(value, float)]
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sort rows, by float columns last so that their error cannot reorder different rows."""
+    in_utc = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = ", ".join(f'"{field.name}" NULLS FIRST' for field in fields)
+    with duckdb.connect() as connection:
+        rows = connection.from_arrow(table.cast(pa.schema(in_utc)))
+        return rows.order(order).to_arrow_table()
 
 
-def _is_close(found: Any, wanted: Any) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return found == wanted
+def _plain(value: Any) -> Any:
+    if isinstance(value, dict):
+        value = list(value.values())
+    return tuple(_plain(item) for item in value) if isinstance(value, list) else value
