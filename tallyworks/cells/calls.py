@@ -47,7 +47,7 @@ def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def answer_gets(cells: DataFrame, gets: DataFrame) -> DataFrame:
     """For each get, the current cells of its row. A null or unknown key gets nothing."""
     requests = gets.select("call_id", "row_key").distinct()
-    return requests.join(get_rows(cells, gets), "row_key").select(*ANSWER_COLUMNS)
+    return lookup_join(requests, get_rows(cells, gets), "row_key").select(*ANSWER_COLUMNS)
 
 
 def answer_gets_as_of(
@@ -60,8 +60,9 @@ def answer_gets_as_of(
     """
     requests = materialize(_with_last_delete(gets, deletes), "gets")
     asked_for = requests.select("row_key").distinct()
-    history = lookup_join(stored_and_put(stored, puts), asked_for, "row_key", "left_semi")
-    lifetimes = history.groupBy(*CELL).agg(
+    written = stored_and_put(stored, puts)
+    history = lookup_join(written, asked_for, "row_key", "left_semi")
+    lifetimes = written.groupBy(*CELL).agg(
         F.min("version").alias("first"), F.max("version").alias("last")
     )
     may_be_visible = (F.col("first") <= F.col("version")) & (

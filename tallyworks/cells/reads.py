@@ -26,9 +26,13 @@ def get_row(cells: DataFrame, row_key: str) -> DataFrame:
 
 
 def get_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
-    """The current cells of the ``row_key`` values in ``keys``, once however often asked for."""
-    wanted = lookup_join(cells, keys.select("row_key").distinct(), "row_key", "left_semi")
-    return current_cells(wanted)
+    """The current cells of the ``row_key`` values in ``keys``, once however often asked for.
+
+    Versions are reduced before the join, so a busy row is small when it gets there. Spark moves
+    the join ahead by itself if the keys are few enough to broadcast.
+    """
+    wanted = keys.select("row_key").distinct()
+    return lookup_join(current_cells(cells), wanted, "row_key", "left_semi")
 
 
 def assemble_rows(cells: DataFrame, *, paged: bool = False) -> DataFrame:

@@ -64,5 +64,5 @@ def _stage(stage: str, cells: DataFrame) -> DataFrame:
 
 
 def _saved_state(stage: str, table: CellTable) -> DataFrame:
-    state = _stage(stage, table.read()).join(table.definitions(), "family")
+    state = _stage(stage, table.read()).join(F.broadcast(table.definitions()), "family")
     return materialize(state.select("stage", *CELL_COLUMNS, "compression", "max_versions"), stage)

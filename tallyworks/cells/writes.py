@@ -10,7 +10,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.cells.model import CELL, CELL_COLUMNS, CELL_VERSION
+from tallyworks.cells.model import CELL_COLUMNS, CELL_VERSION
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import greatest_per_key
 
@@ -30,8 +30,8 @@ def accepted_puts(puts: DataFrame, families: Collection[str]) -> DataFrame:
 
 def refused_puts(puts: DataFrame, families: Collection[str]) -> DataFrame:
     """All other puts, unchanged, with their ``reason``."""
-    judged = puts.withColumn("reason", refusal_reason(families))
-    return judged.where(F.col("reason").isNotNull())
+    checked = puts.withColumn("reason", refusal_reason(families))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def cells_from_rows(rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -64,11 +64,6 @@ def merge_versions(stored: DataFrame, puts: DataFrame) -> DataFrame:
     return greatest_per_key(stored_and_put(stored, puts), CELL_VERSION, ["is_put", "value"])
 
 
-def winning_versions(versions: DataFrame) -> DataFrame:
-    """The current version of each cell among versions marked with ``is_put``."""
-    return greatest_per_key(versions, CELL, ["version", "is_put", "value"])
-
-
 def mark_origin(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Add ``origin``: ``put`` where one of ``puts`` wrote that very version, else ``stored``."""
     written = puts.select(*CELL_VERSION, F.lit("put").alias("origin")).distinct()

@@ -70,11 +70,11 @@ def folded_terms(files: DataFrame) -> DataFrame:
 def word_positions(files: DataFrame) -> DataFrame:
     """``(word, path, tf, positions)``, with each file's words numbered from 0 across its lines.
 
-    A list is never longer than its file, which already is one value.
+    A list is never longer than its file, which already is one value. The files are shuffled rather
+    than their positions, which take several times the space.
     """
-    numbered = visible_files(files).select(
-        "path", F.posexplode(words(F.col("content"))).alias("position", "word")
-    )
+    numbered_words = F.posexplode(words(F.col("content"))).alias("position", "word")
+    numbered = visible_files(files).repartition("path").select("path", numbered_words)
     positions = F.sort_array(F.collect_list(F.col("position").cast("bigint")))
     return numbered.groupBy("word", "path").agg(
         F.count("*").alias("tf"), positions.alias("positions")

@@ -38,7 +38,9 @@ def joined_postings(
     )
 
 
-def render_index(postings: DataFrame, *, frequencies: bool = True, paged: bool = False) -> DataFrame:
+def render_index(
+    postings: DataFrame, *, frequencies: bool = True, paged: bool = False
+) -> DataFrame:
     """``(word, n_docs, line)`` for each word.
 
     Spark cannot hold a line of over 2 GB. For collections whose commonest words would pass that,

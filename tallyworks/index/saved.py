@@ -1,16 +1,15 @@
 """Saved indexes: one laid out for looking words up, and one for following changes to files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import hash_bucket
 from tallyworks.functions.paths import file_stem
 from tallyworks.functions.text import words
 from tallyworks.index.tokens import visible_files
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import greatest_per_key
 from tallyworks.session import shuffle_partitions
-from tallyworks.sources.partitions import in_partitions_of, write_partitioned
+from tallyworks.sources.partitions import in_partitions_of
 from tallyworks.sources.reports import read_json, write_json
 from tallyworks.sources.snapshots import KeyedTable
 
@@ -32,8 +31,9 @@ class WordTable:
         """Write a new table, by default with as many subfolders as a shuffle has partitions."""
         spark = rows.sparkSession
         n_buckets = n_buckets or shuffle_partitions(spark)
-        bucketed = rows.withColumn("bucket", hash_bucket("word", n_buckets))
-        write_partitioned(bucketed, folder, "bucket", sort_by=["word"])
+        balanced = rows.hint("rebalance", n_buckets, "word")
+        bucketed = balanced.withColumn("bucket", _bucket(F.col("word"), n_buckets))
+        bucketed.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(folder)
         layout = {"n_buckets": n_buckets, "schema": rows.schema.toDDL()}
         write_json(spark, layout, f"{folder}/_layout.json")
         return cls(spark, folder)
@@ -44,14 +44,17 @@ class WordTable:
 
     def lookup(self, word: str) -> DataFrame:
         """The rows of one word."""
-        in_bucket = F.col("bucket") == hash_bucket(F.lit(word), self._n_buckets)
+        in_bucket = F.col("bucket") == _bucket(F.lit(word), self._n_buckets)
         return self._rows.where(in_bucket & (F.col("word") == word)).drop("bucket")
 
+    def read_subfolders_of(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the subfolders that hold a wanted ``word``. No other file is opened."""
+        buckets = wanted.select(_bucket(F.col("word"), self._n_buckets).alias("bucket"))
+        return self._rows.where(in_partitions_of(buckets, "bucket")).drop("bucket")
+
     def join(self, wanted: DataFrame) -> DataFrame:
-        """Inner-join on ``word``, opening only the subfolders that hold a wanted word."""
-        buckets = wanted.select(hash_bucket("word", self._n_buckets).alias("bucket"))
-        rows = self._rows.where(in_partitions_of(buckets, "bucket")).drop("bucket")
-        return lookup_join(rows, wanted, "word")
+        """Inner-join the wanted rows to the table on ``word``."""
+        return lookup_join(self.read_subfolders_of(wanted), wanted, "word")
 
 
 class FileIndex:
@@ -84,25 +87,31 @@ class FileIndex:
 
     def apply_and_compare(self, changes: DataFrame) -> DataFrame:
         """Apply changes, and return ``(word, doc_id, old_tf, new_tf)`` where the counts differ."""
-        affected = visible_files(changes).select("doc_id").distinct()
         before = self._file_postings().withColumnRenamed("tf", "old_tf")
         self.apply(changes)
         after = self._file_postings().withColumnRenamed("tf", "new_tf")
-        both = before.unionByName(after, allowMissingColumns=True)
-        return (
-            lookup_join(both, affected, "doc_id", "left_semi")
-            .groupBy("word", "doc_id")
-            .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("old_tf", "new_tf")])
-            .where(F.col("old_tf") != F.col("new_tf"))
-        )
+
+        both = visible_files(before.unionByName(after, allowMissingColumns=True))
+        documents = visible_files(changes).select("doc_id").distinct()
+        affected = lookup_join(both, documents, "doc_id", "left_semi").drop("doc_id")
+        return _by_document(affected, "old_tf", "new_tf").where(F.col("old_tf") != F.col("new_tf"))
 
     def postings(self) -> DataFrame:
         """The current ``(word, doc_id, tf)``."""
-        return self._file_postings().groupBy("word", "doc_id").agg(F.sum("tf").alias("tf"))
+        return _by_document(self._file_postings(), "tf")
 
     def _file_postings(self) -> DataFrame:
-        counted = self.table.read().where(F.col("word").isNotNull())
-        return counted.select("word", file_stem(F.col("path")).alias("doc_id"), "tf")
+        return self.table.read().where(F.col("word").isNotNull())
+
+
+def _bucket(word: Column, n_buckets: int) -> Column:
+    """The hash that Spark partitions by, so that each task writes to one subfolder."""
+    return F.pmod(F.hash(word), F.lit(n_buckets))
+
+
+def _by_document(file_postings: DataFrame, *counts: str) -> DataFrame:
+    documents = file_postings.groupBy("word", file_stem(F.col("path")).alias("doc_id"))
+    return documents.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
 
 
 def _count_words(files: DataFrame) -> DataFrame:

@@ -71,13 +71,13 @@ def rank_documents(
     """Each search's ``k`` best documents by BM25, given the index's ``(doc_id, n_words)``."""
     n_documents, mean_length = lengths.agg(F.count("*"), F.avg("n_words")).first()
     wanted = search_words(searches)
-    n_docs = F.count("*")
+    candidates, n_docs = postings.read_subfolders_of(wanted), F.count("*")
     rarities = (
-        postings.join(wanted.select("word").distinct())
-        .groupBy("word")
+        candidates.groupBy("word")
         .agg(F.log(1 + (n_documents - n_docs + 0.5) / (n_docs + 0.5)).alias("idf"))
+        .join(wanted, "word", "left_semi")
     )
-    hits = lookup_join(postings.join(wanted), rarities, "word").join(lengths, "doc_id")
+    hits = lookup_join(candidates, wanted.join(rarities, "word"), "word").join(lengths, "doc_id")
 
     tf = F.col("tf")
     saturation = tf + K1 * (1 - B + B * F.col("n_words") / F.lit(mean_length))

@@ -16,8 +16,9 @@ def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     The cache lasts for the block, so materialize results before leaving it. It keeps its lineage:
     what a lost executor held is computed again.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
-    cached = rows.repartition(n_partitions, key).sortWithinPartitions(key).persist()
+    # Sorting by all columns fixes the order of floating-point sums from run to run.
+    grouped = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    cached = grouped.sortWithinPartitions(key, *rows.drop(key).columns).persist()
     try:
         yield cached
     finally:

@@ -16,6 +16,9 @@ def lookup_join(
     Such a table arrives partitioned by that key, so Spark would finish aggregating it inside the
     join's stage, where adaptive execution can neither see its size nor split a hot key. With a
     stage of its own it is broadcast if it turns out small, and otherwise hot keys are split.
+
+    Unless ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is set, Spark does not split them if the
+    next step groups by the join key again, so do such grouping before the join.
     """
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 

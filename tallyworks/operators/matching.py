@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.numbers import hash_bucket
+from tallyworks.operators.placement import deal_groups
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.session import shuffle_partitions
 
@@ -32,19 +33,21 @@ def best_matches(
     A task multiplies one shard of seekers by one block of candidates, both of bounded size, and
     emits only each seeker's best. Nothing is broadcast and no table of all scores is ever made.
     """
-    n_tasks = shuffle_partitions(seekers.sparkSession)
     n_blocks = max(1, math.ceil(candidates.count() / candidates_per_block))
-    n_shards = max(2 * n_tasks // n_blocks, math.ceil(seekers.count() / SEEKERS_PER_SHARD), 1)
+    enough_for_all_tasks = math.ceil(shuffle_partitions(seekers.sparkSession) / n_blocks)
+    n_shards = max(enough_for_all_tasks, math.ceil(seekers.count() / SEEKERS_PER_SHARD))
 
-    def tiles(rows: DataFrame, own: str, bucket: Column, other: str, n_others: int) -> GroupedData:
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1)))
-        copies = rows.withColumn(own, bucket).withColumn(other, every_other)
-        return copies.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
+    def tiles(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        placed = rows.withColumn("shard", shard).withColumn("block", block)
+        return deal_groups(placed, F.col("shard").cast("bigint") * n_blocks + F.col("block"))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     schema = StructType([seekers.schema["seeker"], candidates.schema["candidate"]])
     shortlists = (
-        tiles(seekers, "shard", hash_bucket("seeker", n_shards), "block", n_blocks)
-        .cogroup(tiles(candidates, "block", hash_bucket("candidate", n_blocks), "shard", n_shards))
+        tiles(seekers, hash_bucket("seeker", n_shards), every(n_blocks))
+        .cogroup(tiles(candidates, every(n_shards), hash_bucket("candidate", n_blocks)))
         .applyInArrow(_shortlister(k), schema.add("score", "double"))
     )
     return top_k_per_group(shortlists, ["seeker"], [F.desc("score"), "candidate"], k)
@@ -58,6 +61,8 @@ def _shortlister(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
     def shortlist(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+        # A fixed order makes the choice among equal scores the same in every run.
+        seekers, candidates = seekers.sort_by("seeker"), candidates.sort_by("candidate")
         ids = candidates["candidate"].combine_chunks()
         nothing = {"seeker": seekers["seeker"][:0], "candidate": ids[:0], "score": np.zeros(0)}
         found = [pa.table(nothing)]

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
 HOT_GROUP_SETTING = "spark.tallyworks.hotGroupRows"
@@ -124,5 +125,6 @@ def _fold_in_slices(
     together = sliced.withColumn(_CARRIED, F.lit(False)).unionByName(
         carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True
     )
+    one_each = together.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
     within_slice = Window.partitionBy(_SLICE, *keys).orderBy(F.desc(_CARRIED), *order)
-    return _fold(together, within_slice, folds).where(~F.col(_CARRIED)).drop(_SLICE, _CARRIED)
+    return _fold(one_each, within_slice, folds).where(~F.col(_CARRIED)).drop(_SLICE, _CARRIED)

@@ -12,12 +12,3 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     record = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(record)))
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits to keep the cluster busy. A large one is left alone.
-
-    Parquet splits only between row groups, and a single one can hold a whole collection of text.
-    """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() <= n_cores else rows

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.vectors import times_matrix, weighted_sum
 from tallyworks.operators.iteration import cached_by, repeat
 from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.moments import product_sums
 from tallyworks.workspace import materialize
 
 # Every pass favours the stronger dimensions. Many more would push the weaker ones below the
@@ -77,12 +78,8 @@ def embed_items(links: DataFrame, n_dimensions: int) -> Embedding:
 
 def _orthogonalize(items: DataFrame, n_dimensions: int) -> Embedding:
     """Turn the vectors so that their dimensions are independent, the strongest first."""
-    entries = items.select("*", F.posexplode("vector").alias("place", "entry"))
-    by_place = entries.withColumn("weight", F.col("mass") * F.col("entry")).groupBy("place")
-    products = np.zeros((n_dimensions, n_dimensions))
-    for place, row in by_place.agg(weighted_sum("vector", n_dimensions)).take(n_dimensions):
-        products[place] = row
-
+    weighted = items.withColumn("weight", F.col("mass"))
+    (products,) = product_sums(weighted, n_dimensions, F.lit(0), n_parts=1)
     growth, directions = np.linalg.eigh(products)
     kept = np.flatnonzero(growth > _NEGLIGIBLE_GROWTH * growth[-1])[::-1]
     turned = times_matrix(F.col("vector"), directions[:, kept] / np.sqrt(growth[kept]))

@@ -3,7 +3,6 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.cells import calls, export, profile, reads, sequences, students, versions
 from tallyworks.cells.model import CELL_COLUMNS, declared_families, families_to_hold
@@ -39,7 +38,7 @@ def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_put_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the weekly sheets into the saved table, and show which value won each of their cells."""
+    """Write the weekly sheets into the saved table, and show which value won each cell."""
     stored, sheets = read_datasets(spark, data_dir, "student_cells", "student_rows")
     table = loaded_table(stored, families_to_hold(stored, also=students.STUDENT_COLUMNS))
     students.put_sheets(table, sheets, scratch_folder(spark, "refused"))

@@ -9,7 +9,7 @@ from tallyworks.index.manifest import file_manifest
 from tallyworks.index.saved import FileIndex, WordTable
 from tallyworks.index.tokens import file_lines, line_words, occurrences, plain_words
 from tallyworks.index.topics import TopicModel
-from tallyworks.operators.projection import use_all_cores
+from tallyworks.operators.placement import use_all_cores
 from tallyworks.plans.index.trees import unpacked_tree
 from tallyworks.sources.datasets import read_dataset
 from tallyworks.sources.text import write_lines
@@ -177,5 +177,5 @@ def _saved_index(spark: SparkSession, data_dir: str) -> WordTable:
 
 
 def _saved_positions(spark: SparkSession, data_dir: str) -> WordTable:
-    positions = postings.word_positions(_files(spark, data_dir))
+    positions = postings.word_positions(read_dataset(spark, data_dir, "text_files"))
     return WordTable.save(positions, scratch_folder(spark, "positions"))

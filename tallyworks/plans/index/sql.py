@@ -85,7 +85,9 @@ LINE_TOKENS = f"WITH {_LINES} SELECT doc_id, unnest({_pieces('line')}) AS word F
 
 LINE_POSTINGS = f"WITH {_LINES} SELECT * FROM line_postings"
 
-NESTED_POSTINGS = f"WITH {_LINES} SELECT word, struct_pack(doc_id, tf) AS posting FROM line_postings"
+NESTED_POSTINGS = f"""
+WITH {_LINES} SELECT word, struct_pack(doc_id, tf) AS posting FROM line_postings
+"""
 
 PRINTED_POSTINGS = f"WITH {_LINES} SELECT word, {_POSTING_TEXT} AS posting FROM line_postings"
 

@@ -7,7 +7,7 @@ from tallyworks.functions.text import line_feeds_to_spaces, words
 from tallyworks.index.postings import posting_lists, term_frequencies, union_postings
 from tallyworks.index.rendering import joined_postings, posting_text
 from tallyworks.index.tokens import file_lines, line_words, visible_files, whole_file_words
-from tallyworks.operators.projection import use_all_cores
+from tallyworks.operators.placement import use_all_cores
 from tallyworks.plans.index.trees import unpacked_tree
 from tallyworks.sources.datasets import read_dataset
 from tallyworks.sources.tree import read_file_lines, read_whole_files
@@ -35,7 +35,8 @@ def files_on_one_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def words_with_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each word in a file's list of words with the file's document."""
-    pairs = F.transform(words(F.col("content")), lambda word: F.struct(word.alias("word"), "doc_id"))
+    listed = words(F.col("content"))
+    pairs = F.transform(listed, lambda word: F.struct(word.alias("word"), "doc_id"))
     return visible_files(_files(spark, data_dir)).select("path", pairs.alias("words"))
 
 

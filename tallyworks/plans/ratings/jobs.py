@@ -23,7 +23,9 @@ from tallyworks.workspace import materialize, save_and_read, scratch_database, s
 def rating_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare typed tables over the feed's three folders of text, and read all three."""
     database = _text_database(spark, data_dir)
-    tables = [database.table(name).select(F.lit(name).alias("folder"), "*") for name in TEXT_FORMATS]
+    tables = [
+        database.table(name).select(F.lit(name).alias("folder"), "*") for name in TEXT_FORMATS
+    ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
@@ -32,28 +34,36 @@ def rating_report_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.answer_questions(_text_database(spark, data_dir))
 
 
-def rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the featured movie's ratings for each viewer age."""
-    database = _stored_database(spark, data_dir)
-    return questions.rating_by_attribute(database.ratings, database.users)
+def rating_by_age(
+    spark: SparkSession, data_dir: str, movie_id: int = questions.FEATURED_MOVIE
+) -> DataFrame:
+    """Average one movie's ratings for each viewer age."""
+    tables = _stored_database(spark, data_dir)
+    return questions.rating_by_attribute(tables.ratings, tables.users, movie_id)
 
 
-def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten movies that men rate highest, among those they rated over 50 times."""
-    database = _stored_database(spark, data_dir)
-    return questions.top_rated(database.ratings, database.users, database.movies)
+def top_rated_movies(
+    spark: SparkSession, data_dir: str, sex: str = "M", more_than: int = 50, k: int = 10
+) -> DataFrame:
+    """List the movies that men rate highest, among those that they rated often."""
+    tables = _stored_database(spark, data_dir)
+    return questions.top_rated(tables.ratings, tables.users, tables.movies, sex, more_than, k)
 
 
-def top_rater_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what everyone thinks of the ten top picks of the woman who rated most."""
-    database = _stored_database(spark, data_dir)
-    return questions.top_rater_favourites(database.ratings, database.users, database.movies)
+def top_rater_favourites(
+    spark: SparkSession, data_dir: str, sex: str = "F", k: int = 10
+) -> DataFrame:
+    """Show what everyone thinks of the top picks of the woman who rated most."""
+    tables = _stored_database(spark, data_dir)
+    return questions.top_rater_favourites(tables.ratings, tables.users, tables.movies, sex, k)
 
 
-def segment_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what everyone thinks of the movies behind the ten highest ratings by any woman."""
-    database = _stored_database(spark, data_dir)
-    return questions.segment_favourites(database.ratings, database.users, database.movies)
+def segment_favourites(
+    spark: SparkSession, data_dir: str, sex: str = "F", k: int = 10
+) -> DataFrame:
+    """Show what everyone thinks of the movies behind the highest ratings by any woman."""
+    tables = _stored_database(spark, data_dir)
+    return questions.segment_favourites(tables.ratings, tables.users, tables.movies, sex, k)
 
 
 def rating_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +161,7 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def viewer_age_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from their ratings whether each user is 35 or older, and report how well it ranks."""
+    """Estimate from their ratings whether users are 35 or older, and report how well it ranks."""
     folder = scratch_folder(spark, "age-model")
     predicted = ages.predict_older(*read_datasets(spark, data_dir, "ratings", "viewers", "movies"))
     predicted = save_and_read(predicted, f"{folder}/predictions")

@@ -273,7 +273,8 @@ rated AS (
     SELECT movie_id, avg(rate) AS avg_rate, count(*) AS rate_cnt
     FROM ratings GROUP BY movie_id HAVING count(*) > 50 AND count(rate) > 0)
 SELECT genre,
-       CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_rate DESC, movie_id) AS INT) AS place,
+       CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_rate DESC, movie_id) AS INT)
+           AS place,
        movie_id, movie_name, avg_rate, rate_cnt
 FROM ({MOVIE_GENRES}) JOIN rated USING (movie_id) JOIN titles USING (movie_id)
 QUALIFY place <= 10

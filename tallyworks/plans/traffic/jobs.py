@@ -34,7 +34,8 @@ def traffic_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that would fail a strict run, each with its reason."""
     quarantine = scratch_folder(spark, "malformed-lines")
     validate_log(_log(spark, data_dir), quarantine)
-    return spark.read.parquet(quarantine).select("line_id", "log_file", "reason", "n_fields", "line")
+    malformed = spark.read.parquet(quarantine)
+    return malformed.select("line_id", "log_file", "reason", "n_fields", "line")
 
 
 def traffic_load_records(spark: SparkSession, data_dir: str) -> DataFrame:

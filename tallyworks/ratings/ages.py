@@ -1,18 +1,18 @@
 """Inferring from the genres that a viewer rates whether they are 35 or older."""
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import hash_bucket
+from tallyworks.functions.vectors import entry_products, entry_sum, vector_literal
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.moments import product_sums
 from tallyworks.operators.ordered import Fold, with_preceding
 from tallyworks.ratings.catalogue import genres
 from tallyworks.ratings.votes import latest_votes
-from tallyworks.session import run_together
 from tallyworks.workspace import materialize
 
 OLDER_FROM = 35
@@ -23,56 +23,58 @@ MAX_NAMED_GENRES = 50
 NEUTRAL_RATE = 3.5
 # Shares and mean rates are computed as if from this many more votes, to damp those of light users.
 SHARE_DAMPING, RATE_DAMPING = 20, 3
+# Each feature's variance is raised by this share, which steadies a fit to few users.
+RIDGE = 0.01
 
 
 def predict_older(
-    ratings: DataFrame, viewers: DataFrame, movies: DataFrame, n_folds: int = 3
+    ratings: DataFrame, viewers: DataFrame, movies: DataFrame, n_folds: int = 5
 ) -> DataFrame:
     """``(user_id, is_35_plus, probability)`` for everyone who rated; the label may be unknown.
 
-    Users are divided into folds, and each fold is scored by a logistic regression fitted to the
-    others, so nobody's own age has any bearing on their probability.
+    Users are divided into folds, and each fold is scored by a linear discriminant fitted to the
+    others, so nobody's own age has any bearing on their probability. One pass over the users
+    gathers the sums from which all those models are solved.
     """
+    commonest = genres(movies).groupBy("genre").count().orderBy(F.desc("count"), "genre")
+    named = [row.genre for row in commonest.take(MAX_NAMED_GENRES)]
     labels = (
         viewers.where(F.col("age").between(*PLAUSIBLE_AGES))
         .groupBy("user_id")
         .agg((F.max("age") >= OLDER_FROM).alias("is_35_plus"))
     )
-    users = materialize(
-        genre_habits(ratings, movies)
-        .join(labels, "user_id", "left")
-        .withColumn("fold", hash_bucket("user_id", n_folds)),
-        "habits",
-    )
-    labelled = users.where(F.col("is_35_plus").isNotNull())
-    fits = [partial(_fit_odds, labelled.where(F.col("fold") != fold)) for fold in range(n_folds)]
-    log_odds = F.get(F.array(*run_together(ratings.sparkSession, *fits)), "fold")
+    users = materialize(genre_habits(ratings, movies, named).join(labels, "user_id", "left"))
+
+    # With a leading 1 in every vector, the sums of products include the count and the plain sums.
+    fold, vector = hash_bucket("user_id", n_folds), F.array_prepend("habits", 1.0)
+    n_dimensions = 1 + 2 * (len(named) + 1)
+    labelled = users.dropna().withColumns({"vector": vector, "weight": F.lit(1.0)})
+    part = 2 * fold + F.col("is_35_plus").cast("int")
+    by_fold = np.stack(np.split(product_sums(labelled, n_dimensions, part, 2 * n_folds), n_folds))
+    models = [_discriminant(*np.delete(by_fold, own, 0).sum(axis=0)) for own in range(n_folds)]
+
+    log_odds = entry_sum(entry_products(vector, F.get(vector_literal(np.array(models)), fold)))
     return users.select("user_id", "is_35_plus", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
-def genre_habits(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(user_id, habits)``: per genre, its share of the user's votes and how they rate it."""
-    tagged = genres(movies)
-    commonest = tagged.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    named = [row.genre for row in commonest.take(MAX_NAMED_GENRES)]
-    slot = F.array_position(F.lit(named).cast("array<string>"), F.col("genre"))
-    slots = range(len(named) + 1)
+def genre_habits(ratings: DataFrame, movies: DataFrame, named: Sequence[str]) -> DataFrame:
+    """``(user_id, habits)``: per genre, its share of the user's votes and how they rate it.
 
-    votes = lookup_join(latest_votes(ratings), tagged.withColumn("slot", slot), "movie_id")
+    There are two entries for each ``named`` genre, and two for all others together.
+    """
+    slot = F.array_position(F.lit(list(named)).cast("array<string>"), F.col("genre"))
+    votes = lookup_join(latest_votes(ratings), genres(movies).withColumn("slot", slot), "movie_id")
     everyone = ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    counts = [F.count_if(F.col("slot") == slot) for slot in slots]
-    leanings = [
-        F.sum(F.when(F.col("slot") == slot, F.col("rate") - NEUTRAL_RATE).otherwise(0))
-        for slot in slots
-    ]
-    habits = F.array(
-        *[count / (F.count("slot") + SHARE_DAMPING) for count in counts],
-        *[lean / (count + RATE_DAMPING) for lean, count in zip(leanings, counts, strict=True)],
+    habits = ", ".join(
+        f"count_if(slot = {number}) / (count(slot) + {SHARE_DAMPING}), "
+        f"sum(IF(slot = {number}, double(rate) - {NEUTRAL_RATE}, 0)) "
+        f"/ (count_if(slot = {number}) + {RATE_DAMPING})"
+        for number in range(len(named) + 1)
     )
     return (
         votes.unionByName(everyone, allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(habits.alias("habits"))
+        .agg(F.expr(f"array({habits})").alias("habits"))
     )
 
 
@@ -91,14 +93,17 @@ def ranking_quality(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _fit_odds(labelled: DataFrame) -> Column:
-    """The log-odds of being older as an expression over ``habits``; even without both classes."""
-    if labelled.select("is_35_plus").distinct().count() < 2:
-        return F.lit(0.0)
-    examples = labelled.select(
-        array_to_vector("habits").alias("features"), F.col("is_35_plus").cast("int").alias("label")
-    )
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples)
-    weights = model.coefficients.toArray().tolist()
-    terms = [F.col("habits")[place] * weight for place, weight in enumerate(weights)]
-    return sum(terms, F.lit(model.intercept))
+def _discriminant(younger: np.ndarray, older: np.ndarray) -> np.ndarray:
+    """Intercept and weights of the log-odds of being older, from each class's sums of products.
+
+    Without users of both classes there is nothing to learn, and the odds are even.
+    """
+    n_younger, n_older = younger[0, 0], older[0, 0]
+    if n_younger == 0 or n_older == 0:
+        return np.zeros(len(older))
+    low, high = younger[0, 1:] / n_younger, older[0, 1:] / n_older
+    between = n_younger * np.outer(low, low) + n_older * np.outer(high, high)
+    covariance = ((younger + older)[1:, 1:] - between) / (n_younger + n_older)
+    steadied = covariance + np.diag(RIDGE * np.diag(covariance) + 1e-9)
+    weights = np.linalg.solve(steadied, high - low)
+    return np.append(np.log(n_older / n_younger) - weights @ (low + high) / 2, weights)

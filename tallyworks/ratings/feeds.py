@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.ratings.tables import RATINGS_FORMAT, USERS_FORMAT
-from tallyworks.ratings.votes import PAIR, is_usable
+from tallyworks.ratings.votes import PAIR, is_usable, precedence, rating_from
 from tallyworks.sources.quarantine import refuse
 from tallyworks.sources.snapshots import SnapshotTable
 
@@ -53,12 +53,12 @@ def merge_rating_feed(
         .where(is_usable())
         .groupBy(*PAIR)
         .agg(
-            F.max(F.struct("times", "from_feed", "rate")).alias("winner"),
+            F.max(precedence(F.col("from_feed"))).alias("winner"),
             F.bool_and("from_feed").alias("is_new"),
         )
+        .select(*PAIR, "is_new", *rating_from(F.col("winner")))
     )
-    action = _action(F.col("is_new"), F.col("winner.from_feed"))
-    target.replace(pairs.select(*PAIR, "winner.rate", "winner.times", action))
+    target.replace(pairs.select(*columns, _action(F.col("is_new"), F.col("preferred"))))
 
 
 def merge_viewer_feed(

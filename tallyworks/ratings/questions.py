@@ -11,6 +11,7 @@ from tallyworks.functions.numbers import ratio
 from tallyworks.operators.joins import broadcast_if_small, lookup_join
 from tallyworks.ratings.tables import RatingDatabase
 from tallyworks.ratings.viewers import join_viewers, joined_count, joined_mean
+from tallyworks.workspace import materialize
 
 FEATURED_MOVIE = 2116
 
@@ -107,8 +108,10 @@ def segment_favourites(
 
 
 def answer_questions(database: RatingDatabase) -> DataFrame:
-    """All three answers as ``(question, label, avg_rate, rate_cnt)``; a label is an age or title."""
-    ratings, users, movies = database.ratings, database.users, database.movies
+    """All three answers as ``(question, label, avg_rate, rate_cnt)``; labels are ages or titles."""
+    # Together the questions scan the ratings five times, so text is parsed once beforehand.
+    ratings = materialize(database.ratings.select("user_id", "movie_id", "rate"), "ratings")
+    users, movies = database.users, database.movies
     title = F.col("movie_name").alias("label")
     by_age = rating_by_attribute(ratings, users).select(
         F.lit(1).alias("question"), F.col("age").cast("string").alias("label"), "avg_rate"

@@ -96,9 +96,9 @@ class TasteModel:
             .agg(F.collect_list("rank").alias("seen_ranks"))
         )
         likes = lookup_join(held_out.where(is_like()), chart, "movie_id")
-        judged = lookup_join(likes, seen_ranks, "user_id").join(recommended, PAIR, "left")
+        compared = lookup_join(likes, seen_ranks, "user_id").join(recommended, PAIR, "left")
         n_seen_ahead = F.size(F.filter("seen_ranks", lambda rank: rank < F.col("rank")))
-        return judged.agg(
+        return compared.agg(
             F.count("place").alias("hits"),
             F.count_if(F.col("rank") - n_seen_ahead <= k).alias("baseline_hits"),
         )

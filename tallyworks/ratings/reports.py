@@ -8,7 +8,7 @@ from tallyworks.functions.times import SECOND, utc_month
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.ratings.catalogue import genres, titles, with_titles
-from tallyworks.ratings.viewers import join_viewers, joined_count, joined_mean
+from tallyworks.ratings.viewers import join_viewers, joined_count, joined_rates
 
 
 def movie_means(ratings: DataFrame) -> DataFrame:
@@ -63,13 +63,13 @@ def demographic_cube(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     # A cube multiplies its input by eight, so it is taken over the finest groups.
     finest = (
         join_viewers(ratings, viewers, "sex", "age")
-        .groupBy(*dimensions, "rate")
-        .agg(joined_count().alias("copies"))
+        .groupBy(*dimensions)
+        .agg(joined_count().alias("rate_cnt"), *joined_rates())
     )
     cube = finest.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("level"),
-        joined_count().alias("rate_cnt"),
-        joined_mean().alias("avg_rate"),
+        F.sum("rate_cnt").alias("rate_cnt"),
+        ratio(F.sum("rate_sum"), F.sum("n_rates")).alias("avg_rate"),
     )
     return cube.select("level", *dimensions, "rate_cnt", "avg_rate")
 

@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import hash_bucket
 from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.placement import deal_groups
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.ratings.votes import PAIR
-from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
 MOVIES_PER_BLOCK = 1_024
 VOTES_PER_TILE = 4_000_000
 
-_TILE = ["low_block", "high_block", "shard"]
 _SUMS_SCHEMA = "movie_id bigint, other_id bigint, n_common bigint, product bigint"
 
 
@@ -81,14 +80,14 @@ def _pair_sums(votes: DataFrame, n_blocks: int, n_shards: int, min_common: int)
             "block",
             F.least("block", "other_block").alias("low_block"),
             F.greatest("block", "other_block").alias("high_block"),
-            hash_bucket("user_id", n_shards).alias("shard"),
         )
-        .repartition(shuffle_partitions(votes.sparkSession), *_TILE)
     )
+    low, high = F.col("low_block"), F.col("high_block").cast("bigint")
+    block_pair = F.shiftright(high * (high + 1), 1) + low
     # With one shard a tile's counts are final, so it can already leave the rare pairs out.
     multiply = _tile_multiplier(min_common if n_shards == 1 else 1)
     pairs = (
-        tiles.groupBy(*_TILE)
+        deal_groups(tiles, block_pair * n_shards + hash_bucket("user_id", n_shards))
         .applyInArrow(multiply, _SUMS_SCHEMA)
         .groupBy("movie_id", "other_id")
         .agg(F.sum("n_common").alias("n_common"), F.sum("product").alias("product"))
@@ -99,12 +98,12 @@ def _pair_sums(votes: DataFrame, n_blocks: int, n_shards: int, min_common: int)
     return pairs.select(both_ways, "n_common", "product")
 
 
-def _tile_multiplier(min_common: int) -> Callable[[tuple, pa.Table], pa.Table]:
+def _tile_multiplier(min_common: int) -> Callable[[pa.Table], pa.Table]:
     """The task-side function. It is a closure so that executors need not import this package."""
     votes_per_step = 4_096
 
-    def multiply(tile: tuple, votes: pa.Table) -> pa.Table:
-        low_block, high_block = tile[0].as_py(), tile[1].as_py()
+    def multiply(votes: pa.Table) -> pa.Table:
+        low_block, high_block = votes["low_block"][0].as_py(), votes["high_block"][0].as_py()
         votes = votes.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
         user, movie, rate, block = (
             votes[name].to_numpy().astype(np.int64)

@@ -29,7 +29,7 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
         F.col("audience").alias("b"),
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return first.join(second, "number").select(
-        "genre_a", "genre_b", either.alias("approx_either"), F.least(both, either).alias("approx_both")
+        "genre_a", "genre_b", either.alias("approx_either"), both.alias("approx_both")
     )

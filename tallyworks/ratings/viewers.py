@@ -22,7 +22,13 @@ def joined_count() -> Column:
     return F.sum("copies")
 
 
+def joined_rates() -> tuple[Column, Column]:
+    """The aggregates ``rate_sum`` and ``n_rates`` over those rows' non-null rates."""
+    rate, copies = F.col("rate"), F.col("copies")
+    n_rates = F.sum(F.when(rate.isNotNull(), copies))
+    return F.sum(rate * copies).alias("rate_sum"), n_rates.alias("n_rates")
+
+
 def joined_mean() -> Column:
-    """The aggregate that averages those rows' non-null rates."""
-    rated = F.when(F.col("rate").isNotNull(), F.col("copies"))
-    return ratio(F.sum(F.col("rate") * F.col("copies")), F.sum(rated))
+    """The aggregate that averages those rates."""
+    return ratio(*joined_rates())

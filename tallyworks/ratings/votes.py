@@ -27,18 +27,30 @@ def is_like() -> Column:
     return F.col("rate").between(LOWEST_LIKE, HIGHEST_RATE)
 
 
+def precedence(preferred: Column) -> Column:
+    """A usable rating as one number that orders by time, then by ``preferred``, then by rate.
+
+    Spark finds the greatest number of a group by hashing, but the greatest struct only by sorting.
+    """
+    time = F.coalesce(F.col("times").cast("bigint"), F.lit(_NO_TIME))
+    preference = F.shiftleft(preferred.cast("int"), _RATE_BITS)
+    return F.shiftleft(time, _RATE_BITS + 1) + preference + F.col("rate")
+
+
+def rating_from(number: Column) -> list[Column]:
+    """Undo :func:`precedence`, giving the columns ``rate``, ``times`` and ``preferred``."""
+    return [
+        number.bitwiseAND(2**_RATE_BITS - 1).cast("tinyint").alias("rate"),
+        F.nullif(F.shiftright(number, _RATE_BITS + 1), F.lit(_NO_TIME)).cast("int").alias("times"),
+        (number.bitwiseAND(2**_RATE_BITS) != 0).alias("preferred"),
+    ]
+
+
 def latest_votes(ratings: DataFrame) -> DataFrame:
     """``(user_id, movie_id, rate, times)`` of each pair's vote."""
-    # Spark finds the greatest number by hashing but the greatest struct only by sorting, so time
-    # and rate travel in one number.
-    time = F.coalesce(F.col("times").cast("bigint"), F.lit(_NO_TIME))
-    packed = F.shiftleft(time, _RATE_BITS) + F.col("rate")
-    votes = ratings.where(is_usable()).groupBy(*PAIR).agg(F.max(packed).alias("packed"))
-    return votes.select(
-        *PAIR,
-        F.col("packed").bitwiseAND(2**_RATE_BITS - 1).cast("tinyint").alias("rate"),
-        F.nullif(F.shiftright("packed", _RATE_BITS), F.lit(_NO_TIME)).cast("int").alias("times"),
-    )
+    latest = F.max(precedence(F.lit(False))).alias("latest")
+    votes = ratings.where(is_usable()).groupBy(*PAIR).agg(latest)
+    return votes.select(*PAIR, *rating_from(F.col("latest"))).drop("preferred")
 
 
 def hold_out(votes: DataFrame) -> tuple[DataFrame, DataFrame]:

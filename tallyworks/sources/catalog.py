@@ -14,9 +14,11 @@ def declare_text_table(
     The name is a view straight over the folder. A table would do as well, except that Spark
     remembers a table's file list, and this must see files that are added later.
     """
-    columns = ", ".join(text_format.select_list("value"))
-    files = quote_name(Location(spark, folder).path)
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_table(name)} AS SELECT {columns} FROM text.{files}")
+    files = f"text.{quote_name(Location(spark, folder).path)}"
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quote_table(name)} AS SELECT {text_format.fields_sql()} "
+        f"FROM (SELECT {text_format.split_sql('value')} FROM {files})"
+    )
 
 
 def drop_text_table(spark: SparkSession, name: str) -> None:

@@ -1,17 +1,12 @@
 """Parquet folders divided by the values of one column."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitioned(
-    rows: DataFrame, folder: str, column: str, sort_by: Sequence[str] = ()
-) -> None:
+def write_partitioned(rows: DataFrame, folder: str, column: str) -> None:
     """Write to a new folder. A small partition becomes one file; many tasks share a large one."""
-    balanced = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
-    balanced.write.mode("errorifexists").partitionBy(column).parquet(folder)
+    rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(folder)
 
 
 def in_partitions_of(rows: DataFrame, column: str) -> Column:

@@ -157,7 +157,7 @@ class KeyedTable(SnapshotTable):
         max_writes: int = 50,
     ):
         super().__init__(spark, folder, schema)
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._max_writes = max_writes
 
     def read(self) -> DataFrame:
@@ -166,9 +166,9 @@ class KeyedTable(SnapshotTable):
         rows = self._read_folders(folders)
         if len(folders) > 1:
             upserts = self._read_folders(folders[1:])
-            last_writes = upserts.groupBy(*self._keys).agg(F.max(_WRITE).alias("_last"))
+            last_writes = upserts.groupBy(*self.keys).agg(F.max(_WRITE).alias("_last"))
             rows = (
-                lookup_join(rows, last_writes, self._keys, "left")
+                lookup_join(rows, last_writes, self.keys, "left")
                 .where(F.col("_last").isNull() | (F.col("_last") == F.col(_WRITE)))
                 .select(*rows.columns)
             )
@@ -180,6 +180,18 @@ class KeyedTable(SnapshotTable):
             self.replace(self.read())
         self.append(rows, **notes)
 
+    def improvements(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Those of ``rows``, one per key, whose ``fields`` are greater than the stored row's.
+
+        A new column ``replaced`` holds the stored fields, or null for a new key.
+        """
+        offered = F.struct(*fields)
+        # Unlike the outer join alone, the semi join needs no shuffle of the table for a few keys.
+        stored = lookup_join(self.read(), rows.select(*self.keys), self.keys, "left_semi")
+        replaced = stored.select(*self.keys, offered.alias("replaced"))
+        is_greater = F.col("replaced").isNull() | (offered > F.col("replaced"))
+        return rows.join(replaced, self.keys, "left").where(is_greater)
+
     def last_upsert(self) -> DataFrame:
         """The rows of the most recent write."""
         return self._read_folders(self.data_folders()[-1:]).drop(_WRITE)

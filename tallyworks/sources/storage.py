@@ -33,6 +33,13 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
+    def make_temporary_subfolder(self, label: str) -> str:
+        """Create a new folder inside this one, to be removed when the application ends."""
+        folder = Location(self._spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
+        folder.make_folder()
+        self._system.deleteOnExit(folder._path)
+        return folder.path
+
     def subfolders(self) -> list[str]:
         """The sorted names of the folders directly inside this one."""
         entries = self._system.listStatus(self._path)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import INTEGER_PATTERN
 from tallyworks.functions.text import NULL_MARK, join_fields
@@ -38,17 +37,26 @@ class DelimitedFormat:
     separator: str
     null_mark: str | None = NULL_MARK
 
-    def select_list(self, line: str) -> list[str]:
-        """The SQL expressions that read each field from the named column, fit for a view."""
-        pieces = f"split({quote_name(line)}, {quote_text(re.escape(self.separator))})"
-        return [
-            f"{self._convert(field, f'get({pieces}, {place})')} AS {quote_name(field.name)}"
+    def split_sql(self, line: str) -> str:
+        """The SQL expression that cuts the named column into ``_pieces``."""
+        return f"split({quote_name(line)}, {quote_text(re.escape(self.separator))}) AS _pieces"
+
+    def fields_sql(self) -> str:
+        """The SQL expression that turns ``_pieces`` into one column per field.
+
+        It is a generator, since Spark would copy plain expressions into every later filter and so
+        split and parse each line several times.
+        """
+        fields = [
+            f"{self._convert(field, f'get(_pieces, {place})')} AS {quote_name(field.name)}"
             for place, field in enumerate(self.fields)
         ]
+        return f"inline(array(struct({', '.join(fields)})))"
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields of column ``line``."""
-        return lines.selectExpr("*", *self.select_list("line"))
+        pieces = lines.selectExpr("*", self.split_sql("line"))
+        return pieces.selectExpr("*", self.fields_sql()).drop("_pieces")
 
     def _convert(self, field: Field, text: str) -> str:
         if field.data_type != "string":
@@ -79,7 +87,8 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 def read_delimited(spark: SparkSession, path: str, text_format: DelimitedFormat) -> DataFrame:
     """Read delimited text as typed rows."""
-    return read_lines(spark, path).selectExpr(*text_format.select_list("line"))
+    pieces = read_lines(spark, path).selectExpr(text_format.split_sql("line"))
+    return pieces.selectExpr(text_format.fields_sql())
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

@@ -4,6 +4,7 @@ Readers return ``path`` relative to the tree's root. They skip empty files and a
 segment that starts with ``_`` or ``.``. A missing root is an error; an empty one has no rows.
 """
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,7 +44,7 @@ def write_tree(files: DataFrame, root: str) -> None:
     """Write ``(path, content)`` rows as UTF-8 files under a root that must not exist yet.
 
     Spark's writers choose their own file names, so tasks write these through Arrow's file system
-    clients. A task that runs again writes the same bytes to the same paths.
+    clients. Each file appears whole, so it is safe for a task to run again or twice at once.
     """
     require_absent(files.sparkSession, root)
     target = Location(files.sparkSession, root)
@@ -52,13 +53,15 @@ def write_tree(files: DataFrame, root: str) -> None:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root_path = pyarrow.fs.FileSystem.from_uri(root_uri)
+        draft = f"{root_path}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             paths = [f"{root_path}/{path}" for path in batch["path"].to_pylist()]
             for folder in {path.rpartition("/")[0] for path in paths}:
                 system.create_dir(folder)
             for path, content in zip(paths, batch["content"], strict=True):
-                with system.open_output_stream(path, compression=None) as stream:
+                with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
+                system.move(draft, path)
             yield batch.select(["path"])
 
     path = F.col("path")

@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from tallyworks.cells.calls import calls_of
 from tallyworks.cells.model import CELL, CELL_SCHEMA
 from tallyworks.cells.versions import current_cells
-from tallyworks.cells.writes import (
-    accepted_puts,
-    delete_up_to_version,
-    refused_puts,
-    winning_versions,
-)
-from tallyworks.operators.joins import lookup_join
+from tallyworks.cells.writes import accepted_puts, delete_up_to_version, refused_puts
+from tallyworks.operators.ranking import greatest_per_key
+from tallyworks.session import run_together
 from tallyworks.sources.datasets import SCHEMAS
 from tallyworks.sources.snapshots import KeyedTable
 from tallyworks.streaming.job import StreamJob
@@ -23,8 +19,8 @@ from tallyworks.streaming.job import StreamJob
 class CellReplicaStream(StreamJob):
     """Keeps the current cells under puts and deletes that come late, out of order or twice.
 
-    Each batch rewrites only the rows that it touches. A row's last delete is kept as an entry
-    without a family, so that it also removes older puts that arrive after it.
+    It saves each cell's winning version and each row's last delete. Both only ever grow, so the
+    order of calls cannot matter, and a delete also hides older puts that arrive after it.
     """
 
     input_schema = SCHEMAS["cell_calls"]
@@ -32,32 +28,34 @@ class CellReplicaStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, families: Collection[str]):
         super().__init__(spark, inbox, folder)
         self._families = families
-        schema = f"{CELL_SCHEMA}, is_put boolean"
-        self.table = KeyedTable(spark, f"{folder}/cells", schema, keys=["row_key"])
+        self.cells = KeyedTable(spark, f"{folder}/cells", f"{CELL_SCHEMA}, is_put boolean", CELL)
+        self.deletes = KeyedTable(
+            spark, f"{folder}/deletes", "row_key string, version bigint", ["row_key"]
+        )
 
     def seed(self, cells: DataFrame) -> None:
         """Start from stored cells, unless the copy has been started before."""
-        if not self.table.exists():
-            self.table.replace(current_cells(cells).withColumn("is_put", F.lit(False)))
+        if not self.cells.exists():
+            self.cells.replace(current_cells(cells).withColumn("is_put", F.lit(False)))
 
     def refused(self, rows: DataFrame) -> DataFrame:
         return refused_puts(calls_of(rows, "put"), self._families)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         puts = accepted_puts(calls_of(batch, "put"), self._families)
-        deletes = calls_of(batch, "delete").select("row_key", "version").dropna()
-        writes = puts.withColumn("is_put", F.lit(True)).unionByName(
-            deletes, allowMissingColumns=True
+        puts = puts.withColumn("is_put", F.lit(True))
+        deletes = calls_of(batch, "delete").where(F.col("row_key").isNotNull())
+        run_together(
+            self.spark,
+            lambda: _keep_greatest(self.cells, puts, ["version", "is_put", "value"]),
+            lambda: _keep_greatest(self.deletes, deletes, ["version"]),
         )
-        touched_keys = writes.select("row_key").distinct()
-        touched = lookup_join(self.table.read(), touched_keys, "row_key", "left_semi")
-
-        entries = winning_versions(touched.unionByName(writes))
-        is_delete = F.col("family").isNull()
-        last_deletes = entries.where(is_delete)
-        surviving = delete_up_to_version(entries.where(~is_delete), last_deletes)
-        self.table.upsert(surviving.unionByName(last_deletes))
 
     def result(self) -> DataFrame:
-        cells = self.table.read().where(F.col("family").isNotNull())
+        cells = delete_up_to_version(self.cells.read(), self.deletes.read())
         return cells.select(*CELL, "value", "version")
+
+
+def _keep_greatest(table: KeyedTable, rows: DataFrame, fields: list[str]) -> None:
+    """Upsert each key's greatest row, unless the stored one is at least as great."""
+    table.upsert(table.improvements(greatest_per_key(rows, table.keys, fields), fields))

@@ -51,7 +51,8 @@ class StreamJob(ABC):
         writers: dict[str, DataStreamWriter] = {"main": updates.foreachBatch(self.apply_batch)}
         refused = self.refused(rows)
         if refused is not None:
-            writers["refused"] = refused.writeStream.format("parquet").option("path", self.quarantine)
+            files = refused.writeStream.format("parquet")
+            writers["refused"] = files.option("path", self.quarantine)
 
         trigger = {"availableNow": True} if available_now else {"processingTime": "0 seconds"}
         return [

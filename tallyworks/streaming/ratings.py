@@ -56,7 +56,9 @@ class TopRatedStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.votes.notes().get("batch_id") != batch_id:
-            self.votes.upsert(self._changed_votes(batch), batch_id=batch_id)
+            changed = self.votes.improvements(latest_votes(batch), ["times", "rate"])
+            changed = changed.withColumn("replaced_rate", F.col("replaced.rate"))
+            self.votes.upsert(changed, batch_id=batch_id)
         if self.sums.notes().get("batch_id") != batch_id:
             self.sums.replace(self._corrected_sums(self.votes.last_upsert()), batch_id=batch_id)
         self.lists.replace(self._best_movies())
@@ -64,12 +66,6 @@ class TopRatedStream(StreamJob):
     def result(self) -> DataFrame:
         return self.lists.read()
 
-    def _changed_votes(self, batch: DataFrame) -> DataFrame:
-        standing = self.votes.read().select(*PAIR, F.struct("times", "rate").alias("standing"))
-        is_later = F.col("standing").isNull() | (F.struct("times", "rate") > F.col("standing"))
-        changed = latest_votes(batch).join(standing, PAIR, "left").where(is_later)
-        return changed.withColumn("replaced_rate", F.col("standing.rate"))
-
     def _corrected_sums(self, changed: DataFrame) -> DataFrame:
         corrections = lookup_join(changed, self._sexes, "user_id").select(
             "sex",

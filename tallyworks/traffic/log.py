@@ -6,6 +6,7 @@ taken verbatim, so a phone may be empty and leading zeros or spaces make another
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,39 +44,9 @@ def parse_lines(lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT) -> DataFr
     ``millis`` is the time in epoch milliseconds and ``day`` its UTC date, or both are null.
     ``n_fields`` does not count empty fields at the end of the line.
     """
-
-    def field(place: int) -> Column:
-        return F.get("_fields", place)
-
-    measured = evaluate_once(
-        lines.withColumn("_fields", F.split("line", "\t")),
-        up=parse_integer(field(layout.up)),
-        down=parse_integer(field(layout.down)),
-    )
-    millis = parse_digits(field(layout.time), 13, 13, "bigint")
-    n_fields = F.size(split_fields(F.col("line"), "\t"))
-    reason = (
-        F.when(is_valid(), F.lit(None).cast("string"))
-        .when(n_fields <= max(layout.up, layout.down), "too_few_fields")
-        .when(F.col("up").isNull(), "bad_up")
-        .otherwise("bad_down")
-    )
-    return measured.withColumns(
-        {
-            "millis": millis,
-            "day": utc_day(millis),
-            "phone": field(layout.phone),
-            "device": field(layout.device),
-            "station": field(layout.station),
-            "host": field(layout.host),
-            "category": field(layout.category),
-            "up_packets": parse_integer(field(layout.up_packets)),
-            "down_packets": parse_integer(field(layout.down_packets)),
-            "status": F.nullif(field(layout.status), F.lit("")),
-            "n_fields": n_fields,
-            "reason": reason,
-        }
-    ).drop("_fields")
+    measures, others = _field_columns(layout)
+    measured = evaluate_once(lines.withColumn("_fields", F.split("line", "\t")), **measures)
+    return measured.withColumns(others).drop("_fields")
 
 
 def is_valid() -> Column:
@@ -107,3 +78,35 @@ def validate_log(
 ) -> None:
     """Save malformed lines with their reasons in ``quarantine``; without it, fail on any."""
     refuse(malformed_lines(lines, layout), quarantine)
+
+
+@cache
+def _field_columns(layout: LogLayout) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The two byte counts and all other columns, over ``_fields``. They are slow to build."""
+
+    def field(place: int) -> Column:
+        return F.get("_fields", place)
+
+    millis = parse_digits(field(layout.time), 13, 13, "bigint")
+    n_fields = F.size(split_fields(F.col("line"), "\t"))
+    reason = (
+        F.when(is_valid(), F.lit(None).cast("string"))
+        .when(n_fields <= max(layout.up, layout.down), "too_few_fields")
+        .when(F.col("up").isNull(), "bad_up")
+        .otherwise("bad_down")
+    )
+    measures = {"up": parse_integer(field(layout.up)), "down": parse_integer(field(layout.down))}
+    return measures, {
+        "millis": millis,
+        "day": utc_day(millis),
+        "phone": field(layout.phone),
+        "device": field(layout.device),
+        "station": field(layout.station),
+        "host": field(layout.host),
+        "category": field(layout.category),
+        "up_packets": parse_integer(field(layout.up_packets)),
+        "down_packets": parse_integer(field(layout.down_packets)),
+        "status": F.nullif(field(layout.status), F.lit("")),
+        "n_fields": n_fields,
+        "reason": reason,
+    }

@@ -9,7 +9,7 @@ from tallyworks.functions.times import DAY, HOUR, MINUTE, day_start, period_of_d
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.traffic.log import is_valid, parse_lines, valid_records
-from tallyworks.traffic.totals import byte_sums, daily_totals, line_bytes
+from tallyworks.traffic.totals import daily_totals, line_bytes
 
 # A collector delivers once a day; an hour more is allowed for the transfer.
 LATE_AFTER = 25 * HOUR

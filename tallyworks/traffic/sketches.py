@@ -45,7 +45,8 @@ def size_quantiles(records: DataFrame, percents: Sequence[int] = (50, 90, 95, 99
     ranks = F.array(*[F.lit(percent / 100) for percent in percents])
     sketch = F.kll_sketch_agg_bigint(to_bigint(line_bytes()), QUANTILE_SKETCH_SIZE)
     categories = records.groupBy("category").agg(
-        F.count("*").alias("n_lines"), F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("sizes")
+        F.count("*").alias("n_lines"),
+        F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("sizes"),
     )
     estimates = categories.select("*", F.posexplode("sizes").alias("place", "approx_bytes"))
     percent = F.get(F.lit(list(percents)), "place").alias("percent")

@@ -49,16 +49,12 @@ def quota_crossings(records: DataFrame, allowance: int = MONTHLY_ALLOWANCE) -> D
 
     Lines of one millisecond count together. Negative corrections count, but never undo a crossing.
     """
-    usage = records.select(
-        "phone",
-        "millis",
-        period_start(F.col("millis"), HOUR).alias("hour"),
-        line_bytes().alias("bytes"),
-    )
-    so_far = Window.partitionBy("phone", "hour").orderBy("millis")
+    hour = period_start(F.col("millis"), HOUR)
+    usage = records.select("phone", "millis", hour.alias("hour"), line_bytes().alias("bytes"))
+    so_far = Window.partitionBy("phone", hour).orderBy("millis")
     instants = (
         usage.join(_deciding_hours(usage, allowance), ["phone", "hour"])
-        .groupBy("phone", "month", "total", "hour", "before", "millis")
+        .groupBy("phone", "month", "total", "before", "millis")
         .agg(F.sum("bytes").alias("bytes"))
         .withColumn("running", F.col("before") + F.sum("bytes").over(so_far))
     )

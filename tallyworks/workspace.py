@@ -1,10 +1,8 @@
 """Shared scratch space for intermediate tables, under the folder in ``spark.checkpoint.dir``."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
-from pathlib import Path
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
     A cluster has to name it. A session on one machine that names none gets a temporary folder,
-    which is removed when the process ends.
+    which is removed when the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -26,9 +24,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise TallyworksError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="tallyworks-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(Path(folder).as_uri())
+    local = Location(spark, f"file:{tempfile.gettempdir()}")
+    context.setCheckpointDir(local.make_temporary_subfolder("tallyworks"))
     return context.getCheckpointDir()
 
 
@@ -53,12 +50,20 @@ def save_and_read(rows: DataFrame, folder: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``rows`` once into the shared folder.
 
-    This cuts lineage, outlives any executor, and shows the optimizer the rows' true size.
+    This cuts lineage, outlives any executor, and shows the optimizer the rows' true size. The
+    files last until the application ends.
     """
-    return save_and_read(rows, scratch_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    folder = _intermediate_folder(spark, shared_root(spark))
+    return save_and_read(rows, f"{folder}/{label}-{uuid.uuid4().hex}")
 
 
 def materialize_counted(rows: DataFrame, label: str = "step") -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them, which then takes only the files' footers."""
     saved = materialize(rows, label)
     return saved, saved.count()
+
+
+@cache
+def _intermediate_folder(spark: SparkSession, root: str) -> str:
+    return Location(spark, root).make_temporary_subfolder("intermediate")

@@ -11,7 +11,7 @@ MINUTE = 60_000
 LOG_START = 1_708_819_200_000
 
 # The last two sort one way by UTF-16 code units and the other way by UTF-8 bytes.
-ODD_TEXTS = ["", " ", "\\N", "a", "A", "a ", "é", "é", "it's", "学生", "￮", "😀"]
+ODD_TEXTS = ["", " ", "\\N", "a", "A", "a ", "é", "e\u0301", "it's", "学生", "\uffee", "😀"]
 NOT_INTEGERS = ["", "-", "1.5", "1_2", "1e3", " 12", "12 ", "１２", "12\u0085", "9" * 19, "x"]
 
 
@@ -77,7 +77,8 @@ def _rating_tables(random: Random) -> dict[str, list[tuple]]:
     def viewer() -> tuple:
         sex = _sometimes(random, random.choice("MMF"), None, "m", "f", "U", "")
         age = _sometimes(random, random.choice([18, 25, 35, 50]), None, -1, 0, 127)
-        return user_id(85), sex, age, random.choice([None, 0, 3]), random.choice([None, "", "00123"])
+        zipcodes = [None, "", "00123"]
+        return user_id(85), sex, age, random.choice([None, 0, 3]), random.choice(zipcodes)
 
     def movie() -> tuple:
         genres = [None, "", "Drama", "drama| Drama |War", "|Comedy||", "Épic|épic", "War|\tWar"]
@@ -86,11 +87,13 @@ def _rating_tables(random: Random) -> dict[str, list[tuple]]:
     def rating() -> tuple:
         rate = _sometimes(random, random.randint(1, 5), None, -1, 0, 10, 127, -128)
         times = 1_609_372_800 + 604_800 * random.randrange(16) + random.choice([0, 0, -1, 1, 2])
-        return user_id(90), movie_id(), rate, _sometimes(random, times, None, -5, -(2**31), 2**31 - 1)
+        odd_times = [None, -5, -(2**31), 2**31 - 1]
+        return user_id(90), movie_id(), rate, _sometimes(random, times, *odd_times)
 
     def feed_line(row: tuple) -> str:
         fields = ["\\N" if value is None else str(value) for value in row]
-        fields = [_sometimes(random, text, *NOT_INTEGERS, "+3", "300", "😀" * 1030) for text in fields]
+        odd_fields = [*NOT_INTEGERS, "+3", "300", "😀" * 1030]
+        fields = [_sometimes(random, text, *odd_fields) for text in fields]
         whole = "::".join(fields)
         return _sometimes(random, whole, "", ":".join(fields), ":::".join(fields), f"{whole}::x")
 
@@ -140,7 +143,8 @@ def _cell_tables(random: Random) -> dict[str, list[tuple]]:
 
     def sheet() -> tuple:
         marks = [random.choice([None, -1, 7, 60, 100]) for _ in range(3)]
-        return _sometimes(random, row_key(), None), random.choice([None, "", "S1"]), *marks, version()
+        student = _sometimes(random, row_key(), None), random.choice([None, "", "S1"])
+        return *student, *marks, version()
 
     stored = {(row_key(), *column(), version()): value() for _ in range(900)}
     calls = [call(call_id) for call_id in range(600)]
@@ -154,8 +158,8 @@ def _cell_tables(random: Random) -> dict[str, list[tuple]]:
 
 def _text_tables(random: Random) -> dict[str, list[tuple]]:
     common = ["it", "it", "is", "is", "what", "a", "It", "it,", "banana", "bandana", "ab", "ba"]
-    rare = ['"', '":{', "(1,2)", "}", '"x":{(1,1),', "é", "é", "😀😀😀😀😀", "￮", "学生"]
-    rare += ["a\tb", "a b", "a b", "x" * 300, ".*", "%", "\\N", "﻿", "\x00"]
+    rare = ['"', '":{', "(1,2)", "}", '"x":{(1,1),', "é", "e\u0301", "😀😀😀😀😀", "\uffee", "学生"]
+    rare += ["a\tb", "a\u00a0b", "a\u2028b", "x" * 300, ".*", "%", "\\N", "\ufeff", "\x00"]
     gaps = [*[" "] * 12, "  ", "\n", "\n\n", " \n", "\r\n", "\r", "\r\r\n", "\n  \n"]
 
     def text(n_words: int) -> str:

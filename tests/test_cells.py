@@ -162,8 +162,9 @@ def test_a_put_that_fails_for_one_family_changes_no_family(spark, table, monkeyp
 
     table.alter_family(Family("score", "gzip"))
     monkeypatch.setattr("tallyworks.cells.table.retain_versions", fail_for_scores)
+    puts = [("s3", name, "", 7, "") for name in ("info", "score")]
     with pytest.raises(SparkRuntimeException):
-        table.put(frame(spark, CELL_SCHEMA, [("s3", name, "", 7, "") for name in ("info", "score")]))
+        table.put(frame(spark, CELL_SCHEMA, puts))
     assert sorted(versions(table.read())) == [1, 2, 3, 4, 6]
 
 

@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["traffic-totals", "in"], ["traffic-totals", "in", "out", "more"], ["run", "nothing", "."]],
+    [[], ["traffic-totals", "in"], ["traffic-totals", "in", "out", "more"], ["run", "x", "."]],
 )
 def test_wrong_arguments_exit_with_2(arguments):
     with pytest.raises(SystemExit) as stop:
@@ -50,7 +50,8 @@ def test_rating_report(tmp_path, capsys):
 def test_index(tmp_path):
     source = write_files(tmp_path / "in", {"1.txt": "a\r\na"})
     assert main(["index", source, str(tmp_path / "lines")]) == 0
-    assert main(["index", source, str(tmp_path / "whole"), "--whole-files", "--documents-only"]) == 0
+    options = ["--whole-files", "--documents-only"]
+    assert main(["index", source, str(tmp_path / "whole"), *options]) == 0
     assert main(["index", str(tmp_path / "missing"), str(tmp_path / "none")]) == 1
     assert part_lines(tmp_path / "lines") == ['"a":{(1,2)}']
     assert sorted(part_lines(tmp_path / "whole")) == ['"a\r":{1}', '"a":{1}']

@@ -41,7 +41,8 @@ def test_split_fields_drops_only_trailing_empty_pieces(spark, separator):
         return pieces
 
     texts = all_texts(f"a\n{separator}", 5)
-    assert evaluate(spark, text.split_fields(given(), separator), texts) == list(map(expected, texts))
+    found = evaluate(spark, text.split_fields(given(), separator), texts)
+    assert found == list(map(expected, texts))
 
 
 def test_split_fields_needs_one_character(spark):

@@ -47,7 +47,8 @@ def test_folds_cross_the_slices_of_hot_groups(grouped):
     expected = set()
     for key, step, own in GROUPED:
         earlier = [value for other, at, value in GROUPED if other == key and at > step]
-        expected.add((key, step, own, sum(earlier) if earlier else None, min(earlier, default=None)))
+        total = sum(earlier) if earlier else None
+        expected.add((key, step, own, total, min(earlier, default=None)))
     found = rows_of(folded)
     assert len(found) == len(GROUPED)
     assert set(found) == expected

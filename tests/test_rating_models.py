@@ -124,7 +124,7 @@ def test_genre_overlaps_are_exact_for_small_audiences(spark, awkward_dir):
 
 
 def test_overlaps_of_large_audiences_are_close(spark):
-    movies = frame(spark, "movies", [(0, None, "A"), (1, None, "A|B"), (2, None, "B"), (3, None, "C")])
+    movies = frame(spark, "movie_id int, movie_type string", [*enumerate(["A", "A|B", "B", "C"])])
     likes = spark.range(400_000).selectExpr("id AS user_id", "id % 4 AS movie_id", "5 AS rate")
     found = rows_of(sketches.estimate_overlaps(sketches.audience_sketches(likes, movies)))
     assert [row[:2] for row in found] == [("a", "b"), ("a", "c"), ("b", "c")]

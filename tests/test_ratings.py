@@ -47,7 +47,8 @@ def tables(spark, database, tmp_path):
 def test_unknown_users_do_not_count_by_age(tables):
     ratings, users, _ = tables
     assert questions.rating_by_attribute(ratings, users, 10).collect() == [(25, 4.5), (35, 3.0)]
-    assert questions.rating_by_attribute(ratings, users, 30, "sex").collect() == [("F", 5), ("M", 2)]
+    by_sex = questions.rating_by_attribute(ratings, users, 30, "sex")
+    assert by_sex.collect() == [("F", 5.0), ("M", 2.0)]
     assert questions.rating_by_attribute(ratings, users, 77).isEmpty()
 
 

@@ -37,7 +37,7 @@ def planted_postings(spark, seed: int):
 
 
 def test_phrases_may_overlap_and_span_lines_but_not_files(spark, tmp_path):
-    files = frame(spark, "text_files", [("1.txt", "b a  a\r\na"), ("1.v2.txt", "a"), ("2", "a b a")])
+    files = frame(spark, "text_files", [("1.txt", "b a  a\r\na"), ("1.md", "a"), ("2", "a b a")])
     positions = WordTable.save(postings.word_positions(files), str(tmp_path / "index"))
     found = search.match_phrases(positions, frame(spark, "saved_searches", [(1, " a a"), (2, " ")]))
     assert rows_of(found) == [(1, "1.txt", 2, 1)]

@@ -58,7 +58,7 @@ def test_totals_are_written_as_tab_separated_text(spark, tmp_path):
 
 
 def test_totals_are_in_byte_order_across_part_files(spark, tmp_path):
-    phones = ["😀", "￮", "", "+1", "1 ", *map(str, range(200))]
+    phones = ["😀", "\uffee", "", "+1", "1 ", *map(str, range(200))]
     logs = write_files(tmp_path / "in", {"a.log": "\n".join(map(line, phones))})
     with settings(spark, KEEP_ALL_PARTITIONS):
         total_log_folder(spark, logs, str(tmp_path / "out"))
