@@ -15,9 +15,9 @@ from tallyworks.cells.versions import retain_versions
 from tallyworks.cells.writes import (
     accepted_puts,
     delete_rows,
-    merge_versions,
     refusal_reason,
     refused_puts,
+    upsert_counted,
 )
 from tallyworks.errors import TableError
 from tallyworks.session import run_together
@@ -28,14 +28,17 @@ from tallyworks.sources.text import quote_text
 
 FAMILIES_PROPERTY = "tallyworks.families"
 
+# The new cells of some families, given their stored cells, their names and their version limit.
+_Change = Callable[[DataFrame, list[str], int], DataFrame]
+
 
 class CellTable:
     """A managed Parquet table with one partition per family, which plain SQL can query too.
 
     The family definitions are a property of the table. A change writes the families that it
     touches to new folders, and points their partitions there only when all are written, so a
-    failed job leaves the table as it was. Every change can be repeated. There is one writer at
-    a time.
+    failed job leaves the table as it was. Should the process die between two families' switches,
+    repeating the change completes it. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -103,25 +106,30 @@ class CellTable:
         whole put before anything is written. Families that get no cell are not rewritten.
         """
         families = self.families()
-        outcome = F.when(refusal_reason(families).isNull(), F.col("family"))
-        outcomes = {row[0] for row in cells.select(outcome).distinct().collect()}
-        if None in outcomes:
+        accepted_by = F.when(refusal_reason(families).isNull(), F.col("family"))
+        n_puts = dict(cells.groupBy(accepted_by).count().take(len(families) + 1))
+        if None in n_puts:
             refuse(refused_puts(cells, families), quarantine)
-        self._rewrite(
-            [family for name, family in families.items() if name in outcomes],
-            lambda stored, names: merge_versions(stored, accepted_puts(cells, names)),
-        )
+
+        def merge(stored: DataFrame, names: list[str], limit: int) -> DataFrame:
+            n_accepted = sum(n_puts[name] for name in names)
+            return upsert_counted(stored, accepted_puts(cells, names), limit, n_accepted)
+
+        self._rewrite([family for name, family in families.items() if name in n_puts], merge)
 
     def replace(self, cells: DataFrame) -> None:
         """Make ``cells``, which have no version twice, the table's whole content.
 
         Version limits apply, and cells of undeclared families are left out.
         """
-        self._rewrite(self.families().values(), lambda _, names: accepted_puts(cells, names))
+        self._rewrite(
+            self.families().values(),
+            lambda _, names, limit: retain_versions(accepted_puts(cells, names), limit),
+        )
 
     def delete_rows(self, keys: DataFrame) -> None:
         """Remove every cell and version of the ``row_key`` values in ``keys``."""
-        self._rewrite(self.families().values(), lambda stored, _: delete_rows(stored, keys))
+        self._rewrite(self.families().values(), lambda stored, *_: delete_rows(stored, keys))
 
     def add_family(self, family: Family) -> None:
         """Declare a new family, which starts without cells."""
@@ -136,7 +144,7 @@ class CellTable:
         families = self._require_family(family.name)
         old = families[family.name]
         if family.compression != old.compression or family.max_versions < old.max_versions:
-            self._rewrite([family], lambda stored, _: stored)
+            self._rewrite([family], lambda stored, _, limit: retain_versions(stored, limit))
         self._define({**families, family.name: family}.values())
 
     def drop_family(self, name: str) -> None:
@@ -150,10 +158,8 @@ class CellTable:
         cells = self.spark.table(self._sql_name)
         return cells.fillna("", ["family"]) if has_unnamed_family else cells
 
-    def _rewrite(
-        self, families: Iterable[Family], change: Callable[[DataFrame, list[str]], DataFrame]
-    ) -> None:
-        """Replace the cells of some families by ``change(their stored cells, their names)``."""
+    def _rewrite(self, families: Iterable[Family], change: _Change) -> None:
+        """Change the cells of some families, in one job for all that have the same settings."""
         alike = defaultdict(list)
         for family in families:
             alike[family.compression, family.max_versions].append(family)
@@ -161,9 +167,8 @@ class CellTable:
 
         def write(group: list[Family]) -> dict[str, str]:
             names = [family.name for family in group]
-            cells = change(stored.where(F.col("family").isin(names)), names)
-            folder = f"{root}/write-{uuid.uuid4().hex}"
-            return _write_families(retain_versions(cells, group), group, folder)
+            cells = change(stored.where(F.col("family").isin(names)), names, group[0].max_versions)
+            return _write_families(cells, group, f"{root}/write-{uuid.uuid4().hex}")
 
         written = run_together(self.spark, *[partial(write, group) for group in alike.values()])
         for folders in written:

@@ -1,12 +1,9 @@
 """Working with the versions of cells. One cell may hold any share of a table's rows."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.cells.model import ALL_VERSIONS, CELL, Family
+from tallyworks.cells.model import ALL_VERSIONS, CELL
 from tallyworks.operators.ordered import Fold, number_rows, with_preceding
 from tallyworks.operators.ranking import greatest_per_key, top_k_per_group
 from tallyworks.workspace import materialize
@@ -17,16 +14,11 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return greatest_per_key(cells, CELL, ["version", "value"])
 
 
-def retain_versions(cells: DataFrame, families: Sequence[Family]) -> DataFrame:
-    """Keep each cell's greatest versions, as many as its family allows; drop other families."""
-    kept = [cells.where(F.lit(False))]
-    for limit in sorted({family.max_versions for family in families}):
-        names = [family.name for family in families if family.max_versions == limit]
-        part = cells.where(F.col("family").isin(names))
-        if limit < ALL_VERSIONS:
-            part = top_k_per_group(part, CELL, [F.desc("version")], limit).drop("place")
-        kept.append(part)
-    return reduce(DataFrame.unionByName, kept)
+def retain_versions(cells: DataFrame, max_versions: int) -> DataFrame:
+    """Keep each cell's greatest versions, at most that many."""
+    if max_versions == ALL_VERSIONS:
+        return cells
+    return top_k_per_group(cells, CELL, [F.desc("version")], max_versions).drop("place")
 
 
 def rank_versions(cells: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.cells.model import CELL_COLUMNS, CELL_VERSION
-from tallyworks.operators.joins import lookup_join
+from tallyworks.cells.model import CELL, CELL_COLUMNS, CELL_VERSION
+from tallyworks.cells.versions import retain_versions
+from tallyworks.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from tallyworks.operators.ranking import greatest_per_key
 
 
@@ -64,6 +65,29 @@ def merge_versions(stored: DataFrame, puts: DataFrame) -> DataFrame:
     return greatest_per_key(stored_and_put(stored, puts), CELL_VERSION, ["is_put", "value"])
 
 
+def upsert(stored: DataFrame, puts: DataFrame, max_versions: int) -> DataFrame:
+    """The versions that remain after the puts, at most ``max_versions`` per cell."""
+    if max_versions == 1:
+        kept = greatest_per_key(stored_and_put(stored, puts), CELL, ["version", "is_put", "value"])
+    else:
+        kept = retain_versions(merge_versions(stored, puts), max_versions)
+    return kept.select(*CELL_COLUMNS)
+
+
+def upsert_counted(stored: DataFrame, puts: DataFrame, max_versions: int, n_puts: int) -> DataFrame:
+    """:func:`upsert` for stored cells within their limit, and at most ``n_puts`` puts.
+
+    If those are few enough to broadcast, only the cells that they touch are shuffled. These are
+    recognised by hash, and a collision merely sends one more cell through the merge.
+    """
+    if n_puts > MAX_BROADCAST_ROWS:
+        return upsert(stored, puts, max_versions)
+    touched = F.broadcast(puts.select(F.xxhash64(*CELL).alias("touched")))
+    is_touched = F.xxhash64(*CELL) == F.col("touched")
+    merged = upsert(stored.join(touched, is_touched, "left_semi"), puts, max_versions)
+    return merged.unionByName(stored.join(touched, is_touched, "left_anti"))
+
+
 def mark_origin(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Add ``origin``: ``put`` where one of ``puts`` wrote that very version, else ``stored``."""
     written = puts.select(*CELL_VERSION, F.lit("put").alias("origin")).distinct()

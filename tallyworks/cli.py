@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.cells.sequences import run_evolution, run_lifecycle
 from tallyworks.errors import TallyworksError
+from tallyworks.index.postings import term_frequencies
 from tallyworks.index.rendering import index_folder
+from tallyworks.index.saved import SearchIndex
+from tallyworks.index.search import rank_documents
+from tallyworks.index.tokens import plain_words
 from tallyworks.plans.cells import jobs as cell_jobs
 from tallyworks.plans.cells import steps as cell_steps
 from tallyworks.plans.index import jobs as index_jobs
@@ -26,9 +30,11 @@ from tallyworks.ratings.tables import RatingDatabase
 from tallyworks.session import build_session
 from tallyworks.sources.catalog import ensure_database
 from tallyworks.sources.text import read_lines
+from tallyworks.sources.tree import read_file_lines
 from tallyworks.streaming.ratings import TrendingStream
 from tallyworks.streaming.traffic import CleanLogStream, PhoneTotalsStream, StationHoursStream
 from tallyworks.traffic.log import validate_log
+from tallyworks.traffic.tables import DailyTotalsTable, RecordTable
 from tallyworks.traffic.totals import total_log_folder
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -78,6 +84,18 @@ def _validate_log(spark: SparkSession, arguments: argparse.Namespace) -> None:
     validate_log(read_lines(spark, arguments.input), arguments.quarantine)
 
 
+def _load_records(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the new lines of a Parquet traffic log to a typed table that is divided by day."""
+    lines = spark.read.parquet(arguments.log)
+    RecordTable(spark, arguments.table).load(lines, arguments.quarantine)
+
+
+def _merge_deliveries(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the new deliveries of a Parquet traffic log to a table of daily totals per phone."""
+    n_merged = DailyTotalsTable(spark, arguments.table).merge(spark.read.parquet(arguments.log))
+    print(f"Merged {n_merged} deliveries")
+
+
 def _rating_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Declare tables over three folders of '::' text, and answer the three rating questions."""
     folders = (arguments.users, arguments.movies, arguments.ratings)
@@ -98,6 +116,19 @@ def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _save_index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Index a folder tree of text files, into a new table that can be searched."""
+    lines = read_file_lines(spark, arguments.input).withColumnRenamed("line", "content")
+    SearchIndex.save(term_frequencies(plain_words(lines)), arguments.index)
+
+
+def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show the ten documents of a saved index that best match some words."""
+    searches = spark.sql("SELECT 1 AS search_id, :terms AS terms", {"terms": arguments.terms})
+    best = rank_documents(SearchIndex(spark, arguments.index), searches)
+    _deliver(best.drop("search_id").orderBy("place"), arguments.output)
+
+
 def _cells_lifecycle(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Create a student table, run a Parquet table of calls against it, and drop it."""
     ensure_database(spark, arguments.database)
@@ -152,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("traffic-totals", _traffic_totals, "input output", with_quarantine)
     add("validate-log", _validate_log, "input", with_quarantine)
+    add("load-records", _load_records, "log table", with_quarantine)
+    add("merge-deliveries", _merge_deliveries, "log table")
     add("rating-report", _rating_report, "database users movies ratings", with_output)
     add("cells-lifecycle", _cells_lifecycle, "database table calls", with_quarantine, with_output)
     add("cells-evolution", _cells_evolution, "database table cells calls", with_output)
@@ -166,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     }.items():
         index.add_argument(flag, action="store_true", help=about)
 
+    add("save-index", _save_index, "input index")
+    add("search", _search, "index terms", with_output)
+
     jobs = add("run", _run, "").add_subparsers(required=True, metavar="JOB")
     for name, job in ready_made_jobs().items():
         about = job.__doc__

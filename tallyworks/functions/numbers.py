@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # An optional sign and ASCII digits. ``$`` would let a final line break pass; ``\z`` does not.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
+_OVERFLOW = "A sum is beyond 64 bits"
+
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """The integer that ``text`` spells, or null if it spells none that fits ``data_type``.
@@ -20,20 +22,30 @@ def parse_digits(text: Column, shortest: int, longest: int, data_type: str) -> C
     return F.when(text.rlike(rf"\A[0-9]{{{shortest},{longest}}}\z"), text.try_cast(data_type))
 
 
-def widen(value: Column) -> Column:
-    """A 64-bit integer as a decimal, in which sums have room to spare."""
-    return value.cast("decimal(20,0)")
+def exact_sum(*names: str) -> Column:
+    """The aggregate that sums some 64-bit columns together, failing if the result does not fit.
 
+    A plain sum can overflow midway, depending on the order of its rows, and decimal sums are slow.
+    So values are summed as three digits in base 2^22, which leaves room for trillions of rows, and
+    the carries are made at the end.
+    """
+    mask = 2**22 - 1
+    low = " + ".join(f"sum({name} & {mask})" for name in names)
+    middle = " + ".join([f"(({low}) >> 22)", *(f"sum(({name} >> 22) & {mask})" for name in names)])
+    high = " + ".join([f"(({middle}) >> 22)", *(f"sum(bigint({name}) >> 44)" for name in names)])
+    fits = f"({high}) BETWEEN {-(2**19)} AND {2**19 - 1}"
+    total = f"(({high}) << 44) | ((({middle}) & {mask}) << 22) | (({low}) & {mask})"
+    return F.expr(f"IF(NOT {fits}, raise_error('{_OVERFLOW}'), {total})")
 
-def wide_sum(name: str) -> Column:
-    """Sum a 64-bit column so that no order of its rows can overflow midway."""
-    return F.sum(widen(F.col(name)))
+
+def widen(value: Column) -> Column:
+    """A 64-bit integer as a decimal, in which any arithmetic on byte counts has room to spare."""
+    return value.cast("decimal(20,0)")
 
 
 def to_bigint(value: Column) -> Column:
     """Narrow a wide integer to 64 bits, failing the job if it does not fit."""
-    overflow = F.raise_error(F.concat(F.lit("Sum beyond 64 bits: "), value.cast("string")))
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast("bigint"), overflow))
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast("bigint"), F.raise_error(_OVERFLOW)))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -25,11 +25,6 @@ def word_counts(postings: DataFrame) -> DataFrame:
     return postings.groupBy("word").agg(F.sum("tf").alias("total_tf"), F.count("*").alias("n_docs"))
 
 
-def document_lengths(postings: DataFrame) -> DataFrame:
-    """``(doc_id, n_words)`` for each document that has words."""
-    return postings.groupBy("doc_id").agg(F.sum("tf").alias("n_words"))
-
-
 def union_postings(spark: SparkSession, corpora: Mapping[str, DataFrame]) -> DataFrame:
     """Concatenate any number of posting sets, each under its ``corpus`` name. Nothing is merged."""
     tagged = [

@@ -1,4 +1,4 @@
-"""Saved indexes: one laid out for looking words up, and one for following changes to files."""
+"""Saved indexes: laid out for looking words up, or for following changes to files."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,21 @@ class WordTable:
         return lookup_join(self.read_subfolders_of(wanted), wanted, "word")
 
 
+class SearchIndex:
+    """Saved postings, and beside them the length of every document, which ranking needs."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.postings = WordTable(spark, f"{folder}/postings")
+        self.lengths = spark.read.parquet(f"{folder}/lengths")
+
+    @classmethod
+    def save(cls, postings: DataFrame, folder: str) -> "SearchIndex":
+        """Write a new index."""
+        saved = WordTable.save(postings, f"{folder}/postings").read()
+        saved.groupBy("doc_id").agg(F.sum("tf").alias("n_words")).write.parquet(f"{folder}/lengths")
+        return cls(postings.sparkSession, folder)
+
+
 class FileIndex:
     """An index that follows ``(change_id, path, content)`` changes; null content is a deletion.
 

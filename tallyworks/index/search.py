@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import words
-from tallyworks.index.saved import WordTable
+from tallyworks.index.saved import SearchIndex, WordTable
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import top_k_per_group
 
@@ -65,10 +65,9 @@ def match_phrases(positions: WordTable, searches: DataFrame) -> DataFrame:
     )
 
 
-def rank_documents(
-    postings: WordTable, lengths: DataFrame, searches: DataFrame, k: int = 10
-) -> DataFrame:
-    """Each search's ``k`` best documents by BM25, given the index's ``(doc_id, n_words)``."""
+def rank_documents(index: SearchIndex, searches: DataFrame, k: int = 10) -> DataFrame:
+    """Each search's ``k`` best documents by BM25, among those that hold any of its words."""
+    postings, lengths = index.postings, index.lengths
     n_documents, mean_length = lengths.agg(F.count("*"), F.avg("n_words")).first()
     wanted = search_words(searches)
     candidates, n_docs = postings.read_subfolders_of(wanted), F.count("*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import words
 from tallyworks.index import keywords, postings, rendering, search, semantics, suggestions
 from tallyworks.index.manifest import file_manifest
-from tallyworks.index.saved import FileIndex, WordTable
+from tallyworks.index.saved import FileIndex, SearchIndex, WordTable
 from tallyworks.index.tokens import file_lines, line_words, occurrences, plain_words
 from tallyworks.index.topics import TopicModel
 from tallyworks.operators.placement import use_all_cores
@@ -106,9 +106,8 @@ def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ten most relevant documents for each saved search, by BM25."""
-    index = _saved_index(spark, data_dir)
-    lengths = materialize(postings.document_lengths(index.read()), "lengths")
-    return search.rank_documents(index, lengths, _searches(spark, data_dir))
+    index = SearchIndex.save(_postings(spark, data_dir), scratch_folder(spark, "search-index"))
+    return search.rank_documents(index, _searches(spark, data_dir))
 
 
 def search_completions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import to_bigint
 from tallyworks.functions.text import split_fields
 from tallyworks.sources.datasets import read_dataset
 from tallyworks.sources.text import delimited_lines, read_lines, write_lines
@@ -38,7 +37,7 @@ def billed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each valid line's upload and download."""
-    return billed_fields(spark, data_dir).select("line_id", to_bigint(line_bytes()).alias("total"))
+    return billed_fields(spark, data_dir).select("line_id", line_bytes().alias("total"))
 
 
 def phone_sums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import to_bigint
 from tallyworks.functions.times import HOUR, period_start
 from tallyworks.sources.snapshots import KeyedTable, SnapshotTable
 from tallyworks.streaming.job import StreamJob
@@ -53,7 +52,7 @@ class StationHoursStream(LogStream):
     def prepare(self, rows: DataFrame) -> DataFrame:
         hour_start = F.timestamp_millis(period_start(F.col("millis"), HOUR)).alias("hour_start")
         up, down, _ = byte_sums()
-        largest = to_bigint(F.max(line_bytes())).alias("max_bytes")
+        largest = F.max(line_bytes()).alias("max_bytes")
         hours = timed_records(rows).groupBy("station", hour_start)
         return hours.agg(F.count("*").alias("n_lines"), up, down, largest)
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import to_bigint
+from tallyworks.functions.numbers import exact_sum
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import lookup_join
-from tallyworks.traffic.totals import line_bytes
 from tallyworks.workspace import materialize
 
 
@@ -19,13 +18,13 @@ def device_groups(records: DataFrame) -> DataFrame:
     usage = materialize(
         records.where(F.col("phone") != "")
         .groupBy("phone", "device")
-        .agg(F.sum(line_bytes()).alias("bytes")),
+        .agg(exact_sum("up", "down").alias("bytes")),
         "device-usage",
     )
     labels = connected_components(_links(usage)).withColumnRenamed("node", "phone")
     phones = materialize(
         usage.groupBy("phone")
-        .agg(F.sum("bytes").alias("bytes"))
+        .agg(exact_sum("bytes").alias("bytes"))
         .join(labels, "phone", "left")
         .withColumn("component", F.coalesce("component", "phone")),
         "phone-groups",
@@ -33,7 +32,7 @@ def device_groups(records: DataFrame) -> DataFrame:
     groups = phones.groupBy("component").agg(
         F.min("phone").alias("group_phone"),
         F.count("*").alias("group_size"),
-        to_bigint(F.sum("bytes")).alias("group_total"),
+        exact_sum("bytes").alias("group_total"),
     )
     members = lookup_join(phones.select("phone", "component"), groups, "component")
     return members.select("phone", "group_phone", "group_size", "group_total")

@@ -10,7 +10,7 @@ from tallyworks.workspace import materialize
 
 HOURS_PER_DAY = 24
 # A station with this many lines trusts its own daily rhythm as much as the network's.
-RHYTHM_PRIOR_LINES = 5_000
+RHYTHM_PRIOR_LINES = 500
 
 
 def hourly_lines(records: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import ratio, to_bigint, widen
+from tallyworks.functions.numbers import exact_sum, ratio, to_bigint, widen
 from tallyworks.functions.text import ascii_lower
 from tallyworks.functions.times import DAY, HOUR, MINUTE, day_start, period_of_day
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.traffic.log import is_valid, parse_lines, valid_records
-from tallyworks.traffic.totals import daily_totals, line_bytes
+from tallyworks.traffic.totals import byte_sums, daily_totals
 
 # A collector delivers once a day; an hour more is allowed for the transfer.
 LATE_AFTER = 25 * HOUR
@@ -26,6 +26,7 @@ def audit_files(lines: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
     A valid line is resent if its text stands on an earlier line of any file. That is every valid
     line but the first copy of each text, which an aggregate finds however many copies there are.
     """
+    all_bytes = F.sum(widen(F.col("up")) + F.col("down"))
     delay_micros = F.unix_micros("delivered_at") - F.col("millis") * 1000
     files = (
         parse_lines(lines)
@@ -35,14 +36,14 @@ def audit_files(lines: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
             F.count_if(is_valid()).alias("n_valid"),
             F.count_if(is_valid() & F.col("millis").isNull()).alias("n_untimed"),
             F.count_if(is_valid() & (delay_micros > late_after * 1000)).alias("n_late"),
-            F.sum(line_bytes()).alias("valid_bytes"),
+            all_bytes.alias("valid_bytes"),
         )
     )
     first_copy = F.min(F.struct("delivered_at", "line_id", "log_file"))
     originals = (
         valid_records(lines.groupBy("line").agg(first_copy["log_file"].alias("log_file")))
         .groupBy("log_file")
-        .agg(F.count("*").alias("n_original"), F.sum(line_bytes()).alias("original_bytes"))
+        .agg(F.count("*").alias("n_original"), all_bytes.alias("original_bytes"))
     )
     resent_bytes = F.zeroifnull("valid_bytes") - F.zeroifnull("original_bytes")
     return files.join(originals, "log_file", "left").select(
@@ -90,9 +91,7 @@ def site_rollup(records: DataFrame) -> DataFrame:
     """Lines, distinct phones and bytes per host, per site category and overall."""
     # The rollup triples its input, so each phone's lines on a host become one row first.
     visitors = records.groupBy("category", ascii_lower(F.col("host")).alias("host"), "phone").agg(
-        F.count("*").alias("n_lines"),
-        F.sum(widen(F.col("up"))).alias("up"),
-        F.sum(widen(F.col("down"))).alias("down"),
+        F.count("*").alias("n_lines"), *byte_sums()
     )
     level = (
         F.when(F.grouping("category") == 1, "all")
@@ -103,9 +102,7 @@ def site_rollup(records: DataFrame) -> DataFrame:
         level.alias("level"),
         F.sum("n_lines").alias("n_lines"),
         F.count_distinct("phone").alias("n_phones"),
-        to_bigint(F.sum("up")).alias("up"),
-        to_bigint(F.sum("down")).alias("down"),
-        to_bigint(F.sum("up") + F.sum("down")).alias("total"),
+        *byte_sums(),
     )
     return report.select("level", "category", "host", "n_lines", "n_phones", "up", "down", "total")
 
@@ -114,7 +111,7 @@ def station_peaks(records: DataFrame) -> DataFrame:
     """Each station's daily peak and 95th-percentile bytes per five minutes; idle slots count 0."""
     days = (
         records.groupBy("station", "day", period_of_day(F.col("millis"), SLOT).alias("slot"))
-        .agg(to_bigint(F.sum(line_bytes())).alias("load"))
+        .agg(exact_sum("up", "down").alias("load"))
         .groupBy("station", "day")
         .agg(F.collect_list(F.struct("slot", "load")).alias("busy"))
     )

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import wide_sum
+from tallyworks.functions.numbers import exact_sum
 from tallyworks.functions.times import HOUR, period_of_day
 from tallyworks.session import run_together
 from tallyworks.sources.reports import read_json, write_json
@@ -21,7 +21,7 @@ def usage_profiles(records: DataFrame) -> DataFrame:
     """Each phone's bytes on a logarithmic scale, and its share of lines before 06:00 UTC."""
 
     def logarithm(name: str) -> Column:
-        return F.log1p(F.greatest(wide_sum(name).cast("double"), F.lit(0.0)))
+        return F.log1p(F.greatest(exact_sum(name).cast("double"), F.lit(0.0)))
 
     at_night = period_of_day(F.col("millis"), HOUR) < NIGHT_ENDS_AT
     return records.groupBy("phone").agg(

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import to_bigint
 from tallyworks.functions.text import ascii_lower
 from tallyworks.traffic.totals import line_bytes
 
@@ -43,7 +42,7 @@ def size_quantiles(records: DataFrame, percents: Sequence[int] = (50, 90, 95, 99
     The sketch keeps sizes as 64-bit integers, so every estimate is the size of a real line.
     """
     ranks = F.array(*[F.lit(percent / 100) for percent in percents])
-    sketch = F.kll_sketch_agg_bigint(to_bigint(line_bytes()), QUANTILE_SKETCH_SIZE)
+    sketch = F.kll_sketch_agg_bigint(line_bytes(), QUANTILE_SKETCH_SIZE)
     categories = records.groupBy("category").agg(
         F.count("*").alias("n_lines"),
         F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("sizes"),

@@ -8,9 +8,9 @@ that no amount of traffic can increase.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import to_bigint, wide_sum
+from tallyworks.functions.numbers import exact_sum, to_bigint, widen
 from tallyworks.functions.times import HOUR, MINUTE, period_start, utc_month
-from tallyworks.traffic.totals import line_bytes
+from tallyworks.traffic.totals import byte_sums, line_bytes
 
 MAX_PAUSE = 30 * MINUTE
 MONTHLY_ALLOWANCE = 20_000_000
@@ -28,17 +28,17 @@ def sessions(records: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
         .withColumn("opening", F.when(pause.isNull() | (pause > max_pause), F.col("first")))
         .select("phone", "period", "last", F.max("opening").over(in_time).alias("start"))
     )
-    visits = records.groupBy("phone", "period", "station").agg(
-        F.count("*").alias("n_lines"), wide_sum("up").alias("up"), wide_sum("down").alias("down")
-    )
+    up, down, _ = byte_sums()
+    n_lines = F.count("*").alias("n_lines")
+    visits = records.groupBy("phone", "period", "station").agg(n_lines, up, down)
     return (
         visits.join(periods, ["phone", "period"])
         .groupBy("phone", F.timestamp_millis("start").alias("started_at"))
         .agg(
             F.timestamp_millis(F.max("last")).alias("ended_at"),
             F.sum("n_lines").alias("n_lines"),
-            to_bigint(F.sum("up")).alias("up"),
-            to_bigint(F.sum("down")).alias("down"),
+            up,
+            down,
             F.count_distinct(F.nullif("station", F.lit(""))).alias("n_stations"),
         )
     )
@@ -55,8 +55,8 @@ def quota_crossings(records: DataFrame, allowance: int = MONTHLY_ALLOWANCE) -> D
     instants = (
         usage.join(_deciding_hours(usage, allowance), ["phone", "hour"])
         .groupBy("phone", "month", "total", "before", "millis")
-        .agg(F.sum("bytes").alias("bytes"))
-        .withColumn("running", F.col("before") + F.sum("bytes").over(so_far))
+        .agg(exact_sum("bytes").alias("bytes"))
+        .withColumn("running", F.col("before") + F.sum(widen(F.col("bytes"))).over(so_far))
     )
     reached_at = F.when(F.col("running") >= allowance, F.col("millis"))
     return instants.groupBy("phone", "month", "total").agg(
@@ -71,7 +71,8 @@ def _deciding_hours(usage: DataFrame, allowance: int) -> DataFrame:
     That is nearly always one hour a month. A month that never reaches it keeps its last hour.
     """
     hours = usage.groupBy("phone", "hour").agg(
-        F.sum("bytes").alias("bytes"), F.sum(F.greatest("bytes", F.lit(0))).alias("gained")
+        widen(exact_sum("bytes")).alias("bytes"),
+        F.try_sum(F.greatest("bytes", F.lit(0))).alias("gained"),
     )
     in_month = Window.partitionBy("phone", "month").orderBy("hour")
     whole_month = in_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -84,9 +85,9 @@ def _deciding_hours(usage: DataFrame, allowance: int) -> DataFrame:
     )
     before = F.zeroifnull("before")
     reached_earlier = F.coalesce(F.max("before").over(in_month) >= allowance, F.lit(False))
-    may_reach = before + F.col("gained") >= allowance
+    may_reach = F.col("gained").isNull() | (before + F.col("gained") >= allowance)
     return (
         hours.withColumn("deciding", ~reached_earlier & (may_reach | F.col("is_last")))
         .where("deciding")
-        .select("phone", "hour", "month", "total", before.alias("before"))
+        .select("phone", "hour", "month", "total", to_bigint(before).alias("before"))
     )

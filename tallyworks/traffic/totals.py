@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import to_bigint, wide_sum, widen
+from tallyworks.functions.numbers import exact_sum, to_bigint, widen
 from tallyworks.session import run_together
 from tallyworks.sources.quarantine import refuse
 from tallyworks.sources.storage import require_absent
@@ -26,17 +26,17 @@ TOTALS_FORMAT = DelimitedFormat(
 
 
 def line_bytes() -> Column:
-    """A record's upload plus download, wide enough to be summed without overflow."""
-    return widen(F.col("up")) + widen(F.col("down"))
+    """A record's upload plus download. A size beyond 64 bits fails the job."""
+    up, down = F.col("up"), F.col("down")
+    return F.coalesce(F.try_add(up, down), to_bigint(widen(up) + down))
 
 
 def byte_sums() -> list[Column]:
     """The aggregates ``up``, ``down`` and ``total``. One beyond 64 bits fails the job."""
-    up, down = wide_sum("up"), wide_sum("down")
     return [
-        to_bigint(up).alias("up"),
-        to_bigint(down).alias("down"),
-        to_bigint(up + down).alias("total"),
+        exact_sum("up").alias("up"),
+        exact_sum("down").alias("down"),
+        exact_sum("up", "down").alias("total"),
     ]
 
 

@@ -1,5 +1,6 @@
 """Shared scratch space for intermediate tables, under the folder in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 from functools import cache
@@ -11,6 +12,8 @@ from tallyworks.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -31,7 +34,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet. It is not created."""
-    return Location(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}").path
+    path = Location(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}").path
+    logger.info("Saving %s under %s", label, path)
+    return path
 
 
 def scratch_database(spark: SparkSession, label: str) -> str:

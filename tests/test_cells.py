@@ -157,18 +157,22 @@ def test_a_failed_deletion_leaves_the_table(spark, table):
 
 
 def test_a_put_that_fails_for_one_family_changes_no_family(spark, table, monkeypatch):
-    def fail_for_scores(cells, families):
-        return failing(cells) if families[0].name == "score" else cells
+    def fail_for_scores(cells, names):
+        return accepted_puts(failing(cells) if names == ["score"] else cells, names)
 
     table.alter_family(Family("score", "gzip"))
-    monkeypatch.setattr("tallyworks.cells.table.retain_versions", fail_for_scores)
+    monkeypatch.setattr("tallyworks.cells.table.accepted_puts", fail_for_scores)
     puts = [("s3", name, "", 7, "") for name in ("info", "score")]
     with pytest.raises(SparkRuntimeException):
         table.put(frame(spark, CELL_SCHEMA, puts))
     assert sorted(versions(table.read())) == [1, 2, 3, 4, 6]
 
 
-def test_puts_may_come_in_any_batches_and_again(spark, awkward_dir):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_puts_may_come_in_any_batches_and_again(
+    spark, awkward_dir, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr("tallyworks.cells.writes.MAX_BROADCAST_ROWS", max_broadcast_rows)
     stored, log, definitions = read_datasets(
         spark, awkward_dir, "student_cells", "cell_calls", "cell_families"
     )

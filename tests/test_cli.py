@@ -5,7 +5,9 @@ import pytest
 from tallyworks.cli import main, ready_made_jobs
 from tallyworks.plans.cells import sql as cell_sql
 from tallyworks.plans.ratings import sql as rating_sql
+from tallyworks.plans.traffic import sql as traffic_sql
 from tallyworks.sources.datasets import dataset_path
+from tallyworks.traffic.tables import RecordTable
 from tests.statements import JOBS_WITH_SQL
 from tests.support import assert_same, part_lines, rows_of, run_sql, write_files
 
@@ -39,6 +41,16 @@ def test_a_malformed_line_is_fatal_unless_there_is_a_quarantine(tmp_path):
         assert main([*command, "--quarantine", str(tmp_path / command[0])]) == 0
 
 
+def test_traffic_tables_take_a_log_only_once(spark, awkward_dir, tmp_path, capsys):
+    log, aside = dataset_path(awkward_dir, "flow_log"), str(tmp_path / "aside")
+    for _ in range(2):
+        assert main(["load-records", log, str(tmp_path / "records"), "--quarantine", aside]) == 0
+        assert main(["merge-deliveries", log, str(tmp_path / "daily")]) == 0
+    assert capsys.readouterr().out == "Merged 9 deliveries\nMerged 0 deliveries\n"
+    records = RecordTable(spark, str(tmp_path / "records")).read()
+    assert_same(records, run_sql(awkward_dir, traffic_sql.TYPED_RECORDS))
+
+
 def test_rating_report(tmp_path, capsys):
     texts = {"users": "1::F::25::0::1", "movies": "2116::Alpha::War", "ratings": "1::2116::4::0"}
     folders = [write_files(tmp_path / name, {"a": text}) for name, text in texts.items()]
@@ -57,6 +69,14 @@ def test_index(tmp_path):
     assert sorted(part_lines(tmp_path / "whole")) == ['"a\r":{1}', '"a":{1}']
 
 
+def test_a_saved_index_can_be_searched(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"1.txt": "a b", "2.txt": "b\nc", "3.txt": "d"})
+    assert main(["save-index", source, str(tmp_path / "index")]) == 0
+    assert main(["search", str(tmp_path / "index"), "c b", "--output", str(tmp_path / "out")]) == 0
+    found = spark.read.parquet(str(tmp_path / "out")).drop("score")
+    assert rows_of(found) == [(1, "2", 2), (2, "1", 1)]
+
+
 def test_cell_sequences_leave_no_table_behind(spark, awkward_dir, tmp_path):
     cells, calls = (dataset_path(awkward_dir, name) for name in ("student_cells", "cell_calls"))
     lifecycle = ["cells-lifecycle", "school", "student", calls, "--output", str(tmp_path / "out")]

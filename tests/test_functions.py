@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions import numbers, paths, text, times, vectors
 from tests.awkward import NOT_INTEGERS
-from tests.support import frame, settings
+from tests.support import frame, rows_of, settings
 
 LONG_MAX = 2**63 - 1
 
@@ -85,13 +85,23 @@ def test_parse_integer_refuses_everything_else(spark):
     assert set(evaluate(spark, numbers.parse_integer(given()), spellings)) == {None}
 
 
+def test_exact_sums_carry_correctly_whatever_the_signs(spark):
+    edges = [0, 1, -1, 2**22 - 1, 2**22, -(2**22), 2**44 - 1, -(2**44), LONG_MAX, -LONG_MAX - 1]
+    groups = itertools.product(edges, repeat=3)
+    groups = [values for values in groups if -LONG_MAX - 1 <= sum(values) <= LONG_MAX]
+    rows = [row for key, (a, b, c) in enumerate(groups) for row in [(key, a, 0), (key, b, c)]]
+    sums = frame(spark, "key int, a bigint, b bigint", rows).groupBy("key")
+    assert rows_of(sums.agg(numbers.exact_sum("a", "b"))) == list(enumerate(map(sum, groups)))
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_sums_fail_only_if_the_result_itself_overflows(spark, ansi):
-    total = numbers.to_bigint(numbers.wide_sum("value"))
+    exact, wide = numbers.exact_sum("value"), numbers.to_bigint(F.sum(numbers.widen(given())))
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(spark, total, [LONG_MAX, LONG_MAX, -LONG_MAX], "bigint") == [LONG_MAX]
-        with pytest.raises(SparkRuntimeException, match="beyond 64 bits"):
-            evaluate(spark, total, [LONG_MAX, 1], "bigint")
+        for total, beyond in itertools.product([exact, wide], [[LONG_MAX, 1], [-LONG_MAX, -2]]):
+            assert evaluate(spark, total, [LONG_MAX, LONG_MAX, -LONG_MAX], "bigint") == [LONG_MAX]
+            with pytest.raises(SparkRuntimeException, match="beyond 64 bits"):
+                evaluate(spark, total, beyond, "bigint")
 
 
 def test_calendar_is_utc_in_any_session_and_before_the_epoch(spark):
