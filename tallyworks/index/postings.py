@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import unicode_lower, word_forms, words
 from tallyworks.index.tokens import occurrences, visible_files
 from tallyworks.operators.ordered import Fold, collect_in_order, with_preceding
-from tallyworks.sources.snapshots import empty_rows
+from tallyworks.operators.pruning import empty_rows
 from tallyworks.workspace import materialize
 
 POSTING_SCHEMA = "word string, doc_id string, tf bigint"

@@ -11,7 +11,7 @@ from tallyworks.functions.numbers import parse_digits
 from tallyworks.index.postings import term_frequencies
 from tallyworks.index.tokens import line_words, whole_file_words
 from tallyworks.operators.ordered import collect_in_order
-from tallyworks.operators.projection import evaluate_once
+from tallyworks.operators.pruning import evaluate_once
 from tallyworks.sources.quarantine import refuse
 from tallyworks.sources.storage import require_absent
 from tallyworks.sources.text import read_lines, write_lines

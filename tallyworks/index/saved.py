@@ -7,10 +7,10 @@ from tallyworks.functions.paths import file_stem
 from tallyworks.functions.text import words
 from tallyworks.index.tokens import visible_files
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.pruning import in_partitions_of
 from tallyworks.operators.ranking import greatest_per_key
 from tallyworks.session import shuffle_partitions
-from tallyworks.sources.partitions import in_partitions_of
-from tallyworks.sources.reports import read_json, write_json
+from tallyworks.sources.json_files import read_json, write_json
 from tallyworks.sources.snapshots import KeyedTable
 
 

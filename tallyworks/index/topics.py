@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.vectors import entry_sum, times_matrix, weighted_sum
 from tallyworks.index.semantics import embed_words, word_links
 from tallyworks.operators.spectral import WEAKEST_STRENGTH
-from tallyworks.sources.reports import read_json, write_json
+from tallyworks.sources.json_files import read_json, write_json
 
 # Corners and labels are chosen among this many of the commonest words, whose vectors are reliable.
 COMMON_WORDS = 5_000

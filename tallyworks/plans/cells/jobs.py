@@ -9,8 +9,8 @@ from tallyworks.cells.model import CELL_COLUMNS, declared_families, families_to_
 from tallyworks.cells.writes import accepted_puts, mark_origin, refused_puts
 from tallyworks.plans.cells.tables import loaded_table, new_table_name
 from tallyworks.sources.datasets import read_dataset, read_datasets
+from tallyworks.sources.json_files import write_json
 from tallyworks.sources.quarantine import refuse
-from tallyworks.sources.reports import write_json
 from tallyworks.streaming.cells import CellReplicaStream
 from tallyworks.streaming.replay import replay_table
 from tallyworks.workspace import materialize, save_and_read, scratch_folder

@@ -13,7 +13,7 @@ from tallyworks.ratings.votes import hold_out, latest_votes
 from tallyworks.session import run_together
 from tallyworks.sources.catalog import declare_parquet_table
 from tallyworks.sources.datasets import SCHEMAS, dataset_path, read_dataset, read_datasets
-from tallyworks.sources.reports import publish_report
+from tallyworks.sources.json_files import publish_report
 from tallyworks.sources.text import write_lines
 from tallyworks.streaming.ratings import TopRatedStream, TrendingStream
 from tallyworks.streaming.replay import replay_table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.cells.table import CellTable
 from tallyworks.sources.datasets import read_dataset
-from tallyworks.sources.reports import publish_report
+from tallyworks.sources.json_files import publish_report
 from tallyworks.sources.text import write_lines
 from tallyworks.streaming.replay import replay_table
 from tallyworks.streaming.traffic import (

@@ -10,7 +10,7 @@ from tallyworks.operators.iteration import repeat
 from tallyworks.ratings.graph import VoteGraph, vote_graph
 from tallyworks.ratings.votes import HIGHEST_RATE, LOWEST_RATE
 from tallyworks.session import run_together
-from tallyworks.sources.reports import read_json, write_json
+from tallyworks.sources.json_files import read_json, write_json
 
 
 def adjusted_means(votes: DataFrame, shrinkage: float = 5, n_passes: int = 10) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyworks.operators.iteration import cached_by, repeat
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.ratings.reports import movie_means
 from tallyworks.ratings.votes import PAIR, is_like
-from tallyworks.workspace import materialize, materialize_counted
+from tallyworks.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,8 @@ def dense_core(votes: DataFrame, min_votes: int = 5) -> DataFrame:
         movies, n_movies, n_before = graph.movies, graph.n_movies, None
         while n_movies != n_before:
             peeled = movie_means(votes_of_core_users(movies)).where(F.col("rate_cnt") >= min_votes)
-            n_before, (movies, n_movies) = n_movies, materialize_counted(peeled, "core-movies")
+            movies = materialize(peeled, "core-movies")
+            n_before, n_movies = n_movies, movies.count()
 
         users = votes_of_core_users(movies).groupBy("user_id")
         users = materialize(

@@ -13,49 +13,37 @@ table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.errors import TableError
 from tallyworks.operators.joins import lookup_join
-from tallyworks.sources.partitions import in_partitions_of, write_partitioned
+from tallyworks.operators.pruning import empty_rows, in_partitions_of
 from tallyworks.sources.storage import Location
 
 _WRITE = "write"
 
 
-def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).where(F.lit(False))
-
-
 class SnapshotTable:
-    """A table with atomic writes, optionally divided by one column.
+    """A table with atomic writes.
 
     Each write may carry ``notes``, small JSON values that are committed together with the rows
     and kept until a later write gives another value.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partition_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = Location(spark, folder).path
         self._schema = schema
-        self._partition_by = partition_by
         self._commit_number = 0
         self._commit: dict[str, Any] = {"folders": [], "notes": {}}
 
     def exists(self) -> bool:
         """Whether anything has been committed, even if it was no rows."""
-        self._latest()
-        return self._commit_number > 0
+        return self._commit_file(1).exists()
 
     def notes(self) -> dict[str, Any]:
         """The notes of the current state."""
@@ -69,57 +57,28 @@ class SnapshotTable:
         """The current rows. A table that was never written has none."""
         return self._read_folders(self.data_folders()).drop(_WRITE)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of those partitions in which ``rows`` fall. No other file is opened."""
-        return self.read().where(in_partitions_of(rows, self._partition_column()))
-
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        self._write(rows, notes, lambda earlier, written: [])
+        self._publish(self._stage(rows), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``."""
-        self._write(rows, notes, lambda earlier, written: earlier)
+        self._publish(self._latest()["folders"] + self._stage(rows), notes)
 
-    def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the partitions in which ``rows`` fall. The others keep their very files."""
-        self._partition_column()
-
-        def untouched(earlier: list[str], written: list[str]) -> list[str]:
-            replaced = {name.partition("/")[2] for name in written}
-            return [name for name in earlier if name.partition("/")[2] not in replaced]
-
-        self._write(rows, notes, untouched)
-
-    def _partition_column(self) -> str:
-        if self._partition_by is None:
-            raise TableError(f"{self.folder} is not partitioned")
-        return self._partition_by
-
-    def _write(
-        self,
-        rows: DataFrame,
-        notes: dict[str, Any],
-        keep: Callable[[list[str], list[str]], list[str]],
-    ) -> None:
-        earlier = self._latest()
-        number = self._commit_number + 1
-        written = self._write_files(rows, f"{_WRITE}={number:08d}-{uuid.uuid4().hex}")
-        commit = {
-            "folders": keep(earlier["folders"], written) + written,
-            "notes": {**earlier["notes"], **notes},
-        }
-        self._commit_file(number).publish_text(json.dumps(commit, indent=1))
+    def _stage(self, rows: DataFrame) -> list[str]:
+        """Write rows that no commit lists yet, and return the names of their folders."""
+        self._latest()
+        name = f"{_WRITE}={self._commit_number + 1:08d}-{uuid.uuid4().hex}"
+        return self._write_files(rows.to(StructType.fromDDL(self._schema)), name)
 
     def _write_files(self, rows: DataFrame, name: str) -> list[str]:
-        """Write rows under ``data/<name>`` and return the names of the folders with files."""
-        target = f"{self.folder}/data/{name}"
-        rows = rows.to(StructType.fromDDL(self._schema))
-        if self._partition_by is None:
-            rows.write.parquet(target)
-            return [name]
-        write_partitioned(rows, target, self._partition_by)
-        return [f"{name}/{part}" for part in Location(self.spark, target).subfolders()]
+        rows.write.parquet(f"{self.folder}/data/{name}")
+        return [name]
+
+    def _publish(self, folders: list[str], notes: dict[str, Any]) -> None:
+        """Commit. This fails if another writer has committed since the rows were staged."""
+        commit = {"folders": folders, "notes": {**self._commit["notes"], **notes}}
+        self._commit_file(self._commit_number + 1).publish_text(json.dumps(commit, indent=1))
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         """Rows with the name of the write that made them; later writes have greater names."""
@@ -141,8 +100,34 @@ class SnapshotTable:
         return Location(self.spark, f"{self.folder}/commits/{number:08d}.json")
 
 
+class PartitionedTable(SnapshotTable):
+    """A table that is divided by the values of one column, such as a day."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str):
+        super().__init__(spark, folder, schema)
+        self._partition_by = partition_by
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of those partitions in which ``rows`` fall. No other file is opened."""
+        return self.read().where(in_partitions_of(rows, self._partition_by))
+
+    def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace the partitions in which ``rows`` fall. The others keep their very files."""
+        earlier, written = self._latest()["folders"], self._stage(rows)
+        replaced = {name.partition("/")[2] for name in written}
+        untouched = [name for name in earlier if name.partition("/")[2] not in replaced]
+        self._publish(untouched + written, notes)
+
+    def _write_files(self, rows: DataFrame, name: str) -> list[str]:
+        target = f"{self.folder}/data/{name}"
+        # Rebalancing makes one file of a small partition, and shares a large one among many tasks.
+        balanced = rows.hint("rebalance", self._partition_by)
+        balanced.write.partitionBy(self._partition_by).parquet(target)
+        return [f"{name}/{part}" for part in Location(self.spark, target).subfolders()]
+
+
 class KeyedTable(SnapshotTable):
-    """A table for frequent upserts, each of which costs only as much as the rows that it brings.
+    """A table for frequent upserts, each of which writes only the rows that it brings.
 
     An upsert is appended, and reading leaves out the rows that it superseded. After
     ``max_writes`` of them the table is rewritten, so reads stay cheap.
@@ -157,7 +142,7 @@ class KeyedTable(SnapshotTable):
         max_writes: int = 50,
     ):
         super().__init__(spark, folder, schema)
-        self.keys = list(keys)
+        self._keys = list(keys)
         self._max_writes = max_writes
 
     def read(self) -> DataFrame:
@@ -166,9 +151,9 @@ class KeyedTable(SnapshotTable):
         rows = self._read_folders(folders)
         if len(folders) > 1:
             upserts = self._read_folders(folders[1:])
-            last_writes = upserts.groupBy(*self.keys).agg(F.max(_WRITE).alias("_last"))
+            last_writes = upserts.groupBy(*self._keys).agg(F.max(_WRITE).alias("_last"))
             rows = (
-                lookup_join(rows, last_writes, self.keys, "left")
+                lookup_join(rows, last_writes, self._keys, "left")
                 .where(F.col("_last").isNull() | (F.col("_last") == F.col(_WRITE)))
                 .select(*rows.columns)
             )
@@ -180,17 +165,23 @@ class KeyedTable(SnapshotTable):
             self.replace(self.read())
         self.append(rows, **notes)
 
-    def improvements(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Those of ``rows``, one per key, whose ``fields`` are greater than the stored row's.
+    def upsert_greatest(self, rows: DataFrame, fields: Sequence[str], **notes: Any) -> None:
+        """Upsert each key's greatest ``fields`` in ``rows``, unless as great ones were ever stored.
 
-        A new column ``replaced`` holds the stored fields, or null for a new key.
+        A table that declares a struct column ``replaced`` gets there the fields that were beaten.
         """
-        offered = F.struct(*fields)
-        # Unlike the outer join alone, the semi join needs no shuffle of the table for a few keys.
-        stored = lookup_join(self.read(), rows.select(*self.keys), self.keys, "left_semi")
-        replaced = stored.select(*self.keys, offered.alias("replaced"))
-        is_greater = F.col("replaced").isNull() | (offered > F.col("replaced"))
-        return rows.join(replaced, self.keys, "left").where(is_greater)
+        # Superseded rows are never the greatest, so there is no need to sort them out.
+        written = self._read_folders(self.data_folders())
+        stored = lookup_join(written, rows.select(*self._keys).distinct(), self._keys, "left_semi")
+        offers = rows.select(*self._keys, F.struct(*fields).alias("offered"))
+        rivals = stored.select(*self._keys, F.struct(*fields).alias("replaced"))
+        winners = (
+            offers.unionByName(rivals, allowMissingColumns=True)
+            .groupBy(*self._keys)
+            .agg(F.max("offered").alias("offered"), F.max("replaced").alias("replaced"))
+            .where(F.col("replaced").isNull() | (F.col("offered") > F.col("replaced")))
+        )
+        self.upsert(winners.select(*self._keys, "offered.*", "replaced"), **notes)
 
     def last_upsert(self) -> DataFrame:
         """The rows of the most recent write."""

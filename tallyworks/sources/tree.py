@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.paths import decode_uri, is_hidden
-from tallyworks.operators.projection import evaluate_once
+from tallyworks.operators.pruning import evaluate_once
 from tallyworks.sources.storage import Location, require_absent
 
 # The start of an absolute path, up to and including its scheme and host.

@@ -9,7 +9,6 @@ from tallyworks.cells.calls import calls_of
 from tallyworks.cells.model import CELL, CELL_SCHEMA
 from tallyworks.cells.versions import current_cells
 from tallyworks.cells.writes import accepted_puts, delete_up_to_version, refused_puts
-from tallyworks.operators.ranking import greatest_per_key
 from tallyworks.session import run_together
 from tallyworks.sources.datasets import SCHEMAS
 from tallyworks.sources.snapshots import KeyedTable
@@ -47,15 +46,10 @@ class CellReplicaStream(StreamJob):
         deletes = calls_of(batch, "delete").where(F.col("row_key").isNotNull())
         run_together(
             self.spark,
-            lambda: _keep_greatest(self.cells, puts, ["version", "is_put", "value"]),
-            lambda: _keep_greatest(self.deletes, deletes, ["version"]),
+            lambda: self.cells.upsert_greatest(puts, ["version", "is_put", "value"]),
+            lambda: self.deletes.upsert_greatest(deletes, ["version"]),
         )
 
     def result(self) -> DataFrame:
         cells = delete_up_to_version(self.cells.read(), self.deletes.read())
         return cells.select(*CELL, "value", "version")
-
-
-def _keep_greatest(table: KeyedTable, rows: DataFrame, fields: list[str]) -> None:
-    """Upsert each key's greatest row, unless the stored one is at least as great."""
-    table.upsert(table.improvements(greatest_per_key(rows, table.keys, fields), fields))

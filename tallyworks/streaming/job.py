@@ -3,12 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.sources.storage import Location
 
+# By default Spark passes over files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """Follows the files that land in ``inbox``, and keeps all its state under ``folder``.
@@ -41,12 +45,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The saved state after the batches so far."""
 
-    def start(self, *, available_now: bool = False) -> list[StreamingQuery]:
-        """Start or resume the job's queries. With ``available_now`` they end once caught up."""
+    def start(self, **trigger: Any) -> list[StreamingQuery]:
+        """Start or resume the job's queries with a Spark trigger; by default once a minute."""
         Location(self.spark, self.inbox).make_folder()
-        rows = self.spark.readStream.load(
-            self.inbox, self.file_format, self.input_schema, recursiveFileLookup=True
-        )
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        rows = reader.load(self.inbox, self.file_format, self.input_schema)
         updates = self.prepare(rows).writeStream.outputMode("update")
         writers: dict[str, DataStreamWriter] = {"main": updates.foreachBatch(self.apply_batch)}
         refused = self.refused(rows)
@@ -54,16 +57,16 @@ class StreamJob(ABC):
             files = refused.writeStream.format("parquet")
             writers["refused"] = files.option("path", self.quarantine)
 
-        trigger = {"availableNow": True} if available_now else {"processingTime": "0 seconds"}
+        trigger = trigger or {"processingTime": "1 minute"}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
             for name, writer in writers.items()
         ]
 
     @contextmanager
-    def running(self, *, available_now: bool = False) -> Iterator[list[StreamingQuery]]:
+    def running(self, **trigger: Any) -> Iterator[list[StreamingQuery]]:
         """Run the job's queries for the length of the block."""
-        queries = self.start(available_now=available_now)
+        queries = self.start(**trigger)
         try:
             yield queries
         finally:
@@ -72,6 +75,6 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process the files that have landed since the last run, then stop."""
-        with self.running(available_now=True) as queries:
+        with self.running(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()

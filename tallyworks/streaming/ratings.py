@@ -1,16 +1,15 @@
 """Streams over arriving ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import greatest_per_key, top_k_per_group
 from tallyworks.ratings.catalogue import titles
-from tallyworks.ratings.votes import PAIR, latest_votes
+from tallyworks.ratings.votes import PAIR, is_usable
 from tallyworks.sources.datasets import SCHEMAS
 from tallyworks.sources.snapshots import KeyedTable, SnapshotTable
 from tallyworks.streaming.job import StreamJob
-from tallyworks.workspace import materialize
 
 
 class TopRatedStream(StreamJob):
@@ -41,7 +40,8 @@ class TopRatedStream(StreamJob):
         self.votes = KeyedTable(
             spark,
             f"{folder}/votes",
-            "user_id bigint, movie_id bigint, rate tinyint, times int, replaced_rate tinyint",
+            "user_id bigint, movie_id bigint, rate tinyint, times int, "
+            "replaced struct<times: int, rate: tinyint>",
             keys=PAIR,
         )
         self.sums = SnapshotTable(
@@ -56,9 +56,8 @@ class TopRatedStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.votes.notes().get("batch_id") != batch_id:
-            changed = self.votes.improvements(latest_votes(batch), ["times", "rate"])
-            changed = changed.withColumn("replaced_rate", F.col("replaced.rate"))
-            self.votes.upsert(changed, batch_id=batch_id)
+            usable = batch.where(is_usable())
+            self.votes.upsert_greatest(usable, ["times", "rate"], batch_id=batch_id)
         if self.sums.notes().get("batch_id") != batch_id:
             self.sums.replace(self._corrected_sums(self.votes.last_upsert()), batch_id=batch_id)
         self.lists.replace(self._best_movies())
@@ -70,8 +69,8 @@ class TopRatedStream(StreamJob):
         corrections = lookup_join(changed, self._sexes, "user_id").select(
             "sex",
             "movie_id",
-            F.col("replaced_rate").isNull().cast("bigint").alias("rate_cnt"),
-            (F.col("rate") - F.zeroifnull("replaced_rate")).cast("bigint").alias("rate_sum"),
+            F.col("replaced.rate").isNull().cast("bigint").alias("rate_cnt"),
+            (F.col("rate") - F.zeroifnull("replaced.rate")).cast("bigint").alias("rate_sum"),
         )
         return (
             self.sums.read()
@@ -114,13 +113,16 @@ class TrendingStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Counts only rise, so a movie in a new chart was in the old one or leads this batch.
-        risers = materialize(self._chart(batch), "risers")
-        changed_windows = risers.select("window_start").distinct()
-        standing = self.charts.read().join(changed_windows, "window_start", "left_semi")
+        risers = self._chart(batch).withColumn("has_risen", F.lit(True))
+        standing = self.charts.read().withColumn("has_risen", F.lit(False))
         contenders = greatest_per_key(
-            standing.unionByName(risers), ["window_start", "movie_id"], ["rate_cnt", "avg_rate"]
+            standing.unionByName(risers),
+            ["window_start", "movie_id"],
+            ["rate_cnt", "has_risen", "avg_rate"],
         )
-        self.charts.upsert(self._chart(contenders))
+        has_changed = F.bool_or("has_risen").over(Window.partitionBy("window_start"))
+        changed = contenders.withColumn("has_changed", has_changed).where("has_changed")
+        self.charts.upsert(self._chart(changed))
 
     def result(self) -> DataFrame:
         return self.charts.read()

@@ -1,12 +1,13 @@
 """Replaying a stored table through a streaming job, to backfill it or to rehearse a restart."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import hash_bucket
 from tallyworks.sources.storage import Location
 from tallyworks.streaming.job import StreamJob
-from tallyworks.workspace import scratch_folder
 
 
 def replay_table(job: StreamJob, rows: DataFrame, n_deliveries: int = 3) -> DataFrame:
@@ -15,17 +16,15 @@ def replay_table(job: StreamJob, rows: DataFrame, n_deliveries: int = 3) -> Data
     Rows are dealt to deliveries without regard to their order, so most arrive late. The job is
     stopped before the last delivery, and takes that one up from its saved progress.
     """
-    spark = rows.sparkSession
-    staging = scratch_folder(spark, "deliveries")
+    spark, staging = rows.sparkSession, f"{job.folder}/staging/{uuid.uuid4().hex}"
     dealt = rows.withColumn("delivery", hash_bucket(F.monotonically_increasing_id(), n_deliveries))
     dealt.write.partitionBy("delivery").format(job.file_format).save(staging)
     deliveries = Location(spark, staging).subfolders()
 
     for shift in (deliveries[:-1], deliveries[-1:]):
-        with job.running() as queries:
+        with job.running(processingTime="0 seconds") as queries:
             for delivery in shift:
-                name = f"{staging.rpartition('/')[2]}-{delivery.partition('=')[2]}"
-                Location(spark, f"{staging}/{delivery}").move_to(f"{job.inbox}/{name}")
+                Location(spark, f"{staging}/{delivery}").move_to(f"{job.inbox}/{uuid.uuid4().hex}")
                 for query in queries:
                     query.processAllAvailable()
     return job.result()

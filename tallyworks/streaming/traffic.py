@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import HOUR, period_start
-from tallyworks.sources.snapshots import KeyedTable, SnapshotTable
+from tallyworks.sources.snapshots import KeyedTable, PartitionedTable
 from tallyworks.streaming.job import StreamJob
 from tallyworks.traffic.log import malformed_lines, timed_records, valid_records
 from tallyworks.traffic.totals import byte_sums, line_bytes
@@ -73,7 +73,7 @@ class CleanLogStream(LogStream):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         schema = "day date, line string, phone string, up bigint, down bigint"
-        self.clean_log = SnapshotTable(spark, f"{folder}/clean-log", schema, partition_by="day")
+        self.clean_log = PartitionedTable(spark, f"{folder}/clean-log", schema, partition_by="day")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return valid_records(rows).select("day", "line", "phone", "up", "down")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import parse_digits, parse_integer
 from tallyworks.functions.text import split_fields
 from tallyworks.functions.times import utc_day
-from tallyworks.operators.projection import evaluate_once
+from tallyworks.operators.pruning import evaluate_once
 from tallyworks.sources.quarantine import refuse
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import exact_sum
 from tallyworks.functions.times import HOUR, period_of_day
 from tallyworks.session import run_together
-from tallyworks.sources.reports import read_json, write_json
+from tallyworks.sources.json_files import read_json, write_json
 
 FEATURES = ("log_up", "log_down", "night_share")
 NIGHT_ENDS_AT = 6

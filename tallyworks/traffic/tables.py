@@ -10,7 +10,8 @@ from tallyworks.cells.table import CellTable
 from tallyworks.cells.writes import cells_from_rows
 from tallyworks.functions.times import day_start
 from tallyworks.operators.joins import broadcast_if_small
-from tallyworks.sources.snapshots import SnapshotTable, empty_rows
+from tallyworks.operators.pruning import empty_rows
+from tallyworks.sources.snapshots import PartitionedTable
 from tallyworks.traffic.log import timed_records, valid_records, validate_log
 from tallyworks.traffic.totals import byte_sums, daily_totals
 from tallyworks.workspace import materialize, save_and_read
@@ -35,7 +36,7 @@ class RecordTable:
     """Typed traffic records, divided by day of event. Undated records have a part of their own."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(spark, folder, RECORD_SCHEMA, partition_by="day")
+        self.table = PartitionedTable(spark, folder, RECORD_SCHEMA, partition_by="day")
 
     def read(self) -> DataFrame:
         """All loaded records."""
@@ -63,7 +64,7 @@ class DailyTotalsTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(spark, folder, DAILY_SCHEMA, partition_by="day")
+        self.table = PartitionedTable(spark, folder, DAILY_SCHEMA, partition_by="day")
 
     def read(self) -> DataFrame:
         """The current totals."""

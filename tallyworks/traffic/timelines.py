@@ -51,6 +51,7 @@ def quota_crossings(records: DataFrame, allowance: int = MONTHLY_ALLOWANCE) -> D
     """
     hour = period_start(F.col("millis"), HOUR)
     usage = records.select("phone", "millis", hour.alias("hour"), line_bytes().alias("bytes"))
+    # Grouping by the column ``hour`` again would keep Spark from splitting a busy one in the join.
     so_far = Window.partitionBy("phone", hour).orderBy("millis")
     instants = (
         usage.join(_deciding_hours(usage, allowance), ["phone", "hour"])

@@ -3,7 +3,6 @@
 import logging
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +13,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
+# This process's folder for intermediate tables in each shared folder that it has used.
+_intermediate_folders: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -58,17 +60,12 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     This cuts lineage, outlives any executor, and shows the optimizer the rows' true size. The
     files last until the application ends.
     """
-    spark = rows.sparkSession
-    folder = _intermediate_folder(spark, shared_root(spark))
+    folder = _intermediate_folder(rows.sparkSession)
     return save_and_read(rows, f"{folder}/{label}-{uuid.uuid4().hex}")
 
 
-def materialize_counted(rows: DataFrame, label: str = "step") -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them, which then takes only the files' footers."""
-    saved = materialize(rows, label)
-    return saved, saved.count()
-
-
-@cache
-def _intermediate_folder(spark: SparkSession, root: str) -> str:
-    return Location(spark, root).make_temporary_subfolder("intermediate")
+def _intermediate_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    if root not in _intermediate_folders:
+        _intermediate_folders[root] = Location(spark, root).make_temporary_subfolder("intermediate")
+    return _intermediate_folders[root]

@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallyworks.errors import RefusedRowError, TableError, TallyworksError
+from tallyworks.errors import RefusedRowError, TallyworksError
 from tallyworks.ratings.tables import MOVIES_FORMAT, USERS_FORMAT
 from tallyworks.sources import tree
 from tallyworks.sources.catalog import declare_text_table, drop_text_table
 from tallyworks.sources.quarantine import refuse
-from tallyworks.sources.snapshots import KeyedTable, SnapshotTable
+from tallyworks.sources.snapshots import KeyedTable, PartitionedTable, SnapshotTable
 from tallyworks.sources.text import read_delimited, write_lines
 from tallyworks.workspace import CHECKPOINT_SETTING, materialize, shared_root
 from tests.support import failing, frame, rows_of, write_files
@@ -124,7 +124,7 @@ def test_a_reader_keeps_the_state_that_it_was_made_from(spark, tmp_path):
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), PAIRS, partition_by="amount")
+    table = PartitionedTable(spark, str(tmp_path), PAIRS, partition_by="amount")
     table.replace(frame(spark, PAIRS, [("a", 1), ("b", 2), ("c", None)]))
     before = set(table.read().inputFiles())
     change = frame(spark, PAIRS, [("x", 2), ("y", None)])
@@ -135,9 +135,18 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     assert ["amount=1" in path for path in before & set(table.read().inputFiles())] == [True]
 
 
-def test_only_a_partitioned_table_has_partitions_to_replace(spark, tmp_path):
-    with pytest.raises(TableError, match="not partitioned"):
-        SnapshotTable(spark, str(tmp_path), PAIRS).replace_partitions(frame(spark, PAIRS, []))
+def test_a_second_writer_cannot_silently_undo_the_first(spark, tmp_path, monkeypatch):
+    slow, quick = (SnapshotTable(spark, str(tmp_path), PAIRS) for _ in range(2))
+    write_files = slow._write_files
+
+    def be_overtaken(rows, name):
+        quick.append(frame(spark, PAIRS, [("quick", 1)]))
+        return write_files(rows, name)
+
+    monkeypatch.setattr(slow, "_write_files", be_overtaken)
+    with pytest.raises(FileExistsError):
+        slow.append(frame(spark, PAIRS, [("slow", 2)]))
+    assert rows_of(slow.read()) == [("quick", 1)]
 
 
 def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, tmp_path):
@@ -151,6 +160,14 @@ def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, tmp_path):
         assert len(table.data_folders()) <= 3
 
 
+def test_only_greater_rows_are_upserted_and_they_name_what_they_beat(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), f"{PAIRS}, replaced struct<amount: int>", ["key"])
+    table.upsert_greatest(frame(spark, PAIRS, [("a", 1), ("a", 3), ("b", 5), ("c", 1)]), ["amount"])
+    table.upsert_greatest(frame(spark, PAIRS, [("a", 4), ("b", 5), ("c", 0), ("d", 0)]), ["amount"])
+    assert rows_of(table.last_upsert()) == [("a", 4, (3,)), ("d", 0, None)]
+    assert rows_of(table.read().drop("replaced")) == [("a", 4), ("b", 5), ("c", 1), ("d", 0)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get(CHECKPOINT_SETTING) in file

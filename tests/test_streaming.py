@@ -1,6 +1,7 @@
 """Streams that are lost in the middle of a batch must end up as if nothing had happened."""
 
 import itertools
+import os
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ from tallyworks.streaming.index import IndexStream
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.ratings import TopRatedStream, TrendingStream
 from tallyworks.streaming.traffic import CleanLogStream, PhoneTotalsStream, StationHoursStream
-from tests.support import assert_same, frame, rows_of, run_sql
+from tests.support import assert_same, frame, rows_of, run_sql, write_files
 
 # Each stream with its input, its expected result, and the commit of a batch after which it is lost.
 CRASHES = [
@@ -88,6 +89,16 @@ def test_a_lost_batch_is_neither_dropped_nor_counted_twice(
     assert not spark.streams.active
 
 
+def test_a_file_counts_however_old_it_is_when_it_lands(spark, tmp_path):
+    job = PhoneTotalsStream(spark, str(tmp_path / "inbox"), str(tmp_path / "state"))
+    made_up_line = "x\t200\tx\tx\tx\tx\tx\tx\t1\t2"
+    for name, written_at in [("recent.log", 1_700_000_000), ("ancient.log", 1_000_000_000)]:
+        write_files(tmp_path / "inbox", {name: made_up_line})
+        os.utime(tmp_path / "inbox" / name, (written_at, written_at))
+        job.catch_up()
+    assert rows_of(job.result()) == [("200", 2, 4, 6, 2)]
+
+
 def test_a_revised_vote_replaces_the_earlier_one_and_an_older_does_not(spark, tmp_path):
     viewers = frame(spark, "viewers", [(1, "F", None, None, None)] * 2)
     movies = frame(spark, "movies", [(10, "Alpha", None)])
