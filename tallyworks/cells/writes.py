@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.cells.model import CELL, CELL_COLUMNS, CELL_VERSION
 from tallyworks.cells.versions import retain_versions
-from tallyworks.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from tallyworks.operators.joins import is_small, lookup_join
 from tallyworks.operators.ranking import greatest_per_key
 
 
@@ -80,7 +80,7 @@ def upsert_counted(stored: DataFrame, puts: DataFrame, max_versions: int, n_puts
     If those are few enough to broadcast, only the cells that they touch are shuffled. These are
     recognised by hash, and a collision merely sends one more cell through the merge.
     """
-    if n_puts > MAX_BROADCAST_ROWS:
+    if not is_small(n_puts):
         return upsert(stored, puts, max_versions)
     touched = F.broadcast(puts.select(F.xxhash64(*CELL).alias("touched")))
     is_touched = F.xxhash64(*CELL) == F.col("touched")

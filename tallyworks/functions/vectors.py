@@ -29,11 +29,10 @@ def times_matrix(vector: Column, matrix: np.ndarray) -> Column:
     return F.transform(vector_literal(matrix.T), lambda by: entry_sum(entry_products(leading, by)))
 
 
-def weighted_sum(vector: str, n_dimensions: int, over: str = "") -> Column:
+def weighted_sum(vector: str, n_dimensions: int) -> Column:
     """The aggregate that adds up the named vectors, each times its row's ``weight``.
 
     Every entry is a plain sum, so it is combined before the shuffle. Null vectors count as zero.
-    With ``over``, an SQL window clause, it is a window function instead.
     """
-    sums = [f"coalesce(sum(weight * {vector}[{place}]) {over}, 0)" for place in range(n_dimensions)]
+    sums = [f"coalesce(sum(weight * {vector}[{place}]), 0)" for place in range(n_dimensions)]
     return F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import hash_bucket
 from tallyworks.index.postings import word_counts
-from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.session import shuffle_partitions
+from tallyworks.workspace import materialize
 
 
 def keywords(postings: DataFrame, k: int = 5) -> DataFrame:
@@ -19,7 +19,7 @@ def keywords(postings: DataFrame, k: int = 5) -> DataFrame:
     """
     n_documents = postings.select("doc_id").distinct().count()
     telling = word_counts(postings).select("word", "n_docs").where(F.col("n_docs") < n_documents)
-    weighted = lookup_join(postings, telling, "word").withColumn(
+    weighted = postings.join(materialize(telling, "words"), "word").withColumn(
         "weight", F.col("tf") * F.log(n_documents / F.col("n_docs"))
     )
     best = top_k_per_group(weighted, ["doc_id"], [F.round("weight", 9).desc(), "word"], k)

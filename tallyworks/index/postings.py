@@ -10,6 +10,7 @@ from tallyworks.functions.text import unicode_lower, word_forms, words
 from tallyworks.index.tokens import occurrences, visible_files
 from tallyworks.operators.ordered import Fold, collect_in_order, with_preceding
 from tallyworks.operators.pruning import empty_rows
+from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
 POSTING_SCHEMA = "word string, doc_id string, tf bigint"
@@ -69,7 +70,8 @@ def word_positions(files: DataFrame) -> DataFrame:
     than their positions, which take several times the space.
     """
     numbered_words = F.posexplode(words(F.col("content"))).alias("position", "word")
-    numbered = visible_files(files).repartition("path").select("path", numbered_words)
+    spread = visible_files(files).repartition(shuffle_partitions(files.sparkSession), "path")
+    numbered = spread.select("path", numbered_words)
     positions = F.sort_array(F.collect_list(F.col("position").cast("bigint")))
     return numbered.groupBy("word", "path").agg(
         F.count("*").alias("tf"), positions.alias("positions")

@@ -9,6 +9,7 @@ from tallyworks.index.search import search_words
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.matching import best_matches
 from tallyworks.operators.spectral import Embedding, embed_items
+from tallyworks.workspace import materialize
 
 # Rarer words leave too few traces to learn from. Because one limit is a share of all postings, the
 # vocabulary stays within a million words however large the collection grows.
@@ -25,7 +26,8 @@ def embed_words(postings: DataFrame, n_dimensions: int = 16) -> Embedding:
     """Latent semantic analysis of ``postings``, which are read several times."""
     least_documents = max(MIN_DOCUMENTS, postings.count() * MIN_SHARE_OF_POSTINGS)
     learnable = word_counts(postings).where(F.col("n_docs") >= least_documents).select("word")
-    return embed_items(word_links(lookup_join(postings, learnable, "word")), n_dimensions)
+    uses = postings.join(materialize(learnable, "words"), "word", "left_semi")
+    return embed_items(word_links(uses), n_dimensions)
 
 
 def word_directions(words: Embedding) -> DataFrame:
@@ -42,10 +44,11 @@ def word_directions(words: Embedding) -> DataFrame:
 
 def related_words(directions: DataFrame, k: int = 5) -> DataFrame:
     """``(word, place, related_word, similarity)``: each word's ``k`` nearest by cosine."""
-    word = F.col("word")
+    seeker, candidate = F.col("word").alias("seeker"), F.col("word").alias("candidate")
     matches = best_matches(
-        directions.select(word.alias("seeker"), "vector", F.array(word).alias("excluded")),
-        directions.select(word.alias("candidate"), "vector"),
+        directions.select(seeker, "vector"),
+        directions.select(candidate, "vector"),
+        directions.select(seeker, candidate),
         k,
     )
     return matches.select("seeker", "place", "candidate", "score").toDF(

@@ -1,26 +1,64 @@
-"""Support for algorithms that pass over the same rows many times."""
+"""Algorithms that go back and forth between items and their owners, such as movies and users.
+
+The only state between passes is a value per item. A pass joins those values to the distinct
+``(owner, item)`` links, sums them per owner, and aggregates the outcome per item again. That last
+step shuffles only partial sums, so an item that everyone has costs no more than any other.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import broadcast_if_small, is_small, lookup_join
 from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
 
+@dataclass(frozen=True)
+class Links:
+    """Links between the columns ``owner`` and ``item``, of which there are at most ``n_items``.
+
+    If the items are few enough to broadcast, no owner can have many links either. The links are
+    then kept grouped by owner, and a pass never shuffles them. Otherwise it uses joins in which
+    Spark can split both a hot item and a hot owner.
+    """
+
+    rows: DataFrame
+    owner: str
+    item: str
+    n_items: int
+
+    def with_items(self, values: DataFrame) -> DataFrame:
+        """The links of the items in ``values``, which has one row per item, with its columns."""
+        return self.rows.join(broadcast_if_small(values, self.n_items), self.item)
+
+    def with_owner_sums(self, links: DataFrame, **values: Column) -> DataFrame:
+        """Add to some of the links, under each given name, the sum of a value over their owner."""
+        if is_small(self.n_items):
+            by_owner = Window.partitionBy(self.owner)
+            sums = [F.sum(value).over(by_owner).alias(name) for name, value in values.items()]
+            return links.select("*", *sums)
+        sums = [F.sum(value).alias(name) for name, value in values.items()]
+        return lookup_join(links, links.groupBy(self.owner).agg(*sums), self.owner)
+
+
 @contextmanager
-def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Cache rows grouped by a key, so that a window over that key needs no shuffle or sort.
+def prepared_links(rows: DataFrame, owner: str, item: str, n_items: int) -> Iterator[Links]:
+    """Make links ready for many passes. Materialize results before leaving the block.
 
-    The cache lasts for the block, so materialize results before leaving it. It keeps its lineage:
-    what a lost executor held is computed again.
+    Cached links keep their lineage, so what a lost executor held is computed again.
     """
-    # Sorting by all columns fixes the order of floating-point sums from run to run.
-    grouped = rows.repartition(shuffle_partitions(rows.sparkSession), key)
-    cached = grouped.sortWithinPartitions(key, *rows.drop(key).columns).persist()
+    if not is_small(n_items):
+        yield Links(materialize(rows, "links"), owner, item, n_items)
+        return
+    # Sorting by item as well fixes the order of floating-point sums from run to run.
+    grouped = rows.repartition(shuffle_partitions(rows.sparkSession), owner)
+    cached = grouped.sortWithinPartitions(owner, item).persist()
     try:
-        yield cached
+        yield Links(cached, owner, item, n_items)
     finally:
         cached.unpersist()
 

@@ -23,6 +23,11 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def is_small(n_rows: int) -> bool:
+    """Whether that many narrow rows fit easily in the memory of one task."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if ``n_rows``, a counted upper bound, allows it."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(n_rows) else rows

@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,32 +22,43 @@ SEEKERS_PER_SHARD = 100_000
 def best_matches(
     seekers: DataFrame,
     candidates: DataFrame,
+    excluded: DataFrame,
     k: int,
     candidates_per_block: int = CANDIDATES_PER_BLOCK,
 ) -> DataFrame:
     """For each seeker, the ``k`` candidates with the greatest dot product, exactly.
 
-    Takes ``(seeker, vector, excluded)``, where ``excluded`` lists candidates to pass over, and
-    ``(candidate, vector)``. Returns ``(seeker, candidate, score, place)``.
+    Takes ``(seeker, vector)``, ``(candidate, vector)`` and the distinct ``(seeker, candidate)``
+    pairs to pass over. Returns ``(seeker, candidate, score, place)``.
 
     A task multiplies one shard of seekers by one block of candidates, both of bounded size, and
-    emits only each seeker's best. Nothing is broadcast and no table of all scores is ever made.
+    emits only each seeker's best. Nothing is broadcast and no table of all scores is made.
     """
     n_blocks = max(1, math.ceil(candidates.count() / candidates_per_block))
     enough_for_all_tasks = math.ceil(shuffle_partitions(seekers.sparkSession) / n_blocks)
     n_shards = max(enough_for_all_tasks, math.ceil(seekers.count() / SEEKERS_PER_SHARD))
 
-    def tiles(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        placed = rows.withColumn("shard", shard).withColumn("block", block)
-        return deal_groups(placed, F.col("shard").cast("bigint") * n_blocks + F.col("block"))
-
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
+    shard, block = hash_bucket("seeker", n_shards), hash_bucket("candidate", n_blocks)
+    passed_over = excluded.groupBy("seeker", block.alias("block")).agg(
+        F.collect_list("candidate").alias("excluded")
+    )
+    seeker_tiles = (
+        seekers.withColumn("shard", shard)
+        .withColumn("block", every(n_blocks))
+        .join(passed_over, ["seeker", "block"], "left")
+    )
+    # Spark cannot cogroup two sides that share a column, as they would if both are one table.
+    offers = candidates.select("candidate", F.col("vector").alias("offer"), block.alias("block"))
+    candidate_tiles = offers.withColumn("shard", every(n_shards))
+
+    tile = F.col("shard").cast("bigint") * n_blocks + F.col("block")
     schema = StructType([seekers.schema["seeker"], candidates.schema["candidate"]])
     shortlists = (
-        tiles(seekers, hash_bucket("seeker", n_shards), every(n_blocks))
-        .cogroup(tiles(candidates, every(n_shards), hash_bucket("candidate", n_blocks)))
+        deal_groups(seeker_tiles, tile)
+        .cogroup(deal_groups(candidate_tiles, tile))
         .applyInArrow(_shortlister(k), schema.add("score", "double"))
     )
     return top_k_per_group(shortlists, ["seeker"], [F.desc("score"), "candidate"], k)
@@ -57,8 +68,8 @@ def _shortlister(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The task-side function. It is a closure so that executors need not import this package."""
     seekers_per_step = 256
 
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+        return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
     def shortlist(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
         # A fixed order makes the choice among equal scores the same in every run.
@@ -68,10 +79,10 @@ def _shortlister(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         found = [pa.table(nothing)]
         if len(ids) == 0:
             return found[0]
-        vectors, n_best = matrix(candidates).T, min(k, len(ids))
+        offers, n_best = matrix(candidates["offer"]).T, min(k, len(ids))
         for first in range(0, len(seekers), seekers_per_step):
             step = seekers.slice(first, seekers_per_step).combine_chunks()
-            scores = matrix(step) @ vectors
+            scores = matrix(step["vector"]) @ offers
 
             excluded = pc.index_in(pc.list_flatten(step["excluded"]), ids)
             by_whom = pc.list_parent_indices(step["excluded"]).filter(excluded.is_valid())

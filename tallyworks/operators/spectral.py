@@ -2,22 +2,18 @@
 
 Owners are users or documents, and items are movies or words. Items get similar vectors if similar
 owners have them. The method is subspace iteration (Halko, Martinsson and Tropp, 2011) on the link
-matrix, scaled by regularised degrees (Qin and Rohe, 2013).
-
-A pass averages item vectors per owner, and those again per item. Only partial sums per item are
-shuffled, so an item that nearly every owner has costs no more than any other. An owner has one
-link per item, and so is never larger than the set of items.
+matrix, scaled by regularised degrees (Qin and Rohe, 2013): each pass averages the item vectors
+per owner, and those again per item.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.vectors import times_matrix, weighted_sum
-from tallyworks.operators.iteration import cached_by, repeat
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.iteration import prepared_links, repeat
 from tallyworks.operators.moments import product_sums
 from tallyworks.workspace import materialize
 
@@ -31,7 +27,7 @@ _GROWTH_POWER = 2 + 4 * _N_PASSES
 WEAKEST_STRENGTH = _NEGLIGIBLE_GROWTH ** (1 / _GROWTH_POWER)
 
 # An owner is averaged as if it had this much more weight, so that tiny owners have little say.
-_OWNER_DAMPING = 20.0
+_OWNER_DAMPING = 20
 
 
 @dataclass(frozen=True)
@@ -47,29 +43,30 @@ class Embedding:
 
 
 def embed_items(links: DataFrame, n_dimensions: int) -> Embedding:
-    """Fit vectors to distinct links with positive weights."""
-    noise = F.array(*[F.expr(f"xxhash64({at}, owner) / 1E19") for at in range(n_dimensions)])
-    owner_mass = F.sum("weight").over(Window.partitionBy("owner")) + _OWNER_DAMPING
-    owner_sum = weighted_sum("vector", n_dimensions, "OVER (PARTITION BY owner)")
-
-    def sums_per_item(rows: DataFrame, vector: Column, divisor: Column) -> DataFrame:
-        weight = F.col("weight")
-        shares = rows.select("item", weight, weight / divisor, vector)
+    """Fit vectors to distinct links with positive weights, which are read several times."""
+    places, weight = range(n_dimensions), F.col("weight")
+
+    def sums_per_item(rows: DataFrame, entries: list[str]) -> DataFrame:
         return (
-            shares.toDF("item", "degree", "weight", "vector")
+            rows.withColumn("vector", F.expr(f"array({', '.join(entries)})"))
             .groupBy("item")
-            .agg(F.sum("degree").alias("degree"), weighted_sum("vector", n_dimensions).alias("sum"))
+            .agg(F.sum(weight).alias("degree"), weighted_sum("vector", n_dimensions).alias("sum"))
         )
 
-    with cached_by(links.select("owner", "item", "weight"), "owner") as cached:
-        start = materialize(sums_per_item(cached, noise, F.sqrt(owner_mass)), "start")
-        n_items, mean_degree = start.agg(F.count("*"), F.zeroifnull(F.avg("degree"))).first()
-        mass = F.col("degree") + mean_degree
-        mean = F.transform("sum", lambda entry: entry / mass)
+    owner_noise = [f"xxhash64({place}, owner) / 1E19" for place in places]
+    start = materialize(sums_per_item(links, owner_noise), "start")
+    n_items, mean_degree = start.agg(F.count("*"), F.zeroifnull(F.avg("degree"))).first()
+    mass = F.col("degree") + mean_degree
+    mean = F.transform("sum", lambda entry: entry / mass)
+
+    terms = {f"sum_{place}": F.expr(f"weight * vector[{place}]") for place in places}
+    owner_mean = [f"{name} / (owner_degree + {_OWNER_DAMPING})" for name in terms]
+    with prepared_links(links, "owner", "item", n_items) as graph:
 
         def step(sums: DataFrame) -> DataFrame:
-            vectors = broadcast_if_small(sums.select("item", mean.alias("vector")), n_items)
-            return sums_per_item(cached.join(vectors, "item"), owner_sum, owner_mass)
+            linked = graph.with_items(sums.select("item", mean.alias("vector")))
+            summed = graph.with_owner_sums(linked, owner_degree=weight, **terms)
+            return sums_per_item(summed, owner_mean)
 
         sums = repeat(step, start, _N_PASSES)
     items = sums.select("item", "degree", mass.alias("mass"), mean.alias("vector"))

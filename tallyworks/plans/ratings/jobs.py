@@ -116,34 +116,34 @@ def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewer_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every user's ten best-rated movies, and what everyone thinks of them."""
-    movies = read_dataset(spark, data_dir, "movies")
-    return reports.viewer_favourites(_votes(spark, data_dir), movies)
+    ratings, movies = read_datasets(spark, data_dir, "ratings", "movies")
+    return reports.viewer_favourites(latest_votes(ratings), movies)
 
 
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten movies whose votes most resemble each movie's."""
-    return similar_movies(_votes(spark, data_dir))
+    return similar_movies(_saved_votes(spark, data_dir))
 
 
 def movie_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank movies by a random walk between them and the users who like them."""
-    return graph.walk_rank(_votes(spark, data_dir))
+    return graph.walk_rank(_saved_votes(spark, data_dir))
 
 
 def rating_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the core of users and movies that each have at least five votes within it."""
-    return graph.dense_core(_votes(spark, data_dir))
+    return graph.dense_core(_saved_votes(spark, data_dir))
 
 
 def rating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct each movie's mean for how generous or harsh its raters are."""
-    return bias.adjusted_means(_votes(spark, data_dir))
+    return bias.adjusted_means(_saved_votes(spark, data_dir))
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a rate predictor, apply it to held-out votes, and report its error."""
     folder = scratch_folder(spark, "rate-model")
-    training, held_out = hold_out(materialize(_votes(spark, data_dir), "votes"))
+    training, held_out = hold_out(_saved_votes(spark, data_dir))
     model = bias.BiasModel.train(training, f"{folder}/model")
     predicted = save_and_read(model.predict(held_out.drop("times")), f"{folder}/predictions")
     publish_report(model.errors(predicted), f"{folder}/report.json")
@@ -153,10 +153,10 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn tastes, save ten unseen movies for each user, and report the held-out hits."""
     folder = scratch_folder(spark, "taste-model")
-    training, held_out = hold_out(materialize(_votes(spark, data_dir), "votes"))
+    training, held_out = hold_out(_saved_votes(spark, data_dir))
     model = TasteModel.train(training, f"{folder}/model")
-    recommended = save_and_read(model.recommend(), f"{folder}/recommendations")
-    publish_report(model.hits(recommended, held_out), f"{folder}/report.json")
+    recommended = save_and_read(model.recommend(training), f"{folder}/recommendations")
+    publish_report(model.hits(recommended, training, held_out), f"{folder}/report.json")
     return recommended
 
 
@@ -190,8 +190,8 @@ def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(job, read_dataset(spark, data_dir, "ratings"))
 
 
-def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_votes(read_dataset(spark, data_dir, "ratings"))
+def _saved_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(latest_votes(read_dataset(spark, data_dir, "ratings")), "votes")
 
 
 def _stored_database(spark: SparkSession, data_dir: str) -> RatingDatabase:

@@ -1,8 +1,11 @@
-"""A model of rates as an overall mean plus how good the movie is and how generous the user."""
+"""A model of rates as an overall mean plus how good the movie is and how generous the user.
+
+Votes are read several times, so pass a saved table.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import root_mean_square
@@ -40,7 +43,8 @@ class BiasModel:
         with vote_graph(votes) as graph:
             movies = _fit_movie_offsets(graph, shrinkage, n_passes)
             offset = F.sum(_surplus(graph) - F.col("movie_offset")) / (F.count("*") + shrinkage)
-            users = graph.votes_with(movies).groupBy("user_id").agg(offset.alias("user_offset"))
+            by_user = graph.votes.with_items(movies).groupBy("user_id")
+            users = by_user.agg(offset.alias("user_offset"))
             run_together(
                 spark,
                 lambda: movies.write.parquet(f"{folder}/movies"),
@@ -84,13 +88,15 @@ def _surplus(graph: VoteGraph) -> Column:
 
 def _fit_movie_offsets(graph: VoteGraph, shrinkage: float, n_passes: int) -> DataFrame:
     """Fit movie and user offsets in turn, each as if it had ``shrinkage`` more neutral votes."""
-    by_user = Window.partitionBy("user_id")
-    unexplained = F.sum(_surplus(graph) - F.col("movie_offset")).over(by_user)
-    user_offset = unexplained / (F.count("*").over(by_user) + shrinkage)
-    movie_offset = F.sum(_surplus(graph) - F.col("user_offset")) / (F.count("*") + shrinkage)
+    user_offset = F.col("unexplained") / (F.col("user_votes") + shrinkage)
+    movie_offset = F.sum(_surplus(graph) - user_offset) / (F.count("*") + shrinkage)
 
     def step(movies: DataFrame) -> DataFrame:
-        votes = graph.votes_with(movies).withColumn("user_offset", user_offset)
+        votes = graph.votes.with_owner_sums(
+            graph.votes.with_items(movies),
+            unexplained=_surplus(graph) - F.col("movie_offset"),
+            user_votes=F.lit(1),
+        )
         return votes.groupBy("movie_id").agg(movie_offset.alias("movie_offset"))
 
     # In the first pass all users are neutral, so the movies' own means suffice.

@@ -1,20 +1,13 @@
-"""Iterative algorithms that go back and forth between movies and the users who vote on them.
-
-The only state between passes is a value per movie. The votes stay where they are, partitioned by
-user, so a pass is one scan: join the movies' values, combine them per user, and add up per movie.
-Only partial sums are shuffled, which makes a blockbuster no more costly than any other movie. A
-user has one vote per movie, so no user is larger than the catalogue.
-"""
+"""Votes as a graph of users and movies. They are read several times, so pass a saved table."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.iteration import cached_by, repeat
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.iteration import Links, prepared_links, repeat
 from tallyworks.ratings.reports import movie_means
 from tallyworks.ratings.votes import PAIR, is_like
 from tallyworks.workspace import materialize
@@ -22,25 +15,21 @@ from tallyworks.workspace import materialize
 
 @dataclass(frozen=True)
 class VoteGraph:
-    """Cached votes, with each movie's ``avg_rate`` and ``rate_cnt`` and the overall figures."""
+    """The votes, each movie's ``avg_rate`` and ``rate_cnt``, and the mean of all rates."""
 
-    votes: DataFrame
+    votes: Links
     movies: DataFrame
-    n_movies: int
     mean_rate: float | None
 
-    def votes_with(self, movie_values: DataFrame) -> DataFrame:
-        """The votes on the movies in ``movie_values``, one row per movie, with its columns."""
-        return self.votes.join(broadcast_if_small(movie_values, self.n_movies), "movie_id")
-
 
 @contextmanager
 def vote_graph(votes: DataFrame) -> Iterator[VoteGraph]:
-    """Cache votes for the length of the block. Materialize results before leaving it."""
-    with cached_by(votes.select(*PAIR, "rate"), "user_id") as by_user:
-        movies = materialize(movie_means(by_user), "movies")
-        mean_rate = F.sum(F.col("avg_rate") * F.col("rate_cnt")) / F.sum("rate_cnt")
-        yield VoteGraph(by_user, movies, *movies.agg(F.count("*"), mean_rate).first())
+    """Make votes ready for many passes. Materialize results before leaving the block."""
+    movies = materialize(movie_means(votes), "movies")
+    overall = F.sum(F.col("avg_rate") * F.col("rate_cnt")) / F.sum("rate_cnt")
+    n_movies, mean_rate = movies.agg(F.count("*"), overall).first()
+    with prepared_links(votes.select(*PAIR, "rate"), *PAIR, n_movies) as links:
+        yield VoteGraph(links, movies, mean_rate)
 
 
 def walk_rank(votes: DataFrame, damping: float = 0.85, n_passes: int = 10) -> DataFrame:
@@ -50,17 +39,17 @@ def walk_rank(votes: DataFrame, damping: float = 0.85, n_passes: int = 10) -> Da
     among the movies they like. Scores add up to 1.
     """
     with vote_graph(votes.where(is_like())) as graph:
-        even_share = 1 / max(graph.n_movies, 1)
+        likes, even_share = graph.votes, 1 / max(graph.votes.n_items, 1)
+        received = F.sum(F.col("user_score") / F.col("user_likes"))
+        score = (1 - damping) * even_share + damping * received
 
         def step(movies: DataFrame) -> DataFrame:
-            handed_on = F.avg(F.col("score") / F.col("n_likes")).over(Window.partitionBy("user_id"))
-            score = (1 - damping) * even_share + damping * F.sum("handed_on")
-            return (
-                graph.votes_with(movies)
-                .withColumn("handed_on", handed_on)
-                .groupBy("movie_id")
-                .agg(F.count("*").alias("n_likes"), score.alias("score"))
+            fans = likes.with_owner_sums(
+                likes.with_items(movies),
+                user_score=F.col("score") / F.col("n_likes"),
+                user_likes=F.lit(1),
             )
+            return fans.groupBy("movie_id").agg(F.count("*").alias("n_likes"), score.alias("score"))
 
         start = graph.movies.select(
             "movie_id", F.col("rate_cnt").alias("n_likes"), F.lit(even_share).alias("score")
@@ -75,25 +64,22 @@ def dense_core(votes: DataFrame, min_votes: int = 5) -> DataFrame:
     too few votes are peeled off until nothing changes.
     """
     with vote_graph(votes) as graph:
-
-        def votes_of_core_users(movies: DataFrame) -> DataFrame:
-            n_votes = F.count("*").over(Window.partitionBy("user_id"))
-            remaining = graph.votes_with(movies.select("movie_id"))
-            return remaining.withColumn("n_votes", n_votes).where(F.col("n_votes") >= min_votes)
-
-        movies, n_movies, n_before = graph.movies, graph.n_movies, None
+        links, movies = graph.votes, graph.movies
+        n_movies, n_before = links.n_items, None
         while n_movies != n_before:
-            peeled = movie_means(votes_of_core_users(movies)).where(F.col("rate_cnt") >= min_votes)
-            movies = materialize(peeled, "core-movies")
+            remaining = links.with_items(movies.select("movie_id"))
+            counted = links.with_owner_sums(remaining, user_votes=F.lit(1))
+            by_core_users = counted.where(F.col("user_votes") >= min_votes)
+            movies = materialize(_members(by_core_users, "movie", min_votes), "core-movies")
             n_before, n_movies = n_movies, movies.count()
-
-        users = votes_of_core_users(movies).groupBy("user_id")
-        users = materialize(
-            users.agg(F.count("*").alias("rate_cnt"), F.avg("rate").alias("avg_rate")), "core-users"
-        )
-    return _members("user", users).unionByName(_members("movie", movies))
+        users = materialize(_members(remaining, "user", min_votes), "core-users")
+    return users.union(movies).withColumnRenamed("user_id", "member_id")
 
 
-def _members(kind: str, rows: DataFrame) -> DataFrame:
-    member_id = F.col(f"{kind}_id").alias("member_id")
-    return rows.select(F.lit(kind).alias("kind"), member_id, "rate_cnt", "avg_rate")
+def _members(votes: DataFrame, kind: str, min_votes: int) -> DataFrame:
+    """The users or the movies that have enough of these votes."""
+    return (
+        votes.groupBy(F.lit(kind).alias("kind"), f"{kind}_id")
+        .agg(F.count("*").alias("rate_cnt"), F.avg("rate").alias("avg_rate"))
+        .where(F.col("rate_cnt") >= min_votes)
+    )

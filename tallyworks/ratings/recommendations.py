@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.vectors import vector_literal, weighted_sum
-from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.matching import best_matches
-from tallyworks.operators.ordered import number_rows
+from tallyworks.operators.ordered import Fold, number_rows, with_preceding
 from tallyworks.operators.spectral import embed_items
 from tallyworks.ratings.votes import PAIR, is_like
 from tallyworks.session import run_together
+from tallyworks.workspace import materialize
 
 TASTE_DIMENSIONS = 16
 # A trace of plain popularity decides where tastes are silent, as for users who liked nothing.
@@ -20,7 +20,7 @@ POPULARITY_WEIGHT = 0.01
 
 @dataclass(frozen=True)
 class TasteModel:
-    """Saved ``(user_id, vector, seen)`` and ``(movie_id, vector, n_votes)`` tables.
+    """Saved ``(user_id, vector)`` and ``(movie_id, vector, n_votes)`` tables.
 
     The dot product of two vectors scores how likely the user is to like the movie.
     """
@@ -37,15 +37,11 @@ class TasteModel:
         liked_movies = tastes.items.withColumnRenamed("item", "movie_id")
         n_dimensions = len(tastes.strengths)
 
-        # A user has one vote per movie, so ``seen`` is never longer than the catalogue.
         users = (
             votes.withColumn("weight", is_like().cast("double"))
             .join(liked_movies, "movie_id", "left")
             .groupBy("user_id")
-            .agg(
-                _with_popularity(weighted_sum("vector", n_dimensions), F.lit(POPULARITY_WEIGHT)),
-                F.collect_list("movie_id").alias("seen"),
-            )
+            .agg(_with_popularity(weighted_sum("vector", n_dimensions), F.lit(POPULARITY_WEIGHT)))
         )
         appeal = F.transform(
             vector_literal(tastes.strengths),
@@ -70,37 +66,37 @@ class TasteModel:
         """Open a model that :meth:`train` saved."""
         return cls(spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/movies"))
 
-    def recommend(self, k: int = 10) -> DataFrame:
-        """``(user_id, place, movie_id, score)`` for each user's ``k`` best movies not yet seen."""
+    def recommend(self, seen: DataFrame, k: int = 10) -> DataFrame:
+        """``(user_id, place, movie_id, score)``: each user's ``k`` best not among ``seen``."""
         matches = best_matches(
-            self.users.withColumnsRenamed({"user_id": "seeker", "seen": "excluded"}),
-            self.movies.select(F.col("movie_id").alias("candidate"), "vector"),
+            self.users.toDF("seeker", "vector"),
+            self.movies.select("movie_id", "vector").toDF("candidate", "vector"),
+            seen.select(*PAIR).toDF("seeker", "candidate"),
             k,
         )
         return matches.select(
             F.col("seeker").alias("user_id"), "place", F.col("candidate").alias("movie_id"), "score"
         )
 
-    def hits(self, recommended: DataFrame, held_out: DataFrame, k: int = 10) -> DataFrame:
+    def hits(
+        self, recommended: DataFrame, seen: DataFrame, held_out: DataFrame, k: int = 10
+    ) -> DataFrame:
         """One row that counts the held-out likes that were recommended, beside a baseline.
 
-        The baseline offers each user the ``k`` unseen movies with the most votes.
+        The baseline offers each known user the ``k`` unseen movies with the most votes. A movie is
+        among those if its rank in that chart, less the seen movies above it, is at most ``k``.
         """
-        chart = number_rows(
-            self.movies.select("movie_id", "n_votes"), [], [F.desc("n_votes"), "movie_id"], "rank"
-        ).drop("n_votes")
-        seen = self.users.select("user_id", F.explode("seen").alias("movie_id"))
-        seen_ranks = (
-            lookup_join(seen, chart, "movie_id")
-            .groupBy("user_id")
-            .agg(F.collect_list("rank").alias("seen_ranks"))
+        counts = self.movies.select("movie_id", "n_votes")
+        chart = materialize(number_rows(counts, [], [F.desc("n_votes"), "movie_id"], "rank"))
+        likes = held_out.where(is_like()).join(self.users, "user_id", "left_semi")
+        votes = seen.select(*PAIR, F.lit(1).alias("seen")).union(likes.select(*PAIR, F.lit(0)))
+        ranked = with_preceding(
+            votes.join(chart, "movie_id"), ["user_id"], ["rank"], above=Fold(F.sum, F.col("seen"))
         )
-        likes = lookup_join(held_out.where(is_like()), chart, "movie_id")
-        compared = lookup_join(likes, seen_ranks, "user_id").join(recommended, PAIR, "left")
-        n_seen_ahead = F.size(F.filter("seen_ranks", lambda rank: rank < F.col("rank")))
+        compared = ranked.where(F.col("seen") == 0).join(recommended, PAIR, "left")
         return compared.agg(
             F.count("place").alias("hits"),
-            F.count_if(F.col("rank") - n_seen_ahead <= k).alias("baseline_hits"),
+            F.count_if(F.col("rank") - F.zeroifnull("above") <= k).alias("baseline_hits"),
         )
 
 

@@ -36,9 +36,9 @@ def similar_movies(
 ) -> DataFrame:
     """Each movie's ``k`` most similar, among those with at least ``min_common`` raters in common.
 
-    The last two arguments size the tasks and do not affect the result.
+    ``votes`` is read twice. The last two arguments size the tasks and do not affect the result.
     """
-    votes = materialize(votes.select(*PAIR, "rate"), "votes")
+    votes = votes.select(*PAIR, "rate")
     rate = F.col("rate").cast("bigint")
     movies = materialize(
         votes.groupBy("movie_id")

@@ -172,7 +172,7 @@ def test_a_put_that_fails_for_one_family_changes_no_family(spark, table, monkeyp
 def test_puts_may_come_in_any_batches_and_again(
     spark, awkward_dir, monkeypatch, max_broadcast_rows
 ):
-    monkeypatch.setattr("tallyworks.cells.writes.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr("tallyworks.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
     stored, log, definitions = read_datasets(
         spark, awkward_dir, "student_cells", "cell_calls", "cell_families"
     )

@@ -133,22 +133,24 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
 def test_best_matches_are_exact_for_any_block_size(spark, candidates_per_block):
     random = np.random.default_rng(0)
     wishes, offers = random.normal(size=(40, 4)), random.normal(size=(25, 4))
-    excluded = [list(range(seeker % 26)) for seeker in range(40)]
-    seekers = [(seeker, wishes[seeker], excluded[seeker]) for seeker in range(40)]
+    excluded = [(seeker, offer) for seeker in range(40) for offer in range(seeker % 26)]
     matches = best_matches(
-        frame(spark, "seeker int, vector array<double>, excluded array<int>", seekers),
+        frame(spark, "seeker int, vector array<double>", list(enumerate(wishes))),
         frame(spark, "candidate int, vector array<double>", list(enumerate(offers))),
+        frame(spark, "seeker int, candidate int", excluded),
         3,
         candidates_per_block,
     )
     expected = []
     for seeker, scores in enumerate(wishes @ offers.T):
-        allowed = [offer for offer in np.argsort(-scores) if offer not in excluded[seeker]]
+        allowed = [offer for offer in np.argsort(-scores) if (seeker, offer) not in excluded]
         expected += [(seeker, place, offer) for place, offer in enumerate(allowed[:3], start=1)]
     assert rows_of(matches.select("seeker", "place", "candidate")) == expected
 
 
-def test_embedding_has_one_dimension_per_separate_community(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_embedding_has_one_dimension_per_community(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("tallyworks.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
     links = [(owner, item, 1.0) for owner in range(60) for item in range(owner % 3, 30, 3)]
     embedding = embed_items(frame(spark, "owner int, item int, weight double", links), 6)
     vectors = np.array([vector for _, vector in rows_of(embedding.items.select("item", "vector"))])

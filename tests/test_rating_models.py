@@ -50,7 +50,7 @@ def test_recommendations_beat_popularity_and_are_reported_truly(spark, tmp_path)
     data_dir = shared_tables("sf0.01")
     training, held_out = hold_out(latest_votes(read_dataset(spark, data_dir, "ratings")))
     model = TasteModel.train(training, str(tmp_path))
-    recommended = model.recommend()
+    recommended = model.recommend(training)
 
     seen = seen_in_training(data_dir)
     counts = Counter(movie for movies in seen.values() for movie in movies)
@@ -62,7 +62,7 @@ def test_recommendations_beat_popularity_and_are_reported_truly(spark, tmp_path)
     }
     liked = {row[:2] for row in rows_of(run_sql(data_dir, HELD_OUT)) if row[2] >= 4}
     hits = len(liked & set(rows_of(recommended.select("user_id", "movie_id"))))
-    assert model.hits(recommended, held_out).first() == (hits, len(liked & popular))
+    assert model.hits(recommended, training, held_out).first() == (hits, len(liked & popular))
     assert hits >= 1.2 * len(liked & popular)
 
 
@@ -81,7 +81,7 @@ def test_everyone_gets_distinct_unseen_movies_best_first(spark, awkward_dir):
 
 def test_a_tiny_catalogue_without_likes_offers_what_is_left(spark, tmp_path):
     votes = frame(spark, "ratings", [(1, 10, 1, 1), (1, 20, 2, 1), (2, 10, 3, 1)])
-    assert rows_of(TasteModel.train(votes, str(tmp_path)).recommend()) == [(2, 1, 20, 0.0)]
+    assert rows_of(TasteModel.train(votes, str(tmp_path)).recommend(votes)) == [(2, 1, 20, 0.0)]
 
 
 def test_older_viewers_are_ranked_above_younger_ones(spark):

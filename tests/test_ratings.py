@@ -127,10 +127,19 @@ def test_peeling_goes_on_until_a_dangling_chain_is_gone(spark):
     ]
 
 
-def test_the_walk_is_the_same_for_a_catalogue_too_large_to_broadcast(
-    spark, awkward_dir, monkeypatch
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(jobs.movie_walk_rank, sql.WALK_RANK), (jobs.rating_dense_core, sql.DENSE_CORE)],
+    ids=["walk", "core"],
+)
+def test_a_catalogue_too_large_to_broadcast_changes_no_result(
+    spark, awkward_dir, monkeypatch, job, statement
 ):
     monkeypatch.setattr("tallyworks.operators.joins.MAX_BROADCAST_ROWS", 0)
     with settings(spark, NEVER_BROADCAST):
-        assert_same(jobs.movie_walk_rank(spark, awkward_dir), run_sql(awkward_dir, sql.WALK_RANK))
+        assert_same(job(spark, awkward_dir), run_sql(awkward_dir, statement))
+
+
+def test_iterations_leave_nothing_cached(spark):
+    graph.walk_rank(frame(spark, "ratings", [(1, 10, 5, 0)]), n_passes=1)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
