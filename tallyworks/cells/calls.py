@@ -4,16 +4,27 @@
 its place in the write order. Calls may be logged twice and in any order.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.cells.model import CELL
 from tallyworks.cells.reads import get_rows
+from tallyworks.cells.table import CellTable
 from tallyworks.cells.versions import current_cells
-from tallyworks.cells.writes import delete_up_to_version, merge_versions, stored_and_put, survives
+from tallyworks.cells.writes import (
+    accepted_puts,
+    delete_up_to_version,
+    merge_versions,
+    refused_puts,
+    stored_and_put,
+    survives,
+)
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordered import Fold, with_preceding
-from tallyworks.workspace import materialize
+from tallyworks.sources.quarantine import refuse
+from tallyworks.workspace import materialize, save_and_read
 
 ANSWER_COLUMNS = ["call_id", *CELL, "value", "version"]
 
@@ -44,6 +55,30 @@ def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def apply_calls(
+    stored: DataFrame,
+    calls: DataFrame,
+    target: CellTable,
+    changes_folder: str,
+    quarantine: str | None = None,
+    writable: Collection[str] | None = None,
+) -> DataFrame:
+    """Save the state after the calls in ``target``, and the net changes in a new folder.
+
+    Returns those changes. ``stored`` may be ``target.read()``; the same calls then change nothing
+    a second time. Puts may address the ``writable`` families, by default all of the target's.
+    Others go to ``quarantine``, or without it are fatal.
+    """
+    writable = target.families() if writable is None else writable
+    puts = calls_of(calls, "put")
+    refuse(refused_puts(puts, writable), quarantine)
+    after = materialize(replay(stored, accepted_puts(puts, writable), calls_of(calls, "delete")))
+    # The changes are saved first: once the table has moved on they cannot be worked out again.
+    changes = save_and_read(net_changes(stored, after), changes_folder)
+    target.replace(after)
+    return changes
+
+
 def answer_gets(cells: DataFrame, gets: DataFrame) -> DataFrame:
     """For each get, the current cells of its row. A null or unknown key gets nothing."""
     requests = gets.select("call_id", "row_key").distinct()

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         merged = materialize(_draw_lots(edges, seed=len(merges)), "merges")
         merges.append(merged)
-        edges = materialize(_contract(edges, merged), "edges")
+        edges = materialize(_remaining_edges(edges, merged), "edges")
         if edges.isEmpty():
             return _compose(merges)
 
@@ -35,7 +35,7 @@ def _draw_lots(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.max("to")["component"].alias("component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that remain between merged nodes."""
     for end in ("a", "b"):
         renamed = edges.join(merged.withColumnRenamed("node", end), end)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.cells import calls, export, profile, reads, sequences, students, versions
 from tallyworks.cells.model import CELL_COLUMNS, declared_families, families_to_hold
-from tallyworks.cells.writes import accepted_puts, mark_origin, refused_puts
+from tallyworks.cells.table import CellTable
+from tallyworks.cells.writes import accepted_puts, mark_origin
 from tallyworks.plans.cells.tables import loaded_table, new_table_name
 from tallyworks.sources.datasets import read_dataset, read_datasets
 from tallyworks.sources.json_files import write_json
-from tallyworks.sources.quarantine import refuse
 from tallyworks.streaming.cells import CellReplicaStream
 from tallyworks.streaming.replay import replay_table
 from tallyworks.workspace import materialize, save_and_read, scratch_folder
@@ -70,12 +70,8 @@ def cells_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay puts and deletes onto the stored cells; save the new state and each net change."""
     stored, log = read_datasets(spark, data_dir, "student_cells", "cell_calls")
     writable, folder = _family_names(spark, data_dir), scratch_folder(spark, "change-feed")
-    puts = calls.calls_of(log, "put")
-    refuse(refused_puts(puts, writable), f"{folder}/refused")
-
-    replayed = calls.replay(stored, accepted_puts(puts, writable), calls.calls_of(log, "delete"))
-    table = loaded_table(replayed, families_to_hold(stored, also=writable))
-    return save_and_read(calls.net_changes(stored, table.read()), f"{folder}/changes")
+    table = CellTable.create(spark, new_table_name(spark), families_to_hold(stored, also=writable))
+    return calls.apply_calls(stored, log, table, f"{folder}/changes", f"{folder}/refused", writable)
 
 
 def cells_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:

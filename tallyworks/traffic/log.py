@@ -6,9 +6,9 @@ taken verbatim, so a phone may be empty and leading zeros or spaces make another
 """
 
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import parse_digits, parse_integer
@@ -44,7 +44,7 @@ def parse_lines(lines: DataFrame, layout: LogLayout = STANDARD_LAYOUT) -> DataFr
     ``millis`` is the time in epoch milliseconds and ``day`` its UTC date, or both are null.
     ``n_fields`` does not count empty fields at the end of the line.
     """
-    measures, others = _field_columns(layout)
+    measures, others = _field_columns(lines.sparkSession, layout)
     measured = evaluate_once(lines.withColumn("_fields", F.split("line", "\t")), **measures)
     return measured.withColumns(others).drop("_fields")
 
@@ -80,9 +80,14 @@ def validate_log(
     refuse(malformed_lines(lines, layout), quarantine)
 
 
-@cache
-def _field_columns(layout: LogLayout) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The two byte counts and all other columns, over ``_fields``. They are slow to build."""
+@lru_cache(maxsize=8)
+def _field_columns(
+    session: SparkSession, layout: LogLayout
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The two byte counts and all other columns, over ``_fields``.
+
+    They are slow to build and live in the JVM, so they are remembered for each ``session``.
+    """
 
     def field(place: int) -> Column:
         return F.get("_fields", place)

@@ -183,11 +183,18 @@ def test_puts_may_come_in_any_batches_and_again(
     assert_same(table.read(), run_sql(awkward_dir, sql.UPSERTED_CELLS).drop_columns("origin"))
 
 
-def test_replaying_calls_again_changes_no_version(spark, awkward_dir):
-    stored, log = read_datasets(spark, awkward_dir, "student_cells", "cell_calls")
-    writes = accepted_puts(calls.calls_of(log, "put"), ["score"]), calls.calls_of(log, "delete")
-    replayed = calls.replay(stored, *writes)
-    assert_same(calls.replay(replayed, *writes), replayed)
+def test_replaying_calls_again_changes_nothing(spark, table, tmp_path):
+    log = [(1, "put", "s2", "info", "class", "2", 8), (2, "delete", "s2", None, None, None, 3)]
+    log = frame(spark, "cell_calls", log)
+    first = calls.apply_calls(table.read(), log, table, str(tmp_path / "first"))
+    second = calls.apply_calls(table.read(), log, table, str(tmp_path / "second"))
+    assert rows_of(first.select("qualifier", "change")) == [
+        ("class", "update"),
+        ("student_id", "delete"),
+        ("understanding", "delete"),
+    ]
+    assert second.isEmpty()
+    assert sorted(versions(table.read())) == [4, 6, 8]
 
 
 def test_the_family_report_counts_what_was_saved(spark, awkward_dir):
