@@ -112,6 +112,7 @@ def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
         whole_files=arguments.whole_files,
         frequencies=not arguments.documents_only,
         drop_empty=arguments.drop_empty,
+        path_ids=arguments.path_ids,
         paged=arguments.paged,
     )
 
@@ -195,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         "--whole-files": "read each file as one record, which suits many small files",
         "--documents-only": "list each word's documents without frequencies",
         "--drop-empty": "leave out the empty word that doubled spaces and blank lines give",
+        "--path-ids": "name documents by their whole path instead of the start of the file name",
         "--paged": "give very common words several lines instead of one huge one",
     }.items():
         index.add_argument(flag, action="store_true", help=about)

@@ -59,18 +59,20 @@ def index_folder(
     whole_files: bool = False,
     frequencies: bool = True,
     drop_empty: bool = False,
+    path_ids: bool = False,
     paged: bool = False,
 ) -> DataFrame:
     """Index a folder tree into a new folder of text, and return the rows of :func:`render_index`.
 
     Files are read line by line, so they may have any size. ``whole_files`` reads each as one
-    record instead, which suits many small ones. ``drop_empty`` leaves out the empty word.
+    record instead, which suits many small ones. ``drop_empty`` leaves out the empty word, and
+    ``path_ids`` makes every file a document of its own, named by its whole relative path.
     """
     require_absent(spark, output)
-    if whole_files:
-        found = whole_file_words(read_whole_files(spark, source))
-    else:
-        found = line_words(read_file_lines(spark, source))
+    texts = read_whole_files(spark, source) if whole_files else read_file_lines(spark, source)
+    if path_ids:
+        texts = texts.withColumn("doc_id", F.col("path"))
+    found = whole_file_words(texts) if whole_files else line_words(texts)
     if drop_empty:
         found = found.where(F.col("word") != "")
     lines = render_index(term_frequencies(found), frequencies=frequencies, paged=paged)

@@ -8,8 +8,11 @@ from tallyworks.functions.text import line_feeds_to_spaces, split_fields, words
 
 
 def visible_files(files: DataFrame) -> DataFrame:
-    """The rows whose ``path`` is not hidden, with their ``doc_id``."""
-    return files.where(~is_hidden(F.col("path"))).withColumn("doc_id", file_stem(F.col("path")))
+    """The rows whose ``path`` is not hidden, with a ``doc_id`` unless they bring their own."""
+    visible = files.where(~is_hidden(F.col("path")))
+    if "doc_id" in files.columns:
+        return visible
+    return visible.withColumn("doc_id", file_stem(F.col("path")))
 
 
 def file_lines(files: DataFrame) -> DataFrame:

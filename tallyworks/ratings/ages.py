@@ -66,9 +66,9 @@ def genre_habits(ratings: DataFrame, movies: DataFrame, named: Sequence[str]) ->
     votes = lookup_join(latest_votes(ratings), genres(movies).withColumn("slot", slot), "movie_id")
     everyone = ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     habits = ", ".join(
-        f"count_if(slot = {number}) / (count(slot) + {SHARE_DAMPING}), "
+        f"sum(IF(slot = {number}, 1, 0)) / (count(slot) + {SHARE_DAMPING}), "
         f"sum(IF(slot = {number}, double(rate) - {NEUTRAL_RATE}, 0)) "
-        f"/ (count_if(slot = {number}) + {RATE_DAMPING})"
+        f"/ (sum(IF(slot = {number}, 1, 0)) + {RATE_DAMPING})"
         for number in range(len(named) + 1)
     )
     return (

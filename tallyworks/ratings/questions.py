@@ -13,6 +13,7 @@ from tallyworks.ratings.tables import RatingDatabase
 from tallyworks.ratings.viewers import join_viewers, joined_count, joined_mean
 from tallyworks.workspace import materialize
 
+# The movie that the by-age question is about, unless another is named.
 FEATURED_MOVIE = 2116
 
 

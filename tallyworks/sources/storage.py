@@ -29,6 +29,10 @@ class Location:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is at exactly this path, which is not taken as a pattern."""
+        return self._system.isDirectory(self._path)
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)

@@ -1,9 +1,10 @@
 """Folder trees of text files, in which each file's path matters as much as its content.
 
 Readers return ``path`` relative to the tree's root. They skip empty files and any path with a
-segment that starts with ``_`` or ``.``. A missing root is an error; an empty one has no rows.
+segment that starts with ``_`` or ``.``. The root must be a folder; an empty one has no rows.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -74,11 +75,14 @@ def write_tree(files: DataFrame, root: str) -> None:
 
 def _with_path(files: DataFrame, root: str, payload: Column) -> DataFrame:
     """Select each row's relative path beside ``payload``, leaving hidden files out."""
-    root_path = F.lit(Location(files.sparkSession, root).path.rstrip("/"))
-    root_length = F.length(F.regexp_replace(root_path, _SCHEME_AND_HOST, ""))
+    folder = Location(files.sparkSession, root)
+    if not folder.is_folder():
+        raise NotADirectoryError(f"{root} is not a folder")
+    root_path = re.sub(_SCHEME_AND_HOST, "", folder.path).rstrip("/") + "/"
     absolute = decode_uri(F.regexp_replace("uri", _SCHEME_AND_HOST, ""))
-    relative = F.substr(absolute, root_length + 2)
     located = evaluate_once(
-        files.select(F.col("_metadata.file_path").alias("uri"), payload), path=relative
+        files.withColumn("uri", F.col("_metadata.file_path")),
+        _relative=F.substr(absolute, F.lit(len(root_path) + 1)),
     )
-    return located.where(~is_hidden(F.col("path"))).select("path", located.columns[1])
+    path = F.col("_relative")
+    return located.where(~is_hidden(path)).select(path.alias("path"), payload)

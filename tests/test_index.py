@@ -65,6 +65,11 @@ def test_files_with_one_stem_form_a_document_and_ids_sort_as_text(spark, tmp_pat
     assert found == ['"x":{(1,1), (1 (copy),1), (10,1), (2,3)}']
 
 
+def test_whole_paths_can_serve_as_ids(spark, tmp_path):
+    found = index_text(spark, tmp_path, {"2.txt": "x", "deep/2.v2.txt": "x x"}, path_ids=True)
+    assert found == ['"x":{(2.txt,1), (deep/2.v2.txt,2)}']
+
+
 @pytest.mark.parametrize(
     ("content", "by_line", "whole"),
     [

@@ -88,6 +88,13 @@ def test_an_empty_tree_has_no_rows_and_a_missing_one_fails(spark, tmp_path, read
         read(spark, str(tmp_path / "missing"))
 
 
+@pytest.mark.parametrize("name", ["1.txt", "*"])
+def test_neither_a_file_nor_a_pattern_is_a_tree(spark, tmp_path, name):
+    write_files(tmp_path, {"1.txt": "a"})
+    with pytest.raises(NotADirectoryError):
+        tree.read_file_lines(spark, str(tmp_path / name))
+
+
 def test_strict_mode_names_a_refused_row(spark):
     refused = frame(spark, "line string, reason string", [("broken", "too_short")])
     refuse(refused.limit(0), None)
