@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.cells.model import CELL
+from tallyworks.cells.model import CELL, CELL_COLUMNS
 from tallyworks.cells.reads import get_rows
 from tallyworks.cells.table import CellTable
 from tallyworks.cells.versions import current_cells
@@ -95,7 +95,8 @@ def answer_gets_as_of(
     """
     requests = materialize(_with_last_delete(gets, deletes), "gets")
     asked_for = requests.select("row_key").distinct()
-    written = stored_and_put(stored, puts)
+    # Copies of one put would sort alike, and so could not be divided among slices.
+    written = stored_and_put(stored, puts.select(*CELL_COLUMNS).distinct())
     history = lookup_join(written, asked_for, "row_key", "left_semi")
     lifetimes = written.groupBy(*CELL).agg(
         F.min("version").alias("first"), F.max("version").alias("last")

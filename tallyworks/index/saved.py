@@ -7,7 +7,6 @@ from tallyworks.functions.paths import file_stem
 from tallyworks.functions.text import words
 from tallyworks.index.tokens import visible_files
 from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.pruning import in_partitions_of
 from tallyworks.operators.ranking import greatest_per_key
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.json_files import read_json, write_json
@@ -49,8 +48,9 @@ class WordTable:
 
     def read_subfolders_of(self, wanted: DataFrame) -> DataFrame:
         """All rows of the subfolders that hold a wanted ``word``. No other file is opened."""
-        buckets = wanted.select(_bucket(F.col("word"), self._n_buckets).alias("bucket"))
-        return self._rows.where(in_partitions_of(buckets, "bucket")).drop("bucket")
+        buckets = wanted.select(_bucket(F.col("word"), self._n_buckets)).distinct()
+        numbers = [row[0] for row in buckets.collect()]
+        return self._rows.where(F.col("bucket").isin(numbers)).drop("bucket")
 
     def join(self, wanted: DataFrame) -> DataFrame:
         """Inner-join the wanted rows to the table on ``word``."""

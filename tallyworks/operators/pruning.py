@@ -15,16 +15,6 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def in_partitions_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the partitions in which ``rows`` fall, so that a scan opens no others.
-
-    It lists one value per partition, which is no more than Spark itself keeps for the scan.
-    """
-    values = [row[0] for row in rows.select(column).distinct().collect()]
-    is_listed = F.col(column).isin([value for value in values if value is not None])
-    return is_listed | F.col(column).isNull() if None in values else is_listed
-
-
 def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)

@@ -13,6 +13,7 @@ table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from typing import Any
 
@@ -21,10 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.pruning import empty_rows, in_partitions_of
+from tallyworks.operators.pruning import empty_rows
 from tallyworks.sources.storage import Location
 
+MAX_WRITES = 50
+
 _WRITE = "write"
+# What Spark calls the folder of rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SnapshotTable:
@@ -101,23 +106,48 @@ class SnapshotTable:
 
 
 class PartitionedTable(SnapshotTable):
-    """A table that is divided by the values of one column, such as a day."""
+    """A table that is divided by the values of a date or number column.
+
+    A partition that has taken ``max_writes`` appends is rewritten, so small files do not pile up.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition_by: str,
+        max_writes: int = MAX_WRITES,
+    ):
         super().__init__(spark, folder, schema)
         self._partition_by = partition_by
+        self._max_writes = max_writes
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of those partitions in which ``rows`` fall. No other file is opened."""
-        return self.read().where(in_partitions_of(rows, self._partition_by))
+        """The current rows of those partitions in which ``rows`` fall. No other is even listed."""
+        value = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        wanted = {row[0] for row in rows.select(value).distinct().collect()}
+        return self._read_partitions(wanted)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows``."""
+        n_writes = Counter(map(_partition_of, self.data_folders()))
+        crowded = {value for value, count in n_writes.items() if count >= self._max_writes}
+        if crowded:
+            self.replace_partitions(self._read_partitions(crowded))
+        super().append(rows, **notes)
 
     def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the partitions in which ``rows`` fall. The others keep their very files."""
         earlier, written = self._latest()["folders"], self._stage(rows)
-        replaced = {name.partition("/")[2] for name in written}
-        untouched = [name for name in earlier if name.partition("/")[2] not in replaced]
+        replaced = set(map(_partition_of, written))
+        untouched = [name for name in earlier if _partition_of(name) not in replaced]
         self._publish(untouched + written, notes)
 
+    def _read_partitions(self, values: set[str]) -> DataFrame:
+        folders = [folder for folder in self.data_folders() if _partition_of(folder) in values]
+        return self._read_folders(folders).drop(_WRITE)
+
     def _write_files(self, rows: DataFrame, name: str) -> list[str]:
         target = f"{self.folder}/data/{name}"
         # Rebalancing makes one file of a small partition, and shares a large one among many tasks.
@@ -139,7 +169,7 @@ class KeyedTable(SnapshotTable):
         folder: str,
         schema: str,
         keys: Sequence[str],
-        max_writes: int = 50,
+        max_writes: int = MAX_WRITES,
     ):
         super().__init__(spark, folder, schema)
         self._keys = list(keys)
@@ -186,3 +216,8 @@ class KeyedTable(SnapshotTable):
     def last_upsert(self) -> DataFrame:
         """The rows of the most recent write."""
         return self._read_folders(self.data_folders()[-1:]).drop(_WRITE)
+
+
+def _partition_of(folder: str) -> str:
+    """The value in a folder's name, such as the date of ``day=2024-02-23``."""
+    return folder.rpartition("=")[2]

@@ -142,6 +142,16 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     assert ["amount=1" in path for path in before & set(table.read().inputFiles())] == [True]
 
 
+def test_only_a_partition_with_many_appends_is_rewritten(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), PAIRS, partition_by="amount", max_writes=2)
+    rows = [("a", 1), ("b", 2), ("c", 2), ("d", 2), ("e", 2)]
+    for row in rows:
+        table.append(frame(spark, PAIRS, [row]))
+    assert rows_of(table.read()) == rows
+    assert len(table.data_folders()) == 3
+    assert "write=00000001" in table.data_folders()[0]
+
+
 def test_a_second_writer_cannot_silently_undo_the_first(spark, tmp_path, monkeypatch):
     slow, quick = (SnapshotTable(spark, str(tmp_path), PAIRS) for _ in range(2))
     write_files = slow._write_files
