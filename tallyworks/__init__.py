@@ -1,3 +1,10 @@
 """Spark jobs for traffic logs, movie ratings, sparse keyed tables and inverted indexes."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with each job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

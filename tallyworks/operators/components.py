@@ -1,8 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyworks.operators.ordered import hot_group_rows
 from tallyworks.workspace import materialize
 
 
@@ -13,16 +17,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the node of its neighbourhood that draws the highest lot.
     That removes a constant share of the nodes, so passes grow with the logarithm of a component's
-    size however long its chains are, and no neighbourhood is ever gathered in one place.
+    size however long its chains are, and no neighbourhood is ever gathered in one place. Once the
+    edges left are no more than an ordinary group's rows, union-find replaces the last passes.
     """
     merges = []
-    edges = edges.where(F.col("a") != F.col("b"))
-    while True:
-        merged = materialize(_draw_lots(edges, seed=len(merges)), "merges")
-        merges.append(merged)
-        edges = materialize(_remaining_edges(edges, merged), "edges")
-        if edges.isEmpty():
-            return _compose(merges)
+    edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")), "edges")
+    while edges.count() > hot_group_rows(edges.sparkSession):
+        merges.append(materialize(_draw_lots(edges, seed=len(merges)), "merges"))
+        edges = materialize(_remaining_edges(edges, merges[-1]), "edges")
+    return _compose([*merges, materialize(_merge_the_rest(edges), "merges")])
+
+
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Union-find within a task: link the nodes ``a`` to the nodes ``b``, pair by pair.
+
+    ``roots`` starts as ``arange(n_nodes)``, and always holds the least node of each one's set.
+    """
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
+
+
+def _merge_the_rest(edges: DataFrame) -> DataFrame:
+    """Label the nodes of a bounded number of edges."""
+
+    def label(rest: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(rest["a"].chunks + rest["b"].chunks).dictionary_encode()
+        nodes, roots = ends.dictionary, np.arange(len(ends.dictionary))
+        unite(roots, *np.split(ends.indices.to_numpy(), 2))
+        return pa.table({"node": nodes, "component": nodes.take(roots)})
+
+    node_type = edges.schema["a"].dataType
+    schema = StructType().add("node", node_type).add("component", node_type)
+    return edges.withColumn("rest", F.lit(True)).groupBy("rest").applyInArrow(label, schema)
 
 
 def _draw_lots(edges: DataFrame, seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ consecutive slices, which are worked on in parallel and then stitched together e
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.session import shuffle_partitions
@@ -18,9 +18,8 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # A group that just reaches the threshold is expected to have this many rows in the size estimate.
 _ROWS_SEEN_AT_THRESHOLD = 50
-# A group that misses this list holds under one ten-thousandth of the rows, and is left whole.
-_MAX_HOT_GROUPS = 10_000
 
+_FINGERPRINT = "_fingerprint"
 _SLICE = "_slice"
 _CARRIED = "_carried"
 _WHOLE_TABLE = "_whole_table"
@@ -35,27 +34,26 @@ class Fold(NamedTuple):
     value: Column
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a group is no longer given to one task."""
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into those of ordinary groups and those of hot ones, if there are any.
 
     Group sizes are estimated, which only decides the route that a group takes: every row is in
-    exactly one of the two results.
+    exactly one of the two results. The hot keys are a table, so there may be any number of them.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    threshold = hot_group_rows(rows.sparkSession)
     fraction = min(1.0, _ROWS_SEEN_AT_THRESHOLD / threshold)
     fingerprint = F.xxhash64(*keys)
-    largest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_GROUPS)
-    )
-    if not largest:
+    seen = rows.sample(fraction, seed=0).groupBy(fingerprint.alias(_FINGERPRINT)).count()
+    hot = seen.where(F.col("count") >= threshold * fraction).select(_FINGERPRINT)
+    if hot.isEmpty():
         return rows, None
-    is_hot = fingerprint.isin([group.fingerprint for group in largest])
-    return rows.where(~is_hot), rows.where(is_hot)
+    hot, is_listed = materialize(hot, "hot-keys"), fingerprint == F.col(_FINGERPRINT)
+    return rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
 
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:
@@ -64,15 +62,23 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Order, **folds:
     The first row of a group gets nulls. Without keys the whole table is one group. ``rows`` is
     read more than once, so materialize it first if it is costly.
     """
-    rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
     if not keys:
         one_group = rows.withColumn(_WHOLE_TABLE, F.lit(True))
-        return _fold_in_slices(one_group, [_WHOLE_TABLE], order, folds).drop(_WHOLE_TABLE)
+        return with_preceding_sliced(one_group, [_WHOLE_TABLE], order, **folds).drop(_WHOLE_TABLE)
+    rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
     ordinary, hot = split_hot_groups(rows, keys)
     folded = _fold(ordinary, Window.partitionBy(*keys).orderBy(*order), folds)
     return folded if hot is None else folded.unionByName(_fold_in_slices(hot, keys, order, folds))
 
 
+def with_preceding_sliced(
+    rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold
+) -> DataFrame:
+    """``with_preceding`` for tables that are mostly large groups: all tasks get equal slices."""
+    rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
+    return _fold_in_slices(rows, keys, order, folds)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1, or the whole table's if there are no keys."""
     counted = with_preceding(rows, keys, order, **{name: Fold(F.sum, F.lit(1))})

@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.ui.retainedExecutions": "100000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -106,6 +107,24 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Give a list that holds, after the block, the plans of all queries that this thread ran."""
+    context, mark, plans = spark.sparkContext, uuid.uuid4().hex, []
+    store = spark._jsparkSession.sharedState().statusStore()
+    n_before = store.executionsCount()
+    context.setJobDescription(mark)
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    executions = store.executionsList(n_before, 2**30).iterator()
+    while executions.hasNext():
+        if (execution := executions.next()).description() == mark:
+            plans.append(execution.physicalPlanDescription())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""
