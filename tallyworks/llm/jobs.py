@@ -11,7 +11,7 @@ from tallyworks.llm.embeddings import near_duplicate_vectors
 from tallyworks.llm.extraction import extract_main_text
 from tallyworks.llm.language import fit_language_model, with_languages
 from tallyworks.llm.mixing import cycling_weights, plan_mix
-from tallyworks.llm.packing import cut_into_pieces, pack_pieces
+from tallyworks.llm.packing import pack_documents
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.substrings import remove_repeated_passages
 from tallyworks.llm.suffixes import remove_repeated_bytes
@@ -68,8 +68,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_documents(read_table(spark, data_dir, "documents"), keep_ids=False)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

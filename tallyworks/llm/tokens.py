@@ -13,9 +13,9 @@ from tallyworks.llm.texts import in_steps
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_BYTES_PER_STEP = 2**22
+_BYTES_PER_STEP = 2**21
 _WORDS_PER_CALL = 2**12
-_MAX_REMEMBERED_BYTES = 48 * 2**20
+_MAX_REMEMBERED_BYTES = 40 * 2**20
 
 
 def default_tokenizer_file() -> str:

@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyworks.llm import jobs, tokens
-from tallyworks.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack_pieces
+from tallyworks.llm.packing import (
+    BestFit,
+    assemble_sequences,
+    cut_into_pieces,
+    pack_documents,
+    pack_pieces,
+)
 from tallyworks.llm.tokens import Encoder, default_tokenizer_file
 from tests.llm.corpus import documents, odd_texts, with_clashes
 from tests.support import shared_tables
@@ -93,7 +99,7 @@ def test_the_bitset_chooses_what_a_scan_of_the_open_sequences_would(max_open):
 def test_odd_rows_come_back_exactly_from_their_sequences(spark, tokenizer):
     texts = odd_texts()
     pieces = with_clashes(cut_into_pieces(documents(spark, texts)))
-    packed = pack_pieces(pieces, open_sequences=4, pieces_per_stream=20)
+    packed = pack_pieces(pieces, len(texts), open_sequences=4, documents_per_stream=7)
     rows = packed.collect()
     assert Counter(row[:5] for row in rows) == Counter(expected_pieces(tokenizer, texts))
     assert {(row.lot, row.stream) for row in rows} == {("lot", "stream")}
@@ -104,7 +110,7 @@ def test_odd_rows_come_back_exactly_from_their_sequences(spark, tokenizer):
 
 
 def test_an_empty_table_has_no_pieces(spark):
-    assert pack_pieces(cut_into_pieces(documents(spark, []))).collect() == []
+    assert pack_documents(documents(spark, [])).collect() == []
 
 
 def test_the_job_wastes_little_on_generated_documents(spark, tokenizer):
@@ -113,4 +119,4 @@ def test_the_job_wastes_little_on_generated_documents(spark, tokenizer):
     rows = jobs.best_fit_packing(spark, shared_tables("sf0.01")).collect()
     assert sorted(row[:5] for row in rows) == sorted((*p[:4], zlib.crc32(p[4])) for p in expected)
     filled = sequence_lengths(rows)
-    assert filled.total() > 0.98 * 1_024 * len(filled)
+    assert filled.total() > 0.995 * 1_024 * len(filled)
