@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.jobs import SOURCE_WEIGHTS, read_table
 from tallyworks.llm.language import drop_unidentified, fit_language_model
 from tallyworks.llm.mixing import cycling_weights, mix_sources
-from tallyworks.llm.packing import cut_into_pieces, pack_pieces
+from tallyworks.llm.packing import pack_documents
 from tallyworks.llm.simhash import drop_near_duplicates
 from tallyworks.llm.substrings import remove_repeated_passages
 from tallyworks.session import build_session
@@ -54,16 +54,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece of each row, repeats included: its place, token ids and checksum."""
-    return pack_pieces(cut_into_pieces(docs)).select(
-        "doc_id",
-        "piece",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "sequence_id",
-        "offset",
-        "ids",
-    )
+    return pack_documents(docs)
 
 
 STAGES = [
