@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A character reference far beyond Unicode. Python would refuse to convert so many digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 # As in browsers, elements nested deeper than some limit become siblings. No text is lost.
 _MAX_DEPTH = 100
 
@@ -64,7 +66,7 @@ class Node:
 def parse_html(html: str) -> Node:
     """The visible blocks of a page, with references decoded and white space collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_HUGE_REFERENCE.sub("\ufffd", html))
     builder.close()
     builder.end_block()
     return builder.path[0]

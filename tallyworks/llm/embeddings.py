@@ -149,10 +149,10 @@ def _join_cells(placed: DataFrame, threshold: float, cell_rows: int) -> DataFram
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
         )
 
-    sides = tiles(sized.where("is_home"), "row", "column").unionByName(tiles(sized, "column", "row"))
+    left, right = tiles(sized.where("is_home"), "row", "column"), tiles(sized, "column", "row")
     tile = ["space", "cell", "row", "column"]
     # A tile costs far more than its bytes suggest, so Spark must not merge these partitions.
-    spread = sides.repartition(shuffle_partitions(placed.sparkSession), *tile)
+    spread = left.unionByName(right).repartition(shuffle_partitions(placed.sparkSession), *tile)
     return spread.groupBy(*tile).applyInArrow(
         lambda rows: _join_tile(rows, threshold), "node binary, n_links bigint, root binary"
     )

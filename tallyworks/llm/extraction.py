@@ -81,7 +81,7 @@ def _set_furniture_aside(node: Node, page_chars: int, in_article: bool) -> None:
 
 
 def _frames_the_page(node: Node, page_chars: int) -> bool:
-    """Whether this is something like a ``<form>`` or ``<div class="has-sidebar">`` around it all."""
+    """Whether this is, say, a ``<form>`` or ``<div class="has-sidebar">`` around it all."""
     if 2 * _n_plain(node) <= page_chars or node.tag not in CONTAINERS:
         return False
     return any(below.tag in ("h1", "main") for below in node.walk())

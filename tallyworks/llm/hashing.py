@@ -1,4 +1,4 @@
-"""64-bit hashes of many short strings or runs at once. A Python call for each would cost far more."""
+"""64-bit hashes of many short strings or runs at once, far cheaper than a Python call for each."""
 
 import numpy as np
 import xxhash

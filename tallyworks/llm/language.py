@@ -92,7 +92,8 @@ def fit_language_model(
     landmarks, one segment each, are collected. The model takes 128 kB per language.
     """
     sample = materialize(_draw_sample(labelled, texts_per_language), "language-sample")
-    languages = sorted(row.lang for row in sample.where(F.col("place") == 1).select("lang").collect())
+    one_of_each = sample.where(F.col("place") == 1).select("lang")
+    languages = sorted(row.lang for row in one_of_each.collect())
     if not languages:
         return LanguageModel([], np.zeros((2**_SLOT_BITS, 0), np.float32))
     lengths = F.array(*map(F.lit, (_SEGMENT_CHARS, *_EXCERPT_CHARS[2:])))

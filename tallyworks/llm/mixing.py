@@ -65,9 +65,8 @@ def plan_mix(
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12)
     weight = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LEAST_QUALITY))
     key = -F.log((lot + 0.5) / 2**52) / weight
-    keyed = docs.select(
-        F.struct("*").alias("row"), "source", word_count(F.col("text")).alias("size"), key.alias("key")
-    )
+    size = word_count(F.col("text")).alias("size")
+    keyed = docs.select(F.struct("*").alias("row"), "source", size, key.alias("key"))
     draws = materialize(keyed.groupBy("source", "key").agg(F.sum("size").alias("size")), "draws")
     sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
     plans = _with_cutoffs(source_targets(sizes, weights, scale, max_epochs), draws)
@@ -107,7 +106,8 @@ def source_targets(
     Sources fill up in order of size over weight. Supposing all before a source to be full gives a
     lower bound on the words per unit of weight, and the greatest such bound is the true value.
     """
-    given = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").alias("weight"))
+    positive = weights.where(F.col("weight") > 0)
+    given = positive.groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = materialize(_join_by_source(sizes, given), "sources")
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
 

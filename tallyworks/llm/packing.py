@@ -121,7 +121,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+    """A row per ``sequence_id``, with its ``ids`` and its pieces' ``doc_ids`` and ``offsets``.
 
     A sequence's capacity bounds each group.
     """

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 
 from tallyworks.llm.arrays import (
     bounds_of,
-    count_up,
     first_equal,
     is_first,
     merge_ranges,

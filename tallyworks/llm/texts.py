@@ -22,7 +22,7 @@ _BYTES_PER_STEP = 2**19
 class Words:
     """The words of some texts, numbered from the first text to the last.
 
-    Word ``i`` is ``data[starts[i]:stops[i]]``, and text ``t`` has words ``bounds[t]:bounds[t + 1]``.
+    Word ``i`` is ``data[starts[i]:stops[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``.
     """
 
     def __init__(self, texts: list[bytes]):

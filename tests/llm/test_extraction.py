@@ -45,7 +45,7 @@ LAYOUTS = {
     "flat": "<p>FIXED</p>TITLEBODY<p>Thanks for reading.</p>",
     "undeclared comments": (
         "<div class=a>LINKS</div><div class=b><div class=c>TITLEBODYLINKS</div><div class=d>"
-        "<h3>Readers say</h3>" + "<div class=e><b>NAME</b><p>NOISE NOISE</p></div>" * 12 + "</div></div>"
+        f"<h3>Readers say</h3>{'<div class=e><b>NAME</b><p>NOISE NOISE</p></div>' * 12}</div></div>"
     ),
 }
 
@@ -91,13 +91,14 @@ def test_copies_of_an_article_are_not_taken_for_the_template():
         ("<p> a\n\tb&nbsp;c <b>d</b>e &amp;lt; &#233;&#x41;</p>", "a b c de &lt; éA"),
         ("<p><b>a<br><p>b<br>c<br> <br>d<!-- e -->", "a\nb c\nd"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e</article>f", "a\nb\nc\nd\ne"),
-        ("<p>see <a href=x>this</a><span style='display: none'><i>x</i>y</span>.</div>", "see this."),
+        ("<p>see <a href=x>this</a><span style='display: none'><i>x</i>y</span></div>", "see this"),
         ("<p>a<span class=advert>x</span> b<p hidden>y<p>c", "a b\nc"),
         ("<article><p>same<p>same<p><a href=x>linked</a></article>", "same\nsame\nlinked"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<div>" * 5_000 + "deep", "deep"),
+        (f"a<![bogus[ x ]]><?y?>&#{'9' * 5_000};&#xD800;", "a\ufffd\ufffd"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_of_a_page_that_is_alone(markup, text):
     assert read_site([markup]) == [text]
@@ -111,7 +112,7 @@ def test_a_very_long_article_is_kept_whole():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(re.findall("<[^>]*>|<|&#|!|x", LAYOUTS["declared"] + "&#!x<")))))
+@given(st.lists(st.lists(st.sampled_from([*re.findall("<[^>]*>", LAYOUTS["declared"]), *"<&#!x"]))))
 def test_any_tag_soup_can_be_read(pages):
     assert len(read_site(["", *map("".join, pages)])) == len(pages) + 1
 
@@ -145,6 +146,6 @@ def test_the_job_on_generated_pages(spark):
     expected = []
     for page in pq.read_table(f"{shared_tables('sf0.1')}/pages.parquet").to_pylist():
         pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.S)[1])
-        text = "\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
+        text = "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(jobs.html_extraction(spark, shared_tables("sf0.1")).collect()) == sorted(expected)

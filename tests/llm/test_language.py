@@ -80,5 +80,6 @@ def test_the_job_is_accurate_on_held_out_documents_and_ignores_their_labels(spar
     assert np.mean(hits) > 0.97
 
     scrambled = [["zz" if row.held_out else lang for row, lang in pairs]]
-    pq.write_table(table.drop("lang").append_column("lang", scrambled), tmp_path / "documents.parquet")
+    relabelled = table.drop("lang").append_column("lang", scrambled)
+    pq.write_table(relabelled, tmp_path / "documents.parquet")
     assert sorted(jobs.language_id(spark, str(tmp_path)).collect()) == rows

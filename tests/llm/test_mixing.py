@@ -37,7 +37,8 @@ def check(rows: list) -> None:
         per_document[row.source, row.doc_id] += row.size
     targets = reshared_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = row.target // row.source_size if row.source_size else 0
         assert epochs <= row.copies <= min(2, epochs + 1)
         assert row.taken == row.copies * row.size

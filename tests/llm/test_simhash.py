@@ -65,8 +65,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_tiles_of_a_crowded_bucket_lose_no_link_and_emit_few_edges(spark):
     rng = random.Random(3)
-    near = {-1 ^ sum(1 << bit for bit in rng.sample(range(24), rng.randint(0, 9))) for _ in range(500)}
-    prints = sorted(near)
+    flips = [rng.sample(range(24), rng.randint(0, 9)) for _ in range(500)]
+    prints = sorted({-1 ^ sum(1 << bit for bit in bits) for bits in flips})
     edges = hamming_links(frame(spark, "fingerprint bigint", [*zip(prints)]), 3, 60).collect()
     links = [[] for _ in prints]
     for a, b in (map(prints.index, edge) for edge in edges):

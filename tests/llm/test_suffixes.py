@@ -42,7 +42,9 @@ def check(spark, texts: list[tuple], length: int, **settings) -> list:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9]), max_size=25), st.integers(1, 45))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9]), max_size=25), st.integers(1, 45)
+)
 def test_buckets_hold_exactly_the_suffixes_with_equal_beginnings(parts, depth):
     text = b"".join(parts)
     beginnings = [(text + bytes(depth))[start : start + depth] for start in range(len(text))]
@@ -80,4 +82,5 @@ def test_the_job_on_generated_documents(spark):
     table = pq.read_table(f"{shared_tables('sf0.001')}/documents.parquet").to_pydict()
     expected = brute_force(list(zip(table["doc_id"], table["text"], strict=True)), 100)
     rows = jobs.suffix_array_dedup(spark, shared_tables("sf0.001")).collect()
-    assert sorted(rows) == sorted((*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in expected)
+    digested = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in expected]
+    assert sorted(rows) == sorted(digested)

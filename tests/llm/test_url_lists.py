@@ -32,7 +32,8 @@ PARTS = {
 
 def dated(spark, columns: str, name: str, rows: list[tuple]):
     """Rows whose last value, in seconds, becomes a timestamp."""
-    return frame(spark, f"{columns}, {name} bigint", rows).withColumn(name, F.timestamp_seconds(name))
+    in_seconds = frame(spark, f"{columns}, {name} bigint", rows)
+    return in_seconds.withColumn(name, F.timestamp_seconds(name))
 
 
 def entries_of(spark, rows: list[tuple]):
@@ -61,9 +62,10 @@ def test_hosts_and_paths(spark):
 
 
 def test_entries_become_intervals(spark):
-    log = [("A.example/", "block", 1), ("https://a.example", "remove", 3), ("a.example", "allow", 5)]
+    log = [("A.example/", "block", 1), ("https://a.example", "remove", 3)]
+    log += [("a.example", "allow", 5), ("a.example", "allow", None)]
     log += [("a.example", "block", 5), ("a.example", "block", 5), ("b.example", "remove", 2)]
-    log += [(None, "block", 1), ("", "block", 1), ("a.example", None, 2), ("a.example", "allow", None)]
+    log += [(None, "block", 1), ("", "block", 1), ("a.example", None, 2)]
     intervals = validity_intervals(entries_of(spark, log))
     seconds = [F.unix_seconds(name) for name in ("valid_from", "valid_to")]
     assert rows_of(intervals.select("pattern", "action", *seconds)) == [
@@ -79,11 +81,12 @@ def test_every_capture_is_judged_by_the_list_of_its_time_without_python(spark):
     def address(depth: int) -> str:
         return "/".join([rng.choice(hosts), *rng.choices(["x", "xy"], k=rng.randint(0, depth))])
 
-    entries = [(address(2), rng.choice([*ACTIONS, "remove"]), rng.randint(3, 30)) for _ in range(150)]
+    actions = [*ACTIONS, "remove"]
+    entries = [(address(2), rng.choice(actions), rng.randint(3, 30)) for _ in range(150)]
     captures = [(f"http://{address(4)}", rng.choice([None, *range(33)])) for _ in range(600)]
     captures += [(None, 5), ("", None), (f"http://{'a.' * 3_000}hot.example{'/x' * 3_000}", 20)]
     rows = with_clashes(dated(spark, "url string", "fetched_at", captures))
-    with settings(spark, {**NEVER_BROADCAST, **KEEP_ALL_PARTITIONS}), recorded_plans(spark) as plans:
+    with settings(spark, NEVER_BROADCAST | KEEP_ALL_PARTITIONS), recorded_plans(spark) as plans:
         judged = judge_captures(rows, entries_of(spark, entries))
         found = judged.select("url", F.unix_seconds("fetched_at"), "pattern", "action", "blocked")
         found = Counter(map(tuple, found.collect()))
@@ -94,7 +97,8 @@ def test_every_capture_is_judged_by_the_list_of_its_time_without_python(spark):
 
 
 def test_blocked_captures_go_from_the_first_instant_of_an_entry_to_its_last(spark):
-    captures = with_clashes(dated(spark, "url string", "fetched_at", [("a.example", t) for t in range(5)]))
+    fetches = [("a.example", second) for second in range(5)]
+    captures = with_clashes(dated(spark, "url string", "fetched_at", fetches))
     entries = entries_of(spark, [("example", "block", 1), ("example", "remove", 3)])
     kept = drop_blocked(captures, entries)
     assert kept.columns == captures.columns
