@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 _OVERFLOW = "A sum is beyond 64 bits"
+_DIGIT_MASK = 2**22 - 1
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
@@ -29,12 +30,45 @@ def exact_sum(*names: str) -> Column:
     So values are summed as three digits in base 2^22, which leaves room for trillions of rows, and
     the carries are made at the end.
     """
-    mask = 2**22 - 1
-    low = " + ".join(f"sum({name} & {mask})" for name in names)
-    middle = " + ".join([f"(({low}) >> 22)", *(f"sum(({name} >> 22) & {mask})" for name in names)])
-    high = " + ".join([f"(({middle}) >> 22)", *(f"sum(bigint({name}) >> 44)" for name in names)])
+    return _carry([_digit_sums(name) for name in names])
+
+
+def partial_sum(name: str) -> Column:
+    """The aggregate that sums a 64-bit column for :func:`final_sum`. It cannot overflow."""
+    return F.array(*map(F.expr, _digit_sums(name))).alias(name)
+
+
+def merged_sum(name: str) -> Column:
+    """The aggregate that makes one partial sum of several."""
+    return F.array(*map(F.expr, _merged_digits(name))).alias(name)
+
+
+def final_sum(*names: str) -> Column:
+    """The aggregate that adds up partial sums, failing only if the result does not fit 64 bits."""
+    return _carry([_merged_digits(name) for name in names])
+
+
+def wide_sum(*names: str) -> Column:
+    """The aggregate that sums some 64-bit columns together into a decimal. It cannot overflow."""
+    low, middle, high = (" + ".join(sums) for sums in zip(*map(_digit_sums, names), strict=True))
+    return widen(F.expr(high)) * 2**44 + widen(F.expr(middle)) * 2**22 + F.expr(low)
+
+
+def _digit_sums(name: str) -> list[str]:
+    digits = f"{name} & {_DIGIT_MASK}", f"({name} >> 22) & {_DIGIT_MASK}", f"bigint({name}) >> 44"
+    return [f"sum({digit})" for digit in digits]
+
+
+def _merged_digits(name: str) -> list[str]:
+    return [f"sum({name}[{place}])" for place in range(3)]
+
+
+def _carry(digit_sums: list[list[str]]) -> Column:
+    low, middle, high = (" + ".join(sums) for sums in zip(*digit_sums, strict=True))
+    middle = f"(({low}) >> 22) + {middle}"
+    high = f"(({middle}) >> 22) + {high}"
     fits = f"({high}) BETWEEN {-(2**19)} AND {2**19 - 1}"
-    total = f"(({high}) << 44) | ((({middle}) & {mask}) << 22) | (({low}) & {mask})"
+    total = f"(({high}) << 44) | ((({middle}) & {_DIGIT_MASK}) << 22) | (({low}) & {_DIGIT_MASK})"
     return F.expr(f"IF(NOT {fits}, raise_error('{_OVERFLOW}'), {total})")
 
 

@@ -22,4 +22,5 @@ def is_hidden(path: Column) -> Column:
 
 def decode_uri(uri: Column) -> Column:
     """Undo the percent-encoding of a URI, in which ``+`` stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)

@@ -35,6 +35,11 @@ def line_feeds_to_spaces(text: Column) -> Column:
     return F.replace(text, F.lit("\n"), F.lit(" "))
 
 
+def text_lines(text: Column) -> Column:
+    """The lines of a non-empty text. They end at LF, CRLF or CR; a final ending starts none."""
+    return F.split(F.regexp_replace(text, r"(\r\n|\n|\r)\z", ""), r"\r\n|\n|\r")
+
+
 def words(text: Column) -> Column:
     """The non-empty pieces between spaces, LFs and CRs, in order, with case and punctuation."""
     one_line = F.replace(line_feeds_to_spaces(text), F.lit("\r"), F.lit(" "))

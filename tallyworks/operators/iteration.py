@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import broadcast_if_small, is_small, lookup_join
+from tallyworks.operators.joins import NARROW_ROW_BYTES, is_small, lookup_join
 from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
@@ -30,14 +30,15 @@ class Links:
     owner: str
     item: str
     n_items: int
+    has_few_items: bool
 
     def with_items(self, values: DataFrame) -> DataFrame:
         """The links of the items in ``values``, which has one row per item, with its columns."""
-        return self.rows.join(broadcast_if_small(values, self.n_items), self.item)
+        return self.rows.join(F.broadcast(values) if self.has_few_items else values, self.item)
 
     def with_owner_sums(self, links: DataFrame, **values: Column) -> DataFrame:
         """Add to some of the links, under each given name, the sum of a value over their owner."""
-        if is_small(self.n_items):
+        if self.has_few_items:
             by_owner = Window.partitionBy(self.owner)
             sums = [F.sum(value).over(by_owner).alias(name) for name, value in values.items()]
             return links.select("*", *sums)
@@ -46,19 +47,21 @@ class Links:
 
 
 @contextmanager
-def prepared_links(rows: DataFrame, owner: str, item: str, n_items: int) -> Iterator[Links]:
+def prepared_links(
+    rows: DataFrame, owner: str, item: str, n_items: int, item_bytes: float = NARROW_ROW_BYTES
+) -> Iterator[Links]:
     """Make links ready for many passes. Materialize results before leaving the block.
 
     Cached links keep their lineage, so what a lost executor held is computed again.
     """
-    if not is_small(n_items):
-        yield Links(materialize(rows, "links"), owner, item, n_items)
+    if not is_small(n_items, item_bytes):
+        yield Links(materialize(rows, "links"), owner, item, n_items, has_few_items=False)
         return
     # Sorting by item as well fixes the order of floating-point sums from run to run.
     grouped = rows.repartition(shuffle_partitions(rows.sparkSession), owner)
     cached = grouped.sortWithinPartitions(owner, item).persist()
     try:
-        yield Links(cached, owner, item, n_items)
+        yield Links(cached, owner, item, n_items, has_few_items=True)
     finally:
         cached.unpersist()
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64_000_000
+# A row of a few numbers. Callers whose rows hold text or vectors measure them.
+NARROW_ROW_BYTES = 64
 
 
 def lookup_join(
@@ -23,11 +26,13 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def is_small(n_rows: int) -> bool:
-    """Whether that many narrow rows fit easily in the memory of one task."""
-    return n_rows <= MAX_BROADCAST_ROWS
+def is_small(n_rows: int, row_bytes: float = NARROW_ROW_BYTES) -> bool:
+    """Whether that many rows of that mean size fit easily in the memory of one task."""
+    return n_rows <= MAX_BROADCAST_ROWS and n_rows * row_bytes <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if ``n_rows``, a counted upper bound, allows it."""
-    return F.broadcast(rows) if is_small(n_rows) else rows
+def broadcast_if_small(
+    rows: DataFrame, n_rows: int, row_bytes: float = NARROW_ROW_BYTES
+) -> DataFrame:
+    """Mark rows for broadcast if ``n_rows``, a counted upper bound, and their size allow it."""
+    return F.broadcast(rows) if is_small(n_rows, row_bytes) else rows

@@ -59,13 +59,13 @@ def best_matches(
     shortlists = (
         deal_groups(seeker_tiles, tile)
         .cogroup(deal_groups(candidate_tiles, tile))
-        .applyInArrow(_shortlister(k), schema.add("score", "double"))
+        .applyInArrow(shortlister(k), schema.add("score", "double"))
     )
     return top_k_per_group(shortlists, ["seeker"], [F.desc("score"), "candidate"], k)
 
 
-def _shortlister(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task-side function. It is a closure so that executors need not import this package."""
+def shortlister(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function by which a task finds each of its seekers' ``k`` best among its candidates."""
     seekers_per_step = 256
 
     def matrix(vectors: pa.ChunkedArray) -> np.ndarray:

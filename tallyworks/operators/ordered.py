@@ -39,16 +39,20 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into those of ordinary groups and those of hot ones, if there are any.
 
     Group sizes are estimated, which only decides the route that a group takes: every row is in
     exactly one of the two results. The hot keys are a table, so there may be any number of them.
+    Where ``rows`` is costly, ``sized_by`` can name a cheaper table whose groups are no smaller.
     """
     threshold = hot_group_rows(rows.sparkSession)
     fraction = min(1.0, _ROWS_SEEN_AT_THRESHOLD / threshold)
     fingerprint = F.xxhash64(*keys)
-    seen = rows.sample(fraction, seed=0).groupBy(fingerprint.alias(_FINGERPRINT)).count()
+    sample = (rows if sized_by is None else sized_by).sample(fraction, seed=0)
+    seen = sample.groupBy(fingerprint.alias(_FINGERPRINT)).count()
     hot = seen.where(F.col("count") >= threshold * fraction).select(_FINGERPRINT)
     if hot.isEmpty():
         return rows, None
@@ -86,7 +90,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
 
 
 def collect_in_order(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, *, paged: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    name: str,
+    *,
+    paged: bool = False,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Gather each group's ``fields`` into one list of structs, sorted by those fields.
 
@@ -94,18 +104,32 @@ def collect_in_order(
     put end to end. That list still has to fit in one row; with ``paged`` the pages stay separate
     rows instead, so a group may have any size.
     """
-    entries = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
-    ordinary, hot = split_hot_groups(rows.select(*keys, *fields), keys)
-    lists = ordinary.groupBy(*keys).agg(entries)
-    if hot is None:
+    lists, pages = collect_pages(rows, keys, fields, name, sized_by)
+    if pages is None:
         return lists
-    pages = _slice(hot, [*keys, *fields]).groupBy(_SLICE, *keys).agg(entries)
     if paged:
-        return lists.unionByName(pages.drop(_SLICE))
-    in_order = F.sort_array(F.collect_list(F.struct(_SLICE, name)))
+        return lists.unionByName(pages.drop("page"))
+    in_order = F.sort_array(F.collect_list(F.struct("page", name)))
     return lists.unionByName(pages.groupBy(*keys).agg(F.flatten(in_order[name]).alias(name)))
 
 
+def collect_pages(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    name: str,
+    sized_by: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The sorted lists of the ordinary groups, and those of any hot ones by rising ``page``."""
+    entries = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
+    ordinary, hot = split_hot_groups(rows.select(*keys, *fields), keys, sized_by)
+    lists = ordinary.groupBy(*keys).agg(entries)
+    if hot is None:
+        return lists, None
+    pages = _slice(hot, [*keys, *fields]).withColumnRenamed(_SLICE, "page")
+    return lists, pages.groupBy("page", *keys).agg(entries)
+
+
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Number ranges of about equal size. They are saved, as a second run could cut elsewhere."""
     ranged = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())

@@ -6,14 +6,15 @@ matrix, scaled by regularised degrees (Qin and Rohe, 2013): each pass averages t
 per owner, and those again per item.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.vectors import times_matrix, weighted_sum
+from tallyworks.functions.vectors import entry_products, times_matrix, vector_literal, weighted_sum
 from tallyworks.operators.iteration import prepared_links, repeat
+from tallyworks.operators.joins import NARROW_ROW_BYTES, lookup_join
 from tallyworks.operators.moments import product_sums
 from tallyworks.workspace import materialize
 
@@ -27,7 +28,7 @@ _GROWTH_POWER = 2 + 4 * _N_PASSES
 WEAKEST_STRENGTH = _NEGLIGIBLE_GROWTH ** (1 / _GROWTH_POWER)
 
 # An owner is averaged as if it had this much more weight, so that tiny owners have little say.
-_OWNER_DAMPING = 20
+OWNER_DAMPING = 20
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,15 @@ class Embedding:
     """Saved ``(item, degree, mass, vector)`` rows, and each dimension's strength, falling from 1.
 
     ``degree`` is an item's summed weight, and ``mass`` that plus the mean degree. There are fewer
-    dimensions than asked for if the links have no more.
+    dimensions than ``n_sought`` if the links have no more.
     """
 
     items: DataFrame
     strengths: np.ndarray
+    n_sought: int
 
 
-def embed_items(links: DataFrame, n_dimensions: int) -> Embedding:
+def embed_items(links: DataFrame, n_dimensions: int, damping: int = OWNER_DAMPING) -> Embedding:
     """Fit vectors to distinct links with positive weights, which are read several times."""
     places, weight = range(n_dimensions), F.col("weight")
 
@@ -55,13 +57,15 @@ def embed_items(links: DataFrame, n_dimensions: int) -> Embedding:
 
     owner_noise = [f"xxhash64({place}, owner) / 1E19" for place in places]
     start = materialize(sums_per_item(links, owner_noise), "start")
-    n_items, mean_degree = start.agg(F.count("*"), F.zeroifnull(F.avg("degree"))).first()
+    means = F.avg("degree"), F.avg(F.octet_length(F.col("item").cast("string")))
+    n_items, mean_degree, name_bytes = start.agg(F.count("*"), *map(F.zeroifnull, means)).first()
+    item_bytes = NARROW_ROW_BYTES + name_bytes + 8 * n_dimensions
     mass = F.col("degree") + mean_degree
     mean = F.transform("sum", lambda entry: entry / mass)
 
     terms = {f"sum_{place}": F.expr(f"weight * vector[{place}]") for place in places}
-    owner_mean = [f"{name} / (owner_degree + {_OWNER_DAMPING})" for name in terms]
-    with prepared_links(links, "owner", "item", n_items) as graph:
+    owner_mean = [f"{name} / (owner_degree + {damping})" for name in terms]
+    with prepared_links(links, "owner", "item", n_items, item_bytes) as graph:
 
         def step(sums: DataFrame) -> DataFrame:
             linked = graph.with_items(sums.select("item", mean.alias("vector")))
@@ -73,6 +77,24 @@ def embed_items(links: DataFrame, n_dimensions: int) -> Embedding:
     return _orthogonalize(items, n_dimensions)
 
 
+def place_other_items(fitted: Embedding, links: DataFrame) -> Embedding:
+    """Add the items of ``links`` that were not fitted, where one more pass would have put them."""
+    n_dimensions, degree = len(fitted.strengths), F.sum("weight").alias("degree")
+    (mean_degree,) = fitted.items.agg(F.zeroifnull(F.avg("degree"))).first()
+
+    def means(rows: DataFrame, key: str, damping: float) -> DataFrame:
+        sums = rows.groupBy(key).agg(degree, weighted_sum("vector", n_dimensions).alias("vector"))
+        damped = sums.withColumn("mass", F.col("degree") + damping)
+        return damped.withColumn("vector", F.transform("vector", lambda own: own / F.col("mass")))
+
+    known = fitted.items.select("item", "vector")
+    owners = means(links.join(known, "item"), "owner", OWNER_DAMPING).select("owner", "vector")
+    others = lookup_join(links.join(known, "item", "left_anti"), owners, "owner", "left")
+    restored = entry_products(F.col("vector"), vector_literal(fitted.strengths**-2.0))
+    placed = means(others, "item", mean_degree).withColumn("vector", restored)
+    return replace(fitted, items=materialize(fitted.items.unionByName(placed), "vectors"))
+
+
 def _orthogonalize(items: DataFrame, n_dimensions: int) -> Embedding:
     """Turn the vectors so that their dimensions are independent, the strongest first."""
     weighted = items.withColumn("weight", F.col("mass"))
@@ -81,4 +103,5 @@ def _orthogonalize(items: DataFrame, n_dimensions: int) -> Embedding:
     kept = np.flatnonzero(growth > _NEGLIGIBLE_GROWTH * growth[-1])[::-1]
     turned = times_matrix(F.col("vector"), directions[:, kept] / np.sqrt(growth[kept]))
     strengths = (growth[kept] / growth[-1]) ** (1 / _GROWTH_POWER)
-    return Embedding(materialize(items.withColumn("vector", turned), "vectors"), strengths)
+    saved = materialize(items.withColumn("vector", turned), "vectors")
+    return Embedding(saved, strengths, n_dimensions)

@@ -1,7 +1,11 @@
 """Metadata operations on any file system that the Spark session is configured for."""
 
+import re
 import uuid
+from functools import lru_cache
 
+from py4j.java_gateway import JavaClass
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -10,8 +14,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._jvm = spark.sparkContext._jvm
-        given = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_class = _path_class(spark.sparkContext)
+        given = self._path_class(path)
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
@@ -25,6 +29,11 @@ class Location:
         """The absolute path, percent-encoded."""
         return self._path.toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The absolute path as Arrow's file system clients take it, for use within tasks."""
+        return self.uri.replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
@@ -49,10 +58,22 @@ class Location:
         entries = self._system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self, pattern: str) -> list[tuple[str, int]]:
+        """The path and size of each file below this folder that matches a relative pattern."""
+        escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        entries = self._system.globStatus(self._path_class(f"{escaped}/{pattern}"))
+        return [(entry.getPath().toString(), entry.getLen()) for entry in entries or []]
+
+    def remove(self) -> None:
+        """Remove a folder with its content. Callers pass only what they have made themselves."""
+        self._system.delete(self._path, True)
+
     def move_to(self, path: str) -> None:
         """Rename this file or folder, failing if the new name is taken."""
-        require_absent(self._spark, path)
-        if not self._system.rename(self._path, Location(self._spark, path)._path):
+        target = self._path_class(path)
+        if self._system.exists(target):
+            raise FileExistsError(f"{path} already exists")
+        if not self._system.rename(self._path, target):
             raise OSError(f"Could not rename {self.path} to {path}")
 
     def read_text(self) -> str:
@@ -74,6 +95,12 @@ class Location:
         draft.move_to(self.path)
 
 
+@lru_cache(maxsize=1)
+def _path_class(context: SparkContext) -> JavaClass:
+    """Hadoop's ``Path``. Looking it up takes a call to the JVM for each part of its name."""
+    return context._jvm.org.apache.hadoop.fs.Path
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output path is already taken."""
     if Location(spark, path).exists():

@@ -118,7 +118,7 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
     finally:
         context.setJobDescription(None)
-    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    context._jsc.sc().listenerBus().waitUntilEmpty(300_000)
     executions = store.executionsList(n_before, 2**30).iterator()
     while executions.hasNext():
         if (execution := executions.next()).description() == mark:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join
 from tallyworks.operators.matching import best_matches
+from tallyworks.operators.neighbours import nearest_others
 from tallyworks.operators.ordered import (
+    HOT_GROUP_SETTING,
     Fold,
     collect_in_order,
     number_rows,
@@ -117,14 +119,38 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
         large = rows.join(broadcast_if_small(rows, MAX_BROADCAST_ROWS + 1), "id")
         assert "BroadcastHashJoin" in final_plan(small)
         assert "BroadcastHashJoin" not in final_plan(large)
+        wide = rows.join(broadcast_if_small(rows, 10, row_bytes=1e9), "id")
+        assert "BroadcastHashJoin" not in final_plan(wide)
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
+def test_any_number_of_groups_can_be_hot(spark):
+    rows = spark.range(36_003).selectExpr("IF(id < 36000, id % 12000, id) AS key")
+    with settings(spark, {HOT_GROUP_SETTING: 3}):
+        ordinary, hot = split_hot_groups(rows, ["key"])
+    assert (ordinary.count(), hot.count()) == (3, 36_000)
+
+
+def test_probing_cells_finds_nearly_all_best_matches(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(20, 12))[random.integers(0, 20, 3_000)]
+    points += 0.5 * random.normal(size=points.shape)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    seekers = frame(spark, "seeker int, vector array<double>", list(enumerate(points)))
+    candidates = seekers.toDF("candidate", "vector")
+    themselves = seekers.selectExpr("seeker", "seeker AS candidate")
+    exact = {row[:2] for row in best_matches(seekers, candidates, themselves, 5).collect()}
+    found = {row[:2] for row in nearest_others(seekers, candidates, 5, 50).collect()}
+    assert len(found & exact) >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("edges_per_task", [10, 100_000])
+def test_components_follow_long_chains_stars_and_cycles(spark, edges_per_task):
     chain = [(node, node + 1) for node in range(500)]
     star = [(1000, node) for node in range(1001, 1200)]
     cycle = [(-1, -2), (-2, -3), (-3, -1), (-1, -3)]
     edges = frame(spark, "a int, b int", [*chain, *star, *cycle, (7000, 7000)])
-    members = connected_components(edges).groupBy("component").agg(F.collect_list("node"))
+    with settings(spark, {HOT_GROUP_SETTING: edges_per_task}):
+        members = connected_components(edges).groupBy("component").agg(F.collect_list("node"))
     found = sorted(sorted(nodes) for _, nodes in members.collect())
     assert found == [[-3, -2, -1], list(range(501)), list(range(1000, 1200))]
 
