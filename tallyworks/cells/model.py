@@ -5,10 +5,9 @@ declared in advance; qualifiers are not. A table has one row per *version* of a
 greatest version holds the cell's *current* value. Values are text, also for numbers.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tallyworks.errors import TableError
 
@@ -20,8 +19,9 @@ CELL_SCHEMA = "row_key string, family string, qualifier string, version bigint,
 CODECS = ("none", "snappy", "gzip")
 ALL_VERSIONS = 2_147_483_647
 
-# Families are part of a table's schema and end up in its plans, so there cannot be many.
-MAX_FAMILIES = 1_000
+# Declared families are part of a table's schema and end up in its plans, so there cannot be many.
+# A table that declares none takes any number.
+MAX_DECLARED_FAMILIES = 1_000
 
 
 @dataclass(frozen=True)
@@ -45,18 +45,8 @@ class Family:
 
 def declared_families(definitions: DataFrame) -> list[Family]:
     """The families in a ``(family, compression, max_versions)`` table."""
-    rows = _family_rows(definitions.select("family", "compression", "max_versions"))
+    listed = definitions.select("family", "compression", "max_versions").orderBy("family")
+    rows = listed.take(MAX_DECLARED_FAMILIES + 1)
+    if len(rows) > MAX_DECLARED_FAMILIES:
+        raise TableError(f"A cell table declares at most {MAX_DECLARED_FAMILIES} families")
     return [Family(*row) for row in rows]
-
-
-def families_to_hold(cells: DataFrame, also: Iterable[str] = ()) -> list[Family]:
-    """The families found in ``cells`` and ``also``, keeping all versions so nothing is lost."""
-    found = {row.family for row in _family_rows(cells.select("family").distinct())}
-    return [Family(name, max_versions=ALL_VERSIONS) for name in sorted(found.union(also))]
-
-
-def _family_rows(families: DataFrame) -> list[Row]:
-    rows = families.orderBy("family").take(MAX_FAMILIES + 1)
-    if len(rows) > MAX_FAMILIES:
-        raise TableError(f"A cell table has at most {MAX_FAMILIES} families")
-    return rows

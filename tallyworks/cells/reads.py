@@ -41,7 +41,8 @@ def assemble_rows(cells: DataFrame, *, paged: bool = False) -> DataFrame:
     With ``paged`` a row with very many cells is returned as several records.
     """
     fields = ["family", "qualifier", "value", "version"]
-    rows = collect_in_order(current_cells(cells), ["row_key"], fields, "cells", paged=paged)
+    current = current_cells(cells)
+    rows = collect_in_order(current, ["row_key"], fields, "cells", paged=paged, sized_by=cells)
     return rows.select(
         "row_key",
         F.size("cells").cast("bigint").alias("n_cells"),

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.cells.calls import calls_of
 from tallyworks.cells.model import ALL_VERSIONS, CELL, CELL_COLUMNS, Family
-from tallyworks.cells.reads import get_rows
 from tallyworks.cells.table import CellTable
-from tallyworks.cells.versions import current_cells
 from tallyworks.cells.writes import accepted_puts
+from tallyworks.operators.joins import lookup_join
 from tallyworks.workspace import materialize
 
 
@@ -25,12 +24,14 @@ def run_lifecycle(name: str, calls: DataFrame, quarantine: str | None = None) ->
     """
     table = CellTable.create(calls.sparkSession, name, [Family("info"), Family("score")])
     table.put(calls_of(calls, "put"), quarantine)
-    scanned = _stage("scan", current_cells(table.read()))
-    fetched = _stage("get", get_rows(table.read(), calls_of(calls, "get")))
+    # The families keep one version, so every stored cell is current.
+    cells, wanted = table.read(), calls_of(calls, "get").select("row_key").distinct()
+    scanned = _stage("scan", cells)
+    fetched = _stage("get", lookup_join(cells, wanted, "row_key", "left_semi"))
     before = materialize(scanned.unionByName(fetched), "scan")
 
     table.delete_rows(calls_of(calls, "delete"))
-    after = materialize(_stage("rescan", current_cells(table.read())), "rescan")
+    after = materialize(_stage("rescan", table.read()), "rescan")
     table.drop()
     return before.unionByName(after).select("stage", *CELL, "value", "version")
 

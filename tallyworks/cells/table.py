@@ -1,65 +1,78 @@
 """Cell tables saved in Spark's catalog."""
 
 import json
+import math
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.cells.layout import Layout, Piece, file_prefix
 from tallyworks.cells.model import CELL_COLUMNS, CELL_SCHEMA, Family
+from tallyworks.cells.reads import get_row, get_rows
 from tallyworks.cells.versions import retain_versions
 from tallyworks.cells.writes import (
     accepted_puts,
     delete_rows,
+    delete_up_to_version,
     refusal_reason,
     refused_puts,
-    upsert_counted,
+    upsert,
 )
 from tallyworks.errors import TableError
+from tallyworks.operators.pruning import empty_rows
 from tallyworks.session import run_together
 from tallyworks.sources.catalog import quote_table
 from tallyworks.sources.quarantine import refuse
 from tallyworks.sources.storage import Location
-from tallyworks.sources.text import quote_text
 
-FAMILIES_PROPERTY = "tallyworks.families"
+LAYOUT_PROPERTY = "tallyworks.layout"
+BUCKET_BYTES = 256 * 2**20
 
-# The new cells of some families, given their stored cells, their names and their version limit.
-_Change = Callable[[DataFrame, list[str], int], DataFrame]
+# About what a cell takes in Parquet. It only sizes buckets.
+_CELL_BYTES = 32
+
+# The new cells of some pieces, given their stored cells, their families and their version limit.
+_Change = Callable[[DataFrame, list[str] | None, int], DataFrame]
 
 
 class CellTable:
-    """A managed Parquet table with one partition per family, which plain SQL can query too.
+    """A managed Parquet table, divided by family and row-key bucket, which plain SQL can query too.
 
-    The family definitions are a property of the table. A change writes the families that it
-    touches to new folders, and points their partitions there only when all are written, so a
-    failed job leaves the table as it was. Should the process die between two families' switches,
-    repeating the change completes it. There is one writer at a time.
+    A get reads, and a put or delete rewrites, only the buckets of its row keys. Buckets are split
+    as the table grows, so that cost stays bounded. New files count only once a single ``ALTER
+    TABLE`` has published the new layout, so a failure at any earlier point leaves exactly the old
+    table. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
         self._sql_name = quote_table(name)
+        self._root = ""
+        self._own_folders: set[str] = set()
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str, families: Sequence[Family]) -> "CellTable":
-        """Create an empty table, replacing any table of that name."""
-        if len({family.name for family in families}) < len(families):
+    def create(
+        cls, spark: SparkSession, name: str, families: Sequence[Family] | None
+    ) -> "CellTable":
+        """Create an empty table, replacing any table of that name.
+
+        With ``families`` None, it takes any number of undeclared families and keeps all versions.
+        """
+        if families and len({family.name for family in families}) < len(families):
             raise TableError(f"{name} would have a family twice")
         table = cls(spark, name)
-        if table.exists():
-            table.drop()
+        layout = Layout(None if families is None else dict(enumerate(families)))
+        spark.sql(f"DROP TABLE IF EXISTS {table._sql_name}")
         spark.sql(
             f"CREATE TABLE {table._sql_name} ({CELL_SCHEMA}) USING parquet "
-            f"PARTITIONED BY (family) TBLPROPERTIES ({_families_property(families)})"
+            f"OPTIONS ('recursiveFileLookup' = 'true', {_options(layout)})"
         )
-        if families:
-            table._alter("ADD " + " ".join(_partition(family.name) for family in families))
         return table
 
     def exists(self) -> bool:
@@ -71,20 +84,16 @@ class CellTable:
         self._require_table()
         self.spark.sql(f"DROP TABLE {self._sql_name}")
 
-    def families(self) -> dict[str, Family]:
-        """The current family definitions by name."""
-        self._require_table()
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name}").collect())
-        if FAMILIES_PROPERTY not in properties:
-            raise TableError(f"{self.name} is not a cell table")
-        definitions = json.loads(bytes.fromhex(properties[FAMILIES_PROPERTY]))
-        return {fields["name"]: Family(**fields) for fields in definitions}
+    def families(self) -> dict[str, Family] | None:
+        """The current family definitions by name, or None if the table takes any family."""
+        families = self._layout().families
+        return families and {family.name: family for family in families.values()}
 
     def definitions(self) -> DataFrame:
-        """The current family definitions as ``(family, compression, max_versions)`` rows."""
+        """The declared families as ``(family, compression, max_versions)`` rows."""
         families = [
             F.struct(F.lit(family.name), F.lit(family.compression), F.lit(family.max_versions))
-            for family in self.families().values()
+            for family in (self.families() or {}).values()
         ]
         row_type = "struct<family: string, compression: string, max_versions: int>"
         listed = F.array(*families).cast(f"array<{row_type}>")
@@ -92,134 +101,207 @@ class CellTable:
 
     def read(self) -> DataFrame:
         """Every stored version. A filter on ``family`` opens only that family's files."""
-        return self._files().select(*CELL_COLUMNS)
+        layout = self._layout()
+        return self._read(layout, layout.pieces)
+
+    def read_buckets_of(self, keys: DataFrame) -> DataFrame:
+        """Every stored version in the buckets of some ``row_key`` values."""
+        layout = self._layout()
+        return self._read(layout, _pieces_of(layout, keys))
+
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The current cells of the ``row_key`` values in ``keys``."""
+        return get_rows(self.read_buckets_of(keys), keys)
+
+    def get_row(self, row_key: str) -> DataFrame:
+        """The current cells of one row, from the row groups of its bucket that may hold it."""
+        key = self.spark.sql("SELECT :key AS row_key", {"key": row_key})
+        return get_row(self.read_buckets_of(key), row_key)
 
     def file_sizes(self) -> DataFrame:
         """``(family, path, n_bytes)`` for each data file that holds cells."""
+        layout = self._layout()
+        if not layout.pieces:
+            return empty_rows(self.spark, "family string, path string, n_bytes bigint")
         path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-        return self._files().select("family", path.alias("path"), size.alias("n_bytes")).distinct()
+        files = self._read(layout, layout.pieces, path.alias("path"), size.alias("n_bytes"))
+        return files.select("family", "path", "n_bytes").distinct()
 
-    def put(self, cells: DataFrame, quarantine: str | None = None) -> None:
+    def put(
+        self, cells: DataFrame, quarantine: str | None = None, deletes: DataFrame | None = None
+    ) -> None:
         """Merge cells into the table, and trim them to their families' version limits.
 
         Cells with a null or an undeclared family go to ``quarantine``. Without it they fail the
-        whole put before anything is written. Families that get no cell are not rewritten.
+        whole put before anything is written. In the same change, each ``(row_key, version)`` of
+        ``deletes`` removes its row's versions up to its own.
         """
-        families = self.families()
-        accepted_by = F.when(refusal_reason(families).isNull(), F.col("family"))
-        n_puts = dict(cells.groupBy(accepted_by).count().take(len(families) + 1))
-        if None in n_puts:
-            refuse(refused_puts(cells, families), quarantine)
-
-        def merge(stored: DataFrame, names: list[str], limit: int) -> DataFrame:
-            n_accepted = sum(n_puts[name] for name in names)
-            return upsert_counted(stored, accepted_puts(cells, names), limit, n_accepted)
-
-        self._rewrite([family for name, family in families.items() if name in n_puts], merge)
+        layout = self._layout()
+        names = layout.names(layout.numbers())
+        target = F.when(refusal_reason(names).isNull(), F.struct(layout.part(), layout.bucket()))
+        n_puts = dict(cells.groupBy(target).count().collect())
+        if n_puts.pop(None, 0):
+            refuse(refused_puts(cells, names), quarantine)
+        touched = set(map(tuple, n_puts))
+        if deletes is not None:
+            touched |= _pieces_of(layout, deletes)
+
+        def merge(stored: DataFrame, names: list[str] | None, limit: int) -> DataFrame:
+            merged = upsert(stored, accepted_puts(cells, names), limit)
+            return merged if deletes is None else delete_up_to_version(merged, deletes)
+
+        stored_bytes = sum(n_bytes for _, n_bytes in layout.pieces.values())
+        grown = _with_room(layout, stored_bytes + _CELL_BYTES * sum(n_puts.values()))
+        self._rewrite(grown, touched if grown is layout else {*touched, *layout.pieces}, merge)
 
     def replace(self, cells: DataFrame) -> None:
         """Make ``cells``, which have no version twice, the table's whole content.
 
         Version limits apply, and cells of undeclared families are left out.
         """
+        layout = _with_room(self._layout(), _CELL_BYTES * cells.count())
         self._rewrite(
-            self.families().values(),
+            replace(layout, pieces={}),
+            {(number, 0) for number in layout.numbers()},
             lambda _, names, limit: retain_versions(accepted_puts(cells, names), limit),
         )
 
     def delete_rows(self, keys: DataFrame) -> None:
         """Remove every cell and version of the ``row_key`` values in ``keys``."""
-        self._rewrite(self.families().values(), lambda stored, *_: delete_rows(stored, keys))
+        layout = self._layout()
+        touched = _pieces_of(layout, keys)
+        self._rewrite(layout, touched, lambda stored, *_: delete_rows(stored, keys))
 
     def add_family(self, family: Family) -> None:
         """Declare a new family, which starts without cells."""
-        families = self.families()
-        if family.name in families:
+        layout = self._layout()
+        if layout.families is None or family.name in layout.names(layout.numbers()):
             raise TableError(f"{self.name} already has the family {family.name!r}")
-        self._alter(f"ADD IF NOT EXISTS {_partition(family.name)}")
-        self._define([*families.values(), family])
+        number = max(layout.numbers(), default=-1) + 1
+        self._publish(replace(layout, families={**layout.families, number: family}))
 
     def alter_family(self, family: Family) -> None:
         """Give a family another codec or version limit. Versions dropped earlier stay dropped."""
-        families = self._require_family(family.name)
-        old = families[family.name]
-        if family.compression != old.compression or family.max_versions < old.max_versions:
-            self._rewrite([family], lambda stored, _, limit: retain_versions(stored, limit))
-        self._define({**families, family.name: family}.values())
+        layout, number = self._require_family(family.name)
+        codec, limit = layout.settings(number)
+        is_stale = family.compression != codec or family.max_versions < limit
+        self._rewrite(
+            replace(layout, families={**layout.families, number: family}),
+            {piece for piece in layout.pieces if is_stale and piece[0] == number},
+            lambda stored, _, limit: retain_versions(stored, limit),
+        )
 
     def drop_family(self, name: str) -> None:
-        """Remove a family and its cells."""
-        families = self._require_family(name)
-        self._alter(f"DROP IF EXISTS {_partition(name)}")
-        self._define([family for family in families.values() if family.name != name])
-
-    def _files(self) -> DataFrame:
-        has_unnamed_family = "" in self.families()
-        cells = self.spark.table(self._sql_name)
-        return cells.fillna("", ["family"]) if has_unnamed_family else cells
-
-    def _rewrite(self, families: Iterable[Family], change: _Change) -> None:
-        """Change the cells of some families, in one job for all that have the same settings."""
-        alike = defaultdict(list)
-        for family in families:
-            alike[family.compression, family.max_versions].append(family)
-        stored, root = self.read(), self._location()
-
-        def write(group: list[Family]) -> dict[str, str]:
-            names = [family.name for family in group]
-            cells = change(stored.where(F.col("family").isin(names)), names, group[0].max_versions)
-            return _write_families(cells, group, f"{root}/write-{uuid.uuid4().hex}")
-
-        written = run_together(self.spark, *[partial(write, group) for group in alike.values()])
-        for folders in written:
-            for name, folder in folders.items():
-                self._alter(f"{_partition(name)} SET LOCATION {quote_text(folder)}")
-
-    def _location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location")
-
-    def _define(self, families: Iterable[Family]) -> None:
-        self._alter(f"SET TBLPROPERTIES ({_families_property(families)})")
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
+        """Remove a family and its cells. Its files go too, as far as :meth:`vacuum` could."""
+        layout, number = self._require_family(name)
+        families = {own: family for own, family in layout.families.items() if own != number}
+        kept = {piece: made for piece, made in layout.pieces.items() if piece[0] != number}
+        self._publish(Layout(families, layout.n_buckets, kept))
+        self._remove(set(self._folders(layout, layout.pieces.keys() - kept)))
+
+    def vacuum(self) -> None:
+        """Remove the superseded folders that this object wrote. Earlier reads may then fail.
+
+        Folders that another run wrote are never removed; they go when the table is dropped.
+        """
+        layout = self._layout()
+        self._remove(self._own_folders.difference(self._folders(layout, layout.pieces)))
+
+    def _remove(self, folders: set[str]) -> None:
+        for folder in folders & self._own_folders:
+            Location(self.spark, folder).remove()
+        self._own_folders -= folders
+
+    def _folders(self, layout: Layout, pieces: Collection[Piece]) -> list[str]:
+        stored = sorted(layout.pieces.keys() & pieces)
+        return [f"{self._root}/{layout.folder(piece)}" for piece in stored]
+
+    def _read(self, layout: Layout, pieces: Collection[Piece], *more: Column) -> DataFrame:
+        if not (folders := self._folders(layout, pieces)):
+            return empty_rows(self.spark, CELL_SCHEMA)
+        reader = self.spark.read.schema(f"{CELL_SCHEMA}, write string, part int, bucket int")
+        files = reader.option("basePath", self._root).parquet(*folders)
+        family = layout.family().alias("family")
+        return files.select("row_key", family, "qualifier", "version", "value", *more)
+
+    def _rewrite(self, layout: Layout, touched: set[Piece], change: _Change) -> None:
+        """Change the cells of some pieces, in one job for all that have the same settings."""
+        alike = defaultdict(set)
+        for piece in touched:
+            alike[layout.settings(piece[0])].add(piece)
+
+        def write(codec: str, limit: int) -> dict[Piece, tuple[str, int]]:
+            pieces = alike[codec, limit]
+            names = layout.names({number for number, _ in pieces})
+            return self._write(change(self._read(layout, pieces), names, limit), layout, codec)
+
+        pieces = {piece: made for piece, made in layout.pieces.items() if piece not in touched}
+        for written in run_together(self.spark, *[partial(write, *group) for group in alike]):
+            pieces |= written
+        self._publish(replace(layout, pieces=pieces))
+
+    def _write(self, cells: DataFrame, layout: Layout, codec: str) -> dict[Piece, tuple[str, int]]:
+        """Write new pieces, sorted by row key. Rebalancing shares a hot row among tasks."""
+        write = uuid.uuid4().hex[:16]
+        folder = f"{self._root}/write={write}"
+        placed = cells.select(*CELL_COLUMNS).withColumns(
+            {"part": layout.part(), "bucket": layout.bucket()}
+        )
+        ordered = placed.hint("rebalance", "part", "bucket").sortWithinPartitions(
+            "part", "bucket", "row_key", "qualifier", F.desc("version")
+        )
+        ordered.write.parquet(folder, partitionBy=["part", "bucket"], compression=codec)
+
+        sizes = defaultdict(int)
+        for path, n_bytes in Location(self.spark, folder).files("*/*/part-*"):
+            parent, _, name = path.rpartition("/")
+            piece = tuple(int(level.partition("=")[2]) for level in parent.split("/")[-2:])
+            Location(self.spark, path).move_to(f"{parent}/{file_prefix(write, piece)}{name}")
+            sizes[piece] += n_bytes
+        written = {piece: (write, n_bytes) for piece, n_bytes in sizes.items()}
+        self._own_folders.update(self._folders(replace(layout, pieces=written), written))
+        return written
+
+    def _layout(self) -> Layout:
+        self._require_table()
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON").collect()
+        details = json.loads(described[0][0])
+        if LAYOUT_PROPERTY not in details.get("storage_properties", {}):
+            raise TableError(f"{self.name} is not a cell table")
+        self._root = details["location"]
+        return Layout.decode(details["storage_properties"][LAYOUT_PROPERTY])
+
+    def _publish(self, layout: Layout) -> None:
+        """Make Spark forget the table's files, and then switch to the layout in one last step."""
+        self.spark.catalog.refreshTable(self._sql_name)
+        self.spark.sql(f"ALTER TABLE {self._sql_name} SET SERDEPROPERTIES ({_options(layout)})")
 
     def _require_table(self) -> None:
         if not self.exists():
             raise TableError(f"There is no table {self.name}")
 
-    def _require_family(self, name: str) -> dict[str, Family]:
-        families = self.families()
-        if name not in families:
-            raise TableError(f"{self.name} has no family {name!r}")
-        return families
+    def _require_family(self, name: str) -> tuple[Layout, int]:
+        layout = self._layout()
+        for number, family in (layout.families or {}).items():
+            if family.name == name:
+                return layout, number
+        raise TableError(f"{self.name} has no family {name!r}")
 
 
-def _write_families(cells: DataFrame, families: Sequence[Family], folder: str) -> dict[str, str]:
-    """Write families that share a codec, and return the folder of each.
+def _pieces_of(layout: Layout, keys: DataFrame) -> set[Piece]:
+    """The stored pieces, of all families, in the buckets of some row keys."""
+    buckets = set(keys.agg(F.collect_set(layout.bucket())).first()[0])
+    return {piece for piece in layout.pieces if piece[1] in buckets}
 
-    Folders are numbered, as a family's name need not be a legal file name. Files are sorted by
-    row key, which lets a lookup skip most of each.
-    """
-    names = [family.name for family in families]
-    numbered = cells.withColumn("part", F.array_position(F.lit(names), F.col("family")))
-    ordered = numbered.sortWithinPartitions("part", "row_key", "qualifier", F.desc("version"))
-    ordered.select("row_key", "qualifier", "version", "value", "part").write.parquet(
-        folder, partitionBy="part", compression=families[0].compression
-    )
-    folders = {name: f"{folder}/part={number}" for number, name in enumerate(names, start=1)}
-    for path in folders.values():
-        Location(cells.sparkSession, path).make_folder()
-    return folders
-
-
-def _partition(family: str) -> str:
-    """A family's partition as SQL. The catalog files an empty name under null."""
-    return f"PARTITION (family = {quote_text(family) if family else 'NULL'})"
-
-
-def _families_property(families: Iterable[Family]) -> str:
-    """The definitions as JSON in hex: Spark hides properties that hold a word such as "url"."""
-    definitions = json.dumps([asdict(family) for family in families])
-    return f"'{FAMILIES_PROPERTY}' = '{definitions.encode().hex()}'"
+
+def _with_room(layout: Layout, n_bytes: int) -> Layout:
+    """The layout itself, or one with twice the buckets needed, so that splitting them is rare."""
+    needed = math.ceil(n_bytes / BUCKET_BYTES)
+    return layout if needed <= layout.n_buckets else replace(layout, n_buckets=2 * needed)
+
+
+def _options(layout: Layout) -> str:
+    """The layout, and the filter on file names by which plain SQL sees just its pieces."""
+    prefixes = [file_prefix(write, piece) for piece, (write, _) in layout.pieces.items()]
+    names = "{" + ",".join(prefixes or ["nothing"]) + "}*"
+    return f"'{LAYOUT_PROPERTY}' = '{layout.encode()}', 'pathGlobFilter' = '{names}'"

@@ -3,6 +3,8 @@
 A DataFrame has no order of calls, so versions alone decide. Where a cell gets the same version
 twice, a put beats the stored value and then the greater value wins. The outcome therefore does
 not depend on the order of the writes, and repeating one changes nothing.
+
+Where ``families`` is None, a put may address any family.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -12,24 +14,24 @@ from pyspark.sql import functions as F
 
 from tallyworks.cells.model import CELL, CELL_COLUMNS, CELL_VERSION
 from tallyworks.cells.versions import retain_versions
-from tallyworks.operators.joins import is_small, lookup_join
+from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import greatest_per_key
 
 
-def refusal_reason(families: Collection[str]) -> Column:
+def refusal_reason(families: Collection[str] | None) -> Column:
     """Why a put cannot be written to a table with these families, or null if it can."""
     return F.coalesce(
         *[F.when(F.col(name).isNull(), f"null_{name}") for name in CELL_COLUMNS],
-        F.when(~F.col("family").isin(list(families)), "undeclared_family"),
+        F.when(~_is_among(families), "undeclared_family"),
     )
 
 
-def accepted_puts(puts: DataFrame, families: Collection[str]) -> DataFrame:
+def accepted_puts(puts: DataFrame, families: Collection[str] | None) -> DataFrame:
     """The puts that have no nulls and address one of ``families``."""
-    return puts.where(F.col("family").isin(list(families))).select(*CELL_COLUMNS).dropna()
+    return puts.where(_is_among(families)).select(*CELL_COLUMNS).dropna()
 
 
-def refused_puts(puts: DataFrame, families: Collection[str]) -> DataFrame:
+def refused_puts(puts: DataFrame, families: Collection[str] | None) -> DataFrame:
     """All other puts, unchanged, with their ``reason``."""
     checked = puts.withColumn("reason", refusal_reason(families))
     return checked.where(F.col("reason").isNotNull())
@@ -74,20 +76,6 @@ def upsert(stored: DataFrame, puts: DataFrame, max_versions: int) -> DataFrame:
     return kept.select(*CELL_COLUMNS)
 
 
-def upsert_counted(stored: DataFrame, puts: DataFrame, max_versions: int, n_puts: int) -> DataFrame:
-    """:func:`upsert` for stored cells within their limit, and at most ``n_puts`` puts.
-
-    If those are few enough to broadcast, only the cells that they touch are shuffled. These are
-    recognised by hash, and a collision merely sends one more cell through the merge.
-    """
-    if not is_small(n_puts):
-        return upsert(stored, puts, max_versions)
-    touched = F.broadcast(puts.select(F.xxhash64(*CELL).alias("touched")))
-    is_touched = F.xxhash64(*CELL) == F.col("touched")
-    merged = upsert(stored.join(touched, is_touched, "left_semi"), puts, max_versions)
-    return merged.unionByName(stored.join(touched, is_touched, "left_anti"))
-
-
 def mark_origin(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Add ``origin``: ``put`` where one of ``puts`` wrote that very version, else ``stored``."""
     written = puts.select(*CELL_VERSION, F.lit("put").alias("origin")).distinct()
@@ -109,3 +97,7 @@ def delete_up_to_version(cells: DataFrame, deletes: DataFrame) -> DataFrame:
 def survives() -> Column:
     """Whether a ``version`` is newer than its row's ``deleted_up_to``, if there is one."""
     return F.col("deleted_up_to").isNull() | (F.col("version") > F.col("deleted_up_to"))
+
+
+def _is_among(families: Collection[str] | None) -> Column:
+    return F.lit(True) if families is None else F.col("family").isin(list(families))

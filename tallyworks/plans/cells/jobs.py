@@ -3,9 +3,10 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.cells import calls, export, profile, reads, sequences, students, versions
-from tallyworks.cells.model import CELL_COLUMNS, declared_families, families_to_hold
+from tallyworks.cells import calls, export, profile, reads, sequences, serving, students, versions
+from tallyworks.cells.model import CELL_COLUMNS, declared_families
 from tallyworks.cells.table import CellTable
 from tallyworks.cells.writes import accepted_puts, mark_origin
 from tallyworks.plans.cells.tables import loaded_table, new_table_name
@@ -40,7 +41,7 @@ def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_put_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the weekly sheets into the saved table, and show which value won each cell."""
     stored, sheets = read_datasets(spark, data_dir, "student_cells", "student_rows")
-    table = loaded_table(stored, families_to_hold(stored, also=students.STUDENT_COLUMNS))
+    table = loaded_table(stored, families=None)
     students.put_sheets(table, sheets, scratch_folder(spark, "refused"))
     return students.sheet_outcomes(table.read(), sheets)
 
@@ -48,7 +49,7 @@ def cells_put_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every row that a delete call names from the saved table."""
     stored, log = read_datasets(spark, data_dir, "student_cells", "cell_calls")
-    table = loaded_table(stored, families_to_hold(stored))
+    table = loaded_table(stored, families=None)
     table.delete_rows(calls.calls_of(log, "delete"))
     return table.read()
 
@@ -70,10 +71,21 @@ def cells_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay puts and deletes onto the stored cells; save the new state and each net change."""
     stored, log = read_datasets(spark, data_dir, "student_cells", "cell_calls")
     writable, folder = _family_names(spark, data_dir), scratch_folder(spark, "change-feed")
-    table = CellTable.create(spark, new_table_name(spark), families_to_hold(stored, also=writable))
+    table = CellTable.create(spark, new_table_name(spark), families=None)
     return calls.apply_calls(stored, log, table, f"{folder}/changes", f"{folder}/refused", writable)
 
 
+def cells_serve_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the calls against the saved table in their order, in two batches, and answer each."""
+    stored, log = read_datasets(spark, data_dir, "student_cells", "cell_calls")
+    families = declared_families(read_dataset(spark, data_dir, "cell_families"))
+    table = serving.starting_table(new_table_name(spark), stored, families)
+    lowest, highest = log.agg(F.min("call_id"), F.max("call_id")).fillna(0).first()
+    is_early, folder = F.col("call_id") <= (lowest + highest) // 2, scratch_folder(spark, "served")
+    early = serving.serve_calls(table, log.where(is_early), f"{folder}/early")
+    return early.union(serving.serve_calls(table, log.where(~is_early), f"{folder}/late"))
+
+
 def cells_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every current cell as a labelled line of text, in key order."""
     report = materialize(reads.scan_report(_cells(spark, data_dir)), "scan")

@@ -234,3 +234,35 @@ SELECT row_key, understanding, programming,
        (SELECT intercept FROM fitted) + (SELECT slope FROM fitted) * understanding AS estimate
 FROM students WHERE understanding IS NOT NULL
 """
+
+SERVED_CALLS = f"""
+WITH calls AS (
+    SELECT DISTINCT call_id, op, {_CELL}, value,
+           coalesce(row_key IS NOT NULL AND (op IN ('get', 'delete') OR op = 'put'
+               AND qualifier IS NOT NULL AND value IS NOT NULL
+               AND family IN (SELECT family FROM cell_families)), false) AS is_sound
+    FROM cell_calls),
+sound AS (
+    SELECT *, max(call_id) FILTER (op = 'delete') OVER (
+        PARTITION BY row_key ORDER BY call_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS era
+    FROM calls WHERE is_sound),
+writes AS (
+    SELECT {_CELL}, value, CAST(call_id AS HUGEINT) AS turn, era FROM sound WHERE op = 'put'
+    UNION ALL
+    SELECT {_CELL}, arg_max(value, version), -(1::HUGEINT << 64), NULL
+    FROM student_cells SEMI JOIN cell_families USING (family) GROUP BY {_CELL}),
+seen AS (
+    SELECT call_id, count(DISTINCT (w.family, w.qualifier)) AS n_cells,
+           arg_max(w.value, turn) FILTER (
+               op = 'put' AND w.family = c.family AND w.qualifier = c.qualifier) AS old_value
+    FROM sound c JOIN writes w
+      ON w.row_key = c.row_key AND w.era IS NOT DISTINCT FROM c.era AND turn < call_id
+    GROUP BY call_id)
+SELECT call_id, op, row_key,
+       CASE WHEN NOT is_sound THEN 'refused' WHEN old_value IS NOT NULL THEN 'replaced'
+            WHEN op = 'put' THEN 'inserted' WHEN n_cells > 0 THEN 'found' ELSE 'missing'
+       END AS outcome,
+       old_value, CASE WHEN is_sound THEN coalesce(n_cells, 0) END AS n_cells
+FROM calls LEFT JOIN seen USING (call_id)
+"""

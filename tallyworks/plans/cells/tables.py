@@ -14,8 +14,8 @@ def new_table_name(spark: SparkSession) -> str:
     return f"{scratch_database(spark, 'school')}.student"
 
 
-def loaded_table(cells: DataFrame, families: Sequence[Family]) -> CellTable:
-    """A new student table that holds those of ``cells`` that its families keep."""
+def loaded_table(cells: DataFrame, families: Sequence[Family] | None) -> CellTable:
+    """A new student table that holds those of ``cells`` that its families keep, or all."""
     table = CellTable.create(cells.sparkSession, new_table_name(cells.sparkSession), families)
     table.replace(cells)
     return table

@@ -1,5 +1,6 @@
 """Cell tables in DataFrames and in the catalog. All students and marks are made up."""
 
+import itertools
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallyworks.cells import calls, export, reads, students
+from tallyworks.cells import calls, export, reads, serving, students
 from tallyworks.cells.model import ALL_VERSIONS, CELL_SCHEMA, Family, declared_families
 from tallyworks.cells.table import CellTable
 from tallyworks.cells.writes import accepted_puts
@@ -26,6 +27,7 @@ from tests.support import (
     rows_of,
     run_sql,
     settings,
+    write_tables,
 )
 
 PUTS = [
@@ -67,8 +69,9 @@ def test_scan_get_and_delete(spark, table):
     assert versions(reads.scan(table.read())) == [6]
 
 
-def test_a_lookup_is_pushed_down_to_one_familys_files(table):
-    plan = final_plan(reads.get_row(table.read().where("family = 'score'"), "s2"))
+def test_a_lookup_is_pushed_down_to_one_familys_files(spark, table):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        plan = final_plan(reads.get_row(table.read().where("family = 'score'"), "s2"))
     assert "EqualTo(row_key,s2)" in plan
     assert "= score)" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
 
@@ -85,9 +88,9 @@ def test_creating_replaces_a_table_of_that_name(spark, table):
 
 
 def test_dropping_removes_the_data_and_a_missing_table_cannot_be_changed(table):
-    (file,) = files_of(table, "info")
+    (folder,) = {file.parents[3] for file in files_of(table, "info")}
     table.drop()
-    assert not table.exists() and not file.parents[2].exists()
+    assert not table.exists() and not folder.exists()
     for change in (table.drop, lambda: table.add_family(Family("notes")), table.read):
         with pytest.raises(TableError, match="no table"):
             change()
@@ -168,15 +171,75 @@ def test_a_put_that_fails_for_one_family_changes_no_family(spark, table, monkeyp
     assert sorted(versions(table.read())) == [1, 2, 3, 4, 6]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-def test_puts_may_come_in_any_batches_and_again(
-    spark, awkward_dir, monkeypatch, max_broadcast_rows
-):
-    monkeypatch.setattr("tallyworks.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
+def test_a_failure_at_any_catalog_call_leaves_exactly_the_old_table(spark, table, monkeypatch):
+    keys, before, run = frame(spark, "row_key string", [("s2",)]), rows_of(table.read()), spark.sql
+    for fatal_call in itertools.count():
+        numbers = itertools.count()
+
+        def run_or_fail(statement, fatal_call=fatal_call, numbers=numbers):
+            if next(numbers) == fatal_call:
+                raise OSError("the catalog was lost")
+            return run(statement)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", run_or_fail)
+            try:
+                table.delete_rows(keys)
+                break
+            except OSError:
+                patch.undo()
+        assert rows_of(table.read()) == rows_of(spark.table(table.name)) == before
+    assert fatal_call > 0
+    assert versions(table.read()) == versions(spark.table(table.name)) == [6]
+
+
+def test_one_row_costs_one_bucket_and_vacuum_reclaims_the_old_files(spark, table):
+    many = [(f"k{n}", family, "q", 1, "x") for n in range(200) for family in ("info", "score")]
+    table.put(frame(spark, CELL_SCHEMA, many))
+    before, own = set(table.read().inputFiles()), set(table.get_row("k7").inputFiles())
+    assert (len(before), len(own)) == (16, 2)
+
+    table.put(frame(spark, CELL_SCHEMA, [("k7", "info", "q", 2, "y")]))
+    (replaced,) = before - set(table.read().inputFiles())
+    assert replaced in own
+    key = frame(spark, "row_key string", [("k7",)])
+    assert sorted(versions(table.get(key))) == [1, 2]
+    table.delete_rows(key)
+    assert before - set(table.read().inputFiles()) == own
+    assert table.get_row("k7").isEmpty()
+
+    table.vacuum()
+    in_use = files_of(table, "info") + files_of(table, "score")
+    assert set(in_use[0].parents[3].rglob("*.parquet")) == set(in_use)
+
+
+def test_any_number_of_stored_families_survives_a_deletion(spark, tmp_path):
+    cells = [(key, f"f{n}", "q", "x", 1) for n in range(1_001) for key in ("stays", "goes")]
+    log = [(1, "delete", "goes", None, None, None, 2)]
+    data_dir = write_tables(tmp_path, {"student_cells": cells, "cell_calls": log})
+    left = rows_of(jobs.cells_delete(spark, data_dir).select("row_key", "family"))
+    assert left == sorted(cell[:2] for cell in cells if cell[0] == "stays")
+
+
+def test_served_gets_see_the_calls_before_them(spark, table, tmp_path):
+    served = serving.starting_table(f"{table.name}_served", table.read(), [Family("info")])
+    ops = ["get", "put", "get", "delete", "get", "put", "get"]
+    log = [(n, op, "s1", "info", "student_id", f"v{n}", -n) for n, op in enumerate(ops)]
+    answers = serving.serve_calls(served, frame(spark, "cell_calls", log * 2), str(tmp_path))
+    outcomes = " ".join(row[3] for row in rows_of(answers))
+    assert outcomes == "found replaced found found missing inserted found"
+    seen = spark.read.parquet(str(tmp_path / "cells")).select("call_id", "value")
+    assert rows_of(seen) == [(0, "ID-2"), (2, "v1"), (6, "v5")]
+    assert rows_of(served.get_row("s1").select("value")) == [("v5",)]
+
+
+@pytest.mark.parametrize("bucket_bytes", [3_000, 2**30])
+def test_puts_may_come_in_any_batches_and_again(spark, awkward_dir, monkeypatch, bucket_bytes):
     stored, log, definitions = read_datasets(
         spark, awkward_dir, "student_cells", "cell_calls", "cell_families"
     )
     table = loaded_table(stored, declared_families(definitions))
+    monkeypatch.setattr("tallyworks.cells.table.BUCKET_BYTES", bucket_bytes)
     puts = accepted_puts(calls.calls_of(log, "put"), table.families())
     for batch in (puts.where("version > 30"), puts.where("version <= 30"), puts):
         table.put(batch)
