@@ -93,7 +93,7 @@ class FileIndex:
         """Bring the index up to date, writing only the postings of the changed files."""
         latest = greatest_per_key(visible_files(changes), ["path"], ["change_id", "content"])
         applied = (
-            self.table.read()
+            self.table.read_buckets_of(changes)
             .where(F.col("change_id").isNotNull() & F.col("word").isNull())
             .select("path", F.col("change_id").alias("applied_id"))
         )

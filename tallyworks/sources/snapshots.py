@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ from tallyworks.sources.storage import Location
 MAX_WRITES = 50
 
 _WRITE = "write"
+_BUCKET = "bucket"
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -73,13 +74,22 @@ class SnapshotTable:
     def _stage(self, rows: DataFrame) -> list[str]:
         """Write rows that no commit lists yet, and return the names of their folders."""
         self._latest()
-        name = f"{_WRITE}={self._commit_number + 1:08d}-{uuid.uuid4().hex}"
+        return self._write_as(rows, self._commit_number + 1)
+
+    def _write_as(self, rows: DataFrame, number: int) -> list[str]:
+        name = f"{_WRITE}={number:08d}-{uuid.uuid4().hex}"
         return self._write_files(rows.to(StructType.fromDDL(self._schema)), name)
 
     def _write_files(self, rows: DataFrame, name: str) -> list[str]:
         rows.write.parquet(f"{self.folder}/data/{name}")
         return [name]
 
+    def _write_divided(self, rows: DataFrame, name: str, column: str) -> list[str]:
+        target = f"{self.folder}/data/{name}"
+        # Rebalancing makes one file of a small partition, and shares a large one among many tasks.
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(target)
+        return [f"{name}/{part}" for part in Location(self.spark, target).subfolders()]
+
     def _publish(self, folders: list[str], notes: dict[str, Any]) -> None:
         """Commit. This fails if another writer has committed since the rows were staged."""
         commit = {"folders": folders, "notes": {**self._commit["notes"], **notes}}
@@ -149,18 +159,15 @@ class PartitionedTable(SnapshotTable):
         return self._read_folders(folders).drop(_WRITE)
 
     def _write_files(self, rows: DataFrame, name: str) -> list[str]:
-        target = f"{self.folder}/data/{name}"
-        # Rebalancing makes one file of a small partition, and shares a large one among many tasks.
-        balanced = rows.hint("rebalance", self._partition_by)
-        balanced.write.partitionBy(self._partition_by).parquet(target)
-        return [f"{name}/{part}" for part in Location(self.spark, target).subfolders()]
+        return self._write_divided(rows, name, self._partition_by)
 
 
 class KeyedTable(SnapshotTable):
     """A table for frequent upserts, each of which writes only the rows that it brings.
 
-    An upsert is appended, and reading leaves out the rows that it superseded. After
-    ``max_writes`` of them the table is rewritten, so reads stay cheap.
+    An upsert is appended, and reading leaves out the rows that it superseded. Keys are hashed into
+    buckets, by default one per core when the table is first written, and an upsert reads only its
+    own. Once a bucket has taken ``max_writes`` of them it alone is rewritten, so reads stay cheap.
     """
 
     def __init__(
@@ -170,30 +177,33 @@ class KeyedTable(SnapshotTable):
         schema: str,
         keys: Sequence[str],
         max_writes: int = MAX_WRITES,
+        n_buckets: int | None = None,
     ):
         super().__init__(spark, folder, schema)
         self._keys = list(keys)
         self._max_writes = max_writes
+        self._n_buckets_if_new = n_buckets or spark.sparkContext.defaultParallelism
 
     def read(self) -> DataFrame:
         """For each key, the rows of the last write that had it."""
-        folders = self.data_folders()
-        rows = self._read_folders(folders)
-        if len(folders) > 1:
-            upserts = self._read_folders(folders[1:])
-            last_writes = upserts.groupBy(*self._keys).agg(F.max(_WRITE).alias("_last"))
-            rows = (
-                lookup_join(rows, last_writes, self._keys, "left")
-                .where(F.col("_last").isNull() | (F.col("_last") == F.col(_WRITE)))
-                .select(*rows.columns)
-            )
-        return rows.drop(_WRITE)
+        return self._current_rows(self.data_folders())
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets in which the keys of ``rows`` fall."""
+        return self._current_rows(self._folders_for(rows))
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all stored rows of each key in ``rows``. Keys must not be null."""
-        if len(self.data_folders()) >= self._max_writes:
-            self.replace(self.read())
-        self.append(rows, **notes)
+        written = self._stage(rows)
+        earlier = self._commit["folders"]
+        n_writes = Counter(map(_partition_of, earlier))
+        crowded = {own for own in map(_partition_of, written) if n_writes[own] >= self._max_writes}
+        if crowded:
+            stale = [name for name in earlier if _partition_of(name) in crowded]
+            current = self._current_rows([f"{self.folder}/data/{name}" for name in stale])
+            earlier = [name for name in earlier if _partition_of(name) not in crowded]
+            earlier += self._write_as(current, self._commit_number)
+        self._publish(earlier + written, notes)
 
     def upsert_greatest(self, rows: DataFrame, fields: Sequence[str], **notes: Any) -> None:
         """Upsert each key's greatest ``fields`` in ``rows``, unless as great ones were ever stored.
@@ -201,7 +211,7 @@ class KeyedTable(SnapshotTable):
         A table that declares a struct column ``replaced`` gets there the fields that were beaten.
         """
         # Superseded rows are never the greatest, so there is no need to sort them out.
-        written = self._read_folders(self.data_folders())
+        written = self._read_folders(self._folders_for(rows))
         stored = lookup_join(written, rows.select(*self._keys).distinct(), self._keys, "left_semi")
         offers = rows.select(*self._keys, F.struct(*fields).alias("offered"))
         rivals = stored.select(*self._keys, F.struct(*fields).alias("replaced"))
@@ -215,7 +225,42 @@ class KeyedTable(SnapshotTable):
 
     def last_upsert(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._read_folders(self.data_folders()[-1:]).drop(_WRITE)
+        folders = self.data_folders()
+        latest = f"{self.folder}/data/{_WRITE}={self._commit_number:08d}-"
+        return self._read_folders([own for own in folders if own.startswith(latest)]).drop(_WRITE)
+
+    def _current_rows(self, folders: list[str]) -> DataFrame:
+        rows = self._read_folders(folders)
+        oldest = set({_partition_of(folder): folder for folder in reversed(folders)}.values())
+        if later := [folder for folder in folders if folder not in oldest]:
+            upserts = self._read_folders(later)
+            last_writes = upserts.groupBy(*self._keys).agg(F.max(_WRITE).alias("_last"))
+            rows = (
+                lookup_join(rows, last_writes, self._keys, "left")
+                .where(F.col("_last").isNull() | (F.col("_last") == F.col(_WRITE)))
+                .select(*rows.columns)
+            )
+        return rows.drop(_WRITE)
+
+    def _folders_for(self, rows: DataFrame) -> list[str]:
+        if not (folders := self.data_folders()):
+            return []
+        wanted = set(rows.agg(F.collect_set(self._bucket())).first()[0])
+        return [folder for folder in folders if int(_partition_of(folder)) in wanted]
+
+    def _n_buckets(self) -> int:
+        return self._commit["notes"].get("n_buckets", self._n_buckets_if_new)
+
+    def _bucket(self) -> Column:
+        fields = StructType.fromDDL(self._schema)
+        keys = [F.col(key).cast(fields[key].dataType) for key in self._keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(self._n_buckets()))
+
+    def _write_files(self, rows: DataFrame, name: str) -> list[str]:
+        return self._write_divided(rows.withColumn(_BUCKET, self._bucket()), name, _BUCKET)
+
+    def _publish(self, folders: list[str], notes: dict[str, Any]) -> None:
+        super()._publish(folders, {**notes, "n_buckets": self._n_buckets()})
 
 
 def _partition_of(folder: str) -> str:
