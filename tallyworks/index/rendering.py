@@ -4,38 +4,39 @@ With frequencies a line reads ``"word":{(doc,2), (other,1)}``, and without ``"wo
 Nothing is escaped. Documents are in byte order of their ids, so 10 precedes 2.
 """
 
+import uuid
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import parse_digits
 from tallyworks.index.postings import term_frequencies
 from tallyworks.index.tokens import line_words, whole_file_words
-from tallyworks.operators.ordered import collect_in_order
+from tallyworks.operators.ordered import collect_pages
 from tallyworks.operators.pruning import evaluate_once
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources.quarantine import refuse
-from tallyworks.sources.storage import require_absent
+from tallyworks.sources.storage import Location, require_absent
 from tallyworks.sources.text import read_lines, write_lines
 from tallyworks.sources.tree import read_file_lines, read_whole_files
 from tallyworks.workspace import materialize
 
 
-def posting_text() -> Column:
+def posting_text(doc_id: Column, tf: Column) -> Column:
     """A posting as ``(doc_id,tf)``."""
-    return F.concat(F.lit("("), "doc_id", F.lit(","), F.col("tf").cast("string"), F.lit(")"))
+    return F.concat(F.lit("("), doc_id, F.lit(","), tf.cast("string"), F.lit(")"))
 
 
 def joined_postings(
     postings: DataFrame, *, frequencies: bool = True, paged: bool = False
 ) -> DataFrame:
     """``(word, n_docs, entries)``, where ``entries`` is the text between a line's braces."""
-    entry = posting_text() if frequencies else F.col("doc_id")
-    entries = materialize(postings, "postings").withColumn("entry", entry)
-    lists = collect_in_order(entries, ["word"], ["doc_id", "entry"], "postings", paged=paged)
-    return lists.select(
-        "word",
-        F.size("postings").cast("bigint").alias("n_docs"),
-        F.array_join("postings.entry", ", ").alias("entries"),
-    )
+    return _by_word(*_render_pages(postings, frequencies), paged)
 
 
 def render_index(
@@ -46,9 +47,26 @@ def render_index(
     Spark cannot hold a line of over 2 GB. For collections whose commonest words would pass that,
     ``paged`` gives such a word several lines, which :func:`read_index` reads like one.
     """
-    line = F.concat(F.lit('"'), "word", F.lit('":{'), "entries", F.lit("}"))
-    joined = joined_postings(postings, frequencies=frequencies, paged=paged)
-    return joined.select("word", "n_docs", line.alias("line"))
+    return _as_lines(joined_postings(postings, frequencies=frequencies, paged=paged))
+
+
+def write_index(
+    postings: DataFrame, output: str, *, frequencies: bool = True, paged: bool = False
+) -> DataFrame:
+    """Write the lines of :func:`render_index` to a new folder, and return its rows.
+
+    A written line may have any length: a common word's pages are rendered in parallel and streamed
+    to its file one by one. Postings are gathered by word once, for the files and the result.
+    """
+    require_absent(postings.sparkSession, output)
+    ordinary, pages = _render_pages(postings, frequencies)
+    ordinary = materialize(ordinary, "lines")
+    pages = None if pages is None else materialize(pages, "pages")
+    lines = _as_lines(_by_word(ordinary, pages, paged))
+    write_lines(lines if paged else _as_lines(ordinary), output)
+    if pages is not None and not paged:
+        _stream_long_lines(pages, output)
+    return lines
 
 
 def index_folder(
@@ -62,7 +80,7 @@ def index_folder(
     path_ids: bool = False,
     paged: bool = False,
 ) -> DataFrame:
-    """Index a folder tree into a new folder of text, and return the rows of :func:`render_index`.
+    """Index a folder tree, a file or a pattern of paths, as :func:`write_index` does.
 
     Files are read line by line, so they may have any size. ``whole_files`` reads each as one
     record instead, which suits many small ones. ``drop_empty`` leaves out the empty word, and
@@ -75,9 +93,7 @@ def index_folder(
     found = whole_file_words(texts) if whole_files else line_words(texts)
     if drop_empty:
         found = found.where(F.col("word") != "")
-    lines = render_index(term_frequencies(found), frequencies=frequencies, paged=paged)
-    write_lines(lines, output)
-    return lines
+    return write_index(term_frequencies(found), output, frequencies=frequencies, paged=paged)
 
 
 def is_readable_id(doc_id: Column) -> Column:
@@ -109,6 +125,64 @@ def read_index(spark: SparkSession, folder: str, quarantine: str | None = None)
     return found.select("word", "entry.*", (F.col("place") + 1).cast("bigint").alias("slot"))
 
 
+def _render_pages(postings: DataFrame, frequencies: bool) -> tuple[DataFrame, DataFrame | None]:
+    """``(word, n_docs, entries)`` for ordinary words, and by ``page`` for any common ones."""
+    fields = ["doc_id", "tf"] if frequencies else ["doc_id"]
+    entries = F.col("postings.doc_id")
+    if frequencies:
+        entries = F.transform("postings", lambda own: posting_text(own["doc_id"], own["tf"]))
+    rendered = {"n_docs": F.size("postings").cast("bigint"), "entries": F.array_join(entries, ", ")}
+    lists = collect_pages(materialize(postings, "postings"), ["word"], fields, "postings")
+    return tuple(rows and rows.withColumns(rendered).drop("postings") for rows in lists)
+
+
+def _by_word(ordinary: DataFrame, pages: DataFrame | None, paged: bool) -> DataFrame:
+    if pages is None:
+        return ordinary
+    if paged:
+        return ordinary.unionByName(pages.drop("page"))
+    in_order = F.sort_array(F.collect_list(F.struct("page", "entries")))["entries"]
+    whole = pages.groupBy("word").agg(F.sum("n_docs"), F.array_join(in_order, ", "))
+    return ordinary.union(whole)
+
+
+def _as_lines(joined: DataFrame) -> DataFrame:
+    line = F.concat(F.lit('"'), "word", F.lit('":{'), "entries", F.lit("}"))
+    return joined.select("word", "n_docs", line.alias("line"))
+
+
+def _stream_long_lines(pages: DataFrame, output: str) -> None:
+    """Add files in which each word's pages form one line; Spark's writer would end every page.
+
+    A file appears whole and under its task's number, so it is safe for a task to run again.
+    """
+    folder_uri = Location(pages.sparkSession, output).arrow_uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+        draft, current = f"{folder}/.draft-{uuid.uuid4().hex}", None
+        with system.open_output_stream(draft) as stream:
+            for batch in chain([first], batches):
+                for word, entries in zip(batch["word"], batch["entries"], strict=True):
+                    if word == current:
+                        stream.write(b", ")
+                    else:
+                        stream.write(b'"' if current is None else b'}\n"')
+                        stream.write(word.as_buffer().to_pybytes() + b'":{')
+                    stream.write(entries.as_buffer())
+                    current = word
+            stream.write(b"}\n")
+        name = f"part-long-{TaskContext.get().partitionId():05d}.txt"
+        system.move(draft, f"{folder}/{name}")
+        yield pa.record_batch({"name": [name]})
+
+    by_word = pages.repartition(shuffle_partitions(pages.sparkSession), "word")
+    written = by_word.sortWithinPartitions("word", "page").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()
+
+
 def _between(text: Column, opening: str, closing: str) -> Column:
     """The text between an opening at its start and a closing at its end, else null."""
     length = F.length(text) - len(opening) - len(closing)

@@ -1,5 +1,7 @@
 """Word vectors learnt from the documents that words occur in, and the words that are used alike."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,19 @@ from tallyworks.functions.vectors import entry_products, entry_sum, vector_liter
 from tallyworks.index.postings import word_counts
 from tallyworks.index.search import search_words
 from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.matching import best_matches
-from tallyworks.operators.spectral import Embedding, embed_items
+from tallyworks.operators.neighbours import nearest_others
+from tallyworks.operators.spectral import Embedding, embed_items, place_other_items
 from tallyworks.workspace import materialize
 
-# Rarer words leave too few traces to learn from. Because one limit is a share of all postings, the
-# vocabulary stays within a million words however large the collection grows.
+# Rarer words leave too few traces to shape the dimensions. They are placed by their documents.
 MIN_DOCUMENTS = 3
-MIN_SHARE_OF_POSTINGS = 1e-6
+MAX_DIMENSIONS = 256
+
+_FIRST_DIMENSIONS = 16
+# A dimension this much weaker than the strongest subject is taken to lie beyond the subjects.
+_FADED = 2 / 3
+
+logger = logging.getLogger(__name__)
 
 
 def word_links(postings: DataFrame) -> DataFrame:
@@ -22,12 +29,26 @@ def word_links(postings: DataFrame) -> DataFrame:
     return postings.select("doc_id", "word", F.log1p("tf")).toDF("owner", "item", "weight")
 
 
-def embed_words(postings: DataFrame, n_dimensions: int = 16) -> Embedding:
-    """Latent semantic analysis of ``postings``, which are read several times."""
-    least_documents = max(MIN_DOCUMENTS, postings.count() * MIN_SHARE_OF_POSTINGS)
-    learnable = word_counts(postings).where(F.col("n_docs") >= least_documents).select("word")
-    uses = postings.join(materialize(learnable, "words"), "word", "left_semi")
-    return embed_items(word_links(uses), n_dimensions)
+def embed_words(postings: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> Embedding:
+    """A vector for every word, by latent semantic analysis of postings that are read many times.
+
+    The dimensions are doubled until the last quarter of them has faded, so that each subject has
+    one. A warning says so if ``max_dimensions`` comes first.
+    """
+    links = word_links(postings)
+    common = word_counts(postings).where(F.col("n_docs") >= MIN_DOCUMENTS).select("word")
+    uses = links.join(materialize(common.toDF("item"), "words"), "item", "left_semi")
+    n_dimensions = min(_FIRST_DIMENSIONS, max_dimensions)
+    while True:
+        fitted = embed_items(uses, n_dimensions)
+        spare = fitted.strengths[3 * n_dimensions // 4 :]
+        if len(spare) == 0 or spare[0] < _FADED * fitted.strengths[1]:
+            break
+        if n_dimensions == max_dimensions:
+            logger.warning("%d dimensions may be too few for these subjects", max_dimensions)
+            break
+        n_dimensions = min(2 * n_dimensions, max_dimensions)
+    return place_other_items(fitted, links)
 
 
 def word_directions(words: Embedding) -> DataFrame:
@@ -42,14 +63,14 @@ def word_directions(words: Embedding) -> DataFrame:
     return measured.select(F.col("item").alias("word"), unit.alias("vector"))
 
 
-def related_words(directions: DataFrame, k: int = 5) -> DataFrame:
-    """``(word, place, related_word, similarity)``: each word's ``k`` nearest by cosine."""
-    seeker, candidate = F.col("word").alias("seeker"), F.col("word").alias("candidate")
-    matches = best_matches(
-        directions.select(seeker, "vector"),
-        directions.select(candidate, "vector"),
-        directions.select(seeker, candidate),
-        k,
+def related_words(directions: DataFrame, k: int = 5, only: DataFrame | None = None) -> DataFrame:
+    """``(word, place, related_word, similarity)``: ``k`` nearest by cosine, found approximately.
+
+    There are rows for all words, or for each ``word`` of ``only``.
+    """
+    seekers = directions if only is None else directions.join(only, "word", "left_semi")
+    matches = nearest_others(
+        seekers.toDF("seeker", "vector"), directions.toDF("candidate", "vector"), k
     )
     return matches.select("seeker", "place", "candidate", "score").toDF(
         "word", "place", "related_word", "similarity"

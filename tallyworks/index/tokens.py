@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.paths import file_stem, is_hidden
-from tallyworks.functions.text import line_feeds_to_spaces, split_fields, words
+from tallyworks.functions.text import line_feeds_to_spaces, split_fields, text_lines, words
 
 
 def visible_files(files: DataFrame) -> DataFrame:
@@ -17,8 +17,7 @@ def visible_files(files: DataFrame) -> DataFrame:
 
 def file_lines(files: DataFrame) -> DataFrame:
     """Cut ``(path, content)`` into ``(path, line)``, just as reading the files as lines would."""
-    without_last_ending = F.regexp_replace("content", r"(\r\n|\n|\r)\z", "")
-    lines = F.explode(F.split(without_last_ending, r"\r\n|\n|\r")).alias("line")
+    lines = F.explode(text_lines(F.col("content"))).alias("line")
     return files.where(F.col("content") != "").select("path", lines)
 
 

@@ -8,16 +8,16 @@ sampling or variational fits, this needs no lucky start and finds the number of
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.vectors import entry_sum, times_matrix, weighted_sum
-from tallyworks.index.semantics import embed_words, word_links
-from tallyworks.operators.spectral import WEAKEST_STRENGTH
+from tallyworks.functions.vectors import entry_products, entry_sum, times_matrix, weighted_sum
+from tallyworks.index.semantics import MAX_DIMENSIONS, embed_words, word_links
+from tallyworks.operators.ranking import top_k_per_group
+from tallyworks.operators.spectral import WEAKEST_STRENGTH, Embedding
 from tallyworks.sources.json_files import read_json, write_json
+from tallyworks.workspace import materialize
 
-# Corners and labels are chosen among this many of the commonest words, whose vectors are reliable.
-COMMON_WORDS = 5_000
 WORDS_PER_LABEL = 5
 # Noise can put a word just outside the corners. Its negative parts are raised to this.
 _FLOOR = 1e-9
@@ -35,20 +35,21 @@ class TopicModel:
     words: DataFrame
 
     @classmethod
-    def train(cls, postings: DataFrame, folder: str, max_topics: int = 15) -> "TopicModel":
-        """Learn up to ``max_topics`` topics from postings, and save them in a new folder."""
-        embedding = embed_words(postings, max_topics + 1)
-        common = embedding.items.orderBy(F.desc("degree"), "item").take(COMMON_WORDS)
-        n_topics = _count_topics(embedding.strengths, max_topics)
+    def train(
+        cls, postings: DataFrame, folder: str, max_dimensions: int = MAX_DIMENSIONS
+    ) -> "TopicModel":
+        """Learn topics from all words of the postings, and save them in a new folder."""
+        embedding = embed_words(postings, max_dimensions)
+        n_topics = _count_topics(embedding)
         if n_topics == 0:
-            labels, shares, to_blend = [""], [1.0], np.zeros((0, 1))
+            labels, shares, blended = [""], [1.0], _blends(embedding.items, np.zeros((0, 1)))
         else:
-            vectors = np.array([word.vector[:n_topics] for word in common])
-            to_blend = np.linalg.pinv(vectors[_corners(vectors)])
-            labels, shares = _describe(common, vectors @ to_blend)
+            to_blend = np.linalg.pinv(_corners(embedding.items, n_topics))
+            blended = materialize(_blends(embedding.items, to_blend), "blends")
+            labels, shares = _describe(blended, n_topics)
 
         spark = postings.sparkSession
-        _leanings(embedding.items, to_blend, shares).write.parquet(f"{folder}/words")
+        blended.select("item", _leanings(shares).alias("leanings")).write.parquet(f"{folder}/words")
         write_json(spark, {"labels": labels, "shares": shares}, f"{folder}/model.json")
         return cls.load(spark, folder)
 
@@ -76,42 +77,48 @@ class TopicModel:
         return documents.select("doc_id", "topic", share.alias("share"), label.alias("topic_words"))
 
 
-def _count_topics(strengths: np.ndarray, max_topics: int) -> int:
+def _count_topics(embedding: Embedding) -> int:
     """The dimensions before the steepest fall in strength, which is where noise begins.
 
     The first dimension reflects only how common words are, so the fall after it does not count.
     """
-    if min(len(strengths), max_topics) < 2:
-        return min(len(strengths), max_topics)
-    levels = np.append(strengths, WEAKEST_STRENGTH)[: max_topics + 1]
+    if len(embedding.strengths) < 2:
+        return len(embedding.strengths)
+    levels = np.append(embedding.strengths, WEAKEST_STRENGTH)[: embedding.n_sought]
     return 2 + int(np.argmax(levels[1:-1] / levels[2:]))
 
 
-def _corners(vectors: np.ndarray) -> list[int]:
-    """Pick, again and again, the row that is farthest from the span of those picked so far."""
-    corners = []
-    for _ in range(vectors.shape[1]):
-        corners.append(int(np.square(vectors).sum(axis=1).argmax()))
-        farthest = vectors[corners[-1:]]
-        vectors = vectors - vectors @ np.linalg.pinv(farthest) @ farthest
+def _corners(words: DataFrame, n_topics: int) -> np.ndarray:
+    """Pick, again and again, the vector that is farthest from the span of those picked so far."""
+    corners = np.zeros((0, n_topics))
+    for _ in range(n_topics):
+        across = np.linalg.svd(corners)[2][len(corners) :].T if len(corners) else np.eye(n_topics)
+        measured = words.withColumn("rest", times_matrix(F.col("vector"), across))
+        distance = entry_sum(F.transform("rest", lambda entry: entry * entry))
+        (farthest,) = measured.agg(F.max_by("vector", F.struct(distance, "item"))).first()
+        corners = np.vstack([corners, farthest[:n_topics]])
     return corners
 
 
-def _describe(words: list[Row], blends: np.ndarray) -> tuple[list[str], list[float]]:
-    """Each topic's most telling words and its share of the text, from the common words' blends."""
-    blends = np.maximum(blends, _FLOOR)
-    blends /= blends.sum(axis=1, keepdims=True)
-    degrees = np.array([word.degree for word in words])
-    shares = np.average(blends, axis=0, weights=degrees)
-    telling = np.argsort(-degrees * np.maximum(blends - shares, 0).T ** 2)[:, :WORDS_PER_LABEL]
-    return [" ".join(words[row].item for row in rows) for rows in telling], shares.tolist()
+def _blends(words: DataFrame, to_blend: np.ndarray) -> DataFrame:
+    """``(item, degree, blend)``: each word as shares of the corners, which add up to 1."""
+    parts = times_matrix(F.col("vector"), to_blend)
+    floored = words.withColumn("parts", F.transform(parts, lambda x: F.greatest(x, F.lit(_FLOOR))))
+    scale = F.array_repeat(1 / entry_sum(F.col("parts")), to_blend.shape[1])
+    return floored.select("item", "degree", entry_products(F.col("parts"), scale).alias("blend"))
 
 
-def _leanings(words: DataFrame, to_blend: np.ndarray, shares: list[float]) -> DataFrame:
-    parts = times_matrix(F.col("vector"), to_blend)
-    blended = words.withColumn("blend", F.transform(parts, lambda x: F.greatest(x, F.lit(_FLOOR))))
+def _describe(blended: DataFrame, n_topics: int) -> tuple[list[str], list[float]]:
+    """Each topic's most telling words and its share of the text."""
+    weighted = blended.withColumn("weight", F.col("degree"))
+    (sums,) = weighted.agg(weighted_sum("blend", n_topics)).first()
+    shares = [own / sum(sums) for own in sums]
+    leanings = blended.select("*", F.posexplode(_leanings(shares)).alias("topic", "leaning"))
+    order = [(F.col("degree") * F.col("leaning") ** 2).desc(), "item"]
+    telling = top_k_per_group(leanings.drop("blend"), ["topic"], order, WORDS_PER_LABEL)
+    rows = sorted(telling.select("topic", "place", "item").collect())
+    return [" ".join(r.item for r in rows if r.topic == own) for own in range(n_topics)], shares
 
-    def above_share(part: Column, share: Column) -> Column:
-        return F.greatest(part / entry_sum(F.col("blend")) - share, F.lit(0.0))
 
-    return blended.select("item", F.zip_with("blend", F.lit(shares), above_share).alias("leanings"))
+def _leanings(shares: list[float]) -> Column:
+    return F.zip_with("blend", F.lit(shares), lambda own, mean: F.greatest(own - mean, F.lit(0.0)))

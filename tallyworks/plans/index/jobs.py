@@ -7,12 +7,12 @@ from tallyworks.functions.text import words
 from tallyworks.index import keywords, postings, rendering, search, semantics, suggestions
 from tallyworks.index.manifest import file_manifest
 from tallyworks.index.saved import FileIndex, SearchIndex, WordTable
-from tallyworks.index.tokens import file_lines, line_words, occurrences, plain_words
+from tallyworks.index.similarity import most_similar
+from tallyworks.index.tokens import file_lines, line_words, occurrences, plain_words, visible_files
 from tallyworks.index.topics import TopicModel
 from tallyworks.operators.placement import use_all_cores
 from tallyworks.plans.index.trees import unpacked_tree
 from tallyworks.sources.datasets import read_dataset
-from tallyworks.sources.text import write_lines
 from tallyworks.streaming.index import IndexStream
 from tallyworks.streaming.replay import replay_table
 from tallyworks.workspace import materialize, save_and_read, scratch_folder
@@ -33,9 +33,22 @@ def index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_documents_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the plain index, from each word to its documents, as text lines."""
     counted = postings.term_frequencies(line_words(file_lines(_files(spark, data_dir))))
-    lines = rendering.render_index(counted, frequencies=False)
-    write_lines(lines, scratch_folder(spark, "index"))
-    return lines
+    return rendering.write_index(counted, scratch_folder(spark, "index"), frequencies=False)
+
+
+def index_path_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the tree's first file, and apart from it the text files two folders down."""
+    tree, output = unpacked_tree(spark, data_dir), scratch_folder(spark, "index")
+    files = visible_files(read_dataset(spark, data_dir, "text_files"))
+    (first_file,) = files.where(F.col("content") != "").agg(F.min("path")).first()
+
+    def index(name: str, source: str) -> DataFrame:
+        source, folder = f"{tree}/{source}", f"{output}/{name}"
+        lines = rendering.index_folder(spark, source, folder, whole_files=True)
+        return lines.select(F.lit(name).alias("input"), "word", "line")
+
+    matched = index("pattern", "*/*/*.txt")
+    return matched if first_file is None else matched.union(index("file", first_file))
 
 
 def scan_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +103,7 @@ def index_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the index as text lines, and recover its postings from those lines alone."""
     folder = scratch_folder(spark, "index")
     readable = _postings(spark, data_dir).where(rendering.is_readable_id(F.col("doc_id")))
-    write_lines(rendering.render_index(readable), f"{folder}/lines")
+    rendering.write_index(readable, f"{folder}/lines")
     return rendering.read_index(spark, f"{folder}/lines", f"{folder}/quarantine")
 
 
@@ -122,16 +135,21 @@ def search_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save a vector for each word in regular use, and list its five nearest words."""
-    embedding = semantics.embed_words(materialize(_postings(spark, data_dir), "postings"))
-    directions = semantics.word_directions(embedding)
-    return semantics.related_words(save_and_read(directions, scratch_folder(spark, "word-vectors")))
+    """Learn and save a vector for every word, and list its five nearest words."""
+    return semantics.related_words(_word_directions(spark, data_dir))
 
 
 def search_widened_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the closely related words with which each saved search can be widened."""
-    related = search_related_words(spark, data_dir)
-    return semantics.widen_searches(_searches(spark, data_dir), related)
+    searches = _searches(spark, data_dir)
+    typed = search.search_words(searches)
+    related = semantics.related_words(_word_directions(spark, data_dir), only=typed)
+    return semantics.widen_searches(searches, related)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each document five that resemble it most, for a "more like this" list."""
+    return most_similar(materialize(_postings(spark, data_dir), "postings"))
 
 
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +189,12 @@ def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.term_frequencies(plain_words(_files(spark, data_dir)))
 
 
+def _word_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    embedding = semantics.embed_words(materialize(_postings(spark, data_dir), "postings"))
+    folder = scratch_folder(spark, "word-vectors")
+    return save_and_read(semantics.word_directions(embedding), folder)
+
+
 def _saved_index(spark: SparkSession, data_dir: str) -> WordTable:
     return WordTable.save(_postings(spark, data_dir), scratch_folder(spark, "postings"))
 

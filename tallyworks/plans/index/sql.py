@@ -244,3 +244,27 @@ SELECT doc_id,
        word, tf, n_docs, weight
 FROM weighted QUALIFY place <= 5
 """
+
+FILE_AND_PATTERN_INDEXES = rf"""
+WITH {_FILES},
+flat AS (SELECT path, doc_id, replace(content, chr(10), ' ') AS line FROM filled),
+single AS (FROM flat WHERE path = (SELECT min(path) FROM flat)),
+matched AS (FROM flat WHERE regexp_full_match(path, '[^/]*/[^/]*/[^/]*\.txt')),
+postings AS (
+    SELECT 'file' AS input, * FROM ({_counted(_pieces("line"), "single")})
+    UNION ALL SELECT 'pattern', * FROM ({_counted(_pieces("line"), "matched")}))
+SELECT input, word, {_line(_POSTING_TEXT)} AS line FROM postings GROUP BY input, word
+"""
+
+DOCUMENT_COSINES = f"""
+WITH {_POSTINGS},
+weights AS (
+    SELECT word, doc_id, tf * ln((SELECT count(DISTINCT doc_id) FROM postings)
+                                 / count(*) OVER (PARTITION BY word)) AS weight
+    FROM postings),
+units AS (
+    SELECT word, doc_id, weight / sqrt(sum(weight * weight) OVER (PARTITION BY doc_id)) AS weight
+    FROM weights WHERE weight > 0)
+SELECT a.doc_id, b.doc_id AS other_id, sum(a.weight * b.weight) AS similarity
+FROM units a JOIN units b USING (word) WHERE a.doc_id <> b.doc_id GROUP BY ALL
+"""

@@ -57,7 +57,8 @@ def nested_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def printed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each posting as it stands in an index line."""
-    return line_postings(spark, data_dir).select("word", posting_text().alias("posting"))
+    posting = posting_text(F.col("doc_id"), F.col("tf")).alias("posting")
+    return line_postings(spark, data_dir).select("word", posting)
 
 
 def gathered_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Folder trees of text files, in which each file's path matters as much as its content.
 
-Readers return ``path`` relative to the tree's root. They skip empty files and any path with a
-segment that starts with ``_`` or ``.``. The root must be a folder; an empty one has no rows.
+A reader's ``source`` is a folder, a single file or, if nothing has that very name, a pattern for
+whole paths in which ``*`` and ``?`` stand for any characters but ``/``. Readers return ``path``
+relative to the innermost folder that the source spells out. They skip empty files and any path with
+a segment that starts with ``_`` or ``.``. A file's name never means that it is compressed.
 """
 
 import re
@@ -14,31 +16,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.paths import decode_uri, is_hidden
+from tallyworks.functions.text import text_lines
 from tallyworks.operators.pruning import evaluate_once
+from tallyworks.session import run_together
 from tallyworks.sources.storage import Location, require_absent
 
 # The start of an absolute path, up to and including its scheme and host.
 _SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 # An empty, ``.`` or ``..`` segment, by which a path could lead out of its tree.
 _UNSAFE_SEGMENT = r"(\A|/)\.{0,2}(/|\z)"
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+# The endings for which Spark's text reader would try to decompress a file.
+_CODEC_SUFFIX = r"(?i)\.(bz2|deflate|gz|gzip|lz4|passthrough|snappy|zst|zstd)\z"
+_READER_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # Take the path literally. Hadoop's patterns and checksum files both fail on names with a colon.
+    "__globPaths__": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def list_files(spark: SparkSession, source: str) -> DataFrame:
     """``(path, n_bytes)`` for each file, from the listing alone. No file is opened."""
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    return _with_path(files, root, F.col("length").alias("n_bytes")).where(F.col("n_bytes") > 0)
+    files = _read(spark, source, "binaryFile", F.col("length").alias("n_bytes"))
+    return files.where(F.col("n_bytes") > 0)
 
 
-def read_file_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, line)`` for each line. Files of any size are split among tasks."""
-    lines = spark.read.text(root, recursiveFileLookup=True)
-    return _with_path(lines, root, F.col("value").alias("line"))
+def read_file_lines(spark: SparkSession, source: str) -> DataFrame:
+    """``(path, line)`` for each line, without a byte order mark at a file's start.
+
+    Files of any size are split among tasks. Only those named like archives are read whole.
+    """
+    like_archive = F.col("_metadata.file_name").rlike(_CODEC_SUFFIX)
+    content = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "").alias("content")
+    lines, files = run_together(
+        spark,
+        lambda: _read(spark, source, "text", F.col("value").alias("line"), ~like_archive),
+        lambda: _read(spark, source, "binaryFile", content, like_archive),
+    )
+    filled = files.where(F.col("content") != "")
+    return lines.union(filled.select("path", F.explode(text_lines(F.col("content")))))
 
 
-def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
+def read_whole_files(spark: SparkSession, source: str) -> DataFrame:
     """``(path, content)`` for each file, which has to fit in a task's memory."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    return _with_path(files.where(F.col("value") != ""), root, F.col("value").alias("content"))
+    content = F.col("content").cast("string").alias("content")
+    return _read(spark, source, "binaryFile", content, F.col("length") > 0)
 
 
 def write_tree(files: DataFrame, root: str) -> None:
@@ -50,7 +73,7 @@ def write_tree(files: DataFrame, root: str) -> None:
     require_absent(files.sparkSession, root)
     target = Location(files.sparkSession, root)
     target.make_folder()
-    root_uri = target.uri.replace("s3a://", "s3://", 1)
+    root_uri = target.arrow_uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root_path = pyarrow.fs.FileSystem.from_uri(root_uri)
@@ -73,16 +96,36 @@ def write_tree(files: DataFrame, root: str) -> None:
     spread.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
 
-def _with_path(files: DataFrame, root: str, payload: Column) -> DataFrame:
-    """Select each row's relative path beside ``payload``, leaving hidden files out."""
-    folder = Location(files.sparkSession, root)
-    if not folder.is_folder():
-        raise NotADirectoryError(f"{root} is not a folder")
-    root_path = re.sub(_SCHEME_AND_HOST, "", folder.path).rstrip("/") + "/"
-    absolute = decode_uri(F.regexp_replace("uri", _SCHEME_AND_HOST, ""))
-    located = evaluate_once(
-        files.withColumn("uri", F.col("_metadata.file_path")),
-        _relative=F.substr(absolute, F.lit(len(root_path) + 1)),
-    )
-    path = F.col("_relative")
-    return located.where(~is_hidden(path)).select(path.alias("path"), payload)
+def _read(
+    spark: SparkSession, source: str, file_format: str, payload: Column, only: Column | None = None
+) -> DataFrame:
+    """Each row's relative path beside ``payload``, leaving hidden files out.
+
+    Conditions on ``_metadata`` are applied to the listing, so files that fail them stay closed.
+    """
+    listed, root, pattern = _resolve(spark, source)
+    root_path = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/") + "/"
+    absolute = decode_uri(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
+    relative = F.substr(absolute, F.lit(len(root_path) + 1))
+    files = spark.read.load(listed, format=file_format, **_READER_OPTIONS)
+    if only is not None:
+        files = files.where(only)
+    if pattern:
+        wildcards = re.escape(pattern).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")
+        files = files.where(relative.rlike(rf"\A{wildcards}\z"))
+    located = evaluate_once(files.select(payload, relative.alias("found")), path=F.col("found"))
+    return located.where(~is_hidden(F.col("path"))).select("path", located.columns[0])
+
+
+def _resolve(spark: SparkSession, source: str) -> tuple[str, str, str]:
+    """What to list, the folder that paths are relative to, and the pattern for them, if any."""
+    location = Location(spark, source)
+    if location.is_folder():
+        return location.path, location.path, ""
+    root, _, name = location.path.rpartition("/")
+    if location.exists() or not re.search("[*?]", source):
+        return location.path, root, ""
+    while re.search("[*?]", root) and not Location(spark, root).is_folder():
+        root, _, parent = root.rpartition("/")
+        name = f"{parent}/{name}"
+    return root, root, name

@@ -180,8 +180,9 @@ def _text_tables(random: Random) -> dict[str, list[tuple]]:
     ]
     typed = [None, "", "  ", "it it", "is it is", "IT", "banan", "bnaana", "x" * 299, "zzzzzz", "😀"]
     typed += [" ".join(random.choices(common + rare, k=random.randint(1, 3))) for _ in range(40)]
+    misleading = [(path, "it is\r\nplain\n\n") for path in ("notes.gz", "a/b/log 12:30.txt")]
     return {
-        "text_files": [(path, content()) for path in paths],
+        "text_files": [(path, content()) for path in paths] + misleading,
         "file_changes": random.sample(changes * 2, k=80),
         "saved_searches": list(enumerate(typed)),
         "documents": [(1, text(30)), (2, None), (3, ""), (10, text(30))],

@@ -19,6 +19,7 @@ from tests.support import (
     final_plan,
     frame,
     part_lines,
+    recorded_plans,
     rows_of,
     run_sql,
     settings,
@@ -119,6 +120,19 @@ def test_a_paged_index_reads_back_like_a_whole_one(spark, tmp_path):
     assert_same(rendering.read_index(spark, str(tmp_path / "out")).drop("slot"), written)
 
 
+def test_common_words_are_written_page_by_page_but_as_one_line_each(spark, tmp_path):
+    rows = [(word, str(n), n + 1) for word in ["", "é", *"abcdefghij"] for n in range(60)]
+    written = frame(spark, postings.POSTING_SCHEMA, [*rows, ("rare", "1", 1)])
+    expected = rows_of(rendering.render_index(written))
+    with settings(spark, SLICE_SMALL_GROUPS), recorded_plans(spark) as plans:
+        lines = rendering.write_index(written, str(tmp_path / "out"))
+    assert sorted(part_lines(tmp_path / "out")) == sorted(line for *_, line in expected)
+    assert list((tmp_path / "out").glob("part-long-*"))
+    assert "collect_list(struct(page" not in "".join(plans)
+    assert rows_of(lines) == expected
+    assert "collect_list(struct(doc_id" not in final_plan(lines)
+
+
 def test_lines_without_the_format_are_quarantined_whole(spark, tmp_path):
     # Index lines that were corrupted on purpose.
     broken = ["", "text", '":{(1,2)}', '"a":{}', '"a":{1, 2}', '"a":{(1,2), (3,x)}', '"a":{(12)}']

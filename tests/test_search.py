@@ -1,7 +1,7 @@
 """Searches, suggestions and models over an index. All texts are made up."""
 
 import itertools
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -12,7 +12,7 @@ from tallyworks.index.saved import WordTable
 from tallyworks.index.topics import TopicModel
 from tallyworks.plans.index import jobs, sql
 from tallyworks.sources.datasets import read_dataset
-from tests.support import frame, rows_of, run_sql, shared_tables
+from tests.support import frame, rows_of, run_sql, shared_tables, write_tables
 
 SUBJECTS = "abcd"
 
@@ -106,6 +106,57 @@ def test_topics_are_counted_learnt_and_recognised_in_new_documents(spark, tmp_pa
     assert all(doc_id[0] == label[0] and share > 0.5 for doc_id, label, share in leading)
 
 
+@pytest.fixture(scope="module")
+def forty_subjects(tmp_path_factory) -> str:
+    """Files on 40 subjects. The last one's words are rarer than the 5,070 of the others."""
+    random, files = Random(2), []
+    for subject in range(40):
+        for number in range(10 if subject < 39 else 5):
+            words = [f"s{subject}w{word}" for word in random.sample(range(130), 110)]
+            words += [f"common{word}" for word in random.sample(range(60), 40)]
+            words.append(f"s{subject}wonce{number}")
+            files.append((f"s{subject}w{number}.txt", " ".join(words)))
+    searches = [(1, "s39wonce0 s3w1")]
+    folder = tmp_path_factory.mktemp("subjects")
+    return write_tables(folder, {"text_files": files, "saved_searches": searches})
+
+
+def subject_of(name: str) -> str:
+    return name.partition("w")[0]
+
+
+def test_forty_subjects_give_forty_topics(spark, forty_subjects):
+    documents = jobs.document_topics(spark, forty_subjects).groupBy("doc_id")
+    leading = rows_of(documents.agg(F.max_by("topic_words", "share"), F.count("*")))
+    assert {n_topics for *_, n_topics in leading} == {40}
+    assert all(subject_of(doc_id) == subject_of(label) for doc_id, label, _ in leading)
+
+
+def test_even_a_word_used_once_has_related_words_of_its_subject(spark, forty_subjects):
+    related = rows_of(jobs.search_related_words(spark, forty_subjects))
+    vocabulary = run_sql(forty_subjects, sql.VOCABULARY)["word"].to_pylist()
+    assert Counter(word for word, *_ in related) == dict.fromkeys(vocabulary, 5)
+    pairs = [(word, other) for word, _, other, _ in related if not word.startswith("common")]
+    assert all(subject_of(word) == subject_of(other) for word, other in pairs)
+
+
+def test_the_saved_searches_are_widened(spark):
+    added = rows_of(jobs.search_widened_terms(spark, shared_tables("sf0.001")))
+    assert added and all(0.9 <= similarity < 1.001 for *_, similarity in added)
+
+
+@pytest.mark.parametrize("source", ["awkward", "generated"])
+def test_similar_documents_have_true_cosines_close_to_the_best(spark, awkward_dir, source):
+    data_dir = awkward_dir if source == "awkward" else shared_tables("sf0.01")
+    cosines = defaultdict(dict)
+    for doc_id, other_id, cosine in rows_of(run_sql(data_dir, sql.DOCUMENT_COSINES)):
+        cosines[doc_id][other_id] = cosine
+    found = rows_of(jobs.similar_documents(spark, data_dir))
+    assert [row[3] for row in found] == pytest.approx([cosines[row[0]][row[2]] for row in found])
+    best = sum(sum(sorted(own.values())[-5:]) for own in cosines.values())
+    assert 0.95 * best <= sum(row[3] for row in found) <= best + 1e-6
+
+
 @pytest.mark.parametrize("n_documents", [1, 3])
 def test_a_collection_without_subjects_has_one_topic(spark, tmp_path, n_documents):
     same = frame(spark, postings.POSTING_SCHEMA, [("a", str(n), 1) for n in range(n_documents)])
