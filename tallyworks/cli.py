@@ -104,7 +104,7 @@ def _rating_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Index a folder tree of text files, into a new folder with one line per word."""
+    """Index a folder tree, a file or a path pattern, into a new folder with one line per word."""
     index_folder(
         spark,
         arguments.input,
@@ -169,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
     with_output = argparse.ArgumentParser(add_help=False)
     with_output.add_argument("--output", help="new folder to save the whole result in, as Parquet")
+    # These commands drop their table, so rows that were only shown would be lost.
+    needs_output = argparse.ArgumentParser(add_help=False)
+    needs_output.add_argument("--output", required=True, help="new folder for every stage's cells")
     with_quarantine = argparse.ArgumentParser(add_help=False)
     with_quarantine.add_argument("--quarantine", help=QUARANTINE_HELP)
 
@@ -187,8 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     add("load-records", _load_records, "log table", with_quarantine)
     add("merge-deliveries", _merge_deliveries, "log table")
     add("rating-report", _rating_report, "database users movies ratings", with_output)
-    add("cells-lifecycle", _cells_lifecycle, "database table calls", with_quarantine, with_output)
-    add("cells-evolution", _cells_evolution, "database table cells calls", with_output)
+    add("cells-lifecycle", _cells_lifecycle, "database table calls", with_quarantine, needs_output)
+    add("cells-evolution", _cells_evolution, "database table cells calls", needs_output)
     add("catch-up", _catch_up, "stream inbox state", with_output)
 
     index = add("index", _index, "input output")

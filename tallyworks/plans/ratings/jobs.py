@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.ratings import ages, audit, bias, feeds, graph, questions, reports, sketches
+from tallyworks.ratings.cohorts import cohort_retention
 from tallyworks.ratings.recommendations import TasteModel
 from tallyworks.ratings.similarity import similar_movies
 from tallyworks.ratings.tables import TEXT_FORMATS, RatingDatabase
 from tallyworks.ratings.votes import hold_out, latest_votes
 from tallyworks.session import run_together
-from tallyworks.sources.catalog import declare_parquet_table
+from tallyworks.sources.catalog import data_dictionary, declare_parquet_table, declare_text_table
 from tallyworks.sources.datasets import SCHEMAS, dataset_path, read_dataset, read_datasets
 from tallyworks.sources.json_files import publish_report
 from tallyworks.sources.text import write_lines
@@ -29,6 +30,16 @@ def rating_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def rating_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the feed's folders as documented external tables, and describe every column."""
+    database, described = scratch_database(spark, "feed"), []
+    for kind, folder in _text_folders(spark, data_dir).items():
+        name = f"{database}.t_{kind.removesuffix('s')}"
+        declare_text_table(spark, name, folder, TEXT_FORMATS[kind])
+        described.append(data_dictionary(spark, name))
+    return reduce(DataFrame.union, described)
+
+
 def rating_report_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the three standard questions straight from the feed's text files."""
     return questions.answer_questions(_text_database(spark, data_dir))
@@ -114,6 +125,11 @@ def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rating_history(read_dataset(spark, data_dir, "ratings"))
 
 
+def viewer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group users by their first month, and follow how many rate again in each later one."""
+    return cohort_retention(read_dataset(spark, data_dir, "ratings"))
+
+
 def viewer_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every user's ten best-rated movies, and what everyone thinks of them."""
     ratings, movies = read_datasets(spark, data_dir, "ratings", "movies")
@@ -204,9 +220,14 @@ def _stored_database(spark: SparkSession, data_dir: str) -> RatingDatabase:
 
 
 def _text_database(spark: SparkSession, data_dir: str) -> RatingDatabase:
-    """The feed, written out as the three folders that it came in and named in a new database."""
+    folders = _text_folders(spark, data_dir)
+    return RatingDatabase.over_text(spark, scratch_database(spark, "feed"), **folders)
+
+
+def _text_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The feed, written out as the three folders that it came in."""
     feed, root = read_dataset(spark, data_dir, "rating_feed"), scratch_folder(spark, "feed")
     folders = {name: f"{root}/{name}" for name in TEXT_FORMATS}
     writes = [partial(write_lines, feeds.lines_for(feed, name), folders[name]) for name in folders]
     run_together(spark, *writes)
-    return RatingDatabase.over_text(spark, scratch_database(spark, "feed"), **folders)
+    return folders

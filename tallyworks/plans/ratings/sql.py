@@ -1,5 +1,7 @@
 """The rating results as DuckDB SQL over views of the input tables, written for clarity."""
 
+from tallyworks.ratings.tables import TEXT_FORMATS
+
 _FEED = r"""
 split AS (SELECT *, [nullif(x, '\N') FOR x IN string_split(line, '::')] AS f FROM rating_feed),
 feed AS (
@@ -391,3 +393,35 @@ SELECT epoch_ms(week * 604800000) AS window_start,
        movie_id, rate_cnt, avg_rate
 FROM counted QUALIFY place <= 10
 """
+
+COHORT_RETENTION = """
+WITH active AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', epoch_ms(times * 1000::BIGINT)) AS DATE) AS m
+    FROM ratings WHERE user_id IS NOT NULL AND times IS NOT NULL),
+users AS (
+    SELECT min(m) AS cohort, max(m) AS latest, list(m) AS months FROM active GROUP BY user_id),
+followed AS (
+    SELECT *, unnest(range(1 + date_diff('month', cohort, (SELECT max(m) FROM active)))) AS since
+    FROM users)
+SELECT cohort, CAST(since AS INT) AS months_since, count(*) AS n_users,
+       count(*) FILTER (list_contains(months, CAST(cohort + to_months(since) AS DATE))) AS n_active,
+       count(*) FILTER (latest >= cohort + to_months(since)) AS n_remaining,
+       n_active / n_users AS retention
+FROM followed GROUP BY cohort, since
+"""
+
+
+def _described(kind: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT 't_{kind.removesuffix("s")}' AS table_name, {position} AS position,
+               '{field.name}' AS column_name, '{field.data_type}' AS data_type,
+               '{field.comment}' AS comment, count(*) AS n_rows,
+               count(*) - count({field.name}) AS n_nulls, count(DISTINCT {field.name}) AS n_distinct
+        FROM feed_{kind}
+        """
+        for position, field in enumerate(TEXT_FORMATS[kind].fields, start=1)
+    )
+
+
+DATA_DICTIONARY = f"WITH {_FEED} {' UNION ALL '.join(map(_described, TEXT_FORMATS))}"

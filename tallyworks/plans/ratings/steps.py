@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import broadcast_if_small, lookup_join
+from tallyworks.operators.joins import is_small, lookup_join
 from tallyworks.ratings import questions
 from tallyworks.ratings.feeds import lines_for
 from tallyworks.ratings.reports import movie_means
@@ -56,7 +56,9 @@ def ratings_by_men(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join ratings to male viewers, without a shuffle if those are few enough to broadcast."""
     ratings, viewers = read_datasets(spark, data_dir, "ratings", "viewers")
     men = viewers.where(F.col("sex") == "M").groupBy("user_id").agg(F.count("*").alias("copies"))
-    return lookup_join(ratings, broadcast_if_small(men, viewers.count()), "user_id")
+    if is_small(viewers.count()):
+        return ratings.join(F.broadcast(men), "user_id")
+    return lookup_join(ratings, men, "user_id")
 
 
 def ratings_by_women(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,11 @@
 """Inferring from the genres that a viewer rates whether they are 35 or older."""
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import hash_bucket
-from tallyworks.functions.vectors import entry_products, entry_sum, vector_literal
 from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.moments import product_sums
 from tallyworks.operators.ordered import Fold, with_preceding
 from tallyworks.ratings.catalogue import genres
 from tallyworks.ratings.votes import latest_votes
@@ -18,13 +14,8 @@ from tallyworks.workspace import materialize
 OLDER_FROM = 35
 PLAUSIBLE_AGES = (1, 100)
 
-# The commonest genres each get features of their own; any others share one more set.
-MAX_NAMED_GENRES = 50
-NEUTRAL_RATE = 3.5
 # Shares and mean rates are computed as if from this many more votes, to damp those of light users.
 SHARE_DAMPING, RATE_DAMPING = 20, 3
-# Each feature's variance is raised by this share, which steadies a fit to few users.
-RIDGE = 0.01
 
 
 def predict_older(
@@ -32,50 +23,52 @@ def predict_older(
 ) -> DataFrame:
     """``(user_id, is_35_plus, probability)`` for everyone who rated; the label may be unknown.
 
-    Users are divided into folds, and each fold is scored by a linear discriminant fitted to the
-    others, so nobody's own age has any bearing on their probability. One pass over the users
-    gathers the sums from which all those models are solved.
+    Users are divided into folds, and each fold is scored by a diagonal linear discriminant fitted
+    to the others, so nobody's own age has any bearing on their probability. Features and weights
+    are sparse tables, so there may be any number of genres.
     """
-    commonest = genres(movies).groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    named = [row.genre for row in commonest.take(MAX_NAMED_GENRES)]
     labels = (
         viewers.where(F.col("age").between(*PLAUSIBLE_AGES))
         .groupBy("user_id")
         .agg((F.max("age") >= OLDER_FROM).alias("is_35_plus"))
     )
-    users = materialize(genre_habits(ratings, movies, named).join(labels, "user_id", "left"))
-
-    # With a leading 1 in every vector, the sums of products include the count and the plain sums.
-    fold, vector = hash_bucket("user_id", n_folds), F.array_prepend("habits", 1.0)
-    n_dimensions = 1 + 2 * (len(named) + 1)
-    labelled = users.dropna().withColumns({"vector": vector, "weight": F.lit(1.0)})
-    part = 2 * fold + F.col("is_35_plus").cast("int")
-    by_fold = np.stack(np.split(product_sums(labelled, n_dimensions, part, 2 * n_folds), n_folds))
-    models = [_discriminant(*np.delete(by_fold, own, 0).sum(axis=0)) for own in range(n_folds)]
-
-    log_odds = entry_sum(entry_products(vector, F.get(vector_literal(np.array(models)), fold)))
-    return users.select("user_id", "is_35_plus", (1 / (1 + F.exp(-log_odds))).alias("probability"))
-
-
-def genre_habits(ratings: DataFrame, movies: DataFrame, named: Sequence[str]) -> DataFrame:
-    """``(user_id, habits)``: per genre, its share of the user's votes and how they rate it.
-
-    There are two entries for each ``named`` genre, and two for all others together.
-    """
-    slot = F.array_position(F.lit(list(named)).cast("array<string>"), F.col("genre"))
-    votes = lookup_join(latest_votes(ratings), genres(movies).withColumn("slot", slot), "movie_id")
     everyone = ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    habits = ", ".join(
-        f"sum(IF(slot = {number}, 1, 0)) / (count(slot) + {SHARE_DAMPING}), "
-        f"sum(IF(slot = {number}, double(rate) - {NEUTRAL_RATE}, 0)) "
-        f"/ (sum(IF(slot = {number}, 1, 0)) + {RATE_DAMPING})"
-        for number in range(len(named) + 1)
+    fold = hash_bucket("user_id", n_folds)
+    users = materialize(everyone.join(labels, "user_id", "left").withColumn("fold", fold), "users")
+    habits = materialize(genre_habits(ratings, movies).join(users, "user_id"), "habits")
+
+    sizes = np.zeros((n_folds, 2))
+    for own, is_older, count in users.dropna().groupBy("fold", "is_35_plus").count().collect():
+        sizes[np.arange(n_folds) != own, int(is_older)] += count
+    n_younger, n_older = (F.get(F.lit(counts), "fold") for counts in sizes.T.tolist())
+    model = _discriminants(habits, n_folds, n_younger, n_older)
+
+    baselines = model.groupBy("fold").agg(F.sum("offset").alias("baseline"))
+    evidence = lookup_join(habits, model, ["fold", "genre", "habit"]).groupBy("user_id")
+    evidence = evidence.agg(F.sum(F.col("value") * F.col("weight")).alias("evidence"))
+    prior = F.log((n_older + 1) / (n_younger + 1))
+    log_odds = prior + F.zeroifnull("baseline") + F.zeroifnull("evidence")
+    scored = lookup_join(users.join(evidence, "user_id", "left"), baselines, "fold", "left")
+    return scored.select("user_id", "is_35_plus", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+
+
+def genre_habits(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(user_id, genre, habit, value)``, where a missing row stands for zero.
+
+    Habit 0 is the genre's share of the user's votes, and habit 1 how far above their own mean they
+    rate it.
+    """
+    votes = lookup_join(latest_votes(ratings), genres(movies), "movie_id")
+    sums = votes.groupBy("user_id", "genre").agg(
+        F.count("*").alias("n"), F.sum("rate").alias("sum")
     )
-    return (
-        votes.unionByName(everyone, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.expr(f"array({habits})").alias("habits"))
+    overall = sums.groupBy("user_id").agg(
+        F.sum("n").alias("n_all"), (F.sum("sum") / F.sum("n")).alias("mean")
     )
+    share = F.col("n") / (F.col("n_all") + SHARE_DAMPING)
+    liking = (F.col("sum") - F.col("n") * F.col("mean")) / (F.col("n") + RATE_DAMPING)
+    values = F.posexplode(F.array(share, liking)).alias("habit", "value")
+    return lookup_join(sums, overall, "user_id").select("user_id", "genre", values)
 
 
 def ranking_quality(predicted: DataFrame) -> DataFrame:
@@ -93,17 +86,30 @@ def ranking_quality(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _discriminant(younger: np.ndarray, older: np.ndarray) -> np.ndarray:
-    """Intercept and weights of the log-odds of being older, from each class's sums of products.
+def _discriminants(
+    habits: DataFrame, n_folds: int, n_younger: Column, n_older: Column
+) -> DataFrame:
+    """Per fold and feature, its ``weight`` in the log-odds and its ``offset`` to them.
 
-    Without users of both classes there is nothing to learn, and the odds are even.
+    A fold whose training users are all of one class has no rows.
     """
-    n_younger, n_older = younger[0, 0], older[0, 0]
-    if n_younger == 0 or n_older == 0:
-        return np.zeros(len(older))
-    low, high = younger[0, 1:] / n_younger, older[0, 1:] / n_older
-    between = n_younger * np.outer(low, low) + n_older * np.outer(high, high)
-    covariance = ((younger + older)[1:, 1:] - between) / (n_younger + n_older)
-    steadied = covariance + np.diag(RIDGE * np.diag(covariance) + 1e-9)
-    weights = np.linalg.solve(steadied, high - low)
-    return np.append(np.log(n_older / n_younger) - weights @ (low + high) / 2, weights)
+    value, is_older = F.col("value"), F.col("is_35_plus")
+    parts = {
+        "younger": F.when(~is_older, value).otherwise(0.0),
+        "older": F.when(is_older, value).otherwise(0.0),
+        "squares": value * value,
+    }
+    sums = (
+        habits.dropna()
+        .groupBy(F.col("fold").alias("own_fold"), "genre", "habit")
+        .agg(*[F.sum(part).alias(name) for name, part in parts.items()])
+        .withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
+        .where((F.col("fold") != F.col("own_fold")) & (n_younger > 0) & (n_older > 0))
+        .groupBy("fold", "genre", "habit")
+        .agg(*[F.sum(name).alias(name) for name in parts])
+    )
+    low, high = F.col("younger") / n_younger, F.col("older") / n_older
+    mean = (F.col("younger") + F.col("older")) / (n_younger + n_older)
+    weight = (high - low) / (F.col("squares") / (n_younger + n_older) - mean * mean + 1e-9)
+    model = sums.withColumns({"weight": weight, "offset": -weight * (low + high) / 2})
+    return materialize(model.drop(*parts), "weights")

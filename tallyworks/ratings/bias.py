@@ -36,9 +36,12 @@ class BiasModel:
 
     @classmethod
     def train(
-        cls, votes: DataFrame, folder: str, shrinkage: float = 3, n_passes: int = 3
+        cls, votes: DataFrame, folder: str, shrinkage: float = 2, n_passes: int = 3
     ) -> "BiasModel":
-        """Fit the model and save it in a new folder."""
+        """Fit the model and save it in a new folder.
+
+        The defaults did best on a validation split of training votes, without any held-out ones.
+        """
         spark = votes.sparkSession
         with vote_graph(votes) as graph:
             movies = _fit_movie_offsets(graph, shrinkage, n_passes)

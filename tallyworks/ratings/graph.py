@@ -3,11 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.iteration import Links, prepared_links, repeat
+from tallyworks.operators.joins import lookup_join
 from tallyworks.ratings.reports import movie_means
 from tallyworks.ratings.votes import PAIR, is_like
 from tallyworks.workspace import materialize
@@ -61,19 +63,17 @@ def dense_core(votes: DataFrame, min_votes: int = 5) -> DataFrame:
     """The users and movies of the largest set of votes in which each has at least ``min_votes``.
 
     Returns ``(kind, member_id, rate_cnt, avg_rate)`` within that core. Users and then movies with
-    too few votes are peeled off until nothing changes.
+    too few votes are peeled off until nothing changes, and each step reads only the survivors.
     """
-    with vote_graph(votes) as graph:
-        links, movies = graph.votes, graph.movies
-        n_movies, n_before = links.n_items, None
-        while n_movies != n_before:
-            remaining = links.with_items(movies.select("movie_id"))
-            counted = links.with_owner_sums(remaining, user_votes=F.lit(1))
-            by_core_users = counted.where(F.col("user_votes") >= min_votes)
-            movies = materialize(_members(by_core_users, "movie", min_votes), "core-movies")
-            n_before, n_movies = n_movies, movies.count()
-        users = materialize(_members(remaining, "user", min_votes), "core-users")
-    return users.union(movies).withColumnRenamed("user_id", "member_id")
+    votes, n_before = votes.select(*PAIR, "rate"), None
+    for kind in cycle(["user", "movie"]):
+        kept = lookup_join(votes, _members(votes, kind, min_votes), f"{kind}_id", "left_semi")
+        votes = materialize(kept, "core-votes")
+        if (n_votes := votes.count()) == n_before:
+            break
+        n_before = n_votes
+    members = _members(votes, "user", min_votes).union(_members(votes, "movie", min_votes))
+    return members.withColumnRenamed("user_id", "member_id")
 
 
 def _members(votes: DataFrame, kind: str, min_votes: int) -> DataFrame:

@@ -45,7 +45,7 @@ def top_rated(
 ) -> DataFrame:
     """The ``k`` listed movies that viewers of one sex rate highest and often, best first."""
     return (
-        lookup_join(movies, often_rated_by(ratings, viewers, sex, more_than), "movie_id")
+        movies.join(often_rated_by(ratings, viewers, sex, more_than), "movie_id")
         .orderBy(F.desc_nulls_last("avg_rate"), "movie_id", F.asc_nulls_last("movie_name"))
         .limit(k)
         .select(F.lit(sex).alias("sex"), "movie_name", "avg_rate", "rate_cnt")

@@ -13,9 +13,11 @@ from tallyworks.ratings.votes import PAIR, is_like
 from tallyworks.session import run_together
 from tallyworks.workspace import materialize
 
-TASTE_DIMENSIONS = 16
+# These three did best on a validation split of training votes, without any held-out ones.
+TASTE_DIMENSIONS = 8
+USER_DAMPING = 80
 # A trace of plain popularity decides where tastes are silent, as for users who liked nothing.
-POPULARITY_WEIGHT = 0.01
+POPULARITY_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class TasteModel:
         """Learn from votes, which are read several times, and save the model in a new folder."""
         spark = votes.sparkSession
         likes = votes.where(is_like()).select(*PAIR, F.lit(1.0)).toDF("owner", "item", "weight")
-        tastes = embed_items(likes, TASTE_DIMENSIONS)
+        tastes = embed_items(likes, TASTE_DIMENSIONS, USER_DAMPING)
         liked_movies = tastes.items.withColumnRenamed("item", "movie_id")
         n_dimensions = len(tastes.strengths)
 

@@ -11,11 +11,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import hash_bucket
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.joins import broadcast_if_small, lookup_join
 from tallyworks.operators.placement import deal_groups
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.ratings.votes import PAIR
@@ -69,10 +69,10 @@ def similar_movies(
 def _pair_sums(votes: DataFrame, n_blocks: int, n_shards: int, min_common: int) -> DataFrame:
     """Common raters and summed rate products of each qualifying pair, in both directions."""
     # A vote goes only to those tiles whose other block also holds a vote of its user.
-    user_blocks = F.collect_set("block").over(Window.partitionBy("user_id"))
+    votes = votes.withColumn("block", hash_bucket("movie_id", n_blocks))
+    user_blocks = votes.groupBy("user_id").agg(F.collect_set("block").alias("user_blocks"))
     tiles = (
-        votes.withColumn("block", hash_bucket("movie_id", n_blocks))
-        .withColumn("user_blocks", user_blocks)
+        lookup_join(votes, user_blocks, "user_id")
         .select(*PAIR, "rate", "block", F.explode("user_blocks").alias("other_block"))
         .select(
             *PAIR,
@@ -99,7 +99,7 @@ def _pair_sums(votes: DataFrame, n_blocks: int, n_shards: int, min_common: int)
 
 
 def _tile_multiplier(min_common: int) -> Callable[[pa.Table], pa.Table]:
-    """The task-side function. It is a closure so that executors need not import this package."""
+    """The function by which a task adds up the products of one tile."""
     votes_per_step = 4_096
 
     def multiply(votes: pa.Table) -> pa.Table:

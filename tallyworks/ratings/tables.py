@@ -4,30 +4,34 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources.catalog import declare_text_table, ensure_database, quote_table
+from tallyworks.sources.catalog import current_table, declare_text_table, ensure_database
 from tallyworks.sources.text import DelimitedFormat, Field
 
-# The fields of the '::'-separated files, in order.
+# The fields of the '::'-separated files, in order, with their catalog comments in Chinese.
 USERS_FORMAT = DelimitedFormat(
     [
-        Field("user_id", "bigint"),
-        Field("sex", max_length=1),
-        Field("age", "tinyint"),
-        Field("occupation", "tinyint"),
-        Field("zipcode", max_length=5),
+        Field("user_id", "bigint", comment="用户 id"),
+        Field("sex", max_length=1, comment="性别"),
+        Field("age", "tinyint", comment="年龄"),
+        Field("occupation", "tinyint", comment="职业"),
+        Field("zipcode", max_length=5, comment="邮编"),
     ],
     separator="::",
 )
 MOVIES_FORMAT = DelimitedFormat(
-    [Field("movie_id", "int"), Field("movie_name", max_length=1024), Field("movie_type")],
+    [
+        Field("movie_id", "int", comment="电影 ID"),
+        Field("movie_name", max_length=1024, comment="电影名"),
+        Field("movie_type", comment="电影类型"),
+    ],
     separator="::",
 )
 RATINGS_FORMAT = DelimitedFormat(
     [
-        Field("user_id", "bigint"),
-        Field("movie_id", "int"),
-        Field("rate", "tinyint"),
-        Field("times", "int"),
+        Field("user_id", "bigint", comment="用户 ID"),
+        Field("movie_id", "int", comment="电影 ID"),
+        Field("rate", "tinyint", comment="评分"),
+        Field("times", "int", comment="评分时间"),
     ],
     separator="::",
 )
@@ -53,7 +57,7 @@ class RatingDatabase:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables as it is now."""
-        return self.spark.table(quote_table(f"{self.name}.{name}"))
+        return current_table(self.spark, f"{self.name}.{name}")
 
     @property
     def users(self) -> DataFrame:

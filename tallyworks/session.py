@@ -19,9 +19,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+RELATION_CACHE_SETTING = "spark.sql.filesourceTableRelationCacheSize"
+
 # Settings that cannot be changed once the session runs.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lets plain SQL see the files added to an external table without a REFRESH TABLE.
+    RELATION_CACHE_SETTING: "0",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,9 +1,14 @@
 """Names in Spark's catalog for files that stay where they are."""
 
-from pyspark.sql import SparkSession
+import re
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyworks.session import RELATION_CACHE_SETTING
 from tallyworks.sources.storage import Location
-from tallyworks.sources.text import DelimitedFormat, quote_name
+from tallyworks.sources.text import DelimitedFormat, quote_name, quote_text
+from tallyworks.workspace import shared_root
 
 
 def declare_text_table(
@@ -11,19 +16,56 @@ def declare_text_table(
 ) -> None:
     """Name a folder of delimited text, with the schema applied on every read.
 
-    The name is a view straight over the folder. A table would do as well, except that Spark
-    remembers a table's file list, and this must see files that are added later.
+    The folder becomes the external table ``<name>_lines``. ``name`` is a view of it with the
+    typed and commented columns, as none of Spark's own formats parses lines in this way.
     """
-    files = f"text.{quote_name(Location(spark, folder).path)}"
+    lines, location = _lines_table(name), quote_text(Location(spark, folder).path)
+    if spark.catalog.tableExists(lines):
+        spark.sql(f"ALTER TABLE {lines} SET LOCATION {location}")
+    else:
+        spark.sql(f"CREATE TABLE {lines} (value string) USING text LOCATION {location}")
+    columns = [
+        quote_name(field.name) + (f" COMMENT {quote_text(field.comment)}" if field.comment else "")
+        for field in text_format.fields
+    ]
     spark.sql(
-        f"CREATE OR REPLACE VIEW {quote_table(name)} AS SELECT {text_format.fields_sql()} "
-        f"FROM (SELECT {text_format.split_sql('value')} FROM {files})"
+        f"CREATE OR REPLACE VIEW {quote_table(name)} ({', '.join(columns)}) AS "
+        f"SELECT {text_format.fields_sql()} "
+        f"FROM (SELECT {text_format.split_sql('value')} FROM {lines})"
     )
 
 
 def drop_text_table(spark: SparkSession, name: str) -> None:
-    """Forget a name given by :func:`declare_text_table`. The files stay."""
+    """Forget the names given by :func:`declare_text_table`. The files stay."""
     spark.sql(f"DROP VIEW {quote_table(name)}")
+    spark.sql(f"DROP TABLE {_lines_table(name)}")
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table with the files that it has now, even in a session that remembers file lists."""
+    if spark.conf.get(RELATION_CACHE_SETTING) != "0":
+        has_lines = spark.catalog.tableExists(_lines_table(name))
+        spark.catalog.refreshTable(_lines_table(name) if has_lines else quote_table(name))
+    return spark.table(quote_table(name))
+
+
+def data_dictionary(spark: SparkSession, name: str) -> DataFrame:
+    """A row per column: its type and comment in the catalog, and its rows, nulls and values."""
+    columns = [
+        F.struct(
+            F.lit(name.rpartition(".")[2]).alias("table_name"),
+            F.lit(position).alias("position"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.dataType).alias("data_type"),
+            F.lit(column.description).cast("string").alias("comment"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(quote_name(column.name))).alias("n_nulls"),
+            F.count_distinct(quote_name(column.name)).alias("n_distinct"),
+        )
+        for position, column in enumerate(spark.catalog.listColumns(quote_table(name)), start=1)
+    ]
+    counted = current_table(spark, name).agg(F.array(*columns).alias("columns"))
+    return counted.select(F.inline("columns"))
 
 
 def declare_parquet_table(spark: SparkSession, name: str, path: str, schema: str) -> None:
@@ -35,10 +77,21 @@ def declare_parquet_table(spark: SparkSession, name: str, path: str, schema: str
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
-    """Create a database in the session's warehouse, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_table(name)}")
+    """Create a database, unless it exists: in the warehouse, if all executors can reach that.
+
+    A cluster whose warehouse is still a folder of one machine gets it in the shared folder.
+    """
+    statement = f"CREATE DATABASE IF NOT EXISTS {quote_table(name)}"
+    is_cluster = not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if is_cluster and spark.conf.get("spark.sql.warehouse.dir").startswith("file:"):
+        statement += f" LOCATION {quote_text(f'{shared_root(spark)}/{name}.db')}"
+    spark.sql(statement)
 
 
 def quote_table(name: str) -> str:
     """A dotted name such as ``database.table`` as SQL."""
     return ".".join(quote_name(part) for part in name.split("."))
+
+
+def _lines_table(name: str) -> str:
+    return quote_table(f"{name}_lines")

@@ -19,6 +19,7 @@ class Field:
     name: str
     data_type: str = "string"
     max_length: int | None = None
+    comment: str | None = None
 
     def __post_init__(self) -> None:
         if self.data_type not in _FIELD_TYPES:

@@ -18,7 +18,13 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["traffic-totals", "in"], ["traffic-totals", "in", "out", "more"], ["run", "x", "."]],
+    [
+        [],
+        ["traffic-totals", "in"],
+        ["traffic-totals", "in", "out", "more"],
+        ["run", "x", "."],
+        ["cells-lifecycle", "school", "student", "calls"],
+    ],
 )
 def test_wrong_arguments_exit_with_2(arguments):
     with pytest.raises(SystemExit) as stop:
@@ -82,7 +88,8 @@ def test_cell_sequences_leave_no_table_behind(spark, awkward_dir, tmp_path):
     lifecycle = ["cells-lifecycle", "school", "student", calls, "--output", str(tmp_path / "out")]
     assert main(lifecycle) == 1
     assert main([*lifecycle, "--quarantine", str(tmp_path / "aside")]) == 0
-    assert main(["cells-evolution", "school", "student", cells, calls]) == 0
+    evolution = ["cells-evolution", "school", "student", cells, calls]
+    assert main([*evolution, "--output", str(tmp_path / "stages")]) == 0
     stages = spark.read.parquet(str(tmp_path / "out"))
     assert_same(stages, run_sql(awkward_dir, cell_sql.LIFECYCLE_STAGES))
     assert not spark.catalog.listTables("school")

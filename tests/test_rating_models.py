@@ -13,7 +13,7 @@ from tallyworks.ratings.bias import BiasModel
 from tallyworks.ratings.recommendations import TasteModel
 from tallyworks.ratings.votes import hold_out, latest_votes
 from tallyworks.sources.datasets import read_dataset, read_datasets
-from tests.support import assert_same, frame, rows_of, run_sql, shared_tables
+from tests.support import assert_same, frame, rows_of, run_sql, shared_tables, write_tables
 
 HELD_OUT = f"SELECT user_id, movie_id, rate FROM ({sql.LATEST_VOTES}) WHERE times % 5 = 0"
 TRAINING = f"SELECT user_id, movie_id, rate FROM ({sql.LATEST_VOTES}) EXCEPT {HELD_OUT}"
@@ -84,6 +84,29 @@ def test_a_tiny_catalogue_without_likes_offers_what_is_left(spark, tmp_path):
     assert rows_of(TasteModel.train(votes, str(tmp_path)).recommend(votes)) == [(2, 1, 20, 0.0)]
 
 
+@pytest.mark.parametrize("job", [jobs.rating_prediction, jobs.movie_recommendations])
+def test_held_out_rates_have_no_influence(spark, tmp_path, job):
+    data_dir = shared_tables("sf0.001")
+    votes = rows_of(run_sql(data_dir, sql.LATEST_VOTES))
+    scrambled = [
+        (user, movie, rate % 5 + 1 if times is not None and times % 5 == 0 else rate, times)
+        for user, movie, rate, times in votes
+    ]
+    again = job(spark, write_tables(tmp_path, {"ratings": scrambled}))
+    assert_same(again.drop("rate"), job(spark, data_dir).drop("rate"))
+
+
+def test_age_is_learnt_from_the_rarest_of_sixty_genres(spark):
+    movies = [(movie, None, f"genre {movie // 2}") for movie in range(119)]
+    viewers = [(user, None, 25 + 20 * (user % 2), None, None) for user in range(300)]
+    random = np.random.default_rng(0)
+    ratings = [(user, int(movie), 3, 1) for user in range(300) for movie in random.choice(100, 8)]
+    ratings += [(user, 116 + 2 * (user % 2), 3, 1) for user in range(300)]
+    tables = {"ratings": ratings, "viewers": viewers, "movies": movies}
+    predicted = ages.predict_older(*[frame(spark, name, rows) for name, rows in tables.items()])
+    assert all(row.is_35_plus == (row.probability > 0.5) for row in predicted.collect())
+
+
 def test_older_viewers_are_ranked_above_younger_ones(spark):
     predicted = jobs.viewer_age_prediction(spark, shared_tables("sf0.01"))
     older = np.array(rows_of(predicted.where("is_35_plus").select("probability")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.errors import RefusedRowError, TallyworksError
 from tallyworks.ratings.tables import MOVIES_FORMAT, USERS_FORMAT
 from tallyworks.sources import tree
-from tallyworks.sources.catalog import declare_text_table, drop_text_table
+from tallyworks.sources.catalog import declare_text_table, drop_text_table, ensure_database
 from tallyworks.sources.quarantine import refuse
 from tallyworks.sources.snapshots import KeyedTable, PartitionedTable, SnapshotTable
 from tallyworks.sources.text import read_delimited, write_lines
@@ -48,8 +48,9 @@ def test_a_text_table_sees_later_files_and_leaves_them_when_dropped(spark, datab
     write_files(Path(folder), {"b.dat": "10::Alpha:::Drama\n"})
     assert rows_of(spark.table(f"{database}.movies"))[0] == (10, "Alpha", ":Drama")
 
+    assert spark.catalog.getTable(f"{database}.movies_lines").tableType == "EXTERNAL"
     drop_text_table(spark, f"{database}.movies")
-    assert not spark.catalog.tableExists(f"{database}.movies")
+    assert not spark.catalog.listTables(database)
     assert len(list(Path(folder).iterdir())) == 2
 
 
@@ -88,11 +89,27 @@ def test_an_empty_tree_has_no_rows_and_a_missing_one_fails(spark, tmp_path, read
         read(spark, str(tmp_path / "missing"))
 
 
-@pytest.mark.parametrize("name", ["1.txt", "*"])
-def test_neither_a_file_nor_a_pattern_is_a_tree(spark, tmp_path, name):
-    write_files(tmp_path, {"1.txt": "a"})
-    with pytest.raises(NotADirectoryError):
-        tree.read_file_lines(spark, str(tmp_path / name))
+@pytest.mark.parametrize(
+    ("source", "paths"),
+    [
+        ("k=v/[1] {a,b}.md", ["[1] {a,b}.md"]),
+        ("*", ["1.txt"]),
+        ("*/e?/*.txt", ["deep/er/x y+z%20.txt"]),
+        ("k=v/[1]*", ["[1] {a,b}.md"]),
+    ],
+)
+def test_a_source_may_be_one_file_or_a_pattern(spark, tmp_path, source, paths):
+    files = tree.read_whole_files(spark, f"{write_files(tmp_path, FILES)}/{source}")
+    assert [row.path for row in files.collect()] == paths
+    scan = files._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == len(paths)
+
+
+@pytest.mark.parametrize("name", ["a.txt", "a.gz", "12:30"])
+def test_no_name_changes_how_a_file_is_read(spark, tmp_path, name):
+    root = write_files(tmp_path, {name: "\ufeff\ufeffa\r\n\nb", f"only-{name}": "\ufeff"})
+    lines = tree.read_file_lines(spark, root).collect()
+    assert lines == [(name, "\ufeffa"), (name, ""), (name, "b")]
 
 
 def test_strict_mode_names_a_refused_row(spark):
@@ -167,7 +184,7 @@ def test_a_second_writer_cannot_silently_undo_the_first(spark, tmp_path, monkeyp
 
 
 def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_writes=3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_writes=3, n_buckets=1)
     expected = []
     for batch in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("a", 5), ("c", 6)], [], [("b", 7)]):
         table.upsert(frame(spark, PAIRS, batch))
@@ -177,6 +194,32 @@ def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, tmp_path):
         assert len(table.data_folders()) <= 3
 
 
+def test_a_batch_of_one_key_reads_and_compacts_one_bucket(spark, tmp_path):
+    rows = [(f"k{number}", 0) for number in range(40)]
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"], n_buckets=4).replace(frame(spark, PAIRS, rows))
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_writes=2)
+    (own,) = table.read_buckets_of(frame(spark, PAIRS, rows[:1])).inputFiles()
+    files = tmp_path.rglob("*.parquet")
+    others = {path: path.read_bytes() for path in files if str(path) not in own}
+    assert len(others) == 3
+    for path in others:
+        path.write_text("spoilt on purpose")
+    for amount in (1, 2):
+        table.upsert_greatest(frame(spark, PAIRS, [("k0", amount)]), ["amount"])
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert rows_of(table.read()) == sorted([("k0", 2), *rows[1:]])
+    assert len(table.data_folders()) == 5 and own not in table.read().inputFiles()
+
+
+def test_a_cluster_keeps_databases_out_of_a_local_warehouse():
+    statements = []
+    conf = {"spark.sql.warehouse.dir": "file:/warehouse", CHECKPOINT_SETTING: "hdfs:///shared"}
+    context = SimpleNamespace(master="yarn")
+    ensure_database(SimpleNamespace(sparkContext=context, conf=conf, sql=statements.append), "db")
+    assert statements == ["CREATE DATABASE IF NOT EXISTS `db` LOCATION 'hdfs:///shared/db.db'"]
+
+
 def test_only_greater_rows_are_upserted_and_they_name_what_they_beat(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), f"{PAIRS}, replaced struct<amount: int>", ["key"])
     table.upsert_greatest(frame(spark, PAIRS, [("a", 1), ("a", 3), ("b", 5), ("c", 1)]), ["amount"])
