@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cells.table import CellTable
+from tallyworks.operators.ordered import number_rows
 from tallyworks.sources.datasets import read_dataset
 from tallyworks.sources.json_files import publish_report
 from tallyworks.sources.text import write_lines
@@ -14,10 +15,16 @@ from tallyworks.streaming.traffic import (
     PhoneTotalsStream,
     StationHoursStream,
 )
-from tallyworks.traffic import devices, forecast, reports, sketches, timelines
+from tallyworks.traffic import devices, forecast, handovers, reports, sketches, timelines
 from tallyworks.traffic.log import timed_records, valid_records, validate_log
 from tallyworks.traffic.segments import SegmentModel, usage_profiles
-from tallyworks.traffic.tables import USAGE_FAMILY, DailyTotalsTable, RecordTable, publish_usage
+from tallyworks.traffic.tables import (
+    DELIVERY,
+    USAGE_FAMILY,
+    DailyTotalsTable,
+    RecordTable,
+    publish_usage,
+)
 from tallyworks.traffic.totals import read_totals, total_log_folder
 from tallyworks.workspace import materialize, save_and_read, scratch_database, scratch_folder
 
@@ -49,10 +56,11 @@ def traffic_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deliveries into daily totals per phone: the older half, and then all that are left."""
     log = _log(spark, data_dir)
-    delivered = F.unix_micros("delivered_at")
-    halfway = log.agg(F.percentile_approx(delivered, 0.5)).first()[0]
+    deliveries = materialize(log.select(*DELIVERY).distinct(), "deliveries")
+    numbered = number_rows(deliveries, [], ["delivered_at", "log_file"], "place")
+    older = materialize(numbered.where(2 * F.col("place") <= deliveries.count()), "deliveries")
     totals = DailyTotalsTable(spark, scratch_folder(spark, "daily-totals"))
-    totals.merge(log.where(F.col("delivered_at") <= F.timestamp_micros(F.lit(halfway))))
+    totals.merge(log.join(older, DELIVERY, "left_semi"))
     totals.merge(log)
     return totals.read()
 
@@ -87,6 +95,11 @@ def traffic_station_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.station_peaks(timed_records(_log(spark, data_dir)))
 
 
+def traffic_station_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's movements of phones from station to station."""
+    return handovers.station_handovers(timed_records(_log(spark, data_dir)))
+
+
 def traffic_usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a phone used far more than in the week before."""
     return reports.usage_spikes(timed_records(_log(spark, data_dir)))

@@ -188,3 +188,16 @@ SELECT station, date_trunc('hour', event_time) AS hour_start, count(*) AS n_line
        CAST(max(bytes) AS BIGINT) AS max_bytes
 FROM timed GROUP BY ALL
 """
+
+STATION_HANDOVERS = f"""
+WITH {_RECORDS},
+steps AS (
+    SELECT *, lag(station) OVER own AS from_station, millis - lag(millis) OVER own AS gap
+    FROM (SELECT DISTINCT phone, millis, station, day
+          FROM timed WHERE phone <> '' AND station <> '')
+    WINDOW own AS (PARTITION BY phone ORDER BY millis, station))
+SELECT day, from_station, station AS to_station, count(*) AS n_handovers,
+       count(DISTINCT phone) AS n_phones,
+       count(*) / sum(count(*)) OVER (PARTITION BY day, from_station) AS share
+FROM steps WHERE station <> from_station AND gap <= 1800000 GROUP BY day, from_station, station
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import exact_sum
+from tallyworks.functions.numbers import final_sum, merged_sum, partial_sum
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import lookup_join
 from tallyworks.workspace import materialize
@@ -18,13 +18,13 @@ def device_groups(records: DataFrame) -> DataFrame:
     usage = materialize(
         records.where(F.col("phone") != "")
         .groupBy("phone", "device")
-        .agg(exact_sum("up", "down").alias("bytes")),
+        .agg(partial_sum("up"), partial_sum("down")),
         "device-usage",
     )
     labels = connected_components(_links(usage)).withColumnRenamed("node", "phone")
     phones = materialize(
         usage.groupBy("phone")
-        .agg(exact_sum("bytes").alias("bytes"))
+        .agg(merged_sum("up"), merged_sum("down"))
         .join(labels, "phone", "left")
         .withColumn("component", F.coalesce("component", "phone")),
         "phone-groups",
@@ -32,7 +32,7 @@ def device_groups(records: DataFrame) -> DataFrame:
     groups = phones.groupBy("component").agg(
         F.min("phone").alias("group_phone"),
         F.count("*").alias("group_size"),
-        exact_sum("bytes").alias("group_total"),
+        final_sum("up", "down").alias("group_total"),
     )
     members = lookup_join(phones.select("phone", "component"), groups, "component")
     return members.select("phone", "group_phone", "group_size", "group_total")

@@ -10,6 +10,7 @@ from tallyworks.workspace import materialize
 
 HOURS_PER_DAY = 24
 # A station with this many lines trusts its own daily rhythm as much as the network's.
+# The number did best in forecasting the last training day from the days before it.
 RHYTHM_PRIOR_LINES = 500
 
 

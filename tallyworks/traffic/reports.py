@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import exact_sum, ratio, to_bigint, widen
+from tallyworks.functions.numbers import exact_sum, final_sum, partial_sum, ratio, to_bigint, widen
 from tallyworks.functions.text import ascii_lower
 from tallyworks.functions.times import DAY, HOUR, MINUTE, day_start, period_of_day
-from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.traffic.log import is_valid, parse_lines, valid_records
-from tallyworks.traffic.totals import byte_sums, daily_totals
+from tallyworks.traffic.totals import daily_totals
 
 # A collector delivers once a day; an hour more is allowed for the transfer.
 LATE_AFTER = 25 * HOUR
@@ -63,7 +62,7 @@ def heaviest_phones(records: DataFrame, k: int = 10) -> DataFrame:
     days = daily.groupBy("day").agg(F.sum(widen(F.col("total"))).alias("day_total"))
     heaviest = top_k_per_group(daily, ["day"], [F.desc("total"), "phone"], k)
     share = ratio(F.col("total"), F.col("day_total")).alias("share")
-    return lookup_join(heaviest, days, "day").select("day", "place", "phone", "total", share)
+    return heaviest.join(days, "day").select("day", "place", "phone", "total", share)
 
 
 def usage_spikes(
@@ -91,7 +90,7 @@ def site_rollup(records: DataFrame) -> DataFrame:
     """Lines, distinct phones and bytes per host, per site category and overall."""
     # The rollup triples its input, so each phone's lines on a host become one row first.
     visitors = records.groupBy("category", ascii_lower(F.col("host")).alias("host"), "phone").agg(
-        F.count("*").alias("n_lines"), *byte_sums()
+        F.count("*").alias("n_lines"), partial_sum("up"), partial_sum("down")
     )
     level = (
         F.when(F.grouping("category") == 1, "all")
@@ -102,7 +101,9 @@ def site_rollup(records: DataFrame) -> DataFrame:
         level.alias("level"),
         F.sum("n_lines").alias("n_lines"),
         F.count_distinct("phone").alias("n_phones"),
-        *byte_sums(),
+        final_sum("up").alias("up"),
+        final_sum("down").alias("down"),
+        final_sum("up", "down").alias("total"),
     )
     return report.select("level", "category", "host", "n_lines", "n_phones", "up", "down", "total")
 

@@ -11,8 +11,9 @@ from tallyworks.cells.writes import cells_from_rows
 from tallyworks.functions.times import day_start
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.pruning import empty_rows
+from tallyworks.sources.quarantine import refuse
 from tallyworks.sources.snapshots import PartitionedTable
-from tallyworks.traffic.log import timed_records, valid_records, validate_log
+from tallyworks.traffic.log import is_valid, parse_lines, timed_records
 from tallyworks.traffic.totals import byte_sums, daily_totals
 from tallyworks.workspace import materialize, save_and_read
 
@@ -47,8 +48,11 @@ class RecordTable:
 
         Malformed lines go to ``quarantine``, or without it fail the load before it writes.
         """
-        validate_log(lines, quarantine)
-        records = valid_records(lines).withColumn("event_time", F.timestamp_millis("millis"))
+        # The log is parsed once; only a malformed line needs its text and field count after that.
+        if_malformed = {name: F.when(~is_valid(), F.col(name)) for name in ("line", "n_fields")}
+        parsed = materialize(parse_lines(lines).withColumns(if_malformed), "parsed")
+        refuse(parsed.where(~is_valid()).select(*lines.columns, "reason", "n_fields"), quarantine)
+        records = parsed.where(is_valid()).withColumn("event_time", F.timestamp_millis("millis"))
         if self.table.exists():
             # A line that comes again has the same day, so other days need not be read.
             loaded = self.table.read_partitions_of(records).select("line_id")

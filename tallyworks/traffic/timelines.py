@@ -8,9 +8,9 @@ that no amount of traffic can increase.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import exact_sum, to_bigint, widen
+from tallyworks.functions.numbers import final_sum, partial_sum, to_bigint, wide_sum
 from tallyworks.functions.times import HOUR, MINUTE, period_start, utc_month
-from tallyworks.traffic.totals import byte_sums, line_bytes
+from tallyworks.workspace import materialize
 
 MAX_PAUSE = 30 * MINUTE
 MONTHLY_ALLOWANCE = 20_000_000
@@ -19,26 +19,31 @@ MONTHLY_ALLOWANCE = 20_000_000
 def sessions(records: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """Cut each phone's timed records into sessions at pauses over ``max_pause`` milliseconds."""
     # No pause fits inside a period as long as itself, so sessions start only between periods.
-    records = records.withColumn("period", period_start(F.col("millis"), max_pause))
+    period = period_start(F.col("millis"), max_pause).alias("period")
+    visits = records.groupBy("phone", period, "station").agg(
+        F.min("millis").alias("first"),
+        F.max("millis").alias("last"),
+        F.count("*").alias("n_lines"),
+        partial_sum("up"),
+        partial_sum("down"),
+    )
+    visits = materialize(visits, "visits")
     in_time = Window.partitionBy("phone").orderBy("period")
     pause = F.col("first") - F.lag("last").over(in_time)
     periods = (
-        records.groupBy("phone", "period")
-        .agg(F.min("millis").alias("first"), F.max("millis").alias("last"))
+        visits.groupBy("phone", "period")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("opening", F.when(pause.isNull() | (pause > max_pause), F.col("first")))
-        .select("phone", "period", "last", F.max("opening").over(in_time).alias("start"))
+        .select("phone", "period", F.max("opening").over(in_time).alias("start"))
     )
-    up, down, _ = byte_sums()
-    n_lines = F.count("*").alias("n_lines")
-    visits = records.groupBy("phone", "period", "station").agg(n_lines, up, down)
     return (
         visits.join(periods, ["phone", "period"])
         .groupBy("phone", F.timestamp_millis("start").alias("started_at"))
         .agg(
             F.timestamp_millis(F.max("last")).alias("ended_at"),
             F.sum("n_lines").alias("n_lines"),
-            up,
-            down,
+            final_sum("up").alias("up"),
+            final_sum("down").alias("down"),
             F.count_distinct(F.nullif("station", F.lit(""))).alias("n_stations"),
         )
     )
@@ -50,14 +55,14 @@ def quota_crossings(records: DataFrame, allowance: int = MONTHLY_ALLOWANCE) -> D
     Lines of one millisecond count together. Negative corrections count, but never undo a crossing.
     """
     hour = period_start(F.col("millis"), HOUR)
-    usage = records.select("phone", "millis", hour.alias("hour"), line_bytes().alias("bytes"))
+    usage = materialize(records.select("phone", "millis", "up", "down")).withColumn("hour", hour)
     # Grouping by the column ``hour`` again would keep Spark from splitting a busy one in the join.
     so_far = Window.partitionBy("phone", hour).orderBy("millis")
     instants = (
         usage.join(_deciding_hours(usage, allowance), ["phone", "hour"])
         .groupBy("phone", "month", "total", "before", "millis")
-        .agg(exact_sum("bytes").alias("bytes"))
-        .withColumn("running", F.col("before") + F.sum(widen(F.col("bytes"))).over(so_far))
+        .agg(wide_sum("up", "down").alias("bytes"))
+        .withColumn("running", F.col("before") + F.sum("bytes").over(so_far))
     )
     reached_at = F.when(F.col("running") >= allowance, F.col("millis"))
     return instants.groupBy("phone", "month", "total").agg(
@@ -72,8 +77,8 @@ def _deciding_hours(usage: DataFrame, allowance: int) -> DataFrame:
     That is nearly always one hour a month. A month that never reaches it keeps its last hour.
     """
     hours = usage.groupBy("phone", "hour").agg(
-        widen(exact_sum("bytes")).alias("bytes"),
-        F.try_sum(F.greatest("bytes", F.lit(0))).alias("gained"),
+        wide_sum("up", "down").alias("bytes"),
+        wide_sum("greatest(up, 0)", "greatest(down, 0)").alias("gained"),
     )
     in_month = Window.partitionBy("phone", "month").orderBy("hour")
     whole_month = in_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -86,9 +91,9 @@ def _deciding_hours(usage: DataFrame, allowance: int) -> DataFrame:
     )
     before = F.zeroifnull("before")
     reached_earlier = F.coalesce(F.max("before").over(in_month) >= allowance, F.lit(False))
-    may_reach = F.col("gained").isNull() | (before + F.col("gained") >= allowance)
+    may_reach = before + F.col("gained") >= allowance
     return (
         hours.withColumn("deciding", ~reached_earlier & (may_reach | F.col("is_last")))
         .where("deciding")
-        .select("phone", "hour", "month", "total", to_bigint(before).alias("before"))
+        .select("phone", "hour", "month", "total", before.alias("before"))
     )

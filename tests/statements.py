@@ -24,6 +24,7 @@ JOBS_WITH_SQL = [
     (traffic_jobs.traffic_sessions, traffic_sql.SESSIONS),
     (traffic_jobs.traffic_quota_crossing, traffic_sql.QUOTA_CROSSINGS),
     (traffic_jobs.traffic_station_peaks, traffic_sql.STATION_PEAKS),
+    (traffic_jobs.traffic_station_handovers, traffic_sql.STATION_HANDOVERS),
     (traffic_jobs.traffic_usage_spikes, traffic_sql.USAGE_SPIKES),
     (traffic_jobs.traffic_totals_to_cells, traffic_sql.USAGE_CELLS),
     (traffic_jobs.phone_device_groups, traffic_sql.DEVICE_GROUPS),
@@ -39,6 +40,7 @@ JOBS_WITH_SQL = [
     (traffic_steps.sorted_totals, traffic_sql.PHONE_TOTALS),
     (traffic_steps.total_lines, traffic_sql.TOTAL_LINES),
     (rating_jobs.rating_external_tables, rating_sql.DELIVERED_TABLES),
+    (rating_jobs.rating_data_dictionary, rating_sql.DATA_DICTIONARY),
     (rating_jobs.rating_report_from_text, rating_sql.ANSWERS_FROM_FEED),
     (rating_jobs.rating_by_age, rating_sql.RATING_BY_AGE),
     (rating_jobs.top_rated_movies, rating_sql.TOP_RATED),
@@ -52,6 +54,7 @@ JOBS_WITH_SQL = [
     (rating_jobs.top_rated_per_genre, rating_sql.TOP_PER_GENRE),
     (rating_jobs.movie_rating_gap, rating_sql.RATING_GAP),
     (rating_jobs.movie_rating_history, rating_sql.RATING_HISTORY),
+    (rating_jobs.viewer_cohort_retention, rating_sql.COHORT_RETENTION),
     (rating_jobs.viewer_favourites, rating_sql.VIEWER_FAVOURITES),
     (rating_jobs.movie_similarity, rating_sql.SIMILAR_MOVIES),
     (rating_jobs.movie_walk_rank, rating_sql.WALK_RANK),
@@ -81,6 +84,7 @@ JOBS_WITH_SQL = [
     (cell_jobs.cells_delete, cell_sql.UNDELETED_CELLS),
     (cell_jobs.cells_retain_versions, cell_sql.RETAINED_VERSIONS),
     (cell_jobs.cells_change_feed, cell_sql.NET_CHANGES),
+    (cell_jobs.cells_serve_calls, cell_sql.SERVED_CALLS),
     (cell_jobs.cells_scan_report, cell_sql.SCAN_REPORT),
     (cell_jobs.cells_rows, cell_sql.ASSEMBLED_ROWS),
     (cell_jobs.cells_get, cell_sql.GET_ANSWERS),
@@ -102,6 +106,7 @@ JOBS_WITH_SQL = [
     (index_jobs.index_whole_files, index_sql.WHOLE_FILE_INDEX),
     (index_jobs.index_lines, index_sql.LINE_INDEX),
     (index_jobs.index_documents_only, index_sql.DOCUMENT_INDEX),
+    (index_jobs.index_path_patterns, index_sql.FILE_AND_PATTERN_INDEXES),
     (index_jobs.scan_file_manifest, index_sql.FILE_MANIFEST),
     (index_jobs.index_term_frequencies, index_sql.POSTINGS),
     (index_jobs.index_posting_lists, index_sql.POSTING_LISTS),

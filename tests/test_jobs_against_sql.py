@@ -10,6 +10,7 @@ from tests.support import (
     NEVER_BROADCAST,
     SLICE_SMALL_GROUPS,
     assert_same,
+    recorded_plans,
     run_sql,
     settings,
     shared_tables,
@@ -37,11 +38,12 @@ def data_dir(request, spark) -> Iterator[str]:
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir) -> Iterator[dict[Callable, Future]]:
-    """The rows and the plan of each selected job. Several run at once, as each is mostly idle."""
+    """The rows and all plans of each selected job. Several run at once, as each is mostly idle."""
 
     def run(job: Callable) -> tuple:
-        result = job(spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        with recorded_plans(spark) as plans:
+            rows = job(spark, data_dir).toArrow()
+        return rows, "".join(plans)
 
     tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
@@ -56,4 +58,4 @@ def outcomes(request, spark, data_dir) -> Iterator[dict[Callable, Future]]:
 def test_job_matches_its_sql(outcomes, data_dir, job, statement):
     rows, plan = outcomes[job].result()
     assert_same(rows, run_sql(data_dir, statement))
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert plan and not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
