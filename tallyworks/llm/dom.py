@@ -125,6 +125,10 @@ class _TreeBuilder(HTMLParser):
             if self._in_link:
                 self._n_linked += len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as a comment, as browsers do; the base class fails on unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         """Make a leaf of the text since the last block boundary."""
         if self._parts:
