@@ -75,8 +75,8 @@ def part_lines(folder: Path) -> list[str]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
