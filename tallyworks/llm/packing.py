@@ -10,10 +10,12 @@ pieces of a wave first. That cuts the padding from about 1% to under 0.2%.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,9 +60,8 @@ def cut_into_pieces(
 
     ``tokenizer_file`` is read where the job is submitted, and broadcast; its vocabulary bounds it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        Encoder(tokenizer_file or default_tokenizer_file())
-    )
+    encoder = Encoder(tokenizer_file or default_tokenizer_file())
+    shared = docs.sparkSession.sparkContext.broadcast(_WithItsCode(encoder))
     ending = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +175,16 @@ class BestFit:
         return sequences.pop()
 
 
+class _WithItsCode:
+    """Unpickles as the given object, even on an executor that cannot import its class."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 

@@ -1,7 +1,10 @@
 """Token ids against the tokenizer itself, and packing against a plain list of open sequences."""
 
 import os
+import pickle
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -109,6 +112,15 @@ def test_odd_rows_come_back_exactly_from_their_sequences(spark, tokenizer):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
 
 
+def test_the_broadcast_tokenizer_needs_no_installed_package(spark, monkeypatch, tmp_path):
+    docs, sent = documents(spark, []), []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    cut_into_pieces(docs)
+    load = "import pickle, sys; sys.modules['tallyworks'] = None; pickle.load(sys.stdin.buffer)"
+    command = [sys.executable, "-c", load]
+    subprocess.run(command, input=pickle.dumps(sent[0]), cwd=tmp_path, check=True)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
