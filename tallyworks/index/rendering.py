@@ -4,6 +4,7 @@ With frequencies a line reads ``"word":{(doc,2), (other,1)}``, and without ``"wo
 Nothing is escaped. Documents are in byte order of their ids, so 10 precedes 2.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -17,15 +18,20 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import parse_digits
 from tallyworks.index.postings import term_frequencies
 from tallyworks.index.tokens import line_words, whole_file_words
-from tallyworks.operators.ordered import collect_pages
+from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.ordered import Fold, collect_pages, with_preceding_sliced
 from tallyworks.operators.pruning import evaluate_once
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.quarantine import refuse
 from tallyworks.sources.storage import Location, require_absent
-from tallyworks.sources.text import read_lines, write_lines
+from tallyworks.sources.text import write_lines
 from tallyworks.sources.tree import read_file_lines, read_whole_files
 from tallyworks.workspace import materialize
 
+# How the names of the files begin that hold the lines of common words.
+_LONG_LINES = "part-long-"
+_BETWEEN_POSTINGS = "), ("
+
 
 def posting_text(doc_id: Column, tf: Column) -> Column:
     """A posting as ``(doc_id,tf)``."""
@@ -106,23 +112,85 @@ def read_index(spark: SparkSession, folder: str, quarantine: str | None = None)
 
     Words may hold anything, as the postings start at a line's last ``{``. Ids must satisfy
     :func:`is_readable_id`. Other lines go to ``quarantine``, or without it are fatal.
+
+    The lines that :func:`write_index` has streamed may have any length, as many tasks read them a
+    posting at a time. If one is damaged, it is quarantined in those pieces.
     """
-    line = F.col("line")
-    lines = read_lines(spark, folder, line_end="\n").withColumn(
-        "tail", F.substring_index(line, "{", -1)
+    is_long = F.col("_metadata.file_name").startswith(_LONG_LINES)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    found, refused = _parse_lines(lines.where(~is_long).toDF("line"))
+    records = spark.read.text(
+        folder,
+        lineSep=_BETWEEN_POSTINGS,
+        recursiveFileLookup=True,
+        pathGlobFilter=f"{_LONG_LINES}*",
     )
+    if records.inputFiles():
+        more_found, more_refused = _parse_pieces(_number_pieces(records))
+        found, refused = found.union(more_found), refused.union(more_refused)
+    refuse(refused.withColumn("reason", F.lit("not_an_index_line")), quarantine)
+    return found
+
+
+def _parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings of the sound lines, and the other lines."""
+    line = F.col("line")
     head = F.left(line, F.length(line) - F.length("tail"))
-    pieces = F.split(_between(F.col("tail"), "(", ")}"), r"\), \(")
+    pieces = F.split(_between(F.col("tail"), "(", ")}"), re.escape(_BETWEEN_POSTINGS))
     parsed = evaluate_once(
-        lines, word=_between(head, '"', '":{'), postings=F.transform(pieces, _parse_posting)
+        lines.withColumn("tail", F.substring_index(line, "{", -1)),
+        word=_between(head, '"', '":{'),
+        postings=F.transform(pieces, _parse_posting),
     )
     has_counts = F.forall("postings.tf", lambda tf: tf.isNotNull())
     is_sound = F.col("word").isNotNull() & F.col("postings").isNotNull() & has_counts
-    reason = F.lit("not_an_index_line").alias("reason")
-    refuse(parsed.where(~is_sound).select("line", reason), quarantine)
-
     found = parsed.where(is_sound).select("word", F.posexplode("postings").alias("place", "entry"))
-    return found.select("word", "entry.*", (F.col("place") + 1).cast("bigint").alias("slot"))
+    slot = (F.col("place") + 1).cast("bigint").alias("slot")
+    return found.select("word", "entry.*", slot), parsed.where(~is_sound).select("line")
+
+
+def _number_pieces(records: DataFrame) -> DataFrame:
+    """Cut text at line feeds too. Each ``piece`` gets its line's number and its own in its file."""
+    pieces = records.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.posexplode(F.split("value", r"\n(?!\z)")).alias("place", "piece"),
+    ).withColumn("arrival", F.monotonically_increasing_id())
+    opens_line = (F.col("place") > 0).cast("bigint")
+    numbered = with_preceding_sliced(
+        pieces,
+        ["file"],
+        ["split", "arrival"],
+        line_number=Fold(F.sum, opens_line),
+        number=Fold(F.sum, F.lit(1)),
+    )
+    return numbered.select(
+        "file",
+        (F.zeroifnull("line_number") + opens_line).alias("line_number"),
+        F.zeroifnull("number").alias("number"),
+        F.regexp_replace("piece", r"\n\z", "").alias("piece"),
+    )
+
+
+def _parse_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings of the sound lines, and the pieces of the others. No line is put together."""
+    line, piece, number = ["file", "line_number"], F.col("piece"), F.col("number")
+    pieces = materialize(pieces, "pieces")
+    extents = pieces.groupBy(*line).agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    is_first, is_last = number == F.col("first"), number == F.col("last")
+    tail = F.substring_index(piece, "{", -1)
+    head = F.left(piece, F.length(piece) - F.length(tail))
+    opened = F.when(is_first, _between(tail, "(", "")).when(head == "", tail)
+    parsed = evaluate_once(
+        lookup_join(pieces, extents, line),
+        word=F.when(is_first, _between(head, '"', '":{')),
+        entry=F.when(is_last, _between(opened, "", ")}")).otherwise(opened),
+    ).withColumn("entry", _parse_posting(F.col("entry")))
+    word = F.when(F.every(F.col("entry.tf").isNotNull()), F.max("word")).alias("word")
+    words = materialize(parsed.groupBy(*line).agg(word), "words")
+    named, is_sound = parsed.drop("word").join(words, line), F.col("word").isNotNull()
+    found = named.where(is_sound).select("word", "entry.*", number - F.col("first") + 1)
+    return found, named.where(~is_sound).select("piece")
 
 
 def _render_pages(postings: DataFrame, frequencies: bool) -> tuple[DataFrame, DataFrame | None]:
@@ -174,7 +242,7 @@ def _stream_long_lines(pages: DataFrame, output: str) -> None:
                     stream.write(entries.as_buffer())
                     current = word
             stream.write(b"}\n")
-        name = f"part-long-{TaskContext.get().partitionId():05d}.txt"
+        name = f"{_LONG_LINES}{TaskContext.get().partitionId():05d}.txt"
         system.move(draft, f"{folder}/{name}")
         yield pa.record_batch({"name": [name]})
 

@@ -133,6 +133,32 @@ def test_common_words_are_written_page_by_page_but_as_one_line_each(spark, tmp_p
     assert "collect_list(struct(doc_id" not in final_plan(lines)
 
 
+def test_streamed_lines_are_read_back_by_many_tasks_in_their_order(spark, tmp_path):
+    common = ["", "é", '"a":{(1,2)}', "{", ")}"]
+    rows = [(word, f"({n}, x)}}", n + 1) for word in common for n in range(60)]
+    written = frame(spark, postings.POSTING_SCHEMA, [*rows, ("rare", "1", 1)])
+    write_lines(rendering.render_index(written), str(tmp_path / "whole"))
+    expected = rows_of(rendering.read_index(spark, str(tmp_path / "whole")))
+    with settings(spark, {**SLICE_SMALL_GROUPS, "spark.sql.files.maxPartitionBytes": "500"}):
+        rendering.write_index(written, str(tmp_path / "streamed"))
+        recovered = rows_of(rendering.read_index(spark, str(tmp_path / "streamed")))
+    assert list((tmp_path / "streamed").glob("part-long-*"))
+    assert recovered == expected and len(recovered) == len(rows) + 1
+
+
+def test_a_damaged_streamed_line_is_quarantined_in_pieces(spark, tmp_path):
+    # Index lines that were corrupted on purpose.
+    broken = ["", '"b":{(1,2), (3,x), (5,6)}', '"c":{(1,2), (3,4', "7,8), (9,1)}", '"d":{}']
+    broken += ['"e":{(1,2), ("f":{(3,4)}', '"g":{(1,2)}), (3,4)}']
+    text = "\n".join(['"a":{(1,2), (3,4)}', *broken, '"z":{(5,6)}', ""])
+    folder = write_files(tmp_path / "in", {"part-long-0.txt": text})
+    recovered = rendering.read_index(spark, folder, str(tmp_path / "aside"))
+    assert rows_of(recovered) == [("a", "1", 2, 1), ("a", "3", 4, 2), ("z", "5", 6, 1)]
+    refused = rows_of(spark.read.parquet(str(tmp_path / "aside")))
+    pieces = [piece for line in broken for piece in line.split("), (")]
+    assert [piece for piece, _ in refused] == sorted(pieces)
+
+
 def test_lines_without_the_format_are_quarantined_whole(spark, tmp_path):
     # Index lines that were corrupted on purpose.
     broken = ["", "text", '":{(1,2)}', '"a":{}', '"a":{1, 2}', '"a":{(1,2), (3,x)}', '"a":{(12)}']
