@@ -6,7 +6,8 @@ cell's pivot is at most twice the radius further away, and only such cells get a
 are then joined independently, by matrix products.
 
 Equal vectors are merged first, a crowded cell is joined in tiles of bounded size, and a task emits
-only link counts and a spanning forest. Pivots are a bounded sample; they affect speed alone.
+only link counts and a spanning forest. Pivots are a bounded sample; they affect speed alone. Each
+distinct vector is saved once, with the list of its cells, and reaches each of its tiles once.
 """
 
 from collections.abc import Iterator
@@ -14,10 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.llm.texts import hex_digits
 from tallyworks.operators.components import connected_components, unite
 from tallyworks.operators.joins import lookup_join
 from tallyworks.session import shuffle_partitions
@@ -47,23 +49,21 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    is_finite = F.forall("embedding", lambda entry: F.abs(entry) < float("inf"))
-    is_usable = is_finite & F.exists("embedding", lambda entry: entry != 0)
-    takes_part = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable
-    digest = F.unhex(F.md5(F.to_json(F.struct("label", "embedding"))))
-    rows = vectors.select("vec_id", "label", "embedding", F.when(takes_part, digest).alias("node"))
-    rows = materialize(rows, "vectors")
+    takes_part = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _is_usable("embedding")
+    halves = [hex_digits(F.xxhash64(F.lit(seed), "label", "embedding")) for seed in (0, 1)]
+    node = F.unhex(F.concat(*halves))
+    space = F.struct("label", F.size("embedding").alias("length")).alias("space")
+    points = vectors.where(takes_part).select(node.alias("node"), space, "embedding")
+    rows = vectors.select("vec_id", F.when(takes_part, node).alias("node"), space)
+    rows = materialize(rows, "nodes")
     members = rows.where(F.col("node").isNotNull())
 
-    classes = members.groupBy("node").agg(
-        F.min("vec_id").alias("least"),
-        F.count("*").alias("copies"),
-        F.first(F.struct("label", F.size("embedding").alias("length"))).alias("space"),
-        F.first("embedding").alias("embedding"),
+    classes = members.groupBy("node", "space").agg(
+        F.min("vec_id").alias("least"), F.count("*").alias("copies")
     )
     classes = materialize(classes, "classes")
-    cells = _fill_cells(classes, threshold, cell_rows)
-    found = materialize(_join_cells(cells, threshold, cell_rows), "links")
+    placed = _fill_cells(points, classes, threshold, cell_rows)
+    found = materialize(_join_cells(placed, threshold, cell_rows), "links")
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("node", "root").toDF("a", "b"))
@@ -84,13 +84,31 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _fill_cells(classes: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
-    """Each vector in its home ``cell`` and in those that it visits. A larger space has more."""
+def _is_usable(embedding: str) -> Column:
+    """True if all entries are finite and some are not zero, and otherwise false or null.
+
+    Spark orders NaN above infinity, and ``array_contains`` is never false if an entry is null.
+    """
+    lowest, highest = F.array_min(embedding), F.array_max(embedding)
+    is_finite = (highest < np.inf) & ~F.array_contains(embedding, -np.inf)
+    return is_finite & ((lowest != 0) | (highest != 0))
+
+
+def _draw_pivots(points: DataFrame, classes: DataFrame, n_pivots: int) -> list[np.ndarray]:
+    """The distinct vectors with the least hashes."""
+    drawn = F.broadcast(classes.select("node").orderBy("node").limit(n_pivots))
+    entries = F.first(F.slice("embedding", 1, _MAX_PIVOT_ENTRIES)).alias("entries")
+    pivots = points.join(drawn, "node", "left_semi").groupBy("node").agg(entries).toArrow()
+    return [pivot.values.to_numpy() for pivot in pivots.sort_by("node")["entries"]]
+
+
+def _fill_cells(
+    points: DataFrame, classes: DataFrame, threshold: float, cell_rows: int
+) -> DataFrame:
+    """Each distinct vector with its ``cells``, the last being its home. A larger space has more."""
     n_pivots = F.least(F.ceil(F.count("*") / cell_rows), F.lit(MAX_PIVOTS)).alias("n_pivots")
     spaces = materialize(classes.groupBy("space").agg(n_pivots), "spaces")
-    n_drawn = spaces.agg(F.max("n_pivots")).first()[0] or 0
-    drawn = classes.select("node", F.slice("embedding", 1, _MAX_PIVOT_ENTRIES)).orderBy("node")
-    sample = [entries.values.to_numpy() for entries in drawn.limit(n_drawn).toArrow().column(1)]
+    sample = _draw_pivots(points, classes, spaces.agg(F.max("n_pivots")).first()[0] or 0)
     radius = np.sqrt(2 - 2 * threshold) + _SLACK
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +120,16 @@ def _fill_cells(classes: DataFrame, threshold: float, cell_rows: int) -> DataFra
                 pivots = _unit(np.array([np.resize(pivot, length) for pivot in sample[:count]]))
                 for first in range(0, len(alike), _ROWS_PER_STEP):
                     step = alike.slice(first, _ROWS_PER_STEP)
-                    points = _unit(_matrix(step["embedding"]))
-                    which, cells, is_home = cells_within_reach(points, pivots, radius)
-                    placed = step.take(which).append_column("cell", pa.array(cells))
-                    yield placed.append_column("is_home", pa.array(is_home))
+                    directions = _unit(_matrix(step["embedding"]))
+                    _, cells, is_home = cells_within_reach(directions, pivots, radius)
+                    offsets = np.append(0, np.flatnonzero(is_home) + 1).astype(np.int32)
+                    yield step.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
 
-    rows = classes.drop("least").join(spaces, "space")
-    schema = StructType([*rows.schema]).add("cell", "long").add("is_home", "boolean")
+    distinct = points.groupBy("node", "space").agg(
+        F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+    )
+    rows = distinct.join(spaces, "space")
+    schema = StructType([*rows.schema, *StructType.fromDDL("cells array<bigint>")])
     return materialize(rows.mapInArrow(assign, schema).drop("n_pivots"), "cells")
 
 
@@ -135,24 +156,29 @@ def cells_within_reach(
 def _join_cells(placed: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
     """Join each cell's own vectors to all that it holds, as ``(node, n_links, root)`` per tile."""
     tile_side = 2 * cell_rows
-    sizes = placed.groupBy("space", "cell").agg(
+    held = placed.withColumn("cell", F.explode("cells"))
+    held = held.withColumn("is_home", F.col("cell") == F.element_at("cells", -1)).drop("cells")
+    sizes = held.groupBy("space", "cell").agg(
         F.ceil(F.count_if("is_home") / tile_side).alias("n_rows"),
         F.ceil(F.count("*") / tile_side).alias("n_columns"),
     )
-    sized = lookup_join(placed, sizes.where(F.col("n_rows") > 0), ["space", "cell"])
-
-    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            *placed.columns,
-            F.lit(own == "row").alias("is_left"),
-            F.pmod(F.xxhash64("node"), f"n_{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
-        )
-
-    left, right = tiles(sized.where("is_home"), "row", "column"), tiles(sized, "column", "row")
-    tile = ["space", "cell", "row", "column"]
+    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
+    sized = held.join(materialize(sizes.where(n_rows > 0), "cell-sizes"), ["space", "cell"])
+
+    # Tiles are numbered row by row. Every vector fills a column, and one at home a row as well.
+    row, column = (F.pmod(F.xxhash64("node"), count) for count in (n_rows, n_columns))
+    along_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
+    down_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
+    numbers = F.when(F.col("is_home"), F.array_union(along_row, down_column)).otherwise(down_column)
+    tiles = sized.withColumn("tile", F.explode(numbers)).select(
+        *held.columns,
+        "tile",
+        (F.col("is_home") & (F.floor(F.col("tile") / n_columns) == row)).alias("is_left"),
+        (F.col("tile") % n_columns == column).alias("is_right"),
+    )
+    tile = ["space", "cell", "tile"]
     # A tile costs far more than its bytes suggest, so Spark must not merge these partitions.
-    spread = left.unionByName(right).repartition(shuffle_partitions(placed.sparkSession), *tile)
+    spread = tiles.repartition(shuffle_partitions(placed.sparkSession), *tile)
     return spread.groupBy(*tile).applyInArrow(
         lambda rows: _join_tile(rows, threshold), "node binary, n_links bigint, root binary"
     )
@@ -160,27 +186,37 @@ def _join_cells(placed: DataFrame, threshold: float, cell_rows: int) -> DataFram
 
 def _join_tile(rows: pa.Table, threshold: float) -> pa.Table:
     """Two vectors at home meet twice, once on either side; a visitor meets its partner once."""
-    points, copies = _matrix(rows["embedding"]), rows["copies"].to_numpy()
-    norms = np.linalg.norm(points, axis=1)
-    encoded = rows["node"].combine_chunks().dictionary_encode()
-    names, nodes = encoded.dictionary, encoded.indices.to_numpy()
-    is_left = rows["is_left"].to_numpy()
-    lefts, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    others, is_visitor = points[right].T, ~rows["is_home"].to_numpy()[right]
-
-    n_links, roots = np.zeros(len(names), np.int64), np.arange(len(names))
-    for first in range(0, len(lefts), _ROWS_PER_STEP):
-        left = lefts[first : first + _ROWS_PER_STEP]
-        cosines = points[left] @ others / np.outer(norms[left], norms[right])
-        i, j = np.nonzero((cosines >= threshold) & (nodes[left, None] != nodes[right]))
-        a, b, visiting = left[i], right[j], is_visitor[j]
-        np.add.at(n_links, nodes[a], copies[b])
-        np.add.at(n_links, nodes[b[visiting]], copies[a[visiting]])
-        unite(roots, nodes[a], nodes[b])
-    found = pa.table({"node": names, "n_links": n_links, "root": names.take(roots)})
+    copies, is_visitor = rows["copies"].to_numpy(), ~rows["is_home"].to_numpy()
+    left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("is_left", "is_right"))
+    n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for a, b in _close_pairs(_matrix(rows["embedding"]), left, right, threshold):
+        visiting = is_visitor[b]
+        np.add.at(n_links, a, copies[b])
+        np.add.at(n_links, b[visiting], copies[a[visiting]])
+        unite(roots, a, b)
+    found = pa.table({"node": rows["node"], "n_links": n_links, "root": rows["node"].take(roots)})
     return found.filter(n_links > 0)
 
 
+def _close_pairs(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a left and another, right point that reach ``threshold``, a step at a time.
+
+    Single precision only rules out what misses by more than its rounding error. Doubles decide.
+    """
+    norms = np.linalg.norm(points, axis=1)
+    rough = (points / norms[:, None]).astype(np.float32)
+    rough_right = rough[right].T
+    lenient = threshold - (points.shape[1] + 4) * np.finfo(np.float32).eps
+    for first in range(0, len(left), _ROWS_PER_STEP):
+        step = left[first : first + _ROWS_PER_STEP]
+        near = right[(rough[step] @ rough_right).max(axis=0) >= lenient]
+        cosines = points[step] @ points[near].T / np.outer(norms[step], norms[near])
+        i, j = np.nonzero((cosines >= threshold) & (step[:, None] != near))
+        yield step[i], near[j]
+
+
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T).clip(0)
 

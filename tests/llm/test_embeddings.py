@@ -13,6 +13,7 @@ from tests.support import arrow_table, assert_same, frame
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
 UNUSABLE = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [1.0, np.nan, 0.0], [1.0, np.inf, 0.0]]
+UNUSABLE += [[1.0, -np.inf, 0.0], [None], [np.nan]]
 
 
 def brute_force(rows: list[tuple]) -> Counter:
@@ -54,6 +55,17 @@ def test_cells_and_tiles_lose_no_link_and_count_none_twice(spark):
     assert {(3_001, 1, 3_000, False), (3_002, 0, 3_002, True)} <= found.keys()
 
 
+def test_pairs_within_a_rounding_error_of_the_threshold_are_decided_in_doubles(spark):
+    rng, rows = np.random.default_rng(6), []
+    for pair in range(200):
+        along, across = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+        partner = 0.98 * along + np.sqrt(1 - 0.98**2) * across
+        rows += [(2 * pair, along.tolist(), 0), (2 * pair + 1, partner.tolist(), 0)]
+    found = near_duplicate_vectors(frame(spark, VECTORS, rows), cell_rows=40).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows)
+    assert 100 < sum(row.n_links for row in found) < 300
+
+
 def test_only_points_near_a_border_are_copied():
     points = np.random.default_rng(5).normal(size=(2_000, 3))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
