@@ -173,19 +173,27 @@ def _distinct(documents: Iterable[tuple[int | None, bytes]]) -> list[tuple[int,
 
 
 def _pack(items: np.ndarray, destinations: np.ndarray, sender: int, is_answer: bool) -> pa.Table:
-    """One row for each destination, with all its records."""
+    """One row for each destination, with all its records.
+
+    In a large corpus nearly every record has a destination of its own, so no step here loops.
+    """
     order = np.argsort(destinations)
     distinct, firsts = np.unique(destinations[order], return_index=True)
-    parts = [part.tobytes() for part in np.split(items.take(order), firsts)[1:]]
+    offsets = np.append(firsts, len(items)).astype(np.int64) * items.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items.take(order).tobytes())]
+    parts = pa.Array.from_buffers(pa.large_binary(), len(distinct), buffers)
     return pa.table(
         {
             "destination": distinct.astype(np.int64),
             "sender": np.full(len(parts), sender, np.int64),
             "is_answer": np.full(len(parts), is_answer),
-            "records": pa.array(parts, pa.binary()),
+            "records": parts.cast(pa.binary()),
         }
     )
 
 
 def _unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels["records"].to_pylist()), layout)
+    parts = parcels["records"].cast(pa.large_binary()).combine_chunks()
+    as_one_list = pa.LargeListArray.from_arrays([0, len(parts)], parts)
+    (joined,) = pc.binary_join(as_one_list, pa.scalar(b"", parts.type))
+    return np.frombuffer(joined.as_buffer(), layout)
