@@ -2,10 +2,11 @@
 
 A source first gives as many complete epochs as fit its target. For the rest, every document draws
 an exponential key divided by its quality weight (Efraimidis and Spirakis, 2006); the source is
-sorted by key, and the prefix sums of the sizes say where its budget runs out.
+sorted by key, and the prefix sums of the sizes say where its budget runs out. If that is deep
+inside a long document, the next documents that are short enough stand in for it.
 
 Only keys and sizes are sorted, in even slices however large a source is. What comes back to the
-documents is one cut-off key per source, so texts are not shuffled unless sources are very many.
+documents is one row of cut-offs per source, so texts are not shuffled unless sources are very many.
 """
 
 import string
@@ -20,6 +21,8 @@ from tallyworks.operators.ordered import Fold, number_rows, with_preceding, with
 from tallyworks.workspace import materialize
 
 LEAST_QUALITY = 1e-3
+# A source that comes within this share of its target looks for no stand-ins.
+NEAR_ENOUGH = 1e-3
 
 _SYMBOLS = (string.punctuation + string.digits).encode()
 
@@ -55,7 +58,8 @@ def plan_mix(
 
     ``weights`` has ``(source, weight)`` rows; see ``source_targets``. Adds ``size`` (words),
     ``source_size``, ``target`` (the source's), ``copies`` and ``taken`` (``copies * size``).
-    Documents are taken whole, so a source misses its target by at most half a document.
+    Documents are taken whole, so a source misses its target by at most half a document, and by
+    less if shorter ones can stand in for a long one in which the target is reached.
 
     Null is a source like any other. ``quality`` defaults to ``prose_weight``; values that are null,
     NaN or below ``LEAST_QUALITY`` count as that. A draw depends only on ``seed``, id and text, so
@@ -67,11 +71,14 @@ def plan_mix(
     key = -F.log((lot + 0.5) / 2**52) / weight
     size = word_count(F.col("text")).alias("size")
     keyed = docs.select(F.struct("*").alias("row"), "source", size, key.alias("key"))
-    draws = materialize(keyed.groupBy("source", "key").agg(F.sum("size").alias("size")), "draws")
-    sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
+    draws = keyed.groupBy("source", "key", "size").agg(F.sum("size").alias("words"))
+    draws = materialize(draws, "draws")
+    sizes = draws.groupBy("source").agg(F.sum("words").alias("source_size"))
     plans = _with_cutoffs(source_targets(sizes, weights, scale, max_epochs), draws)
 
-    is_drawn = F.coalesce(F.col("key") <= F.col("cutoff"), F.lit(False))
+    stands_in = _may_stand_in() & (F.col("key") <= F.col("last_stand_in"))
+    closes_gap = F.when(F.col("takes_cutoff"), F.col("key") == F.col("cutoff")).otherwise(stands_in)
+    is_drawn = F.coalesce((F.col("key") < F.col("cutoff")) | closes_gap, F.lit(False))
     copies = F.col("epochs") + is_drawn.cast("bigint")
     added = {name: F.col(name) for name in ("size", "source_size", "target")}
     row = F.col("row")
@@ -127,15 +134,43 @@ def source_targets(
 
 
 def _with_cutoffs(targets: DataFrame, draws: DataFrame) -> DataFrame:
-    """Add each source's complete ``epochs``, and the greatest key that is taken once more."""
+    """Add each source's complete ``epochs``, and what says who is taken once more.
+
+    The budget runs out ``gap`` words into the document whose key is ``cutoff``. The source either
+    ``takes_cutoff`` or the stand-ins up to ``last_stand_in``, whichever comes closer.
+    """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = targets.withColumn("epochs", epochs)
     budget = F.col("target") - F.col("epochs") * F.col("source_size")
-    summed = with_preceding_sliced(draws, ["source"], ["key"], before=Fold(F.sum, F.col("size")))
-    midpoint = F.coalesce("before", F.lit(0)) + F.col("size") / 2
-    drawn = _join_by_source(summed, targets).where(midpoint < budget)
-    cutoffs = drawn.groupBy("source").agg(F.max("key").alias("cutoff"))
-    return materialize(_join_by_source(targets, cutoffs), "cutoffs")
+    gap, words = F.col("gap"), F.col("words")
+    borders = (
+        _join_by_source(_with_words_before(draws), targets)
+        .withColumn("gap", budget - F.col("before"))
+        .where((gap > 0) & (gap <= words))
+        .withColumn("excess", words - gap)
+        .withColumn("is_far", F.least(gap, "excess") > NEAR_ENOUGH * F.col("target"))
+        .select("source", F.col("key").alias("cutoff"), "gap", "excess", "is_far")
+    )
+    borders = materialize(borders, "borders")
+    candidates = _join_by_source(draws, borders.where("is_far")).where(_may_stand_in())
+    stand_ins = (
+        _with_words_before(candidates)
+        .where(F.col("before") + words / 2 < gap)
+        .groupBy("source")
+        .agg(F.max("key").alias("last_stand_in"), F.sum(words).alias("filled"))
+    )
+    takes_cutoff = F.col("excess") < F.abs(gap - F.zeroifnull("filled"))
+    plans = _join_by_source(_join_by_source(targets, borders), stand_ins)
+    return materialize(plans.withColumn("takes_cutoff", takes_cutoff), "cutoffs")
+
+
+def _with_words_before(draws: DataFrame) -> DataFrame:
+    summed = with_preceding_sliced(draws, ["source"], ["key"], before=Fold(F.sum, F.col("words")))
+    return summed.fillna({"before": 0})
+
+
+def _may_stand_in() -> Column:
+    return (F.col("key") > F.col("cutoff")) & (F.col("size") <= F.col("gap"))
 
 
 def _join_by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:

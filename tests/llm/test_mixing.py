@@ -76,6 +76,15 @@ def test_better_documents_are_drawn_more_often_and_unweighted_sources_never(spar
     assert drawn["a", 0] + drawn["a", 1] >= 408
 
 
+def test_short_documents_stand_in_for_a_long_one_only_if_they_come_closer(spark):
+    sizes = {"many": [1_000] + [10] * 100, "few": [1_980] + [10] * 2}
+    texts = [(n, "word " * size, name) for name in sizes for n, size in enumerate(sizes[name])]
+    long_ones_first = F.when(F.col("doc_id") == 0, 1e12).otherwise(1.0)
+    weights = frame(spark, WEIGHTS, [("many", 1.0), ("few", 3.0)])
+    planned = plan_mix(frame(spark, SOURCED, texts), weights, scale=0.5, quality=long_ones_first)
+    assert dict(planned.groupBy("source").sum("taken").collect()) == {"many": 500, "few": 1_980}
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = frame(spark, SOURCED, [])
     assert plan_mix(docs, cycling_weights(docs, (3, 1, 2))).collect() == []
