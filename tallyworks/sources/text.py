@@ -78,12 +78,12 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or a folder at any depth, as column ``line``. Large files are split.
 
-    Lines end at LF, CRLF or a lone CR, unless ``line_end`` names the only ending.
+    Lines end at LF, CRLF or a lone CR.
     """
-    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).toDF("line")
+    return spark.read.text(path, recursiveFileLookup=True).toDF("line")
 
 
 def read_delimited(spark: SparkSession, path: str, text_format: DelimitedFormat) -> DataFrame:
