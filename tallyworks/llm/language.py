@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import bounds_of
+from tallyworks.llm.memory import release_freed_memory
 from tallyworks.operators.placement import deal_groups
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.workspace import materialize
@@ -169,6 +170,7 @@ def _draw_sample(labelled: DataFrame, n_texts: int) -> DataFrame:
 
 def _normal_equations(rows: pa.Table, landmarks: list[str], languages: list[str]) -> pa.Table:
     """``K.T @ [K, Y]`` for the kernel ``K`` between examples and landmarks, and one-hot ``Y``."""
+    release_freed_memory()
     basis, one_hot = spectra(landmarks).T, np.eye(len(languages))
     sums = np.zeros((len(landmarks), len(landmarks) + len(languages)))
     rows = rows.sort_by([("place", "ascending"), ("lang", "ascending")])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.llm.arrays import count_up
+from tallyworks.llm.memory import release_freed_memory
 from tallyworks.llm.tokens import Encoder, default_tokenizer_file
 from tallyworks.session import shuffle_partitions
 
@@ -65,12 +66,14 @@ def cut_into_pieces(
     ending = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         for batch in batches:
             encoded = shared.value.encode(batch["text"])
             for first in range(0, len(batch), _DOCUMENTS_PER_BATCH):
                 doc_ids = batch["doc_id"].slice(first, _DOCUMENTS_PER_BATCH)
                 documents = [next(encoded).tobytes() + ending for _ in range(len(doc_ids))]
                 yield _pieces(doc_ids, documents, capacity)
+            release_freed_memory()
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     added = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")

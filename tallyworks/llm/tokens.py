@@ -16,6 +16,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _BYTES_PER_STEP = 2**21
 _WORDS_PER_CALL = 2**12
 _MAX_REMEMBERED_BYTES = 40 * 2**20
+_MAX_REMEMBERED_CHUNKS = 256
+_IDS = pa.large_list(pa.uint32())
 
 
 def default_tokenizer_file() -> str:
@@ -35,8 +37,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known = pa.schema({"word": pa.large_string(), "ids": _IDS}).empty_table()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The unsigned 32-bit ids of each text in turn."""
@@ -62,20 +63,26 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The list of ids of each of some distinct words."""
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            # The words seen first are the commonest, so it is the later half that is forgotten.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        places = np.full(len(words), -1)
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places = pc.index_in(self._known["word"], words)
+        known_ids = self._known["ids"].filter(places.is_valid())
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new = words.take(new_places)
         calls = range(0, len(new), _WORDS_PER_CALL)
         new_ids = [self._encode_words(new.slice(first, _WORDS_PER_CALL)) for first in calls]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(places)
+        if new_ids:
+            self._remember(pa.table({"word": new, "ids": pa.concat_arrays(new_ids)}))
+        order = np.argsort(np.append(known_places, new_places))
+        return pa.concat_arrays([pa.array([], _IDS), *known_ids.chunks, *new_ids]).take(order)
+
+    def _remember(self, new: pa.Table) -> None:
+        """Add words as a chunk of their own, so that those known already are not copied."""
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            # The words seen first are the commonest, so it is the later half that is forgotten.
+            self._known = self._known.slice(0, len(self._known) // 2)
+        if self._known["word"].num_chunks > _MAX_REMEMBERED_CHUNKS:
+            self._known = self._known.combine_chunks()
+        self._known = pa.concat_tables([self._known, new])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words in one call. The tokens' lengths show where each word's ids end."""

@@ -73,6 +73,16 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, te
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == expected
 
 
+def test_many_small_batches_leave_few_chunks_and_the_same_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_CHUNKS", 3)
+    encoder = Encoder(default_tokenizer_file())
+    for number in [*range(20), 7]:
+        text = f"w{number // 2} and w{number} and w{number + 1}"
+        (ids,) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder._known["word"].num_chunks <= 4
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_other_tokenizers_and_a_full_memory_change_nothing(monkeypatch, name):
     monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 0)
