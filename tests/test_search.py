@@ -157,6 +157,29 @@ def test_similar_documents_have_true_cosines_close_to_the_best(spark, awkward_di
     assert 0.95 * best <= sum(row[3] for row in found) <= best + 1e-6
 
 
+@pytest.mark.parametrize("in_small_steps", [False, True])
+def test_similar_documents_are_the_best_also_where_all_words_are_common(
+    spark, tmp_path, monkeypatch, in_small_steps
+):
+    if in_small_steps:
+        monkeypatch.setattr("tallyworks.index.similarity._NUMBERS_PER_STEP", 1_000)
+    random = Random(3)
+    texts = [" ".join(f"w{random.randrange(200)}" for _ in range(120)) for _ in range(250)]
+    texts += [texts[0]] * 40 + ["alone", "twin", "twin"]
+    files = [(f"{'aé😀'[number % 3]}{number}.txt", text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, {"text_files": files})
+    ranked = f"""
+        SELECT doc_id, row_number() OVER (
+                   PARTITION BY doc_id ORDER BY round(similarity, 9) DESC, other_id) AS place,
+               other_id, similarity
+        FROM ({sql.DOCUMENT_COSINES}) QUALIFY place <= 5
+    """
+    best = rows_of(run_sql(data_dir, ranked))
+    found = rows_of(jobs.similar_documents(spark, data_dir))
+    assert [row[:3] for row in found] == [row[:3] for row in best]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in best])
+
+
 @pytest.mark.parametrize("n_documents", [1, 3])
 def test_a_collection_without_subjects_has_one_topic(spark, tmp_path, n_documents):
     same = frame(spark, postings.POSTING_SCHEMA, [("a", str(n), 1) for n in range(n_documents)])
