@@ -1,6 +1,8 @@
 """Word vectors learnt from the documents that words occur in, and the words that are used alike."""
 
 import logging
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tallyworks.index.search import search_words
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.neighbours import nearest_others
 from tallyworks.operators.spectral import Embedding, embed_items, place_other_items
+from tallyworks.session import run_together
 from tallyworks.workspace import materialize
 
 # Rarer words leave too few traces to shape the dimensions. They are placed by their documents.
@@ -18,8 +21,6 @@ MIN_DOCUMENTS = 3
 MAX_DIMENSIONS = 256
 
 _FIRST_DIMENSIONS = 16
-# A dimension this much weaker than the strongest subject is taken to lie beyond the subjects.
-_FADED = 2 / 3
 
 logger = logging.getLogger(__name__)
 
@@ -29,26 +30,38 @@ def word_links(postings: DataFrame) -> DataFrame:
     return postings.select("doc_id", "word", F.log1p("tf")).toDF("owner", "item", "weight")
 
 
+def common_word_links(postings: DataFrame) -> DataFrame:
+    """The links of those words that shape the dimensions."""
+    common = word_counts(postings).where(F.col("n_docs") >= MIN_DOCUMENTS).select("word")
+    return word_links(postings).join(materialize(common.toDF("item"), "words"), "item", "left_semi")
+
+
 def embed_words(postings: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> Embedding:
     """A vector for every word, by latent semantic analysis of postings that are read many times.
 
-    The dimensions are doubled until the last quarter of them has faded, so that each subject has
-    one. A warning says so if ``max_dimensions`` comes first.
+    The dimensions are doubled until the last quarter of them is no stronger than what shuffled
+    links give, so that small subjects have one too. A warning says so if ``max_dimensions`` or the
+    precision of the fit comes first.
     """
-    links = word_links(postings)
-    common = word_counts(postings).where(F.col("n_docs") >= MIN_DOCUMENTS).select("word")
-    uses = links.join(materialize(common.toDF("item"), "words"), "item", "left_semi")
+    uses = common_word_links(postings)
+    shuffled = materialize(_shuffle(uses), "shuffled")
     n_dimensions = min(_FIRST_DIMENSIONS, max_dimensions)
     while True:
-        fitted = embed_items(uses, n_dimensions)
+        fits = [partial(embed_items, links, n_dimensions) for links in (uses, shuffled)]
+        fitted, chance = run_together(postings.sparkSession, *fits)
+        # The first dimension reflects how common words are, which shuffling does not change.
+        if len(chance.strengths) > 1:
+            fitted = replace(fitted, noise=chance.strengths[1] * chance.scale / fitted.scale)
+        elif 0 < len(fitted.strengths) < n_dimensions:
+            logger.warning("Subjects under %.2f of the greatest strength go unseen", fitted.noise)
         spare = fitted.strengths[3 * n_dimensions // 4 :]
-        if len(spare) == 0 or spare[0] < _FADED * fitted.strengths[1]:
+        if len(spare) == 0 or spare[0] <= fitted.noise:
             break
         if n_dimensions == max_dimensions:
             logger.warning("%d dimensions may be too few for these subjects", max_dimensions)
             break
         n_dimensions = min(2 * n_dimensions, max_dimensions)
-    return place_other_items(fitted, links)
+    return place_other_items(fitted, word_links(postings))
 
 
 def word_directions(words: Embedding) -> DataFrame:
@@ -88,3 +101,10 @@ def widen_searches(
         .agg(F.max("similarity").alias("similarity"))
         .join(typed, ["search_id", "word"], "left_anti")
     )
+
+
+def _shuffle(links: DataFrame) -> DataFrame:
+    """The links dealt out at random to as many owners: words keep their weight, but no subject."""
+    n_owners = max(1, links.select("owner").distinct().count())
+    owner = F.pmod(F.xxhash64("owner", "item"), F.lit(n_owners)).cast("string")
+    return links.groupBy(owner.alias("owner"), "item").agg(F.sum("weight").alias("weight"))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.vectors import entry_products, entry_sum, times_matrix, weighted_sum
-from tallyworks.index.semantics import MAX_DIMENSIONS, embed_words, word_links
+from tallyworks.index.semantics import MAX_DIMENSIONS, common_word_links, embed_words, word_links
 from tallyworks.operators.ranking import top_k_per_group
-from tallyworks.operators.spectral import WEAKEST_STRENGTH, Embedding
+from tallyworks.operators.spectral import OWNER_DAMPING, WEAKEST_STRENGTH, Embedding
 from tallyworks.sources.json_files import read_json, write_json
 from tallyworks.workspace import materialize
 
@@ -40,7 +40,7 @@ class TopicModel:
     ) -> "TopicModel":
         """Learn topics from all words of the postings, and save them in a new folder."""
         embedding = embed_words(postings, max_dimensions)
-        n_topics = _count_topics(embedding)
+        n_topics = _count_topics(embedding, postings)
         if n_topics == 0:
             labels, shares, blended = [""], [1.0], _blends(embedding.items, np.zeros((0, 1)))
         else:
@@ -77,15 +77,32 @@ class TopicModel:
         return documents.select("doc_id", "topic", share.alias("share"), label.alias("topic_words"))
 
 
-def _count_topics(embedding: Embedding) -> int:
-    """The dimensions before the steepest fall in strength, which is where noise begins.
+def _count_topics(embedding: Embedding, postings: DataFrame) -> int:
+    """All dimensions that stand above the noise, and from there on those before the steepest fall.
 
-    The first dimension reflects only how common words are, so the fall after it does not count.
+    An earlier fall only parts large subjects from small ones. The first dimension reflects only how
+    common words are, so the fall after it does not count either.
     """
     if len(embedding.strengths) < 2:
         return len(embedding.strengths)
-    levels = np.append(embedding.strengths, WEAKEST_STRENGTH)[: embedding.n_sought]
-    return 2 + int(np.argmax(levels[1:-1] / levels[2:]))
+    is_clear = _shared_strengths(embedding, common_word_links(postings)) > embedding.noise
+    n_clear = 1 + int(np.flatnonzero(is_clear).max(initial=1))
+    levels = np.append(embedding.strengths, WEAKEST_STRENGTH)[n_clear - 1 : embedding.n_sought]
+    return n_clear + (int(np.argmax(levels[:-1] / levels[1:])) if len(levels) > 1 else 0)
+
+
+def _shared_strengths(embedding: Embedding, links: DataFrame) -> np.ndarray:
+    """Each strength without the document that adds most to it, as one long text is no subject."""
+    sums = weighted_sum("vector", len(embedding.strengths)).alias("sums")
+    documents = (
+        links.join(embedding.items.select("item", "vector"), "item")
+        .groupBy("owner")
+        .agg((F.sum("weight") + OWNER_DAMPING).alias("mass"), sums)
+        .select("mass", F.posexplode("sums").alias("place", "sum"))
+    )
+    part = F.col("sum") ** 2 / F.col("mass")
+    greatest = documents.groupBy("place").agg(F.max(part) / F.sum(part)).collect()
+    return embedding.strengths * np.sqrt([1 - share for _, share in sorted(greatest)])
 
 
 def _corners(words: DataFrame, n_topics: int) -> np.ndarray:

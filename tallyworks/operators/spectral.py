@@ -36,12 +36,15 @@ class Embedding:
     """Saved ``(item, degree, mass, vector)`` rows, and each dimension's strength, falling from 1.
 
     ``degree`` is an item's summed weight, and ``mass`` that plus the mean degree. There are fewer
-    dimensions than ``n_sought`` if the links have no more.
+    dimensions than ``n_sought`` if the links have no more. Strengths times ``scale`` compare
+    between fits of one width. ``noise`` is the strength that chance reaches, if it was measured.
     """
 
     items: DataFrame
     strengths: np.ndarray
     n_sought: int
+    scale: float
+    noise: float = WEAKEST_STRENGTH
 
 
 def embed_items(links: DataFrame, n_dimensions: int, damping: int = OWNER_DAMPING) -> Embedding:
@@ -104,4 +107,4 @@ def _orthogonalize(items: DataFrame, n_dimensions: int) -> Embedding:
     turned = times_matrix(F.col("vector"), directions[:, kept] / np.sqrt(growth[kept]))
     strengths = (growth[kept] / growth[-1]) ** (1 / _GROWTH_POWER)
     saved = materialize(items.withColumn("vector", turned), "vectors")
-    return Embedding(saved, strengths, n_dimensions)
+    return Embedding(saved, strengths, n_dimensions, growth[-1] ** (1 / _GROWTH_POWER))

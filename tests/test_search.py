@@ -132,6 +132,19 @@ def test_forty_subjects_give_forty_topics(spark, forty_subjects):
     assert all(subject_of(doc_id) == subject_of(label) for doc_id, label, _ in leading)
 
 
+def test_small_subjects_beside_large_ones_get_their_own_topics(spark, tmp_path):
+    random, files = Random(4), []
+    for rank in range(1, 21):
+        for number in range(200 // rank):
+            words = [f"s{rank}w{word}" for word in random.sample(range(130), 110)]
+            words += [f"common{word}" for word in random.sample(range(60), 40)]
+            files.append((f"s{rank}w{number}.txt", " ".join(words)))
+    mixes = jobs.document_topics(spark, write_tables(tmp_path, {"text_files": files}))
+    leading = rows_of(mixes.groupBy("doc_id").agg(F.max_by("topic_words", "share"), F.count("*")))
+    assert {n_topics for *_, n_topics in leading} == {20}
+    assert all(subject_of(doc_id) == subject_of(label) for doc_id, label, _ in leading)
+
+
 def test_even_a_word_used_once_has_related_words_of_its_subject(spark, forty_subjects):
     related = rows_of(jobs.search_related_words(spark, forty_subjects))
     vocabulary = run_sql(forty_subjects, sql.VOCABULARY)["word"].to_pylist()
