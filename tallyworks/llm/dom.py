@@ -46,13 +46,15 @@ _MAX_DEPTH = 100
 class Node:
     """A block element, or a block of text with the number of its characters outside links."""
 
-    __slots__ = ("tag", "label", "children", "text", "n_plain", "is_furniture", "slot")
+    __slots__ = ("tag", "label", "children", "text", "n_plain", "is_furniture", "is_fixed", "slot")
 
     def __init__(self, tag: str, names: tuple[str, ...] = (), text: str = "", n_plain: int = 0):
         self.tag, self.label = tag, (tag, *names)
         self.text, self.n_plain = text, n_plain
         self.children: list[Node] = []
         self.is_furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(names)
+        # Whether the text is template by the count over all pages of its host.
+        self.is_fixed = False
         self.slot = None
 
     def walk(self) -> Iterator["Node"]:

@@ -4,19 +4,24 @@ A host's pages are dealt into cohorts of bounded size, so a hot host spreads ove
 every page helps to induce the wrapper that reads it. The article is the part of the layout where
 the varying slots carry the text. Menus, adverts and comments can vary from page to page as well, so
 elements whose tag, class or role declares them as such are set aside first.
+
+A cohort may hold too few pages of a rare layout to see its template. So the texts of a host with
+several cohorts are first counted over all its pages, by their path in the layout.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from itertools import islice
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.llm.dom import CONTAINERS, HEADINGS, Node, parse_html
 from tallyworks.llm.urls import host_of
-from tallyworks.llm.wrappers import induce_wrapper
+from tallyworks.llm.wrappers import TEMPLATE_SHARE, induce_wrapper
 from tallyworks.workspace import materialize
 
 COHORT_PAGES = 24
@@ -27,6 +32,11 @@ _PAGES_TO_CUT_FROM_ARTICLE = 3
 _CONSTANT_WEIGHT = 0.1
 _TITLE_BONUS = 5
 
+_PAGE_KEYS = "host string, cohort long, page long, paths array<long>, texts array<long>"
+
+# The hashes of a block's path in the layout and of its text.
+_Key = tuple[int, int]
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Replace the ``html`` of ``(page_id, url, html)`` rows by ``text``: the article's blocks.
@@ -45,28 +55,94 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     large_hosts = materialize(sizes.where(F.col("n_cohorts") > 1), "large-hosts")
     cohort = F.pmod("lot", F.coalesce("n_cohorts", F.lit(1)))
     cohorts = rows.join(large_hosts, "host", "left").withColumn("cohort", cohort)
+    templates = _host_templates(cohorts.where((F.col("n_cohorts") > 1) & (F.col("host") != "")))
     schema = StructType([rows.schema["row"]]).add("text", "string")
-    read = cohorts.groupBy("host", "cohort").applyInArrow(_read_cohort, schema)
+    read = (
+        cohorts.unionByName(templates, allowMissingColumns=True)
+        .groupBy("host", "cohort")
+        .applyInArrow(_read_cohort, schema)
+    )
     return read.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def read_site(pages: list[str]) -> list[str]:
-    """The main text of each of some distinct pages of one site."""
-    trees = [parse_html(page) for page in pages]
-    for tree in trees:
-        _set_furniture_aside(tree, _n_plain(tree), in_article=False)
+def read_site(pages: list[str], template: Collection[_Key] = ()) -> list[str]:
+    """The main text of each of some distinct pages of one site, given what is known as template."""
+    trees = [_bare_tree(page) for page in pages]
+    for tree in trees if template else ():
+        for key, block in _keyed_blocks(tree):
+            block.is_fixed = key in template
     induce_wrapper(trees)
     return ["\n".join(_content(_find_article(tree))) for tree in trees]
 
 
+def _host_templates(pages: DataFrame) -> DataFrame:
+    """``(host, cohort, path, text)``: the keys in each cohort that are template on its host."""
+    hashed = pages.select("host", "cohort", F.xxhash64("html").alias("page"), "html")
+    keys = materialize(hashed.mapInArrow(_list_keys, _PAGE_KEYS), "block-keys")
+    blocks = F.inline(F.arrays_zip("paths", "texts")).alias("path", "text")
+    distinct = keys.select("host", "page", "paths", "texts").distinct()
+    # A null text stands for any text, so that one aggregate also counts the pages with each path.
+    places = F.array_distinct("paths")
+    counts = (
+        distinct.withColumn("paths", F.concat("paths", places))
+        .select("host", blocks)
+        .groupBy("host", "path", "text")
+        .agg(F.count("*").alias("n_pages"))
+    )
+    repeated = materialize(counts.where(F.col("n_pages") >= _PAGES_TO_CUT_FROM_ARTICLE), "repeated")
+    totals = repeated.where(F.col("text").isNull()).drop("text").toDF("host", "path", "n_filled")
+    fixed = (
+        repeated.where(F.col("text").isNotNull())
+        .join(totals, ["host", "path"])
+        .where(F.col("n_pages") >= TEMPLATE_SHARE * F.col("n_filled"))
+    )
+    used = keys.select("host", "cohort", blocks)
+    found = used.join(materialize(fixed, "fixed"), ["host", "path", "text"], "left_semi")
+    return materialize(found.distinct(), "templates")
+
+
+def _list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        trees = (_bare_tree(html.as_py().decode(errors="replace")) for html in batch["html"])
+        keys = [sorted({key for key, _ in _keyed_blocks(tree)}) for tree in trees]
+        listed = batch.drop_columns("html")
+        for place, name in enumerate(("paths", "texts")):
+            hashes = [[key[place] for key in own] for own in keys]
+            listed = listed.append_column(name, pa.array(hashes, pa.list_(pa.int64())))
+        yield listed
+
+
+def _keyed_blocks(node: Node, path: int = 0) -> Iterator[tuple[_Key, Node]]:
+    """The blocks below a node. Unnamed containers may be layout, so their order counts."""
+    n_unnamed = Counter()
+    for child in node.children:
+        if child.text:
+            yield (path, _hash(child.text)), child
+        else:
+            n_unnamed[child.label] += child.tag in CONTAINERS and len(child.label) == 1
+            yield from _keyed_blocks(child, _hash(f"{path}{child.label}{n_unnamed[child.label]}"))
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
 def _read_cohort(rows: pa.Table) -> pa.Table:
+    fixed, rows = rows.filter(rows["html"].is_null()), rows.filter(rows["html"].is_valid())
+    template = set(zip(fixed["path"].to_pylist(), fixed["text"].to_pylist(), strict=True))
     pages = [html.decode(errors="replace") for html in rows["html"].to_pylist()]
-    distinct = sorted(set(pages))
-    sites = [distinct] if rows["host"][0].as_py() else [[page] for page in distinct]
-    texts = {page: text for site in sites for page, text in zip(site, read_site(site), strict=True)}
+    distinct, texts = sorted(set(pages)), {}
+    for site in [distinct] if rows["host"][0].as_py() else [[page] for page in distinct]:
+        texts.update(zip(site, read_site(site, template), strict=True))
     return pa.table({"row": rows["row"], "text": [texts[page] for page in pages]})
 
 
+def _bare_tree(page: str) -> Node:
+    tree = parse_html(page)
+    _set_furniture_aside(tree, _n_plain(tree), in_article=False)
+    return tree
+
+
 def _set_furniture_aside(node: Node, page_chars: int, in_article: bool) -> None:
     """Remove declared furniture, but for an article's heading and for mere frames of the page."""
     kept = []
@@ -139,6 +215,10 @@ def _content(article: Node) -> list[str]:
     if 2 * len(fixed) > len(blocks) and article.slot.constant_chars > article.slot.varying_chars:
         return [block.text for block in blocks]
     template = set(fixed)
+    # The same holds for a page that only the count over its host shows to be mostly constant.
+    on_host = [block for block in blocks if block.is_fixed]
+    if 2 * len(on_host) <= len(blocks) or 2 * sum(map(_n_plain, on_host)) <= _n_plain(article):
+        template.update(on_host)
     return [block.text for block in blocks if block not in template]
 
 

@@ -45,7 +45,7 @@ class Slot:
         needed = max(2, TEMPLATE_SHARE * len(texts))
         counts = Counter(text for on_page in texts for text in on_page if text)
         self.template = {text: count for text, count in counts.items() if count >= needed}
-        constant = sum(node.n_plain for node in own if node.text in self.template)
+        constant = sum(node.n_plain for node in own if node.is_fixed or node.text in self.template)
         varying = sum(node.n_plain for node in own) - constant
         for child in self.children:
             constant_below, varying_below = child.classify()

@@ -138,6 +138,25 @@ def test_a_hot_host_and_odd_rows(spark):
     )
 
 
+@pytest.mark.parametrize("rare", ["no names", "flat"])
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark, rare):
+    sites = [make_site(LAYOUTS["declared"], 294, 1), make_site(LAYOUTS[rare], 6, 2)]
+    pages, articles = (sum(parts, []) for parts in zip(*sites, strict=True))
+    rows = [(number, f"https://big.example/{number}", page) for number, page in enumerate(pages)]
+    found = sorted(extract_main_text(frame(spark, PAGES, rows)).collect())
+    assert [row.text for row in found] == articles
+
+
+def test_copies_in_different_cohorts_are_not_taken_for_the_template(spark):
+    pages, articles = make_site(LAYOUTS["table"], 200, 1)
+    (page,), (article,) = make_site(LAYOUTS["declared"], 1)
+    pages += [page.replace("</h1><p>", f" {number}</h1><p>") for number in range(4)]
+    articles += [article.replace("\n", f" {number}\n", 1) for number in range(4)]
+    rows = [(number, f"https://big.example/{number}", page) for number, page in enumerate(pages)]
+    found = sorted(extract_main_text(frame(spark, PAGES, rows)).collect())
+    assert [row.text for row in found] == articles
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 
