@@ -125,6 +125,23 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
             plans.append(execution.physicalPlanDescription())
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[Any]]:
+    """Give a list that holds, after the block, the metrics of all stages that the block ran."""
+    context, mark, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", mark)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(300_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(mark)]
+    numbers = {number for job in jobs for number in job.stageIds}
+    attempts = [store.lastStageAttempt(own) for own in numbers if tracker.getStageInfo(own)]
+    stages += [stage for stage in attempts if stage.numCompleteTasks()]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""
