@@ -2,29 +2,35 @@
 
 The sums for all pairs of movies are the product of the vote matrix with itself. Joining votes to
 votes would shuffle a row for every two movies that a user rated. Instead the product is cut into
-tiles, two blocks of movies by one shard of users, and a task adds up each tile in an array of
-fixed size. An avid user is thereby spread over the blocks and a blockbuster over the shards.
+tiles, two blocks of movies by one shard of users. A task reads a tile a batch of votes at a time
+and adds it up in an array of fixed size. An avid user is thereby spread over the blocks and a
+blockbuster over the shards.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import hash_bucket
 from tallyworks.operators.joins import broadcast_if_small, lookup_join
-from tallyworks.operators.placement import deal_groups
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.ratings.votes import PAIR
+from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
 MOVIES_PER_BLOCK = 1_024
 VOTES_PER_TILE = 4_000_000
 
-_SUMS_SCHEMA = "movie_id bigint, other_id bigint, n_common bigint, product bigint"
+_PRODUCTS_PER_STEP = 2**16
+_SUMS_SCHEMA = "number bigint, other_number bigint, n_common bigint, product bigint"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def similar_movies(
@@ -50,12 +56,29 @@ def similar_movies(
     n_blocks = max(1, math.ceil(n_movies / movies_per_block))
     n_shards = max(1, math.ceil(2 * n_votes / n_blocks / votes_per_tile))
 
-    squares = broadcast_if_small(movies.select("movie_id", "squares"), n_movies)
-    eligible = votes.join(squares, "movie_id", "left_semi")
+    # A movie's number, divided by the number of blocks, gives its slot and, as the rest, its block.
+    block = hash_bucket("movie_id", n_blocks)
+    slot = F.row_number().over(Window.partitionBy(block).orderBy("movie_id")).cast("bigint") - 1
+    number = (slot * n_blocks + block).alias("number")
+    numbered = materialize(movies.select("movie_id", number, "squares"), "movies")
+    n_slots = numbered.agg(F.zeroifnull(F.max("number"))).first()[0] // n_blocks + 1
+    numbered = broadcast_if_small(numbered, n_movies)
+
+    def n_tasks(n_rows: int) -> int:
+        return max(shuffle_partitions(votes.sparkSession), math.ceil(n_rows / votes_per_tile))
+
+    eligible = votes.join(numbered, "movie_id").select("user_id", "number", "rate")
+    tiles = _tiles(eligible, n_blocks, n_shards, n_tasks(4 * n_votes))
+    n_tiles = math.comb(n_blocks + 1, 2) * n_shards
+    n_dealt = min(n_tiles, n_tasks(n_votes * n_blocks))
+    dealt = tiles.repartitionById(n_dealt, F.pmod("tile", F.lit(n_dealt)).cast("int"))
+    # With one shard a tile's counts are final, so it can already leave the rare pairs out.
+    multiply = _tile_multiplier(n_blocks, n_slots, min_common if n_shards == 1 else 1)
+    sums = dealt.sortWithinPartitions("tile", "user_id").mapInArrow(multiply, _SUMS_SCHEMA)
     scored = (
-        _pair_sums(eligible, n_blocks, n_shards, min_common)
-        .join(squares, "movie_id")
-        .join(squares.toDF("other_id", "other_squares"), "other_id")
+        _pair_sums(sums, min_common)
+        .join(numbered, "number")
+        .join(numbered.toDF("other_id", "other_number", "other_squares"), "other_number")
         .withColumn(
             "similarity", F.col("product") / F.sqrt(F.col("squares") * F.col("other_squares"))
         )
@@ -66,80 +89,99 @@ def similar_movies(
     )
 
 
-def _pair_sums(votes: DataFrame, n_blocks: int, n_shards: int, min_common: int) -> DataFrame:
-    """Common raters and summed rate products of each qualifying pair, in both directions."""
-    # A vote goes only to those tiles whose other block also holds a vote of its user.
-    votes = votes.withColumn("block", hash_bucket("movie_id", n_blocks))
-    user_blocks = votes.groupBy("user_id").agg(F.collect_set("block").alias("user_blocks"))
-    tiles = (
-        lookup_join(votes, user_blocks, "user_id")
-        .select(*PAIR, "rate", "block", F.explode("user_blocks").alias("other_block"))
-        .select(
-            *PAIR,
-            "rate",
-            "block",
-            F.least("block", "other_block").alias("low_block"),
-            F.greatest("block", "other_block").alias("high_block"),
-        )
+def _tiles(votes: DataFrame, n_blocks: int, n_shards: int, n_tasks: int) -> DataFrame:
+    """A row per tile, user and block, with the ``numbers`` and ``rates`` of the votes, in order."""
+    lists = (
+        votes.withColumn("block", F.col("number") % n_blocks)
+        .where(F.col("user_id").isNotNull())
+        .repartition(n_tasks, "user_id", "block")
+        .groupBy("user_id", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "rate"))).alias("votes"))
     )
-    low, high = F.col("low_block"), F.col("high_block").cast("bigint")
+    # Votes go only to those tiles whose other block also holds a vote of their user.
+    user_blocks = lists.groupBy("user_id").agg(F.collect_list("block").alias("user_blocks"))
+    paired = lookup_join(lists, user_blocks, "user_id")
+    paired = paired.withColumn("other", F.explode("user_blocks"))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
     block_pair = F.shiftright(high * (high + 1), 1) + low
-    # With one shard a tile's counts are final, so it can already leave the rare pairs out.
-    multiply = _tile_multiplier(min_common if n_shards == 1 else 1)
+    return paired.select(
+        (block_pair * n_shards + hash_bucket("user_id", n_shards)).alias("tile"),
+        low.alias("low_block"),
+        high.alias("high_block"),
+        "user_id",
+        F.col("votes.number").alias("numbers"),
+        F.col("votes.rate").alias("rates"),
+    )
+
+
+def _pair_sums(tile_sums: DataFrame, min_common: int) -> DataFrame:
+    """Common raters and summed rate products of each qualifying pair, in both directions."""
     pairs = (
-        deal_groups(tiles, block_pair * n_shards + hash_bucket("user_id", n_shards))
-        .applyInArrow(multiply, _SUMS_SCHEMA)
-        .groupBy("movie_id", "other_id")
+        tile_sums.groupBy("number", "other_number")
         .agg(F.sum("n_common").alias("n_common"), F.sum("product").alias("product"))
         .where(F.col("n_common") >= min_common)
     )
-    mirrored = F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))
-    both_ways = F.inline(F.array(F.struct("movie_id", "other_id"), mirrored))
+    mirrored = F.col("other_number").alias("number"), F.col("number").alias("other_number")
+    both_ways = F.inline(F.array(F.struct("number", "other_number"), F.struct(*mirrored)))
     return pairs.select(both_ways, "n_common", "product")
 
 
-def _tile_multiplier(min_common: int) -> Callable[[pa.Table], pa.Table]:
-    """The function by which a task adds up the products of one tile."""
-    votes_per_step = 4_096
-
-    def multiply(votes: pa.Table) -> pa.Table:
-        low_block, high_block = votes["low_block"][0].as_py(), votes["high_block"][0].as_py()
-        votes = votes.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-        user, movie, rate, block = (
-            votes[name].to_numpy().astype(np.int64)
-            for name in ("user_id", "movie_id", "rate", "block")
-        )
-        low, high = block == low_block, block == high_block
-        low_ids, row = np.unique(movie[low], return_inverse=True)
-        high_ids, column = np.unique(movie[high], return_inverse=True)
-        low_rate, high_rate = rate[low], rate[high]
+def _tile_multiplier(
+    n_blocks: int, n_slots: int, min_common: int
+) -> Callable[[_Batches], _Batches]:
+    """The function by which a task adds up the products of its tiles, sorted by tile and user."""
+
+    def whole_users(batches: _Batches) -> Iterator[pa.Table]:
+        """The batches, cut anew so that a piece lies within one tile and divides no user."""
+        waiting = []
+        for batch in batches:
+            rows = pa.concat_tables([*waiting, pa.table(batch)])
+            tile, user = rows["tile"].to_numpy(), rows["user_id"].to_numpy()
+            last = np.argmax((tile == tile[-1]) & (user == user[-1]))
+            cuts = np.unique([0, *(np.flatnonzero(np.diff(tile)) + 1), last])
+            yield from (rows[start:end] for start, end in pairwise(cuts))
+            waiting = [rows[last:]]
+        yield from waiting
+
+    def add_products(rows: pa.Table, blocks: list[int], sums: np.ndarray) -> None:
+        lengths = pc.list_value_length(rows["numbers"]).to_numpy()
+        user = np.repeat(rows["user_id"].to_numpy(), lengths)
+        rate = pc.list_flatten(rows["rates"]).to_numpy().astype(np.int64)
+        slot, block = np.divmod(pc.list_flatten(rows["numbers"]).to_numpy(), n_blocks)
+        low, high = block == blocks[0], block == blocks[1]
+        row, column, low_rate, high_rate = slot[low], slot[high], rate[low], rate[high]
 
         # Each low vote meets a run of high votes: its user's, or within one block the later ones.
         end = np.searchsorted(user[high], user[low], side="right")
-        if low_block == high_block:
-            start = np.arange(1, len(row) + 1)
+        if blocks[0] == blocks[1]:
+            counts = end - np.arange(1, len(row) + 1)
         else:
-            start = np.searchsorted(user[high], user[low], side="left")
-
-        n_common = np.zeros(len(low_ids) * len(high_ids), dtype=np.int64)
-        product = np.zeros_like(n_common)
-        for first in range(0, len(row), votes_per_step):
-            step = np.arange(first, min(first + votes_per_step, len(row)))
-            lengths = end[step] - start[step]
-            left = np.repeat(step, lengths)
-            right = np.arange(len(left)) + np.repeat(end[step] - np.cumsum(lengths), lengths)
-            places = row[left] * len(high_ids) + column[right]
-            np.add.at(n_common, places, 1)
-            np.add.at(product, places, low_rate[left] * high_rate[right])
-
-        found = np.flatnonzero(n_common >= max(min_common, 1))
-        return pa.table(
-            {
-                "movie_id": low_ids[found // len(high_ids)],
-                "other_id": high_ids[found % len(high_ids)],
-                "n_common": n_common[found],
-                "product": product[found],
-            }
-        )
+            counts = end - np.searchsorted(user[high], user[low], side="left")
+
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _PRODUCTS_PER_STEP)) + 1
+        for step in map(slice, [0, *cuts], [*cuts, None]):
+            n_met = counts[step]
+            right = np.arange(n_met.sum()) + np.repeat(end[step] - np.cumsum(n_met), n_met)
+            places = np.repeat(row[step] * n_slots, n_met) + column[right]
+            np.add.at(sums[0], places, 1)
+            np.add.at(sums[1], places, np.repeat(low_rate[step], n_met) * high_rate[right])
+
+    def tile_of(rows: pa.Table) -> list[int]:
+        return [rows[name][0].as_py() for name in ("tile", "low_block", "high_block")]
+
+    def multiply(batches: _Batches) -> _Batches:
+        for (_, *blocks), pieces in groupby(whole_users(batches), tile_of):
+            sums = np.zeros((2, n_slots * n_slots), dtype=np.int64)
+            for rows in pieces:
+                add_products(rows, blocks, sums)
+            found = np.flatnonzero(sums[0] >= max(min_common, 1))
+            yield pa.record_batch(
+                {
+                    "number": found // n_slots * n_blocks + blocks[0],
+                    "other_number": found % n_slots * n_blocks + blocks[1],
+                    "n_common": sums[0, found],
+                    "product": sums[1, found],
+                }
+            )
 
     return multiply
