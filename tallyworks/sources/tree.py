@@ -4,11 +4,15 @@ A reader's ``source`` is a folder, a single file or, if nothing has that very na
 whole paths in which ``*`` and ``?`` stand for any characters but ``/``. Readers return ``path``
 relative to the innermost folder that the source spells out. They skip empty files and any path with
 a segment that starts with ``_`` or ``.``. A file's name never means that it is compressed.
+
+Spark's file sources keep a whole listing in one process and cost milliseconds per file. Tasks
+therefore list a folder themselves, unless it lies on a file system that only Spark can open.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs
@@ -19,6 +23,7 @@ from tallyworks.functions.paths import decode_uri, is_hidden
 from tallyworks.functions.text import text_lines
 from tallyworks.operators.pruning import evaluate_once
 from tallyworks.session import run_together
+from tallyworks.sources.listing import walk_tree, wildcard_regex
 from tallyworks.sources.storage import Location, require_absent
 
 # The start of an absolute path, up to and including its scheme and host.
@@ -27,6 +32,7 @@ _SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 _UNSAFE_SEGMENT = r"(\A|/)\.{0,2}(/|\z)"
 # The endings for which Spark's text reader would try to decompress a file.
 _CODEC_SUFFIX = r"(?i)\.(bz2|deflate|gz|gzip|lz4|passthrough|snappy|zst|zstd)\z"
+_ARROW_SCHEMES = ("file:", "hdfs:", "s3:", "gs:", "abfs:", "abfss:")
 _READER_OPTIONS = {
     "recursiveFileLookup": "true",
     # Take the path literally. Hadoop's patterns and checksum files both fail on names with a colon.
@@ -36,8 +42,18 @@ _READER_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class _Tree:
+    """A folder as Arrow opens it, and ``(path, n_bytes)`` for the files to read in it."""
+
+    root_uri: str
+    files: DataFrame
+
+
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """``(path, n_bytes)`` for each file, from the listing alone. No file is opened."""
+    if (walked := _walk(spark, source)) is not None:
+        return walked.files
     files = _read(spark, source, "binaryFile", F.col("length").alias("n_bytes"))
     return files.where(F.col("n_bytes") > 0)
 
@@ -77,12 +93,14 @@ def write_tree(files: DataFrame, root: str) -> None:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root_path = pyarrow.fs.FileSystem.from_uri(root_uri)
-        draft = f"{root_path}/.draft-{uuid.uuid4().hex}"
+        draft_name = f".draft-{uuid.uuid4().hex}"
         for batch in batches:
             paths = [f"{root_path}/{path}" for path in batch["path"].to_pylist()]
             for folder in {path.rpartition("/")[0] for path in paths}:
                 system.create_dir(folder)
             for path, content in zip(paths, batch["content"], strict=True):
+                # Moves between folders would take turns on one lock for the whole file system.
+                draft = f"{path.rpartition('/')[0]}/{draft_name}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
                 system.move(draft, path)
@@ -96,6 +114,20 @@ def write_tree(files: DataFrame, root: str) -> None:
     spread.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
 
+def _walk(spark: SparkSession, source: str) -> _Tree | None:
+    """The source as tasks list it, unless it is no folder that Arrow can open."""
+    listed, _, pattern = _resolve(spark, source)
+    root_uri = Location(spark, listed).arrow_uri
+    if not root_uri.startswith(_ARROW_SCHEMES):
+        return None
+    try:
+        system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        is_folder = system.get_file_info(root).type == pyarrow.fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return None
+    return _Tree(root_uri, walk_tree(spark, root_uri, pattern)) if is_folder else None
+
+
 def _read(
     spark: SparkSession, source: str, file_format: str, payload: Column, only: Column | None = None
 ) -> DataFrame:
@@ -111,8 +143,7 @@ def _read(
     if only is not None:
         files = files.where(only)
     if pattern:
-        wildcards = re.escape(pattern).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")
-        files = files.where(relative.rlike(rf"\A{wildcards}\z"))
+        files = files.where(relative.rlike(rf"\A{wildcard_regex(pattern)}\z"))
     located = evaluate_once(files.select(payload, relative.alias("found")), path=F.col("found"))
     return located.where(~is_hidden(F.col("path"))).select("path", located.columns[0])
 
