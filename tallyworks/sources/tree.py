@@ -6,12 +6,13 @@ relative to the innermost folder that the source spells out. They skip empty fil
 a segment that starts with ``_`` or ``.``. A file's name never means that it is compressed.
 
 Spark's file sources keep a whole listing in one process and cost milliseconds per file. Tasks
-therefore list a folder themselves, unless it lies on a file system that only Spark can open.
+therefore list a folder and read its files themselves, unless only Spark can open the file system.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -32,6 +33,12 @@ _SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 _UNSAFE_SEGMENT = r"(\A|/)\.{0,2}(/|\z)"
 # The endings for which Spark's text reader would try to decompress a file.
 _CODEC_SUFFIX = r"(?i)\.(bz2|deflate|gz|gzip|lz4|passthrough|snappy|zst|zstd)\z"
+_BYTES_PER_TASK = 16_000_000
+_BYTES_PER_PIECE = 1_000_000
+# Opening a file takes about as long as handling this many of its bytes.
+_OPENING_BYTES = 1_000
+# Up to this many files are named one by one to Spark's own readers, which then list nothing.
+_FEW_FILES = 32
 _ARROW_SCHEMES = ("file:", "hdfs:", "s3:", "gs:", "abfs:", "abfss:")
 _READER_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -61,14 +68,21 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
 def read_file_lines(spark: SparkSession, source: str) -> DataFrame:
     """``(path, line)`` for each line, without a byte order mark at a file's start.
 
-    Files of any size are split among tasks. Only those named like archives are read whole.
+    Files of any size are split among tasks. Only those named like archives may be read whole.
     """
+    walked = _walk(spark, source)
+    named = _few_paths(walked)
+    if walked is not None and not named:
+        pieces = _read_in_tasks(walked, as_lines=True)
+        lines = pieces.select("path", F.explode("records").alias("line"))
+        return lines.withColumn("line", F.col("line").cast("string"))
+
     like_archive = F.col("_metadata.file_name").rlike(_CODEC_SUFFIX)
     content = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "").alias("content")
     lines, files = run_together(
         spark,
-        lambda: _read(spark, source, "text", F.col("value").alias("line"), ~like_archive),
-        lambda: _read(spark, source, "binaryFile", content, like_archive),
+        lambda: _read(spark, source, "text", F.col("value").alias("line"), ~like_archive, named),
+        lambda: _read(spark, source, "binaryFile", content, like_archive, named),
     )
     filled = files.where(F.col("content") != "")
     return lines.union(filled.select("path", F.explode(text_lines(F.col("content")))))
@@ -76,8 +90,13 @@ def read_file_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, source: str) -> DataFrame:
     """``(path, content)`` for each file, which has to fit in a task's memory."""
+    walked = _walk(spark, source)
+    named = _few_paths(walked)
+    if walked is not None and not named:
+        files = _read_in_tasks(walked, as_lines=False)
+        return files.select("path", F.col("records")[0].cast("string").alias("content"))
     content = F.col("content").cast("string").alias("content")
-    return _read(spark, source, "binaryFile", content, F.col("length") > 0)
+    return _read(spark, source, "binaryFile", content, F.col("length") > 0, named)
 
 
 def write_tree(files: DataFrame, root: str) -> None:
@@ -128,18 +147,78 @@ def _walk(spark: SparkSession, source: str) -> _Tree | None:
     return _Tree(root_uri, walk_tree(spark, root_uri, pattern)) if is_folder else None
 
 
+def _few_paths(tree: _Tree | None) -> list[str]:
+    """The paths of all files of a tree if they are few, and otherwise none."""
+    first = [] if tree is None else tree.files.take(_FEW_FILES + 1)
+    return [row.path for row in first] if len(first) <= _FEW_FILES else []
+
+
+def _read_in_tasks(tree: _Tree, *, as_lines: bool) -> DataFrame:
+    """``(path, records)``: each file as one record, or the lines that start in each piece of it."""
+    root_uri = tree.root_uri
+
+    def line_start(file: pa.NativeFile, place: int, limit: int) -> int:
+        """The first place from this one on at which a line starts, or else ``limit``."""
+        if place == 0:
+            return 0
+        for first in range(place - 1, limit - 1, step := 4_096):
+            # One more byte is read to tell a lone CR from the start of a CRLF.
+            ending = re.search(rb"\r\n|\n|\r", file.read_at(step + 1, first))
+            if ending and ending.start() < step:
+                return min(first + ending.end(), limit)
+        return limit
+
+    def lines(file: pa.NativeFile, start: int, n_bytes: int) -> list[bytes]:
+        end = min(start + _BYTES_PER_PIECE, n_bytes)
+        if (first := line_start(file, start, end)) == end:
+            return []
+        text = file.read_at(line_start(file, end, n_bytes) - first, first)
+        return (text if first else text.removeprefix("\ufeff".encode())).splitlines()
+
+    def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
+        for batch in batches:
+            records, n_held = [], 0
+            for n_done, piece in enumerate(batch.to_pylist(), start=1):
+                path, start, n_bytes = piece["path"], piece["start"], piece["n_bytes"]
+                with system.open_input_file(f"{root}/{path}") as file:
+                    own = lines(file, start, n_bytes) if as_lines else [file.read()]
+                records.append(own)
+                n_held += len(own) + sum(map(len, own))
+                if n_held >= _BYTES_PER_PIECE or n_done == len(batch):
+                    paths = batch["path"][n_done - len(records) : n_done]
+                    held = pa.array(records, pa.list_(pa.binary()))
+                    yield pa.record_batch([paths, held], ["path", "records"])
+                    records, n_held = [], 0
+
+    (cost,) = tree.files.agg(F.zeroifnull(F.sum(F.col("n_bytes") + _OPENING_BYTES))).first()
+    n_cores = tree.files.sparkSession.sparkContext.defaultParallelism
+    last_start = F.col("n_bytes") - 1 if as_lines else F.lit(0)
+    starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(_BYTES_PER_PIECE)))
+    pieces = tree.files.withColumn("start", starts)
+    spread = pieces.repartition(max(n_cores, math.ceil(cost / _BYTES_PER_TASK)))
+    return spread.mapInArrow(read_pieces, "path string, records array<binary>")
+
+
 def _read(
-    spark: SparkSession, source: str, file_format: str, payload: Column, only: Column | None = None
+    spark: SparkSession,
+    source: str,
+    file_format: str,
+    payload: Column,
+    only: Column | None = None,
+    named: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's relative path beside ``payload``, leaving hidden files out.
 
     Conditions on ``_metadata`` are applied to the listing, so files that fail them stay closed.
+    If the relative paths of the source's files are ``named``, the folder is not listed again.
     """
     listed, root, pattern = _resolve(spark, source)
     root_path = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/") + "/"
     absolute = decode_uri(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
     relative = F.substr(absolute, F.lit(len(root_path) + 1))
-    files = spark.read.load(listed, format=file_format, **_READER_OPTIONS)
+    paths = [f"{root}/{path}" for path in named] or listed
+    files = spark.read.load(paths, format=file_format, **_READER_OPTIONS)
     if only is not None:
         files = files.where(only)
     if pattern:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyworks.index.rendering import index_folder
 from tallyworks.sources import listing, tree
 from tests.support import recorded_stages, rows_of, write_files
 
@@ -27,3 +28,23 @@ def test_folders_are_handed_on_between_tasks(spark, tmp_path, monkeypatch, patte
     root = write_files(tmp_path, dict.fromkeys(paths, "x") | {"a/b/empty.txt": ""})
     listed = rows_of(tree.list_files(spark, root + pattern))
     assert listed == sorted((path, 1) for path in paths[:n_files])
+
+
+def test_indexing_collects_no_listing(spark, many_files, tmp_path):
+    with recorded_stages(spark) as stages:
+        index = index_folder(spark, many_files, str(tmp_path / "index"))
+    assert index.count() == len(MANY_FILES) + 2
+    assert max(stage.resultSize() for stage in stages) < 100 * len(MANY_FILES)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 1_000_000])
+def test_a_piece_of_a_file_may_end_anywhere(spark, tmp_path, monkeypatch, piece_bytes):
+    texts = ["\ufeff\ufeffé\r\n\r\n\ufeffb\r\rc\n\n", "\ufeff", "\ufeff\n", "\r"]
+    texts += ["a\x0b\x85\u2028b", "x" * 4_097 + "\r\ny\r"]
+    files = {f"a b+%20/{n}:{n}.{end}": text for n, text in enumerate(texts) for end in ("md", "gz")}
+    root = write_files(tmp_path / "my tree+%", files)
+    by_spark = rows_of(tree.read_file_lines(spark, root))
+    monkeypatch.setattr(tree, "_FEW_FILES", 0)
+    monkeypatch.setattr(tree, "_BYTES_PER_PIECE", piece_bytes)
+    assert rows_of(tree.read_file_lines(spark, root)) == by_spark
+    assert rows_of(tree.read_whole_files(spark, root)) == sorted(files.items())
