@@ -48,3 +48,12 @@ def test_a_piece_of_a_file_may_end_anywhere(spark, tmp_path, monkeypatch, piece_
     monkeypatch.setattr(tree, "_BYTES_PER_PIECE", piece_bytes)
     assert rows_of(tree.read_file_lines(spark, root)) == by_spark
     assert rows_of(tree.read_whole_files(spark, root)) == sorted(files.items())
+
+
+@pytest.mark.parametrize(
+    ("read", "n_each"), [(tree.read_file_lines, 2), (tree.read_whole_files, 1)]
+)
+def test_reading_collects_no_listing(spark, many_files, read, n_each):
+    with recorded_stages(spark) as stages:
+        assert read(spark, many_files).count() == n_each * len(MANY_FILES)
+    assert sum(stage.resultSize() for stage in stages) < 100 * len(MANY_FILES)
