@@ -5,13 +5,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.placement import spread_by
 from tallyworks.ratings.votes import HIGHEST_RATE, LOWEST_RATE, PAIR
 
 
 def audit_integrity(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
     """``(check_name, n_bad, n_checked)`` for ten independent checks, also where all is well.
 
-    Every check first counts equal rows or ids, so no join or task meets a hot id more than once.
+    Every check first counts equal rows or ids, so no join meets a hot id more than once. Ratings
+    are counted on more tasks as they grow, in which all copies of a row or pair take one entry.
     """
     reports = [
         _check_rating_rows(ratings),
@@ -25,27 +27,22 @@ def audit_integrity(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -
 
 
 def _check_rating_rows(ratings: DataFrame) -> DataFrame:
-    n_rows, rate = F.col("count"), F.col("rate")
-    pairs = (
-        ratings.groupBy(*PAIR, "rate", "times")
-        .count()
-        .groupBy(*PAIR)
-        .agg(
-            F.sum(n_rows).alias("count"),
-            F.count("*").alias("n_distinct"),
-            F.sum(F.when(rate.isNull(), n_rows)).alias("n_unrated"),
-            F.sum(F.when(~rate.between(LOWEST_RATE, HIGHEST_RATE), n_rows)).alias("n_off_scale"),
-        )
-    )
+    n_rows, rate, n_ratings = F.col("count"), F.col("rate"), ratings.count()
     has_ids = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-    return _report(
-        pairs,
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        return spread_by(rows, n_ratings, *keys).groupBy(*keys).count()
+
+    rows = _report(
+        counted(ratings, *PAIR, "rate", "times"),
         null_id=F.when(~has_ids, n_rows),
-        null_rate=F.col("n_unrated"),
-        rate_out_of_range=F.col("n_off_scale"),
-        repeated_rating=n_rows - F.col("n_distinct"),
-        repeated_pair=F.when(has_ids, n_rows - 1),
+        null_rate=F.when(rate.isNull(), n_rows),
+        rate_out_of_range=F.when(~rate.between(LOWEST_RATE, HIGHEST_RATE), n_rows),
+        repeated_rating=n_rows - 1,
     )
+    # Rows that lack an id form no pair, so they need not meet in one task.
+    pairs = counted(ratings.withColumn("times", F.when(~has_ids, F.col("times"))), *PAIR, "times")
+    return rows.unionByName(_report(pairs, repeated_pair=F.when(has_ids, n_rows - 1)))
 
 
 def _check_references(ratings: DataFrame, listing: DataFrame, key: str, check: str) -> DataFrame:
