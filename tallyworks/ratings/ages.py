@@ -1,12 +1,13 @@
 """Inferring from the genres that a viewer rates whether they are 35 or older."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import hash_bucket
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordered import Fold, with_preceding
+from tallyworks.operators.placement import spread_by
 from tallyworks.ratings.catalogue import genres
 from tallyworks.ratings.votes import latest_votes
 from tallyworks.workspace import materialize
@@ -59,16 +60,18 @@ def genre_habits(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     rate it.
     """
     votes = lookup_join(latest_votes(ratings), genres(movies), "movie_id")
-    sums = votes.groupBy("user_id", "genre").agg(
-        F.count("*").alias("n"), F.sum("rate").alias("sum")
-    )
-    overall = sums.groupBy("user_id").agg(
-        F.sum("n").alias("n_all"), (F.sum("sum") / F.sum("n")).alias("mean")
+    # A user has at most one vote per movie, so the catalogue bounds what they bring to a task.
+    sums = (
+        spread_by(votes, ratings.count(), "user_id")
+        .groupBy("user_id", "genre")
+        .agg(F.count("*").alias("n"), F.sum("rate").alias("sum"))
     )
+    n_all, sum_all = (F.sum(name).over(Window.partitionBy("user_id")) for name in ("n", "sum"))
+    overall = {"n_all": n_all, "mean": sum_all / n_all}
     share = F.col("n") / (F.col("n_all") + SHARE_DAMPING)
     liking = (F.col("sum") - F.col("n") * F.col("mean")) / (F.col("n") + RATE_DAMPING)
     values = F.posexplode(F.array(share, liking)).alias("habit", "value")
-    return lookup_join(sums, overall, "user_id").select("user_id", "genre", values)
+    return sums.withColumns(overall).select("user_id", "genre", values)
 
 
 def ranking_quality(predicted: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ usable rating, where a null time is the oldest and the higher rate wins a tie.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.placement import spread_by
+
 LOWEST_RATE, HIGHEST_RATE = 1, 5
 LOWEST_LIKE = 4
 PAIR = ["user_id", "movie_id"]
@@ -49,7 +51,8 @@ def rating_from(number: Column) -> list[Column]:
 def latest_votes(ratings: DataFrame) -> DataFrame:
     """``(user_id, movie_id, rate, times)`` of each pair's vote."""
     latest = F.max(precedence(F.lit(False))).alias("latest")
-    votes = ratings.where(is_usable()).groupBy(*PAIR).agg(latest)
+    usable = spread_by(ratings.where(is_usable()), ratings.count(), *PAIR)
+    votes = usable.groupBy(*PAIR).agg(latest)
     return votes.select(*PAIR, *rating_from(F.col("latest"))).drop("preferred")
 
 

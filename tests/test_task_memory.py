@@ -2,10 +2,14 @@
 
 import pytest
 
+from tallyworks.ratings.ages import genre_habits
 from tallyworks.ratings.audit import audit_integrity
+from tallyworks.ratings.votes import latest_votes
 from tests.support import recorded_stages, settings
 
 STEPS = {
+    "votes": lambda ratings, movies: latest_votes(ratings),
+    "habits": genre_habits,
     "audit": lambda ratings, movies: audit_integrity(ratings, ratings.limit(1), movies),
 }
 
