@@ -7,8 +7,8 @@ import pytest
 
 from tallyworks.index import semantics
 from tallyworks.index.postings import POSTING_SCHEMA
-from tallyworks.operators.spectral import embed_items
-from tests.support import NEVER_BROADCAST, frame, recorded_stages, settings
+from tallyworks.operators.spectral import Embedding, embed_items, place_other_items
+from tests.support import NEVER_BROADCAST, frame, recorded_stages, rows_of, settings
 
 N_DOCUMENTS, N_WORDS, N_POSTINGS = 600, 120, 30_000
 
@@ -36,3 +36,14 @@ def test_a_fit_shuffles_the_links_once_and_equals_a_broadcast_fit(spark, posting
     assert n_shuffled(stages) < 2 * N_POSTINGS
     np.testing.assert_allclose(fitted.strengths, with_broadcasts.strengths)
     assert fitted.scale == pytest.approx(with_broadcasts.scale)
+
+
+def test_placing_rare_words_shuffles_the_links_once(spark, postings):
+    known = [(f"w{n}", 1.0, 2.0, [1.0 - n % 2, float(n % 2)]) for n in range(2, N_WORDS)]
+    items = frame(spark, "item string, degree double, mass double, vector array<double>", known)
+    fitted = Embedding(items, np.ones(2), n_sought=2, scale=1.0)
+    with recorded_stages(spark) as stages:
+        placed = place_other_items(fitted, semantics.word_links(postings))
+    assert n_shuffled(stages) < 1.2 * N_POSTINGS
+    vectors = dict(rows_of(placed.items.select("item", "vector")))
+    assert np.sign([vectors["w0"], vectors["w1"]]).tolist() == [[1, 0], [0, 1]]
