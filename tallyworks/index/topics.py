@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.vectors import entry_products, entry_sum, times_matrix, weighted_sum
-from tallyworks.index.semantics import MAX_DIMENSIONS, common_word_links, embed_words, word_links
+from tallyworks.index.semantics import MAX_DIMENSIONS, embed_words, of_common_words, word_links
 from tallyworks.operators.ranking import top_k_per_group
-from tallyworks.operators.spectral import OWNER_DAMPING, WEAKEST_STRENGTH, Embedding
+from tallyworks.operators.spectral import (
+    OWNER_DAMPING,
+    WEAKEST_STRENGTH,
+    Embedding,
+    links_to_vectors,
+)
 from tallyworks.sources.json_files import read_json, write_json
 from tallyworks.workspace import materialize
 
@@ -64,11 +69,13 @@ class TopicModel:
 
         A document's shares add up to 1. One without a telling word gets the overall shares.
         """
+        n_topics = len(self.labels)
+        with links_to_vectors(word_links(postings), self.words, n_topics) as graph:
+            owners = graph.by_owner(graph.with_items(self.words, "left"))
+            sums = owners.agg(weighted_sum("leanings", n_topics).alias("leanings"))
+            sums = materialize(sums, "leanings")
         documents = (
-            word_links(postings)
-            .join(self.words, "item", "left")
-            .groupBy(F.col("owner").alias("doc_id"))
-            .agg(weighted_sum("leanings", len(self.labels)).alias("leanings"))
+            sums.withColumnRenamed("owner", "doc_id")
             .withColumn("total", entry_sum(F.col("leanings")))
             .select("doc_id", "total", F.posexplode("leanings").alias("topic", "leaning"))
         )
@@ -85,23 +92,24 @@ def _count_topics(embedding: Embedding, postings: DataFrame) -> int:
     """
     if len(embedding.strengths) < 2:
         return len(embedding.strengths)
-    is_clear = _shared_strengths(embedding, common_word_links(postings)) > embedding.noise
+    is_clear = _shared_strengths(embedding, postings) > embedding.noise
     n_clear = 1 + int(np.flatnonzero(is_clear).max(initial=1))
     levels = np.append(embedding.strengths, WEAKEST_STRENGTH)[n_clear - 1 : embedding.n_sought]
     return n_clear + (int(np.argmax(levels[:-1] / levels[1:])) if len(levels) > 1 else 0)
 
 
-def _shared_strengths(embedding: Embedding, links: DataFrame) -> np.ndarray:
+def _shared_strengths(embedding: Embedding, postings: DataFrame) -> np.ndarray:
     """Each strength without the document that adds most to it, as one long text is no subject."""
-    sums = weighted_sum("vector", len(embedding.strengths)).alias("sums")
-    documents = (
-        links.join(embedding.items.select("item", "vector"), "item")
-        .groupBy("owner")
-        .agg((F.sum("weight") + OWNER_DAMPING).alias("mass"), sums)
-        .select("mass", F.posexplode("sums").alias("place", "sum"))
-    )
-    part = F.col("sum") ** 2 / F.col("mass")
-    greatest = documents.groupBy("place").agg(F.max(part) / F.sum(part)).collect()
+    n_dimensions, part = len(embedding.strengths), F.col("sum") ** 2 / F.col("mass")
+    sums = weighted_sum("vector", n_dimensions).alias("sums")
+    vectors = of_common_words(embedding.items.select("item", "vector"), postings)
+    with links_to_vectors(word_links(postings), vectors, n_dimensions) as graph:
+        documents = (
+            graph.by_owner(graph.with_items(vectors))
+            .agg((F.sum("weight") + OWNER_DAMPING).alias("mass"), sums)
+            .select("mass", F.posexplode("sums").alias("place", "sum"))
+        )
+        greatest = documents.groupBy("place").agg(F.max(part) / F.sum(part)).collect()
     return embedding.strengths * np.sqrt([1 - share for _, share in sorted(greatest)])
 
 

@@ -7,8 +7,16 @@ import pytest
 
 from tallyworks.index import semantics
 from tallyworks.index.postings import POSTING_SCHEMA
+from tallyworks.index.topics import TopicModel
 from tallyworks.operators.spectral import Embedding, embed_items, place_other_items
-from tests.support import NEVER_BROADCAST, frame, recorded_stages, rows_of, settings
+from tests.support import (
+    KEEP_ALL_PARTITIONS,
+    NEVER_BROADCAST,
+    frame,
+    recorded_stages,
+    rows_of,
+    settings,
+)
 
 N_DOCUMENTS, N_WORDS, N_POSTINGS = 600, 120, 30_000
 
@@ -47,3 +55,13 @@ def test_placing_rare_words_shuffles_the_links_once(spark, postings):
     assert n_shuffled(stages) < 1.2 * N_POSTINGS
     vectors = dict(rows_of(placed.items.select("item", "vector")))
     assert np.sign([vectors["w0"], vectors["w1"]]).tolist() == [[1, 0], [0, 1]]
+
+
+def test_mixes_shuffle_no_partial_sums_of_documents(spark, postings):
+    leanings = [(f"w{word}", [1.0 - word % 2, float(word % 2)]) for word in range(N_WORDS)]
+    words = frame(spark, "item string, leanings array<double>", leanings)
+    with settings(spark, KEEP_ALL_PARTITIONS), recorded_stages(spark) as stages:
+        mixes = rows_of(TopicModel(["even", "odd"], [0.5, 0.5], words).mixes(postings))
+    assert n_shuffled(stages) < N_POSTINGS + N_DOCUMENTS
+    assert len(mixes) == 2 * N_DOCUMENTS
+    assert all(share == (int(doc_id) % 2 == topic) for doc_id, topic, share, _ in mixes)
