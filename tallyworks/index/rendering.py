@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import parse_digits
-from tallyworks.index.postings import term_frequencies
+from tallyworks.index.postings import file_postings, term_frequencies
 from tallyworks.index.tokens import line_words, whole_file_words
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordered import Fold, collect_pages, with_preceding_sliced
@@ -96,10 +96,13 @@ def index_folder(
     texts = read_whole_files(spark, source) if whole_files else read_file_lines(spark, source)
     if path_ids:
         texts = texts.withColumn("doc_id", F.col("path"))
-    found = whole_file_words(texts) if whole_files else line_words(texts)
-    if drop_empty:
-        found = found.where(F.col("word") != "")
-    return write_index(term_frequencies(found), output, frequencies=frequencies, paged=paged)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        found = whole_file_words(rows) if whole_files else line_words(rows)
+        return found.where(F.col("word") != "") if drop_empty else found
+
+    postings = file_postings(texts, cut) if whole_files else term_frequencies(cut(texts))
+    return write_index(postings, output, frequencies=frequencies, paged=paged)
 
 
 def is_readable_id(doc_id: Column) -> Column:
