@@ -31,6 +31,8 @@ from tallyworks.workspace import materialize
 # How the names of the files begin that hold the lines of common words.
 _LONG_LINES = "part-long-"
 _BETWEEN_POSTINGS = "), ("
+# That text where it does not follow a count of up to 18 digits, as any such count fits 64 bits.
+_AFTER_DOUBTFUL_COUNT = r"\), \((?<!,[0-9]{1,18}\), \()"
 
 
 def posting_text(doc_id: Column, tf: Column) -> Column:
@@ -42,7 +44,7 @@ def joined_postings(
     postings: DataFrame, *, frequencies: bool = True, paged: bool = False
 ) -> DataFrame:
     """``(word, n_docs, entries)``, where ``entries`` is the text between a line's braces."""
-    return _by_word(*_render_pages(postings, frequencies), paged)
+    return _by_word(*_render_pages(materialize(postings, "postings"), frequencies), paged)
 
 
 def render_index(
@@ -63,6 +65,9 @@ def write_index(
 
     A written line may have any length: a common word's pages are rendered in parallel and streamed
     to its file one by one. Postings are gathered by word once, for the files and the result.
+
+    ``postings`` is asked for those of a few documents, of the ordinary words and of any common
+    ones. Materialize it first if Spark cannot apply these filters ahead of its costly steps.
     """
     require_absent(postings.sparkSession, output)
     ordinary, pages = _render_pages(postings, frequencies)
@@ -102,7 +107,9 @@ def index_folder(
         return found.where(F.col("word") != "") if drop_empty else found
 
     postings = file_postings(texts, cut) if whole_files else term_frequencies(cut(texts))
-    return write_index(postings, output, frequencies=frequencies, paged=paged)
+    # No filter keeps a task from opening its files, so the postings are saved.
+    saved = materialize(postings, "postings")
+    return write_index(saved, output, frequencies=frequencies, paged=paged)
 
 
 def is_readable_id(doc_id: Column) -> Column:
@@ -136,18 +143,23 @@ def read_index(spark: SparkSession, folder: str, quarantine: str | None = None)
 
 
 def _parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The postings of the sound lines, and the other lines."""
-    line = F.col("line")
+    """The postings of the sound lines, and the other lines.
+
+    A line is taken apart to judge it only if one search through its text leaves a doubt.
+    """
+    line, entries = F.col("line"), F.col("entries")
     head = F.left(line, F.length(line) - F.length("tail"))
-    pieces = F.split(_between(F.col("tail"), "(", ")}"), re.escape(_BETWEEN_POSTINGS))
     parsed = evaluate_once(
         lines.withColumn("tail", F.substring_index(line, "{", -1)),
         word=_between(head, '"', '":{'),
-        postings=F.transform(pieces, _parse_posting),
+        entries=_between(F.col("tail"), "(", ")}"),
     )
-    has_counts = F.forall("postings.tf", lambda tf: tf.isNotNull())
-    is_sound = F.col("word").isNotNull() & F.col("postings").isNotNull() & has_counts
-    found = parsed.where(is_sound).select("word", F.posexplode("postings").alias("place", "entry"))
+    pieces = F.split(entries, re.escape(_BETWEEN_POSTINGS))
+    is_doubtful = F.concat(entries, F.lit(_BETWEEN_POSTINGS)).rlike(_AFTER_DOUBTFUL_COUNT)
+    has_counts = ~is_doubtful | F.forall(pieces, lambda own: _parse_posting(own)["tf"].isNotNull())
+    is_sound = F.col("word").isNotNull() & entries.isNotNull() & has_counts
+    found = parsed.where(is_sound).select("word", F.posexplode(pieces).alias("place", "entry"))
+    found = found.withColumn("entry", _parse_posting(F.col("entry")))
     slot = (F.col("place") + 1).cast("bigint").alias("slot")
     return found.select("word", "entry.*", slot), parsed.where(~is_sound).select("line")
 
@@ -185,7 +197,7 @@ def _parse_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     head = F.left(piece, F.length(piece) - F.length(tail))
     opened = F.when(is_first, _between(tail, "(", "")).when(head == "", tail)
     parsed = evaluate_once(
-        lookup_join(pieces, extents, line),
+        lookup_join(pieces, materialize(extents, "extents"), line),
         word=F.when(is_first, _between(head, '"', '":{')),
         entry=F.when(is_last, _between(opened, "", ")}")).otherwise(opened),
     ).withColumn("entry", _parse_posting(F.col("entry")))
@@ -203,7 +215,7 @@ def _render_pages(postings: DataFrame, frequencies: bool) -> tuple[DataFrame, Da
     if frequencies:
         entries = F.transform("postings", lambda own: posting_text(own["doc_id"], own["tf"]))
     rendered = {"n_docs": F.size("postings").cast("bigint"), "entries": F.array_join(entries, ", ")}
-    lists = collect_pages(materialize(postings, "postings"), ["word"], fields, "postings")
+    lists = collect_pages(postings, ["word"], fields, "postings", member="doc_id")
     return tuple(rows and rows.withColumns(rendered).drop("postings") for rows in lists)
 
 

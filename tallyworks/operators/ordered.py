index_read_back: stop going over every posting again

Symptom: Writing an index and reading it back read 8.6 million rows for 30,000 files.
Evidence: The 4 million postings were saved, scanned to look for very common words, and scanned again to be gathered. The reader then parsed all of them twice, once only to find damaged lines.
Fix: Look for common words in the postings of a few documents, in one pass, and gather the postings as they are counted. Judge a line by one search through its text, and parse its postings only for the result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 943 -> 732 s, shuffle 2.37 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5126 -> 3783 s, shuffle 15.22 -> 13.56 GB, spill 5.67 -> 0.76 GB, read 23.06 -> 15.34 GB, longest task 52 -> 30 s, peak JVM execution memory of a task 1174 -> 1242 MB; with hot keys, at 1 GB of input CPU 981 -> 704 s, shuffle 2.37 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.10 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import hash_bucket
 from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
@@ -18,6 +19,8 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # A group that just reaches the threshold is expected to have this many rows in the size estimate.
 _ROWS_SEEN_AT_THRESHOLD = 50
+# Up to this many hot keys are listed in a filter. More are saved as a table and joined.
+_FEW_HOT_KEYS = 1_000
 
 _FINGERPRINT = "_fingerprint"
 _SLICE = "_slice"
@@ -40,22 +43,36 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 
 def split_hot_groups(
-    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    sized_by: DataFrame | None = None,
+    member: str | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into those of ordinary groups and those of hot ones, if there are any.
 
     Group sizes are estimated, which only decides the route that a group takes: every row is in
-    exactly one of the two results. The hot keys are a table, so there may be any number of them.
+    exactly one of the two results. There may be any number of hot keys.
+
     Where ``rows`` is costly, ``sized_by`` can name a cheaper table whose groups are no smaller.
+    Or ``member`` can name a column that has no value twice in a group. The estimate then needs
+    only the rows of a few members, which Spark picks ahead of the costly steps.
     """
     threshold = hot_group_rows(rows.sparkSession)
     fraction = min(1.0, _ROWS_SEEN_AT_THRESHOLD / threshold)
     fingerprint = F.xxhash64(*keys)
-    sample = (rows if sized_by is None else sized_by).sample(fraction, seed=0)
+    sized = rows if sized_by is None else sized_by
+    if member is None:
+        sample = sized.sample(fraction, seed=0)
+    else:
+        sample = sized.where(hash_bucket(member, threshold) < _ROWS_SEEN_AT_THRESHOLD)
     seen = sample.groupBy(fingerprint.alias(_FINGERPRINT)).count()
     hot = seen.where(F.col("count") >= threshold * fraction).select(_FINGERPRINT)
-    if hot.isEmpty():
+    found = [row[_FINGERPRINT] for row in hot.take(_FEW_HOT_KEYS + 1)]
+    if not found:
         return rows, None
+    if len(found) <= _FEW_HOT_KEYS:
+        is_hot = fingerprint.isin(found)
+        return rows.where(~is_hot), rows.where(is_hot)
     hot, is_listed = materialize(hot, "hot-keys"), fingerprint == F.col(_FINGERPRINT)
     return rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
 
@@ -119,10 +136,11 @@ def collect_pages(
     fields: Sequence[str],
     name: str,
     sized_by: DataFrame | None = None,
+    member: str | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The sorted lists of the ordinary groups, and those of any hot ones by rising ``page``."""
     entries = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
-    ordinary, hot = split_hot_groups(rows.select(*keys, *fields), keys, sized_by)
+    ordinary, hot = split_hot_groups(rows.select(*keys, *fields), keys, sized_by, member)
     lists = ordinary.groupBy(*keys).agg(entries)
     if hot is None:
         return lists, None
