@@ -86,38 +86,50 @@ def answer_gets(cells: DataFrame, gets: DataFrame) -> DataFrame:
 
 
 def answer_gets_as_of(
-    stored: DataFrame, puts: DataFrame, deletes: DataFrame, gets: DataFrame
+    stored: DataFrame,
+    puts: DataFrame,
+    deletes: DataFrame,
+    gets: DataFrame,
+    *,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """For each get, the cells that it saw at its own version.
 
     Joining a busy row's gets to its versions would multiply the two. Instead each get is placed
     among the versions of each cell of its row, where it picks up the version just before it.
+
+    Turning ``may_be_hot`` off saves passes where no row has very many versions and calls.
     """
-    requests = materialize(_with_last_delete(gets, deletes), "gets")
+    requests = materialize(_with_last_delete(gets, deletes, may_be_hot), "gets")
     asked_for = requests.select("row_key").distinct()
-    # Copies of one put would sort alike, and so could not be divided among slices.
-    written = stored_and_put(stored, puts.select(*CELL_COLUMNS).distinct())
-    history = lookup_join(written, asked_for, "row_key", "left_semi")
-    lifetimes = written.groupBy(*CELL).agg(
+    if may_be_hot:
+        # Copies of one put would sort alike, and so could not be divided among slices.
+        puts = puts.select(*CELL_COLUMNS).distinct()
+    written = stored_and_put(stored, puts)
+    history = materialize(lookup_join(written, asked_for, "row_key", "left_semi"), "history")
+    lifetimes = history.groupBy(*CELL).agg(
         F.min("version").alias("first"), F.max("version").alias("last")
     )
     may_be_visible = (F.col("first") <= F.col("version")) & (
         F.col("deleted_up_to").isNull() | (F.col("last") > F.col("deleted_up_to"))
     )
     probes = requests.join(lifetimes, "row_key").where(may_be_visible).drop("first", "last")
+    if may_be_hot:
+        probes = materialize(probes, "probes")
 
     is_write = F.col("call_id").isNull()
     timeline = with_preceding(
-        materialize(history.unionByName(probes, allowMissingColumns=True), "timeline"),
+        history.unionByName(probes, allowMissingColumns=True),
         CELL,
         ["version", F.asc_nulls_first("call_id"), "value"],
+        may_be_hot=may_be_hot,
         seen=Fold(F.max, F.when(is_write, F.struct("version", "is_put", "value"))),
     )
     answers = timeline.where(~is_write).select("call_id", *CELL, "deleted_up_to", "seen.*")
     return answers.where(survives()).select(*ANSWER_COLUMNS)
 
 
-def _with_last_delete(gets: DataFrame, deletes: DataFrame) -> DataFrame:
+def _with_last_delete(gets: DataFrame, deletes: DataFrame, may_be_hot: bool) -> DataFrame:
     """Each get once, with the version of its row's last delete at or before it."""
     calls = gets.select("row_key", "version", "call_id").unionByName(
         deletes.select("row_key", "version"), allowMissingColumns=True
@@ -127,5 +139,6 @@ def _with_last_delete(gets: DataFrame, deletes: DataFrame) -> DataFrame:
         calls.where(F.col("row_key").isNotNull()).distinct(),
         ["row_key"],
         ["version", F.asc_nulls_first("call_id")],
+        may_be_hot=may_be_hot,
         deleted_up_to=Fold(F.max, F.when(is_delete, F.col("version"))),
     ).where(~is_delete)

@@ -4,7 +4,9 @@ No call is run on its own. A row's life between two deletes is an *era*, and wha
 worked out by running totals within its era, which are sliced if the row is hot.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyworks.cells.calls import answer_gets_as_of, calls_of
@@ -13,12 +15,16 @@ from tallyworks.cells.table import CellTable
 from tallyworks.cells.versions import current_cells
 from tallyworks.cells.writes import refusal_reason
 from tallyworks.operators.joins import lookup_join
-from tallyworks.operators.ordered import Fold, with_preceding
+from tallyworks.operators.ordered import Fold, split_hot_groups, with_preceding
+from tallyworks.operators.placement import spread_by
 from tallyworks.session import run_together
 from tallyworks.workspace import materialize, save_and_read
 
 BEFORE_ALL_CALLS = -(2**63)
 
+# An event holds several texts and sits in two sorts at once, so it weighs as many narrow rows.
+_EVENT_WEIGHT = 10
+
 
 def starting_table(name: str, cells: DataFrame, families: list[Family]) -> CellTable:
     """A new table with the current value of each cell, versioned so that every call comes later."""
@@ -42,20 +48,29 @@ def serve_calls(table: CellTable, calls: DataFrame, folder: str) -> DataFrame:
         F.col("op").isin("get", "delete") & F.col("row_key").isNotNull()
     )
     versioned = calls.withColumn("version", F.col("call_id")).distinct()
-    batch = materialize(versioned.withColumn("is_sound", is_sound.eqNullSafe(True)), "calls")
+    batch, n_calls = _counted(versioned.withColumn("is_sound", is_sound.eqNullSafe(True)), "calls")
     sound = batch.where("is_sound").drop("is_sound")
     keys = sound.select("row_key").distinct()
-    stored = materialize(lookup_join(table.read_buckets_of(sound), keys, "row_key", "left_semi"))
+    touched = lookup_join(table.read_buckets_of(sound), keys, "row_key", "left_semi")
+    stored, n_stored = _counted(touched, "stored")
 
+    events = sound.withColumn("is_call", F.lit(True)).unionByName(
+        stored.withColumns({"op": F.lit("put"), "is_call": F.lit(False)}), allowMissingColumns=True
+    )
+    # Every group that is put in order lies within a row, so one search for hot rows serves all.
+    ordinary, hot = split_hot_groups(events.drop("version"), ["row_key"])
     puts, deletes, gets = (calls_of(sound, op) for op in ("put", "delete", "get"))
     refused = batch.where(~F.col("is_sound")).select("call_id", "op", "row_key")
 
     def save_answers() -> DataFrame:
-        outcomes = _outcomes(stored, sound).unionByName(refused, allowMissingColumns=True)
+        outcomes = _outcomes(ordinary, n_calls + n_stored, may_be_hot=False)
+        if hot is not None:
+            outcomes = outcomes.union(_outcomes(hot, n_calls + n_stored, may_be_hot=True))
+        outcomes = outcomes.unionByName(refused, allowMissingColumns=True)
         return save_and_read(outcomes.fillna({"outcome": "refused"}), f"{folder}/answers")
 
     def save_cells() -> None:
-        seen = answer_gets_as_of(stored, puts, deletes, gets)
+        seen = answer_gets_as_of(stored, puts, deletes, gets, may_be_hot=hot is not None)
         seen.drop("version").write.parquet(f"{folder}/cells")
 
     answers, _ = run_together(table.spark, save_answers, save_cells)
@@ -63,21 +78,36 @@ def serve_calls(table: CellTable, calls: DataFrame, folder: str) -> DataFrame:
     return answers
 
 
-def _outcomes(stored: DataFrame, calls: DataFrame) -> DataFrame:
-    """Stored cells take part as puts without an id, at the start of their row's first era."""
+def _counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Materialize rows, and count them as they are written."""
+    size = Observation()
+    saved = materialize(rows.observe(size, F.count("*").alias("n_rows")), label)
+    return saved, size.get["n_rows"]
+
+
+def _outcomes(events: DataFrame, max_events: int, *, may_be_hot: bool) -> DataFrame:
+    """Stored cells take part as puts without an id, at the start of their row's first era.
+
+    Ordinary rows stay in one task while they are sorted by cell and then by call. Hot ones are
+    sliced anew for each order, and saved in between.
+    """
+    fold = partial(with_preceding, may_be_hot=may_be_hot)
     is_put, in_order = F.col("op") == "put", [F.asc_nulls_first("call_id")]
     last_delete = Fold(F.max, F.when(F.col("op") == "delete", F.col("call_id")))
-    events = with_preceding(calls, ["row_key"], in_order, era=last_delete).unionByName(
-        stored.withColumn("op", F.lit("put")), allowMissingColumns=True
-    )
-    events = materialize(events, "events")
-
-    last_write = Fold(F.max, F.struct("call_id", "value"))
-    writes = with_preceding(events.where(is_put), [*CELL, "era"], in_order, old=last_write)
-    events = materialize(writes.unionByName(events.where(~is_put), allowMissingColumns=True))
+    calls = fold(events.where("is_call"), ["row_key"], in_order, era=last_delete)
+    events = calls.unionByName(events.where("NOT is_call"), allowMissingColumns=True)
+    if may_be_hot:
+        events = materialize(events, "events")
+    else:
+        events = spread_by(events, _EVENT_WEIGHT * max_events, "row_key")
+
+    last_write = Fold(F.max, F.when(is_put, F.struct("call_id", "value")))
+    events = fold(events, [*CELL, "era", "op"], in_order, old=last_write)
+    if may_be_hot:
+        events = materialize(events, "writes")
     is_new = is_put & F.col("old").isNull()
     n_inserted = Fold(F.sum, is_new.cast("bigint"))
-    counted = with_preceding(events, ["row_key", "era"], [*in_order, *CELL], n_cells=n_inserted)
+    counted = fold(events, ["row_key", "era"], [*in_order, *CELL], n_cells=n_inserted)
     outcome = (
         F.when(is_new, "inserted")
         .when(is_put, "replaced")
